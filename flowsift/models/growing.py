@@ -1,0 +1,132 @@
+"""How one level of forest nodes is counted and split; :mod:`deep_forest` decides where that happens.
+
+All randomness comes from hashing: a row's bootstrap weight from its key and its tree, and a node's candidate
+features from its path. So a node is split the same way whether its rows lie in one task or in thousands.
+"""
+
+import math
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from flowsift.models.binning import BINS
+from flowsift.operators.blocks import fractions, positions_by, records, scramble
+from flowsift.operators.trees import LEAF
+
+# ``cover`` counts a node's bootstrap draws, and ``vote`` is their commonest class.
+NODE = np.dtype([
+    ("feature", "i2"), ("threshold", "u1"), ("depth", "u1"), ("left", "i4"), ("right", "i4"), ("cover", "f4"),
+    ("vote", "i2"),
+])
+# The distribution function of the number of times that a bootstrap draws a row: Poisson with mean 1.
+_DRAWS_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
+
+
+class Members(NamedTuple):
+    """Which rows lie in which nodes, and how often each was drawn for that node's tree."""
+
+    row: np.ndarray
+    node: np.ndarray
+    weight: np.ndarray
+
+    def where(self, kept: np.ndarray) -> "Members":
+        """The members at the positions ``kept``."""
+        return Members(self.row[kept], self.node[kept], self.weight[kept])
+
+
+def bootstrap(ids: np.ndarray, root_keys: np.ndarray) -> Members:
+    """The members of some roots, both given by position."""
+    draws = np.searchsorted(_DRAWS_AT_MOST, fractions(ids, root_keys[:, None]))
+    root, row = np.nonzero(draws)
+    return Members(row, root, draws[root, row].astype(float))
+
+
+def histograms(bins: np.ndarray, members: Members, candidates: np.ndarray, group: np.ndarray, n_groups: int) -> np.ndarray:
+    """The weight per group, candidate feature and bin. A member's group stands for its node and class."""
+    cells, first_cell, first_bin = bins.ravel(), members.row * bins.shape[1], group * BINS
+    counted = np.empty((n_groups, candidates.shape[1], BINS), np.float32)
+    for slot, features in enumerate(np.ascontiguousarray(candidates.T)):
+        at = first_bin + cells[first_cell + features[members.node]]
+        counted[:, slot] = np.bincount(at, members.weight, n_groups * BINS).reshape(-1, BINS)
+    return counted
+
+
+@dataclass(frozen=True)
+class SplitRules:
+    """Splits by Gini impurity among the square root of the ``width`` features, drawn anew for each node."""
+
+    width: int
+    n_classes: int
+    max_depth: int
+    min_split: int
+    min_leaf: int
+
+    def candidates(self, keys: np.ndarray) -> np.ndarray:
+        """The features that each node may be split on."""
+        draws = scramble(keys[:, None], np.arange(3, 3 + self.width))
+        return np.argsort(draws, axis=1)[:, : math.isqrt(self.width)]
+
+    def settle(self, level: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Record the nodes' class ``counts``, and mark the classes present in each node that may be split."""
+        cover, present = counts.sum(axis=1), counts > 0
+        level["cover"], level["vote"] = cover, counts.argmax(axis=1)
+        is_large = cover >= max(self.min_split, 2 * self.min_leaf)
+        return present & (is_large & (level["depth"] < self.max_depth) & (present.sum(axis=1) > 1))[:, None]
+
+    def branch(
+        self,
+        level: np.ndarray,
+        keys: np.ndarray,
+        candidates: np.ndarray,
+        marked: np.ndarray,
+        counted: np.ndarray,
+        first_child: int,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Split nodes by the histograms of their ``marked`` classes; returns the children and their keys."""
+        opened = np.flatnonzero(marked.any(axis=1))
+        purity, left_cover = self._purities(marked[opened], counted)
+        best = purity.argmax(axis=1)
+        usable = np.flatnonzero(purity[np.arange(len(opened)), best] > 0)
+        parents, (slot, threshold) = opened[usable], np.divmod(best[usable], BINS)
+        level["feature"][parents], level["threshold"][parents] = candidates[parents, slot], threshold
+        level["left"][parents] = first_child + 2 * np.arange(len(parents))
+        level["right"][parents] = level["left"][parents] + 1
+        on_left = left_cover[usable, best[usable]]
+        covers = np.column_stack([on_left, level["cover"][parents] - on_left]).ravel()
+        children = records(NODE, cover=covers, feature=LEAF, depth=np.repeat(level["depth"][parents] + 1, 2))
+        return children, scramble(keys[parents, None], np.array([1, 2])).ravel()
+
+    def _purities(self, marked: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per node and possible split, both sides' squared class counts over their size, and the left size."""
+        left = counted.cumsum(axis=2).reshape(len(counted), counted.shape[1] * BINS)
+        node = np.nonzero(marked)[0]
+        left_cover, left_squares, right_squares = np.zeros((3, len(marked), left.shape[1]), left.dtype)
+        for _, groups in positions_by(np.arange(len(node)) - np.searchsorted(node, node)):
+            own, nodes = left[groups], node[groups] if len(groups) < len(marked) else slice(None)
+            left_cover[nodes] += own
+            left_squares[nodes] += np.square(own)
+            right_squares[nodes] += np.square(own[:, -1:] - own)
+        right_cover = left_cover[:, -1:] - left_cover
+        purity = left_squares / np.maximum(left_cover, 1) + right_squares / np.maximum(right_cover, 1)
+        return purity * (np.minimum(left_cover, right_cover) >= self.min_leaf), left_cover
+
+    def grow(self, rows: np.ndarray, members: Members, level: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Finish the nodes of ``level``, all of whose members are at hand. They come first in the result."""
+        bins, classes = np.ascontiguousarray(rows["bins"]), rows["true_class"].astype(np.intp)
+        levels, n_nodes = [], 0
+        while len(level):
+            cell = members.node * self.n_classes + classes[members.row]
+            counts = np.bincount(cell, members.weight, len(level) * self.n_classes).reshape(len(level), -1)
+            marked = self.settle(level, counts)
+            is_open, kept = marked.any(axis=1), np.flatnonzero(marked.ravel()[cell])
+            candidates = np.zeros((len(level), math.isqrt(self.width)), np.intp)
+            candidates[is_open], members = self.candidates(keys[is_open]), members.where(kept)
+            counted = histograms(bins, members, candidates, (marked.cumsum() - 1)[cell[kept]], marked.sum())
+            levels.append(level)
+            n_nodes += len(level)
+            children, keys = self.branch(level, keys, candidates, marked, counted, n_nodes)
+            row, node, weight = members.where(np.flatnonzero(level["feature"][members.node] != LEAF))
+            goes_right = bins.ravel()[row * self.width + level["feature"][node]] > level["threshold"][node]
+            members, level = Members(row, level["left"].astype(np.intp)[node] - n_nodes + goes_right, weight), children
+        return np.concatenate(levels)
