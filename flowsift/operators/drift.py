@@ -69,7 +69,9 @@ def with_drift_flags(requests: DataFrame, baselines: Mapping[str, Baseline]) ->
         f"array_compact(CAST({deviating} AS array<string>)) AS deviating",
     )
     is_drifted = f"size(deviating) / greatest(n_checked, 1) > {number(MAX_DRIFTED_SHARE)}"
-    return checked.selectExpr("*", "size(deviating) AS n_deviating", f"{is_drifted} AS drift_warning")
+    return checked.selectExpr(
+        "* EXCEPT (deviating)", "size(deviating) AS n_deviating", "deviating", f"{is_drifted} AS drift_warning"
+    )
 
 
 def table_counts(flows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -13,6 +13,8 @@ from flowsift.sources.output import Output
 from flowsift.sources.tables import stream_table
 from flowsift.streaming.monitoring import keep_current
 
+__all__ = ["stream_rolling_latency"]
+
 # Times travel as microseconds since this instant, which no time zone can shift.
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _CALL = ["micros", "request_id", "latency_ms"]
@@ -44,8 +46,14 @@ def rolling_latency(log: DataFrame, size: int = LATENCY_WINDOW) -> DataFrame:
         (window,) = _latest([*known, *_latest(parts, size)], size)
         micros, request_ids, latencies = (window[name].tolist() for name in _CALL)
         state.update((micros, request_ids, latencies))
-        n = len(latencies)
-        yield pd.DataFrame([(key[0], n, micros[0], micros[-1], sum(latencies) / n, sorted(latencies)[n * 95 // 100])])
+        yield pd.DataFrame({
+            "model_version": list(key),
+            "window_size": len(latencies),
+            "first_micros": micros[0],
+            "last_micros": micros[-1],
+            "avg_latency_ms": sum(latencies) / len(latencies),
+            "p95_latency_ms": sorted(latencies)[len(latencies) * 95 // 100],
+        })
 
     micros = f"bigint(CAST(CAST(logged_at - {_EPOCH} AS INTERVAL SECOND) AS decimal(24, 6)) * 1000000) AS micros"
     calls = log.where(HAS_LATENCY).selectExpr("model_version", micros, "request_id", "latency_ms")
