@@ -7,4 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few functions that run inside tasks travel with the task, so executors need no installed copy.
+# They must not refer to code that builds DataFrames, which would be sent along.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

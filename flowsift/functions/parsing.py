@@ -1,5 +1,7 @@
 """Reading fields, numbers and JSON members out of untrusted text."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from flowsift.functions.numeric import finite
 from flowsift.functions.sql import text
 
@@ -23,6 +25,11 @@ def csv_fields(line: str) -> str:
     return f"""if(contains({line}, '"'), {unquoted}, split({line}, ',', -1))"""
 
 
+def ascii_lower(word: str) -> str:
+    """``word`` with A to Z in lower case. Spark's ``lower`` first spends seconds loading Unicode tables."""
+    return f"translate({word}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def decimal_number(field: str) -> str:
     """The finite decimal number that a field spells, spaces allowed around it; otherwise null."""
     return f"if({field} RLIKE {text(_DECIMAL)}, {finite(f'try_cast({field} AS double)')}, NULL)"

@@ -1,7 +1,7 @@
 """Multiclass gradient-boosted trees, which Spark ML lacks, as one aggregation over the rows per tree.
 
 One-versus-rest around Spark ML's binary booster scans the data once per class, tree and level. Three choices
-bring that down to one scan per tree, shared by all the folds and settings that are being compared:
+bring that down to one scan per tree, shared by the folds and settings that are being compared:
 
 * A tree's leaves hold a step for every class, so one tree serves them all.
 * Splits are chosen on a few random projections of the class gradients (Iosipoi and Vakhrushev, 2022).
@@ -12,166 +12,27 @@ Tasks only add up histograms, whose size depends on the settings and not on the
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.models.binning import BINS, BinnedRows, partitions_for, row_layout, to_bins
+from flowsift.models.binning import BinnedRows, partitions_for, row_layout, to_bins
+from flowsift.models.boosted_trees import Booster, Scan, Tree, softmax, with_trees
 from flowsift.models.training_set import TrainingSet
-from flowsift.operators.blocks import Rows, add_up, fractions, from_matrix, map_blocks, to_matrix
-from flowsift.runtime import RollingCheckpoint, checkpoint
+from flowsift.operators.blocks import Rows, add_up, from_matrix, map_blocks, to_matrix
+from flowsift.runtime import RollingCheckpoint, concurrently
 from flowsift.sources import files
 
-PROJECTIONS = 2
-L2_PENALTY = 1.0
-# A rare class has almost no curvature, so its Newton steps are held within this many logits.
-MAX_STEP = 5.0
-# The rows' stored predictions are brought up to date after this many trees; until then tasks add the new trees.
+# Each block carries the margins of the models that share its scans, so this bounds its size.
+FITS_PER_SCAN = 18
+# The stored margins are brought up to date after this many trees; until then the tasks add the new trees.
 TREES_PER_REFRESH = 10
-
-
-class _Tree(NamedTuple):
-    """A complete binary tree in level order. A row goes right if its bin of ``feature`` exceeds ``cut``."""
-
-    feature: np.ndarray
-    cut: np.ndarray
-    steps: np.ndarray
-
-    def positions(self, bins: np.ndarray) -> np.ndarray:
-        """Each row's place below the last level of splits; ``bins`` has a row per feature."""
-        n_rows = bins.shape[1]
-        cells, rows, starts = bins.ravel(), np.arange(n_rows), self.feature * n_rows
-        at = np.zeros(n_rows, np.intp)
-        for _ in range(len(self.feature).bit_length()):
-            at = 2 * at + 1 + (cells[starts[at] + rows] > self.cut[at])
-        return at - len(self.feature)
-
-
-class _Sapling(NamedTuple):
-    """A tree still growing, with the features and projections for its next level; None once it has all levels."""
-
-    tree_no: int
-    tree: _Tree
-    candidates: np.ndarray | None
-    projections: np.ndarray | None
-
-
-class _Scan(NamedTuple):
-    """What one model asks of the next scan."""
-
-    new_trees: list[_Tree]
-    saplings: list[_Sapling]
-    subsample: float
-    seed: int
-
-
-def _with_trees(margins: np.ndarray, trees: Sequence[_Tree], bins: np.ndarray) -> np.ndarray:
-    """``margins``, a row per class, after the steps of ``trees``."""
-    margins = margins.reshape(-1, bins.shape[1]).copy()
-    for tree in trees:
-        margins += tree.steps.take(tree.positions(bins), axis=1)
-    return margins
-
-
-def _softmax(margins: np.ndarray) -> np.ndarray:
-    scaled = np.exp(margins - margins.max(axis=0))
-    return scaled / scaled.sum(axis=0)
-
-
-def _statistics(scan: _Scan, block: np.ndarray, margins: np.ndarray) -> Iterator[np.ndarray]:
-    """Per sapling, counts and gradient sums: by node and bin if it needs splits, by leaf if it needs steps."""
-    bins = np.ascontiguousarray(block["bins"].T)
-    probabilities = _softmax(_with_trees(margins, scan.new_trees, bins))
-    residuals = -probabilities
-    residuals[block["true_class"], np.arange(len(block))] += 1
-    for sapling in scan.saplings:
-        n_nodes, node = len(sapling.tree.feature) + 1, sapling.tree.positions(bins)
-        if scan.subsample < 1:
-            node[fractions(block["id"], (scan.seed << 20) + sapling.tree_no) >= scan.subsample] = n_nodes
-        if sapling.candidates is None:
-            for weights in (None, *residuals, *(probabilities * (1 - probabilities))):
-                yield np.bincount(node, weights, n_nodes + 1)[:n_nodes]
-            continue
-        channels, first_cell = (None, *(sapling.projections @ residuals).astype(float)), node * BINS
-        for feature in sapling.candidates:
-            cell = first_cell + bins[feature]
-            for weights in channels:
-                yield np.bincount(cell, weights, (n_nodes + 1) * BINS)[:-BINS]
-
-
-def _fit_score(sums: np.ndarray) -> np.ndarray:
-    """The squared error that a group's mean explains, given its count and then its sums along the first axis."""
-    return (sums[1:] ** 2).sum(axis=0) / np.maximum(sums[0], 1)
-
-
-class _Booster:
-    """One model in training: it says what to ask of each scan and grows by the answer."""
-
-    def __init__(self, settings: "Boosting", width: int, n_classes: int, seed: int):
-        self.settings, self.width, self.n_classes, self.seed = settings, width, n_classes, seed
-        self.trees: list[_Tree] = []
-        self.saplings: list[_Sapling] = []
-        self.decreases = np.zeros(width)
-        self.n_stored = 0
-
-    @property
-    def is_done(self) -> bool:
-        return len(self.trees) == self.settings.n_trees
-
-    def next_scan(self) -> _Scan:
-        n_planted = len(self.trees) + len(self.saplings)
-        if n_planted < self.settings.n_trees:
-            self.saplings.append(self._sapling(n_planted, _Tree(np.empty(0, np.intp), np.empty(0, np.uint8), np.empty(0))))
-        return _Scan(self.trees[self.n_stored :], self.saplings, self.settings.subsample, self.seed)
-
-    def learn(self, totals: np.ndarray) -> None:
-        """Take the sum of :func:`_statistics` over all blocks."""
-        growing, self.saplings = self.saplings, []
-        for sapling in growing:
-            n_nodes = len(sapling.tree.feature) + 1
-            if sapling.candidates is None:
-                own, totals = np.split(totals, [(1 + 2 * self.n_classes) * n_nodes])
-                self._finish(sapling.tree, own.reshape(-1, n_nodes).astype(float))
-            else:
-                shape = (len(sapling.candidates), 1 + PROJECTIONS, n_nodes, BINS)
-                own, totals = np.split(totals, [math.prod(shape)])
-                self._deepen(sapling, own.reshape(shape).transpose(1, 2, 0, 3))
-
-    def _sapling(self, tree_no: int, tree: _Tree) -> _Sapling:
-        level = len(tree.feature).bit_length()
-        if level == self.settings.max_depth:
-            return _Sapling(tree_no, tree, None, None)
-        random = np.random.default_rng([self.seed, tree_no, level])
-        candidates = random.permutation(self.width)[: math.ceil(self.settings.feature_share * self.width)]
-        return _Sapling(tree_no, tree, candidates, random.standard_normal((PROJECTIONS, self.n_classes), np.float32))
-
-    def _deepen(self, sapling: _Sapling, histograms: np.ndarray) -> None:
-        """Give every node its best split. Where none helps, all rows go left and may be split a level later."""
-        left = histograms.cumsum(axis=-1)
-        right = left[..., -1:] - left
-        scores = ((_fit_score(left) + _fit_score(right)) * ((left[0] > 0) & (right[0] > 0))).reshape(left.shape[1], -1)
-        slot, cut = np.divmod(scores.argmax(axis=1), BINS)
-        cut[scores.max(axis=1) <= _fit_score(left[:, :, 0, -1])] = BINS
-        feature = np.append(sapling.tree.feature, sapling.candidates[slot])
-        deeper = sapling.tree._replace(feature=feature, cut=np.append(sapling.tree.cut, cut.astype(np.uint8)))
-        self.saplings.append(self._sapling(sapling.tree_no, deeper))
-
-    def _finish(self, tree: _Tree, leaves: np.ndarray) -> None:
-        """Set the leaves' steps, and credit each split with the squared error that it removes from all classes."""
-        sums, curvatures = np.split(leaves, [1 + self.n_classes])
-        steps = self.settings.learning_rate * (sums[1:] / (curvatures + L2_PENALTY)).clip(-MAX_STEP, MAX_STEP)
-        self.trees.append(tree._replace(steps=steps.astype(np.float32)))
-        while (n_parents := sums.shape[1] // 2) > 0:
-            left, right = sums[:, 0::2], sums[:, 1::2]
-            sums = left + right
-            decrease = np.maximum(_fit_score(left) + _fit_score(right) - _fit_score(sums), 0) * (left[0] * right[0] > 0)
-            np.add.at(self.decreases, tree.feature[n_parents - 1 : 2 * n_parents - 1], decrease)
+_STATE_SCHEMA = "fit_nos array<int>, rows binary, margins array<binary>"
 
 
 @dataclass(frozen=True)
@@ -179,20 +40,17 @@ class BoostedClassifier:
     """Fitted boosted trees; their size follows from the settings alone. ``importances`` are by feature position."""
 
     edges: np.ndarray
-    trees: list[_Tree]
+    trees: list[Tree]
     importances: list[float]
 
-    def margins(self, bins: np.ndarray) -> np.ndarray:
-        """The logits, a row per class, of binned rows."""
-        start = np.zeros((len(self.trees[0].steps), len(bins)), np.float32)
-        return _with_trees(start, self.trees, np.ascontiguousarray(bins.T))
-
     def probabilities(self, rows: DataFrame) -> DataFrame:
         """Add the class ``probabilities`` of each vector ``x``."""
+        edges, trees = self.edges, self.trees
 
         def predict(x: pa.Array) -> pa.Array:
-            margins = self.margins(to_bins(to_matrix(x, len(self.edges)), self.edges))
-            return from_matrix(_softmax(margins.astype(float)).T)
+            bins = np.ascontiguousarray(to_bins(to_matrix(x, len(edges)), edges).T)
+            margins = with_trees(np.zeros((len(trees[0].steps), len(x))), trees, bins)
+            return from_matrix(softmax(margins.astype(float)).T)
 
         return rows.withColumn("probabilities", F.arrow_udf(predict, "array<double>")("x"))
 
@@ -206,7 +64,7 @@ class BoostedClassifier:
     def load(cls, spark: SparkSession, path: str) -> "BoostedClassifier":
         """Read what :meth:`save` wrote."""
         document = files.read_json(spark, f"{path}/trees.json")
-        trees = [_Tree(*map(np.array, tree, (np.intp, np.uint8, np.float32))) for tree in document["trees"]]
+        trees = [Tree(*map(np.array, tree, (np.intp, np.uint8, np.float32))) for tree in document["trees"]]
         return cls(np.array(document["edges"]), trees, document["importances"])
 
 
@@ -222,41 +80,84 @@ class Boosting:
 
     def fit(self, data: TrainingSet) -> BoostedClassifier:
         """Fit on all training rows."""
-        return BoostingTrials(data).refit(self)
+        return BoostingTrials(data, BinnedRows.of(data)).refit(self)
 
     def fit_folds(self, data: TrainingSet, folds: int) -> list[BoostedClassifier]:
         """One model per fold, fitted without that fold."""
-        return BoostingTrials(data, folds).fit_together([(self, fold) for fold in range(folds)])
+        return BoostingTrials(data, BinnedRows.of(data), folds).fit([(self, fold) for fold in range(folds)])
+
+
+@dataclass(frozen=True)
+class _BlockTasks:
+    """What a task does with one block for the fits ``fit_nos``. Margins are stored at half precision."""
+
+    width: int
+    n_classes: int
+    folds: int
+    held_out: Sequence[int | None]
+
+    def _training_rows(self, fit_nos: list[int], rows: bytes) -> list[tuple[np.ndarray, ...]]:
+        block, parts = np.frombuffer(rows, row_layout(self.width)), {}
+        for fold in {self.held_out[fit_no] for fit_no in fit_nos}:
+            kept = np.flatnonzero(block["deal_no"] % self.folds != fold)
+            parts[fold] = block["id"][kept], block["true_class"][kept], np.ascontiguousarray(block["bins"][kept].T)
+        return [parts[self.held_out[fit_no]] for fit_no in fit_nos]
+
+    def start(self, fit_nos: list[int], rows: bytes) -> Rows:
+        """The block with margins of zero."""
+        sizes = [len(ids) for ids, *_ in self._training_rows(fit_nos, rows)]
+        yield fit_nos, rows, [np.zeros(self.n_classes * size, np.float16).tobytes() for size in sizes]
+
+    def scan(self, scans: Mapping[int, Scan], fit_nos: list[int], rows: bytes, margins: list[bytes]) -> Rows:
+        """The block's part of what each fit asked for."""
+        for fit_no, own, stored in zip(fit_nos, self._training_rows(fit_nos, rows), margins):
+            if stored and fit_no in scans:
+                yield fit_no, np.concatenate(list(scans[fit_no].count(*own, np.frombuffer(stored, np.float16))))
+
+    def refresh(self, scans: Mapping[int, Scan], fit_nos: list[int], rows: bytes, margins: list[bytes]) -> Rows:
+        """The block with the new trees added to its margins."""
+
+        def updated() -> Iterator[bytes]:
+            for fit_no, (*_, bins), stored in zip(fit_nos, self._training_rows(fit_nos, rows), margins):
+                if stored and fit_no in scans:
+                    yield with_trees(np.frombuffer(stored, np.float16), scans[fit_no].new_trees, bins).astype(np.float16).tobytes()
+                else:
+                    yield b""
+
+        yield fit_nos, rows, list(updated())
+
+    def count_correct(self, tests: Sequence[tuple[list[Tree], list[int]]], fit_nos: list[int], rows: bytes) -> Rows:
+        """Per fit, the block's held-out rows and then how many of them each leading run of its trees gets right."""
+        block = np.frombuffer(rows, row_layout(self.width))
+        for fit_no in fit_nos:
+            (trees, lengths), own = tests[fit_no], block[block["deal_no"] % self.folds == self.held_out[fit_no]]
+            if len(own):
+                bins, margins, counts = np.ascontiguousarray(own["bins"].T), np.zeros((self.n_classes, len(own))), [len(own)]
+                for first, last in zip([0, *lengths], lengths):
+                    margins = with_trees(margins, trees[first:last], bins)
+                    counts.append(np.count_nonzero(margins.argmax(axis=0) == own["true_class"]))
+                yield fit_no, np.array(counts, float)
 
 
 class BoostingTrials:
     """Fits and cross-validates any number of settings on one training set, in shared scans."""
 
-    def __init__(self, data: TrainingSet, folds: int = 1, binned: BinnedRows | None = None):
-        self.data, self.folds, self.binned = data, folds, binned or BinnedRows.of(data)
+    def __init__(self, data: TrainingSet, binned: BinnedRows, folds: int = 1):
+        self.data, self.binned, self.folds = data, binned, folds
+        self.spark = data.rows.sparkSession
 
     def refit(self, settings: Boosting) -> BoostedClassifier:
         """Fit on all training rows."""
-        return self.fit_together([(settings, None)])[0]
+        return self.fit([(settings, None)])[0]
 
-    def fit_together(self, fits: Sequence[tuple[Boosting, int | None]]) -> list[BoostedClassifier]:
+    def fit(self, fits: Sequence[tuple[Boosting, int | None]]) -> list[BoostedClassifier]:
         """A model for each pair of settings and the fold to hold out, if any."""
-        width, n_classes = len(self.binned.edges), len(self.data.class_sizes)
-        layout, schema = row_layout(width), "fit_no int, rows binary, margins binary"
-        boosters = [_Booster(settings, width, n_classes, self.data.seed) for settings, _ in fits]
-        start = partial(_start_block, layout, n_classes, self.folds, [fold for _, fold in fits])
-        with RollingCheckpoint(map_blocks(self._block_per_fit(len(fits)), start, schema)) as state:
-            while scans := {no: booster.next_scan() for no, booster in enumerate(boosters) if not booster.is_done}:
-                for no, totals in add_up(state.frame, partial(_scan_block, layout, scans), np.float32).items():
-                    boosters[no].learn(totals)
-                if any(len(scan.new_trees) >= TREES_PER_REFRESH for scan in scans.values()):
-                    state.advance(map_blocks(state.frame, partial(_refresh_block, layout, scans), schema))
-                    for no, scan in scans.items():
-                        boosters[no].n_stored += len(scan.new_trees)
-        return [
-            BoostedClassifier(self.binned.edges, one.trees, (one.decreases / (one.decreases.sum() or 1)).tolist())
-            for one in boosters
-        ]
+        n_teams, models = math.ceil(len(fits) / FITS_PER_SCAN), [None] * len(fits)
+        cores = self.spark.sparkContext.defaultParallelism / n_teams
+        teams = [partial(self._fit_in_shared_scans, fits[team::n_teams], cores) for team in range(n_teams)]
+        for team, fitted in enumerate(concurrently(self.spark, *teams)):
+            models[team::n_teams] = fitted
+        return models
 
     def cv_accuracies(self, trials: Sequence[Boosting]) -> list[float]:
         """Each trial's mean held-out accuracy. Trials that differ only in length share the longest one's fit."""
@@ -264,55 +165,43 @@ class BoostingTrials:
         for trial in trials:
             lengths.setdefault(replace(trial, n_trees=0), set()).add(trial.n_trees)
         fits = [(shape, fold) for shape in lengths for fold in range(self.folds)]
-        models = self.fit_together([(replace(shape, n_trees=max(lengths[shape])), fold) for shape, fold in fits])
-        tests = [(model.trees, fold, sorted(lengths[shape])) for model, (shape, fold) in zip(models, fits)]
-        count = partial(_count_correct, row_layout(len(self.binned.edges)), self.folds, tests)
+        models = self.fit([(replace(shape, n_trees=max(lengths[shape])), fold) for shape, fold in fits])
+        tests = [(model.trees, sorted(lengths[shape])) for model, (shape, _) in zip(models, fits)]
+        with RollingCheckpoint(self._shared_blocks(len(fits), self.spark.sparkContext.defaultParallelism)) as blocks:
+            counts = add_up(blocks.frame, partial(self._tasks(fits).count_correct, tests))
         accuracies = {trial: [] for trial in trials}
-        for no, (n_held_out, *correct) in sorted(add_up(checkpoint(self._block_per_fit(len(fits))), count).items()):
-            shape = fits[no][0]
+        for fit_no, (n_held_out, *correct) in sorted(counts.items()):
+            shape, _ = fits[fit_no]
             for n_trees, n_correct in zip(sorted(lengths[shape]), correct):
                 accuracies[replace(shape, n_trees=n_trees)].append(n_correct / n_held_out)
         return [float(np.mean(accuracies[trial])) for trial in trials]
 
-    def _block_per_fit(self, n_fits: int) -> DataFrame:
-        copies = self.binned.blocks.selectExpr(f"explode(sequence(0, {n_fits - 1})) AS fit_no", "block_no", "rows")
-        partitions = partitions_for(copies, n_fits * self.binned.n_blocks)
-        lane = F.expr(f"int((bigint(block_no) * {n_fits} + fit_no) % {partitions})")
-        return copies.repartitionById(partitions, lane).sortWithinPartitions("block_no", "fit_no").drop("block_no")
-
-
-def _start_block(
-    layout: np.dtype, n_classes: int, folds: int, held_out: Sequence[int | None], fit_no: int, rows: bytes
-) -> Rows:
-    block = np.frombuffer(rows, layout)
-    block = block[block["deal_no"] % folds != held_out[fit_no]]
-    if len(block):
-        yield fit_no, block.tobytes(), np.zeros((n_classes, len(block)), np.float32).tobytes()
-
-
-def _scan_block(layout: np.dtype, scans: dict[int, _Scan], fit_no: int, rows: bytes, margins: bytes) -> Rows:
-    if fit_no in scans:
-        parts = _statistics(scans[fit_no], np.frombuffer(rows, layout), np.frombuffer(margins, np.float32))
-        yield fit_no, np.concatenate(list(parts))
-
-
-def _refresh_block(layout: np.dtype, scans: dict[int, _Scan], fit_no: int, rows: bytes, margins: bytes) -> Rows:
-    if fit_no in scans:
-        bins = np.ascontiguousarray(np.frombuffer(rows, layout)["bins"].T)
-        yield fit_no, rows, _with_trees(np.frombuffer(margins, np.float32), scans[fit_no].new_trees, bins).tobytes()
-
-
-def _count_correct(
-    layout: np.dtype, folds: int, tests: Sequence[tuple[list[_Tree], int, list[int]]], fit_no: int, rows: bytes
-) -> Rows:
-    """A block's held-out rows, then how many of them each leading run of the trees gets right."""
-    trees, fold, lengths = tests[fit_no]
-    block = np.frombuffer(rows, layout)
-    block = block[block["deal_no"] % folds == fold]
-    if len(block):
-        bins, counts = np.ascontiguousarray(block["bins"].T), [len(block)]
-        margins = np.zeros((len(trees[0].steps), len(block)), np.float32)
-        for first, last in zip([0, *lengths], lengths):
-            margins = _with_trees(margins, trees[first:last], bins)
-            counts.append(np.count_nonzero(margins.argmax(axis=0) == block["true_class"]))
-        yield fit_no, np.array(counts, float)
+    def _tasks(self, fits: Sequence[tuple[Boosting, int | None]]) -> _BlockTasks:
+        return _BlockTasks(len(self.binned.edges), len(self.data.class_sizes), self.folds, [fold for _, fold in fits])
+
+    def _fit_in_shared_scans(self, fits: Sequence[tuple[Boosting, int | None]], cores: float) -> list[BoostedClassifier]:
+        tasks = self._tasks(fits)
+        boosters = [Booster(tasks.width, tasks.n_classes, self.data.seed, **asdict(settings)) for settings, _ in fits]
+        with RollingCheckpoint(map_blocks(self._shared_blocks(len(fits), cores), tasks.start, _STATE_SCHEMA)) as state:
+            while scans := {no: booster.next_scan() for no, booster in enumerate(boosters) if not booster.is_done}:
+                for no, totals in add_up(state.frame, partial(tasks.scan, scans), np.float32).items():
+                    boosters[no].learn(totals)
+                if any(len(scan.new_trees) >= TREES_PER_REFRESH for scan in scans.values()):
+                    state.advance(map_blocks(state.frame, partial(tasks.refresh, scans), _STATE_SCHEMA))
+                    for no, scan in scans.items():
+                        boosters[no].n_stored += len(scan.new_trees)
+        return [
+            BoostedClassifier(self.binned.edges, one.trees, (one.decreases / (one.decreases.sum() or 1)).tolist())
+            for one in boosters
+        ]
+
+    def _shared_blocks(self, n_fits: int, cores: float) -> DataFrame:
+        """Each block with the ``fit_nos`` that use it: all of them, unless it takes copies to occupy the cores."""
+        copies = min(n_fits, math.ceil(cores / self.binned.n_blocks))
+        copied = self.binned.blocks.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS copy")
+        placed = copied.repartitionById(
+            partitions_for(copied, copies * self.binned.n_blocks), F.expr(f"block_no * {copies} + copy")
+        )
+        return placed.sortWithinPartitions("block_no", "copy").selectExpr(
+            f"sequence(copy, {n_fits - 1}, {copies}) AS fit_nos", "rows"
+        )

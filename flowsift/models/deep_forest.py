@@ -1,7 +1,7 @@
 """Deep random forests for hyperparameter search, kept as a table instead of in one process.
 
-A search needs thousands of trees up to 30 levels deep. Their size grows with the data, and Spark ML, which holds
-a forest in one process and shuffles a histogram for every node however small, cannot grow them. Here:
+A search needs thousands of trees up to 30 levels deep, whose size grows with the data. Spark ML holds a forest in
+one process and shuffles a histogram for every node, however small, which makes such trees impractical. Here:
 
 1. *Trunks.* Nodes with many rows are split on histograms that are added up over the cluster.
 2. *Crowns.* The rows of each remaining node are shuffled to one task, which grows all that lies below it.
@@ -11,270 +11,30 @@ A smaller ``n_trees`` or ``max_depth`` or a larger ``min_split`` gives exactly a
 a search grows one forest per fold and ``min_leaf`` and reads all its other trials off that.
 """
 
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.errors import TooLargeError
-from flowsift.models.binning import BINS, BinnedRows, row_layout
-from flowsift.models.growing import NODE, Members, SplitRules, bootstrap, histograms
+from flowsift.models.binning import BinnedRows
+from flowsift.models.groves import poll
+from flowsift.models.growing import ForestSettings
 from flowsift.models.training_set import TrainingSet
-from flowsift.operators.blocks import (
-    Rows,
-    add_up,
-    map_blocks,
-    map_partitions,
-    positions_by,
-    records,
-    reduce_blocks,
-    scramble,
-)
-from flowsift.operators.trees import LEAF, Router
-from flowsift.runtime import checkpoint, task_count
+from flowsift.models.trunks import Fold, grow_groves
+from flowsift.operators.blocks import Rows
 from flowsift.schema import FLOW_ID
 from flowsift.sources import files
 
-# A task finishes nodes of about this many bootstrap draws in all.
-CROWN_ROWS = 200_000
-TRUNK_NODES_PER_SCAN = 4096
-MAX_TRUNK_NODES = 2**23
-GROVE_NODES = 2**24
 
-_PAIRS_AT_ONCE = 500_000
-_MEMBER = np.dtype([("row", "i4"), ("node", "i4"), ("weight", "u1")])
-_GROVE_SCHEMA = "grove_no int, fit_no int, first_tree int, n_trees int, nodes binary"
+def _vote_shares(_: int, block: np.ndarray, votes: np.ndarray) -> Rows:
+    return zip(block["id"].tolist(), votes[0] / votes[0].sum(axis=1, keepdims=True))
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """``min_split`` is the fewest rows that a node needs to be split, and ``min_leaf`` the fewest in a leaf."""
-
-    n_trees: int = 100
-    max_depth: int = 30
-    min_split: int = 2
-    min_leaf: int = 1
-
-
-@dataclass(frozen=True)
-class _Fold:
-    """The rows that a fit leaves out; none if ``no`` is None."""
-
-    no: int | None = None
-    of: int = 1
-
-    def holds(self, block: np.ndarray) -> np.ndarray:
-        return block["deal_no"] % self.of == self.no
-
-
-class _Trunk:
-    """The upper nodes of one grove's trees, roots first. ``pending`` marks those yet to be split or closed."""
-
-    def __init__(self, fit_no: int, rules: SplitRules, fold: _Fold, trees: range, n_rows: float, seed: int):
-        self.fit_no, self.rules, self.fold, self.trees = fit_no, rules, fold, trees
-        self.nodes = records(NODE, cover=np.full(len(trees), n_rows), feature=LEAF)
-        self.keys = scramble(np.array(trees), seed)
-        self.roots = np.arange(len(trees))
-        self.pending = np.ones(len(trees), bool)
-
-    def members(self, block: np.ndarray, wanted: np.ndarray) -> Iterator[Members]:
-        """A block's members of the ``wanted`` nodes, which are numbered by their position in ``wanted``."""
-        usable, router = np.flatnonzero(~self.fold.holds(block)), Router(self.nodes)
-        position = np.full(len(self.nodes), -1)
-        position[wanted] = np.arange(len(wanted))
-        for roots in _chunks(np.unique(self.roots[wanted]), len(usable)):
-            row, root, weight = bootstrap(block["id"][usable], self.keys[roots])
-            node = position[router.descend(block["bins"], usable[row], roots[root])]
-            yield Members(usable[row], node, weight).where(np.flatnonzero(node >= 0))
-
-    def split(self, wanted: np.ndarray, totals: np.ndarray) -> None:
-        """Split the ``wanted`` nodes, given their histograms for every class."""
-        level, keys = self.nodes[wanted], self.keys[wanted]
-        counted = totals.reshape(len(wanted), self.rules.n_classes, -1, BINS).astype(np.float32)
-        marked = self.rules.settle(level, counted[:, :, 0].sum(axis=-1))
-        children, child_keys = self.rules.branch(
-            level, keys, self.rules.candidates(keys), marked, counted[marked], len(self.nodes)
-        )
-        self.nodes[wanted], self.pending[wanted] = level, False
-        self.nodes, self.keys = np.append(self.nodes, children), np.append(self.keys, child_keys)
-        self.roots = np.append(self.roots, np.repeat(self.roots[wanted[level["feature"] != LEAF]], 2))
-        self.pending = np.append(self.pending, np.ones(len(children), bool))
-
-
-def _chunks(roots: np.ndarray, n_rows: int) -> list[np.ndarray]:
-    step = max(1, _PAIRS_AT_ONCE // max(n_rows, 1))
-    return [roots[first : first + step] for first in range(0, len(roots), step)]
-
-
-def _grow_trunks(blocks: DataFrame, trunks: Sequence[_Trunk], crown_rows: int) -> None:
-    while True:
-        wanted, room = {}, TRUNK_NODES_PER_SCAN
-        for no, trunk in enumerate(trunks):
-            large = np.flatnonzero(trunk.pending & (trunk.nodes["cover"] > crown_rows))
-            if room and len(large):
-                wanted[no] = trunk, large[np.argsort(trunk.roots[large], kind="stable")[:room]]
-                room -= len(wanted[no][1])
-        if sum(len(trunk.nodes) for trunk in trunks) > MAX_TRUNK_NODES:
-            raise TooLargeError(f"The forests have over {MAX_TRUNK_NODES} large nodes; use fewer or shallower trees")
-        if not wanted:
-            return
-        for no, totals in add_up(blocks, partial(_count_trunk_nodes, wanted)).items():
-            trunks[no].split(wanted[no][1], totals)
-
-
-def _count_trunk_nodes(wanted: Mapping[int, tuple[_Trunk, np.ndarray]], rows: bytes, **_: object) -> Rows:
-    for no, (trunk, nodes) in wanted.items():
-        block, n_classes = np.frombuffer(rows, row_layout(trunk.rules.width)), trunk.rules.n_classes
-        bins, candidates = np.ascontiguousarray(block["bins"]), trunk.rules.candidates(trunk.keys[nodes])
-        for members in trunk.members(block, nodes):
-            group = members.node * n_classes + block["true_class"][members.row]
-            yield no, histograms(bins, members, candidates, group, len(nodes) * n_classes).ravel().astype(float)
-
-
-def _dispatch(trunks: Sequence[_Trunk], crown_rows: int, grove_no: int, rows: bytes) -> Rows:
-    """Address a block's members of a grove's pending nodes to their tasks. A task gets each row only once."""
-    trunk = trunks[grove_no]
-    block, pending = np.frombuffer(rows, row_layout(trunk.rules.width)), np.flatnonzero(trunk.pending)
-    tasks = (trunk.nodes["cover"][pending].cumsum(dtype=float) // crown_rows).astype(int)
-    for members in trunk.members(block, pending):
-        for task_no, positions in positions_by(tasks[members.node]):
-            row, node, weight = members.where(positions)
-            is_sent = np.bincount(row, minlength=len(block)) > 0
-            sent = records(_MEMBER, row=(is_sent.cumsum() - 1)[row], node=pending[node], weight=weight)
-            yield grove_no, task_no, block[is_sent].tobytes(), sent.tobytes()
-
-
-def _grow_crowns(trunks: Sequence[_Trunk], grove_no: int, rows: list[bytes], members: list[bytes], **_: object) -> Rows:
-    trunk = trunks[grove_no]
-    layout = row_layout(trunk.rules.width)
-    sent = np.frombuffer(b"".join(members), _MEMBER)
-    first_rows = np.cumsum([0, *map(len, rows[:-1])]) // layout.itemsize
-    row = sent["row"] + np.repeat(first_rows, [len(part) // _MEMBER.itemsize for part in members])
-    buds, node = np.unique(sent["node"], return_inverse=True)
-    at_hand = Members(row, node, sent["weight"].astype(float))
-    crowns = trunk.rules.grow(np.frombuffer(b"".join(rows), layout), at_hand, trunk.nodes[buds], trunk.keys[buds])
-    yield grove_no, buds.tobytes(), crowns.tobytes()
-
-
-def _graft(trunks: Sequence[_Trunk], grove_no: int, buds: list[bytes], crowns: list[bytes]) -> Rows:
-    trunk = trunks[grove_no]
-    parts, n_nodes = [trunk.nodes.copy()], len(trunk.nodes)
-    for packed_buds, packed_crowns in zip(buds, crowns):
-        own_buds, grown = np.frombuffer(packed_buds, np.int32), np.frombuffer(packed_crowns, NODE).copy()
-        grown["left"] += n_nodes - len(own_buds)
-        grown["right"] += n_nodes - len(own_buds)
-        parts[0][own_buds] = grown[: len(own_buds)]
-        parts.append(grown[len(own_buds) :])
-        n_nodes += len(parts[-1])
-    yield grove_no, trunk.fit_no, trunk.trees.start, len(trunk.trees), np.concatenate(parts).tobytes()
-
-
-def _grow(
-    data: TrainingSet, binned: BinnedRows, fits: Sequence[tuple[ForestSettings, _Fold]], crown_rows: int
-) -> DataFrame:
-    """The groves of one forest per fit."""
-    trunks = []
-    for fit_no, (settings, fold) in enumerate(fits):
-        rules = SplitRules(len(binned.edges), len(data.class_sizes), settings.max_depth, settings.min_split, settings.min_leaf)
-        most_nodes = 2 * min(2**settings.max_depth, math.ceil(data.n_rows / settings.min_leaf))
-        trees, per_grove = range(settings.n_trees), max(1, GROVE_NODES // most_nodes)
-        for first in trees[::per_grove]:
-            trunks.append(_Trunk(fit_no, rules, fold, trees[first : first + per_grove], data.n_rows, data.seed))
-    _grow_trunks(binned.blocks, trunks, crown_rows)
-
-    spark = binned.blocks.sparkSession
-    per_grove = binned.blocks.selectExpr(f"explode(sequence(0, {len(trunks) - 1})) AS grove_no", "rows")
-    if binned.n_blocks < spark.sparkContext.defaultParallelism:
-        per_grove = per_grove.repartitionById(min(len(trunks), task_count(spark)), "grove_no")
-    parcels = map_blocks(
-        per_grove, partial(_dispatch, trunks, crown_rows), "grove_no int, task_no int, rows binary, members binary"
-    )
-    crowns = reduce_blocks(
-        parcels, ["grove_no", "task_no"], partial(_grow_crowns, trunks), "grove_no int, buds binary, crowns binary"
-    )
-    bare_trunks = spark.range(len(trunks), numPartitions=1).selectExpr("int(id)", "X''", "X''")
-    return checkpoint(reduce_blocks(crowns.union(bare_trunks), ["grove_no"], partial(_graft, trunks), _GROVE_SCHEMA))
-
-
-class _Grove:
-    """A few whole trees, ready to vote."""
-
-    def __init__(self, fit_no: int, first_tree: int, n_trees: int, nodes: bytes, **_: object):
-        self.fit_no, self.first_tree, self.n_trees = fit_no, first_tree, n_trees
-        table = np.frombuffer(nodes, NODE)
-        self.router = Router(table)
-        self.depth, self.cover, self.vote = (np.ascontiguousarray(table[name]) for name in ("depth", "cover", "vote"))
-
-    def votes(self, bins: np.ndarray, prunings: Sequence[ForestSettings], n_classes: int) -> np.ndarray:
-        """The votes per pruning, row and class. A row stops where the first of its two limits is reached."""
-        votes = np.zeros((len(prunings), len(bins) * n_classes), np.uint16)
-        for roots in _chunks(np.arange(min(self.n_trees, max(p.n_trees for p in prunings) - self.first_tree)), len(bins)):
-            row, start = np.tile(np.arange(len(bins)), len(roots)), np.repeat(roots, len(bins))
-            by_depth, by_size, at = {}, {}, start
-            for depth in sorted({pruning.max_depth for pruning in prunings}):
-                by_depth[depth] = at = self.router.descend(bins, row, at, self.depth < depth)
-            at = np.where(self.cover[at] >= max(pruning.min_split for pruning in prunings), at, start)
-            for size in sorted({pruning.min_split for pruning in prunings}, reverse=True):
-                by_size[size] = at = self.router.descend(bins, row, at, self.cover >= size)
-            for tally, pruning in zip(votes, prunings):
-                used = np.count_nonzero(self.first_tree + roots < pruning.n_trees) * len(bins)
-                # A child is stored after its parent, so the smaller position is the earlier stop.
-                stop = np.minimum(by_depth[pruning.max_depth][:used], by_size[pruning.min_split][:used])
-                tally += np.bincount(row[:used] * n_classes + self.vote[stop], minlength=len(tally)).astype(np.uint16)
-        return votes
-
-
-@dataclass(frozen=True)
-class _Poll:
-    """Asks some fits for their votes, each on its held-out fold or else on all rows, under several prunings."""
-
-    questions: Mapping[int, tuple[_Fold, Sequence[ForestSettings]]]
-    width: int
-    n_classes: int
-
-    def run(self, groves: DataFrame, binned: BinnedRows, conclude: Callable[..., Rows], schema: str) -> DataFrame:
-        """Call ``conclude(fit_no, rows, votes)`` for each fit and block, once all its groves have voted.
-
-        Every row must meet every tree. The blocks are dealt into lanes; a task reads a grove, then a lane's blocks.
-        """
-        asked = groves.where(F.col("fit_no").isin(list(self.questions)))
-        tasks = task_count(groves.sparkSession)
-        lanes = min(binned.n_blocks, max(1, tasks // len(self.questions)))
-        voters = asked.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-        ballots = binned.blocks.withColumn("groves", asked.agg(F.collect_list("grove_no")).scalar()).selectExpr(
-            "block_no", "rows", f"block_no % {lanes} AS lane", "explode(groves) AS grove_no"
-        )
-        queues = (
-            voters.unionByName(ballots, allowMissingColumns=True)
-            .repartitionById(tasks, F.expr(f"grove_no * {lanes} + lane"))
-            .sortWithinPartitions("grove_no", "lane", F.asc_nulls_first("block_no"))
-        )
-
-        def total(fit_no: int, rows: list[bytes | None], votes: list[bytes], **_: object) -> Rows:
-            block = np.frombuffer(next(filter(None, rows)), row_layout(self.width))
-            summed = sum(np.frombuffer(part, np.uint16) for part in votes)
-            return conclude(fit_no, block, summed.reshape(-1, len(block), self.n_classes))
-
-        cast = map_partitions(queues, self._cast_votes, "fit_no int, block_no int, rows binary, votes binary")
-        return reduce_blocks(cast, ["fit_no", "block_no"], total, schema)
-
-    def _cast_votes(self, batches: Iterator[pa.RecordBatch]) -> Rows:
-        grove = None
-        for item in (item for batch in batches for item in batch.to_pylist()):
-            if item["block_no"] is None:
-                grove = _Grove(**item)
-                continue
-            fold, prunings = self.questions[grove.fit_no]
-            block = np.frombuffer(item["rows"], row_layout(self.width))
-            block = block if fold.no is None else block[fold.holds(block)]
-            if len(block):
-                votes = grove.votes(np.ascontiguousarray(block["bins"]), prunings, self.n_classes)
-                yield grove.fit_no, item["block_no"], None if grove.first_tree else block.tobytes(), votes.tobytes()
+def _correct_votes(fit_no: int, block: np.ndarray, votes: np.ndarray) -> Rows:
+    correct = (votes.argmax(axis=2) == block["true_class"]).sum(axis=1)
+    return ((fit_no, pruning_no, len(block), n) for pruning_no, n in enumerate(correct.tolist()))
 
 
 @dataclass(frozen=True)
@@ -288,19 +48,15 @@ class DeepForest:
 
     def probabilities(self, rows: DataFrame) -> DataFrame:
         """Add the class ``probabilities`` of each vector ``x``; flow_id must be unique."""
-
-        def shares(_: int, block: np.ndarray, votes: np.ndarray) -> Rows:
-            return zip(block["id"].tolist(), votes[0] / votes[0].sum(axis=1, keepdims=True))
-
         unlabelled = rows.selectExpr(FLOW_ID, "0L AS deal_no", "0 AS true_class", "x")
-        binned = BinnedRows.at_edges(unlabelled, rows.count(), self.edges)
-        poll = _Poll({0: (_Fold(), [self.settings])}, len(self.edges), self.n_classes)
-        voted = poll.run(self.groves, binned, shares, f"{FLOW_ID} bigint, probabilities array<double>")
+        binned, questions = BinnedRows.at_edges(unlabelled, rows.count(), self.edges), {0: (Fold(), [self.settings])}
+        schema = f"{FLOW_ID} bigint, probabilities array<double>"
+        voted = poll(self.groves, binned, questions, self.n_classes, _vote_shares, schema)
         return rows.join(voted.hint("merge"), FLOW_ID)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the groves as a table, and the rest as a JSON document."""
-        self.groves.write.parquet(f"{path}/groves")
+        self.groves.write.option("maxRecordsPerFile", 1).parquet(f"{path}/groves")
         document = {"settings": asdict(self.settings), "edges": self.edges.tolist(), "n_classes": self.n_classes}
         files.write_json(spark, f"{path}/forest.json", document, indent=None)
 
@@ -315,45 +71,34 @@ class DeepForest:
 class ForestTrials:
     """Cross-validates settings from a search ``space``, a list of values per setting, on forests grown once."""
 
-    def __init__(
-        self,
-        data: TrainingSet,
-        space: Mapping[str, Sequence[int]],
-        folds: int,
-        binned: BinnedRows | None = None,
-        crown_rows: int = CROWN_ROWS,
-    ):
-        self.data, self.binned, self.crown_rows = data, binned or BinnedRows.of(data), crown_rows
+    def __init__(self, data: TrainingSet, binned: BinnedRows, folds: int, space: Mapping[str, Sequence[int]]):
+        self.data, self.binned = data, binned
         space = {name: [value] for name, value in asdict(ForestSettings()).items()} | dict(space)
         largest = max(space["n_trees"]), max(space["max_depth"]), min(space["min_split"])
         self._fits = [
-            (ForestSettings(*largest, min_leaf), _Fold(fold, folds))
+            (ForestSettings(*largest, min_leaf), Fold(fold, folds))
             for min_leaf in sorted(set(space["min_leaf"]))
             for fold in range(folds)
         ]
-        self._groves = _grow(data, self.binned, self._fits, crown_rows)
+        self._groves = grow_groves(data, binned, self._fits)
 
     def cv_accuracies(self, trials: Sequence[ForestSettings]) -> list[float]:
         """Each trial's mean held-out accuracy."""
-
-        def count_correct(fit_no: int, block: np.ndarray, votes: np.ndarray) -> Rows:
-            correct = (votes.argmax(axis=2) == block["true_class"]).sum(axis=1)
-            return ((fit_no, position, len(block), n) for position, n in enumerate(correct.tolist()))
-
         questions = {
             fit_no: (fold, own)
             for fit_no, (grown, fold) in enumerate(self._fits)
             if (own := [trial for trial in dict.fromkeys(trials) if trial.min_leaf == grown.min_leaf])
         }
-        poll = _Poll(questions, len(self.binned.edges), len(self.data.class_sizes))
-        counts = poll.run(self._groves, self.binned, count_correct, "fit_no int, position int, n long, correct long")
+        schema = "fit_no int, pruning_no int, n bigint, correct bigint"
+        counts = poll(self._groves, self.binned, questions, len(self.data.class_sizes), _correct_votes, schema)
+        per_fold = counts.groupBy("fit_no", "pruning_no").agg(F.expr("sum(correct) / sum(n)"))
         accuracies = {trial: [] for trial in trials}
-        per_fold = counts.groupBy("fit_no", "position").agg(F.expr("sum(correct) / sum(n)"))
-        for fit_no, position, accuracy in sorted(per_fold.collect()):
-            accuracies[questions[fit_no][1][position]].append(accuracy)
+        for fit_no, pruning_no, accuracy in sorted(per_fold.collect()):
+            _, prunings = questions[fit_no]
+            accuracies[prunings[pruning_no]].append(accuracy)
         return [float(np.mean(accuracies[trial])) for trial in trials]
 
     def refit(self, settings: ForestSettings) -> DeepForest:
         """Fit on all training rows."""
-        groves = _grow(self.data, self.binned, [(settings, _Fold())], self.crown_rows)
+        groves = grow_groves(self.data, self.binned, [(settings, Fold())])
         return DeepForest(settings, self.binned.edges, len(self.data.class_sizes), groves)

@@ -1,0 +1,103 @@
+"""Voting with forests that are too large to broadcast."""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flowsift.models.binning import BinnedRows, row_layout
+from flowsift.models.growing import NODE, ForestSettings, tree_chunks
+from flowsift.models.trunks import Fold
+from flowsift.operators.blocks import Rows, map_partitions, reduce_blocks
+from flowsift.operators.trees import Router
+from flowsift.runtime import task_count
+
+# For some fits: the fold to vote on, or all rows if it has no number, and the prunings to vote under.
+Questions = Mapping[int, tuple[Fold, Sequence[ForestSettings]]]
+
+
+def poll(
+    groves: DataFrame, binned: BinnedRows, questions: Questions, n_classes: int, conclude: Callable[..., Rows], schema: str
+) -> DataFrame:
+    """Call ``conclude(fit_no, rows, votes)`` per fit and block, with the votes by pruning, row and class.
+
+    Every row must meet every tree. The blocks are dealt into lanes, and a task reads one grove and then streams a
+    lane's blocks past it.
+    """
+    ballot = _Ballot(questions, row_layout(len(binned.edges)), n_classes, conclude)
+    asked, tasks = groves.where(F.col("fit_no").isin(list(questions))), task_count(groves.sparkSession)
+    lanes = min(binned.n_blocks, max(1, tasks // len(questions)))
+    voters = asked.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+    blocks = binned.blocks.withColumn("groves", asked.agg(F.collect_list("grove_no")).scalar()).selectExpr(
+        "block_no", "rows", f"block_no % {lanes} AS lane", "explode(groves) AS grove_no"
+    )
+    queues = (
+        voters.unionByName(blocks, allowMissingColumns=True)
+        .repartitionById(tasks, F.expr(f"grove_no * {lanes} + lane"))
+        .sortWithinPartitions("grove_no", "lane", F.asc_nulls_first("block_no"))
+    )
+    cast = map_partitions(queues, ballot.cast, "fit_no int, block_no int, rows binary, votes binary")
+    return reduce_blocks(cast, ["fit_no", "block_no"], ballot.total, schema)
+
+
+class _Grove:
+    """A few whole trees, ready to vote."""
+
+    def __init__(self, fit_no: int, first_tree: int, n_trees: int, nodes: bytes, **_: object):
+        self.fit_no, self.first_tree, self.n_trees = fit_no, first_tree, n_trees
+        table = np.frombuffer(nodes, NODE)
+        self.router = Router(table)
+        self.depth, self.cover, self.vote = (np.ascontiguousarray(table[name]) for name in ("depth", "cover", "vote"))
+
+    def votes(self, bins: np.ndarray, prunings: Sequence[ForestSettings], n_classes: int) -> np.ndarray:
+        """The votes per pruning. A row stops at the depth limit or the size limit, whichever comes first."""
+        depths, sizes = sorted({one.max_depth for one in prunings}), sorted({one.min_split for one in prunings})
+        n_voting = min(self.n_trees, max(one.n_trees for one in prunings) - self.first_tree)
+        votes = np.zeros((len(prunings), len(bins) * n_classes), np.uint16)
+        for roots in tree_chunks(np.arange(n_voting), len(bins)):
+            row, start = np.tile(np.arange(len(bins)), len(roots)), np.repeat(roots, len(bins))
+            by_depth, by_size, at = {}, {}, start
+            for depth in depths:
+                by_depth[depth] = at = self.router.descend(bins, row, at, self.depth < depth)
+            at = np.where(self.cover[at] >= sizes[-1], at, start)
+            for size in reversed(sizes):
+                by_size[size] = at = self.router.descend(bins, row, at, self.cover >= size)
+            for tally, pruning in zip(votes, prunings):
+                used = np.count_nonzero(self.first_tree + roots < pruning.n_trees) * len(bins)
+                # A child is stored after its parent, so the smaller position is the earlier stop.
+                stop = np.minimum(by_depth[pruning.max_depth][:used], by_size[pruning.min_split][:used])
+                tally += np.bincount(row[:used] * n_classes + self.vote[stop], minlength=len(tally)).astype(np.uint16)
+        return votes
+
+
+@dataclass(frozen=True)
+class _Ballot:
+    """The per-task steps of :func:`poll`."""
+
+    questions: Questions
+    layout: np.dtype
+    n_classes: int
+    conclude: Callable[..., Rows]
+
+    def cast(self, batches: Iterator[pa.RecordBatch]) -> Rows:
+        """Each grove's votes on the blocks that follow it; a fit's first grove also passes the rows on."""
+        grove = None
+        for item in (item for batch in batches for item in batch.to_pylist()):
+            if item["block_no"] is None:
+                grove = _Grove(**item)
+                continue
+            fold, prunings = self.questions[grove.fit_no]
+            block = np.frombuffer(item["rows"], self.layout)
+            block = block if fold.no is None else block[fold.holds(block)]
+            if len(block):
+                votes = grove.votes(np.ascontiguousarray(block["bins"]), prunings, self.n_classes)
+                yield grove.fit_no, item["block_no"], None if grove.first_tree else block.tobytes(), votes.tobytes()
+
+    def total(self, fit_no: int, rows: list[bytes | None], votes: list[bytes], **_: object) -> Rows:
+        """Add up one fit's votes on one block and conclude."""
+        block = np.frombuffer(next(filter(None, rows)), self.layout)
+        summed = sum(np.frombuffer(part, np.uint16) for part in votes)
+        return self.conclude(fit_no, block, summed.reshape(-1, len(block), self.n_classes))

@@ -1,4 +1,4 @@
-"""How one level of forest nodes is counted and split; :mod:`deep_forest` decides where that happens.
+"""How one level of forest nodes is counted and split; :mod:`trunks` decides where that happens.
 
 All randomness comes from hashing: a row's bootstrap weight from its key and its tree, and a node's candidate
 features from its path. So a node is split the same way whether its rows lie in one task or in thousands.
@@ -21,6 +21,17 @@ NODE = np.dtype([
 ])
 # The distribution function of the number of times that a bootstrap draws a row: Poisson with mean 1.
 _DRAWS_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
+_PAIRS_AT_ONCE = 500_000
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """``min_split`` is the fewest rows that a node needs to be split, and ``min_leaf`` the fewest in a leaf."""
+
+    n_trees: int = 100
+    max_depth: int = 30
+    min_split: int = 2
+    min_leaf: int = 1
 
 
 class Members(NamedTuple):
@@ -35,6 +46,12 @@ class Members(NamedTuple):
         return Members(self.row[kept], self.node[kept], self.weight[kept])
 
 
+def tree_chunks(roots: np.ndarray, n_rows: int) -> list[np.ndarray]:
+    """``roots`` in runs short enough to pair each with ``n_rows`` rows at once."""
+    step = max(1, _PAIRS_AT_ONCE // max(n_rows, 1))
+    return [roots[first : first + step] for first in range(0, len(roots), step)]
+
+
 def bootstrap(ids: np.ndarray, root_keys: np.ndarray) -> Members:
     """The members of some roots, both given by position."""
     draws = np.searchsorted(_DRAWS_AT_MOST, fractions(ids, root_keys[:, None]))
@@ -58,9 +75,7 @@ class SplitRules:
 
     width: int
     n_classes: int
-    max_depth: int
-    min_split: int
-    min_leaf: int
+    settings: ForestSettings
 
     def candidates(self, keys: np.ndarray) -> np.ndarray:
         """The features that each node may be split on."""
@@ -71,8 +86,8 @@ class SplitRules:
         """Record the nodes' class ``counts``, and mark the classes present in each node that may be split."""
         cover, present = counts.sum(axis=1), counts > 0
         level["cover"], level["vote"] = cover, counts.argmax(axis=1)
-        is_large = cover >= max(self.min_split, 2 * self.min_leaf)
-        return present & (is_large & (level["depth"] < self.max_depth) & (present.sum(axis=1) > 1))[:, None]
+        is_large = cover >= max(self.settings.min_split, 2 * self.settings.min_leaf)
+        return present & (is_large & (level["depth"] < self.settings.max_depth) & (present.sum(axis=1) > 1))[:, None]
 
     def branch(
         self,
@@ -109,7 +124,7 @@ class SplitRules:
             right_squares[nodes] += np.square(own[:, -1:] - own)
         right_cover = left_cover[:, -1:] - left_cover
         purity = left_squares / np.maximum(left_cover, 1) + right_squares / np.maximum(right_cover, 1)
-        return purity * (np.minimum(left_cover, right_cover) >= self.min_leaf), left_cover
+        return purity * (np.minimum(left_cover, right_cover) >= self.settings.min_leaf), left_cover
 
     def grow(self, rows: np.ndarray, members: Members, level: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Finish the nodes of ``level``, all of whose members are at hand. They come first in the result."""

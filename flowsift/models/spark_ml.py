@@ -1,5 +1,6 @@
 """The model families that Spark ML trains: logistic regression, random forest and multilayer perceptron."""
 
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import partial
@@ -46,6 +47,9 @@ class PipelineClassifier:
 class SparkMlLearner(ABC):
     """Fits a pipeline as one unit, so that in cross-validation its scaler sees no held-out row either."""
 
+    # An optimizer runs a job per step, so a task should have this many rows to be worth starting.
+    min_task_rows = 8192
+
     @abstractmethod
     def stages(self, data: TrainingSet) -> list[Estimator]:
         """The stages to fit on the columns ``features``, ``label`` and ``balanced_weight``."""
@@ -56,7 +60,7 @@ class SparkMlLearner(ABC):
         weights = array(number(data.n_rows / (n_classes * size)) for size in data.class_sizes)
         # Stating the number of classes keeps the output's length when a fold lacks the last class.
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
-        examples = data.rows.where(where).select(
+        examples = data.rows.coalesce(math.ceil(data.n_rows / self.min_task_rows)).where(where).select(
             array_to_vector("x").alias("features"),
             F.expr("double(true_class)").alias("label", metadata=classes),
             F.expr(f"{weights}[true_class] AS balanced_weight"),
@@ -116,6 +120,9 @@ class RandomForest(SparkMlLearner):
     min_leaf: int = 1
     balanced: bool = False
 
+    # The search for splits is shared among as many tasks as hold rows, and it is costly even for few rows.
+    min_task_rows = 1
+
     def stages(self, data: TrainingSet) -> list[Estimator]:
         forest = RandomForestClassifier(
             numTrees=self.n_trees, maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf, seed=data.seed
@@ -128,7 +135,10 @@ class RandomForest(SparkMlLearner):
         Spark ML has no least size for a node to be split. Leaving out the splits of smaller nodes comes to the
         same, since no split depends on those below it.
         """
-        nodes = self.fit(data).tree_nodes(data.rows.sparkSession)
+        forest = self.fit(data)
+        if min_split <= 2:
+            return dict(zip(data.encoding.features, forest.pipeline.stages[-1].featureImportances.toArray().tolist()))
+        nodes = forest.tree_nodes(data.rows.sparkSession)
         splits = nodes.where(f"leftChild >= 0 AND gain > 0 AND rawCount >= {min_split}").selectExpr(
             "tree_no",
             "split.featureIndex AS feature_no",

@@ -67,8 +67,9 @@ class TrainingSet:
         encoding = Encoding(fills, list(sizes))
         n_rows, cores = sum(sizes.values()), flows.sparkSession.sparkContext.defaultParallelism
         partitions = max(min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows * len(fills) / MAX_PARTITION_CELLS))
-        dealt = deal_order(encoding.apply(train), sizes, seed).drop(TARGET)
-        rows = checkpoint(dealt.repartition(partitions, FLOW_ID).sortWithinPartitions(FLOW_ID))
+        order = deal_order(train.select(FLOW_ID, TARGET), sizes, seed).drop(TARGET).repartition(partitions, FLOW_ID)
+        encoded = encoding.apply(train, [FLOW_ID]).repartition(partitions, FLOW_ID)
+        rows = checkpoint(encoded.join(order.hint("merge"), FLOW_ID).sortWithinPartitions(FLOW_ID))
         return cls(encoding, list(sizes.values()), observed.filled(fills), rows, seed)
 
     @property

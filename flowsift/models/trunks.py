@@ -1,0 +1,159 @@
+"""Growing forests on the cluster: large nodes by aggregation, and small ones in the task that gets their rows."""
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from flowsift.errors import TooLargeError
+from flowsift.models.binning import BINS, BinnedRows, row_layout
+from flowsift.models.growing import NODE, ForestSettings, Members, SplitRules, bootstrap, histograms, tree_chunks
+from flowsift.models.training_set import TrainingSet
+from flowsift.operators.blocks import Rows, add_up, map_blocks, positions_by, records, reduce_blocks, scramble
+from flowsift.operators.trees import LEAF, Router
+from flowsift.runtime import checkpoint, task_count
+
+# A task finishes nodes of about this many bootstrap draws in all.
+CROWN_ROWS = 200_000
+TRUNK_NODES_PER_SCAN = 4096
+MAX_TRUNK_NODES = 2**23
+GROVE_NODES = 2**24
+GROVE_SCHEMA = "grove_no int, fit_no int, first_tree int, n_trees int, nodes binary"
+
+_MEMBER = np.dtype([("row", "i4"), ("node", "i4"), ("weight", "u1")])
+
+
+@dataclass(frozen=True)
+class Fold:
+    """The rows that a fit leaves out; none if ``no`` is None."""
+
+    no: int | None = None
+    of: int = 1
+
+    def holds(self, block: np.ndarray) -> np.ndarray:
+        """Which rows of a block belong to the fold."""
+        return block["deal_no"] % self.of == self.no
+
+
+class _Trunk:
+    """The upper nodes of one grove's trees, roots first. ``pending`` marks those yet to be split or closed."""
+
+    def __init__(self, fit_no: int, rules: SplitRules, fold: Fold, trees: range, n_rows: int, seed: int):
+        self.fit_no, self.rules, self.fold, self.trees = fit_no, rules, fold, trees
+        self.layout = row_layout(rules.width)
+        self.nodes = records(NODE, cover=np.full(len(trees), n_rows), feature=LEAF)
+        self.keys = scramble(np.array(trees), seed)
+        self.roots = np.arange(len(trees))
+        self.pending = np.ones(len(trees), bool)
+
+    def members(self, block: np.ndarray, wanted: np.ndarray) -> Iterator[Members]:
+        """A block's members of the ``wanted`` nodes, which are numbered by their position in ``wanted``."""
+        usable, router = np.flatnonzero(~self.fold.holds(block)), Router(self.nodes)
+        position = np.full(len(self.nodes), -1)
+        position[wanted] = np.arange(len(wanted))
+        for roots in tree_chunks(np.unique(self.roots[wanted]), len(usable)):
+            row, root, weight = bootstrap(block["id"][usable], self.keys[roots])
+            node = position[router.descend(block["bins"], usable[row], roots[root])]
+            yield Members(usable[row], node, weight).where(np.flatnonzero(node >= 0))
+
+    def split(self, wanted: np.ndarray, totals: np.ndarray) -> None:
+        """Split the ``wanted`` nodes, given their histograms for every class."""
+        level, keys = self.nodes[wanted], self.keys[wanted]
+        counted = totals.reshape(len(wanted), self.rules.n_classes, -1, BINS).astype(np.float32)
+        marked = self.rules.settle(level, counted[:, :, 0].sum(axis=-1))
+        children, child_keys = self.rules.branch(
+            level, keys, self.rules.candidates(keys), marked, counted[marked], len(self.nodes)
+        )
+        self.nodes[wanted], self.pending[wanted] = level, False
+        self.nodes, self.keys = np.append(self.nodes, children), np.append(self.keys, child_keys)
+        self.roots = np.append(self.roots, np.repeat(self.roots[wanted[level["feature"] != LEAF]], 2))
+        self.pending = np.append(self.pending, np.ones(len(children), bool))
+
+
+def grow_groves(data: TrainingSet, binned: BinnedRows, fits: Sequence[tuple[ForestSettings, Fold]]) -> DataFrame:
+    """One forest per fit, as rows of :data:`GROVE_SCHEMA`."""
+    trunks = []
+    for fit_no, (settings, fold) in enumerate(fits):
+        rules = SplitRules(len(binned.edges), len(data.class_sizes), settings)
+        most_nodes = 2 * min(2**settings.max_depth, math.ceil(data.n_rows / settings.min_leaf))
+        trees, per_grove = range(settings.n_trees), max(1, GROVE_NODES // most_nodes)
+        for first in trees[::per_grove]:
+            trunks.append(_Trunk(fit_no, rules, fold, trees[first : first + per_grove], data.n_rows, data.seed))
+
+    while wanted := _large_nodes(trunks):
+        for no, totals in add_up(binned.blocks, partial(_count_large_nodes, wanted)).items():
+            trunk, nodes = wanted[no]
+            trunk.split(nodes, totals)
+
+    spark = binned.blocks.sparkSession
+    copies = binned.blocks.selectExpr(f"explode(sequence(0, {len(trunks) - 1})) AS grove_no", "rows")
+    if binned.n_blocks < spark.sparkContext.defaultParallelism:
+        copies = copies.repartitionById(min(len(trunks), task_count(spark)), "grove_no")
+    parcels = map_blocks(copies, partial(_dispatch, trunks), "grove_no int, task_no int, rows binary, members binary")
+    crowns = reduce_blocks(
+        parcels, ["grove_no", "task_no"], partial(_grow_crowns, trunks), "grove_no int, buds binary, crowns binary"
+    )
+    no_crowns = spark.range(len(trunks), numPartitions=1).selectExpr("int(id)", "X''", "X''")
+    return checkpoint(reduce_blocks(crowns.union(no_crowns), ["grove_no"], partial(_graft, trunks), GROVE_SCHEMA))
+
+
+def _large_nodes(trunks: Sequence[_Trunk]) -> dict[int, tuple[_Trunk, np.ndarray]]:
+    """As many of the pending nodes that are too large for a task as one scan can count."""
+    if sum(len(trunk.nodes) for trunk in trunks) > MAX_TRUNK_NODES:
+        raise TooLargeError(f"The forests have over {MAX_TRUNK_NODES} large nodes; use fewer or shallower trees")
+    wanted, room = {}, TRUNK_NODES_PER_SCAN
+    for no, trunk in enumerate(trunks):
+        large = np.flatnonzero(trunk.pending & (trunk.nodes["cover"] > CROWN_ROWS))
+        chosen = large[np.argsort(trunk.roots[large], kind="stable")[:room]]
+        if len(chosen):
+            wanted[no], room = (trunk, chosen), room - len(chosen)
+    return wanted
+
+
+def _count_large_nodes(wanted: Mapping[int, tuple[_Trunk, np.ndarray]], rows: bytes, **_: object) -> Rows:
+    for no, (trunk, nodes) in wanted.items():
+        block, n_classes = np.frombuffer(rows, trunk.layout), trunk.rules.n_classes
+        bins, candidates = np.ascontiguousarray(block["bins"]), trunk.rules.candidates(trunk.keys[nodes])
+        for members in trunk.members(block, nodes):
+            group = members.node * n_classes + block["true_class"][members.row]
+            yield no, histograms(bins, members, candidates, group, len(nodes) * n_classes).ravel().astype(float)
+
+
+def _dispatch(trunks: Sequence[_Trunk], grove_no: int, rows: bytes) -> Rows:
+    """Address a block's members of a grove's pending nodes to their tasks; nodes of one task share a row's copy."""
+    trunk = trunks[grove_no]
+    block, pending = np.frombuffer(rows, trunk.layout), np.flatnonzero(trunk.pending)
+    tasks = (trunk.nodes["cover"][pending].cumsum(dtype=float) // CROWN_ROWS).astype(int)
+    for members in trunk.members(block, pending):
+        for task_no, positions in positions_by(tasks[members.node]):
+            row, node, weight = members.where(positions)
+            is_sent = np.bincount(row, minlength=len(block)) > 0
+            sent = records(_MEMBER, row=(is_sent.cumsum() - 1)[row], node=pending[node], weight=weight)
+            yield grove_no, task_no, block[is_sent].tobytes(), sent.tobytes()
+
+
+def _grow_crowns(trunks: Sequence[_Trunk], grove_no: int, rows: list[bytes], members: list[bytes], **_: object) -> Rows:
+    """Everything below the pending nodes, or *buds*, whose members one task has received."""
+    trunk, sent = trunks[grove_no], np.frombuffer(b"".join(members), _MEMBER)
+    first_rows = np.cumsum([0, *map(len, rows[:-1])]) // trunk.layout.itemsize
+    row = sent["row"] + np.repeat(first_rows, [len(part) // _MEMBER.itemsize for part in members])
+    buds, node = np.unique(sent["node"], return_inverse=True)
+    block, at_hand = np.frombuffer(b"".join(rows), trunk.layout), Members(row, node, sent["weight"].astype(float))
+    yield grove_no, buds.tobytes(), trunk.rules.grow(block, at_hand, trunk.nodes[buds], trunk.keys[buds]).tobytes()
+
+
+def _graft(trunks: Sequence[_Trunk], grove_no: int, buds: list[bytes], crowns: list[bytes]) -> Rows:
+    """A trunk with each bud replaced by its crown. Children still come after their parents."""
+    trunk = trunks[grove_no]
+    parts, n_nodes = [trunk.nodes.copy()], len(trunk.nodes)
+    for packed_buds, packed_crowns in zip(buds, crowns):
+        own_buds, grown = np.frombuffer(packed_buds, np.int32), np.frombuffer(packed_crowns, NODE).copy()
+        grown["left"] += n_nodes - len(own_buds)
+        grown["right"] += n_nodes - len(own_buds)
+        parts[0][own_buds] = grown[: len(own_buds)]
+        parts.append(grown[len(own_buds) :])
+        n_nodes += len(parts[-1])
+    yield grove_no, trunk.fit_no, trunk.trees.start, len(trunk.trees), np.concatenate(parts).tobytes()

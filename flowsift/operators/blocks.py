@@ -6,15 +6,14 @@ blocks like any other rows, and a task sees a block as a NumPy record array with
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import starmap
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from flowsift.runtime import task_count
+from flowsift.runtime import parse_schema, task_count
 
 Rows = Iterable[Sequence[Any]]
 
@@ -63,11 +62,16 @@ def fractions(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
     return (scramble(keys, salt) >> np.uint64(11)).view(np.int64) / 2.0**53
 
 
+def _binary_size(cells: Iterable[Any]) -> int:
+    sizes = (len(cell) if isinstance(cell, bytes) else _binary_size(cell) for cell in cells if isinstance(cell, (bytes, list)))
+    return sum(sizes)
+
+
 def _batches(rows: Rows, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     pending, n_bytes = [], 0
     for row in rows:
         pending.append(dict(zip(schema.names, row, strict=True)))
-        n_bytes += sum(len(cell) for cell in row if isinstance(cell, bytes))
+        n_bytes += _binary_size(row)
         if n_bytes >= _BYTES_PER_BATCH or len(pending) >= _ROWS_PER_BATCH:
             yield pa.RecordBatch.from_pylist(pending, schema)
             pending, n_bytes = [], 0
@@ -79,8 +83,8 @@ def map_partitions(
     frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Rows], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields a few large rows, as tuples in the order of ``schema``."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return frame.mapInArrow(lambda batches: _batches(function(batches), arrow_schema), schema)
+    fields, arrow_schema = parse_schema(schema)
+    return frame.mapInArrow(lambda batches: _batches(function(batches), arrow_schema), fields)
 
 
 def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], Rows], schema: str) -> DataFrame:
@@ -97,13 +101,13 @@ def reduce_blocks(
     frame: DataFrame, keys: Sequence[str], function: Callable[..., Rows], schema: str
 ) -> DataFrame:
     """Call ``function`` on each bounded group, with its keys and a list per other column as keyword arguments."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    fields, arrow_schema = parse_schema(schema)
 
     def apply(group: pa.Table) -> pa.Table:
         columns = {name: cells[0] if name in keys else cells for name, cells in group.to_pydict().items()}
         return pa.Table.from_batches(_batches(function(**columns), arrow_schema), arrow_schema)
 
-    return frame.repartition(task_count(frame.sparkSession), *keys).groupBy(*keys).applyInArrow(apply, schema)
+    return frame.repartition(task_count(frame.sparkSession), *keys).groupBy(*keys).applyInArrow(apply, fields)
 
 
 def _sum_by_key(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
@@ -116,26 +120,29 @@ def _sum_by_key(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray
 def add_up(
     blocks: DataFrame, function: Callable[..., Iterable[tuple[int, np.ndarray]]], kind: type = np.float64
 ) -> dict[int, np.ndarray]:
-    """The sum per key of the fixed-size vectors that ``function`` yields for each block.
+    """The sum per key of the fixed-size vectors that ``function`` yields for each of the stored ``blocks``.
 
-    Each task adds up its own blocks, and the tasks' sums, sent as ``kind``, are merged in a tree.
+    Each task adds up its own blocks. The tasks' sums travel compressed, as ``kind``, and are merged in a tree.
     """
-    schema = "key int, total binary"
+    schema = "key int, size int, total binary"
+
+    def pack(key: int, total: np.ndarray) -> tuple[int, int, bytes]:
+        plain = total.astype(kind).tobytes()
+        return key, len(plain), pa.compress(plain, "lz4", asbytes=True)
 
-    def summed(produce: Callable[..., Iterable]) -> Callable[[Iterator[pa.RecordBatch]], Rows]:
+    def unpack(key: int, size: int, total: bytes) -> list[tuple[int, np.ndarray]]:
+        return [(key, np.frombuffer(pa.decompress(total, size, "lz4", asbytes=True), kind))]
+
+    def summed(frame: DataFrame, produce: Callable[..., Iterable]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Rows:
             parts = (part for batch in batches for row in batch.to_pylist() for part in produce(**row))
-            return [(key, total.astype(kind).tobytes()) for key, total in _sum_by_key(parts).items()]
-
-        return run
+            return starmap(pack, _sum_by_key(parts).items())
 
-    def unpack(key: int, total: bytes) -> list[tuple[int, np.ndarray]]:
-        return [(key, np.frombuffer(total, kind))]
+        return map_partitions(frame, run, schema)
 
-    sums, lanes = map_partitions(blocks, summed(function), schema), blocks.rdd.getNumPartitions()
+    sums, lanes = summed(blocks, function), blocks.rdd.getNumPartitions()
     while lanes > MAX_FAN_IN:
         lanes = math.ceil(lanes / MAX_FAN_IN)
         dealt = sums.selectExpr("*", f"spark_partition_id() % {lanes} AS lane")
-        gathered = dealt.repartition(task_count(blocks.sparkSession), "key", "lane").drop("lane")
-        sums = map_partitions(gathered, summed(unpack), schema)
+        sums = summed(dealt.repartition(task_count(blocks.sparkSession), "key", "lane").drop("lane"), unpack)
     return _sum_by_key(part for row in sums.toArrow().to_pylist() for part in unpack(**row))

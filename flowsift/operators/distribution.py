@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -22,6 +22,7 @@ from flowsift.functions.sql import array, number, quoted
 from flowsift.runtime import checkpoint, small_table
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
+COLUMNS_PER_READ = 12
 # The search for a rank starts from a few slices per power of two. Each further pass cuts up the slices that
 # hold a wanted rank, sharing a fixed budget among them. A double has only 52 more bits, so few passes are needed.
 SLICES_PER_OCTAVE = 16
@@ -50,10 +51,18 @@ class Moments(NamedTuple):
 
 
 def long_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell: ``feature_no``, its position in ``columns``, and ``value``, null unless finite."""
+    """One row per cell: ``feature_no``, its position in ``columns``, and ``value``, null unless finite.
+
+    The columns are read a few at a time. From a columnar table, which ``frame`` should be, that costs no extra
+    input; it keeps each stage within generated code, and lets several cores share one row group.
+    """
     kept = [quoted(name) for name in keep]
-    cells = frame.selectExpr(*kept, f"posexplode({vector(columns)}) AS (feature_no, cell)")
-    return cells.selectExpr(*kept, "feature_no", f"{finite('cell')} AS value")
+
+    def some_cells(first: int) -> DataFrame:
+        cells = frame.selectExpr(*kept, f"posexplode({vector(columns[first : first + COLUMNS_PER_READ])})")
+        return cells.selectExpr(*kept, f"{first} + pos AS feature_no", f"{finite('col')} AS value")
+
+    return reduce(DataFrame.union, map(some_cells, range(0, max(len(columns), 1), COLUMNS_PER_READ)))
 
 
 def value_counts(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -119,13 +119,15 @@ def with_percentiles(frame: DataFrame, train: Distribution) -> DataFrame:
     accumulated = running_totals(checkpoint(weights), ["feature_no"], "value", ["n"])
     table = checkpoint(accumulated.selectExpr("feature_no", "value", f"try_divide({rank}, n_total) AS share"))
     sizes = dict(table.groupBy("feature_no").agg(F.expr(f"sum({row_bytes(table)})")).collect())
-    keys = {f"_{name}_value": measure(name) for name in train.columns}
-    lookups = [
-        Lookup(table.where(f"feature_no = {no}").drop("feature_no").toDF(key, f"{name}_percentile"), key, size)
-        for no, (name, key) in enumerate(zip(train.columns, keys))
-        for size in [sizes.get(no, 0)]
-    ]
-    return attach(with_expressions(frame, keys), *lookups, salt_by=FLOW_ID).drop(*keys)
+
+    def lookup(feature_no: int, name: str) -> Lookup:
+        own = table.where(f"feature_no = {feature_no}").select("value", "share")
+        return Lookup(own.toDF(name, f"{name}_percentile"), name, sizes.get(feature_no, 0))
+
+    # The row passes through the joins as one struct, which is copied whole instead of column by column.
+    keyed = frame.selectExpr("struct(*) AS _row", *[f"{measure(name)} AS {quoted(name)}" for name in train.columns])
+    joined = attach(keyed, *starmap(lookup, enumerate(train.columns)), salt_by=f"_row.{FLOW_ID}")
+    return joined.selectExpr("_row.*", *[quoted(f"{name}_percentile") for name in train.columns])
 
 
 @dataclass(frozen=True)
@@ -173,18 +175,21 @@ def engineer(flows: DataFrame, is_train: str, settings: FeatureSettings = Featur
     """Add every family of features. Whatever is fitted sees only the rows that satisfy ``is_train``."""
     train = flows.where(is_train)
     leading = settings.leading(train)
-    engineered = with_expressions(flows, settings.transforms(leading) | settings.interactions(leading))
-    if settings.n_aggregated:
-        engineered = with_row_aggregates(engineered, leading[: settings.n_aggregated])
-    if not settings.n_fitted:
-        return engineered
     fitted = Distribution.of(train, leading[: settings.n_fitted])
-    if settings.binning == "quantile":
-        moments, bins = concurrently(flows.sparkSession, fitted.moments, lambda: quantile_bins(fitted, settings.bins))
-    else:
+
+    def bins_and_scores() -> dict[str, str]:
         moments = fitted.moments()
-        bins = width_bins(fitted.columns, moments, settings.bins, "_binned")
-    return with_percentiles(with_expressions(engineered, bins | z_scores(fitted.columns, moments)), fitted)
+        if settings.binning == "quantile":
+            return quantile_bins(fitted, settings.bins) | z_scores(fitted.columns, moments)
+        return width_bins(fitted.columns, moments, settings.bins, "_binned") | z_scores(fitted.columns, moments)
+
+    # Percentiles need joins, so they are added while the rows are still narrow and moved to the end afterwards.
+    ranked, against_train = concurrently(flows.sparkSession, lambda: with_percentiles(flows, fitted), bins_and_scores)
+    wide = with_expressions(ranked, settings.transforms(leading) | settings.interactions(leading))
+    if settings.n_aggregated:
+        wide = with_row_aggregates(wide, leading[: settings.n_aggregated])
+    wide, percentiles = with_expressions(wide, against_train), ranked.columns[len(flows.columns) :]
+    return wide.selectExpr(*map(quoted, sorted(wide.columns, key=lambda name: name in percentiles)))
 
 
 def fill_from_train(features: DataFrame, is_train: str) -> DataFrame:

@@ -39,7 +39,17 @@ class Lookup:
     @classmethod
     def measure(cls, table: DataFrame, key: str) -> "Lookup":
         """Measure a table that is already stored."""
-        return cls(table, key, table.selectExpr(f"coalesce(sum({row_bytes(table)}), 0)").first()[0])
+        return cls(table, key, _table_bytes(table))
+
+
+def _table_bytes(table: DataFrame) -> int:
+    return table.selectExpr(f"coalesce(sum({row_bytes(table)}), 0)").first()[0]
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute ``table`` once, and mark it for broadcast if it measures small; else a join will shuffle it."""
+    table = checkpoint(table)
+    return F.broadcast(table) if _table_bytes(table) <= MAX_BROADCAST_BYTES else table.hint("merge")
 
 
 def attach(rows: DataFrame, *lookups: Lookup, salt_by: str) -> DataFrame:

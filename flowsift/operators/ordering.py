@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.randomness import random_long
 from flowsift.functions.sql import array, number, quoted, text
+from flowsift.operators.lookup import broadcast_if_small
 from flowsift.runtime import task_count
 from flowsift.schema import FLOW_ID, SEED
 
@@ -42,14 +43,14 @@ def running_totals(
     order: str,
     weights: Sequence[str],
     bucket: Column | None = None,
-    only_buckets: str = "true",
+    only_buckets: str | None = None,
 ) -> DataFrame:
     """Accumulate each weight column ``w`` along ``order`` within the groups of the non-null ``keys``.
 
     Adds ``w_upto``, the sum up to and including the row, and ``w_total``, the sum over its group. ``order``
     must be unique in a group. ``bucket`` must never fall as ``order`` rises; by default it is a range bucket,
     and ``rows`` are then read several times. ``only_buckets`` is a condition on a bucket's ``w_before``,
-    ``w_within`` and ``w_total``: the rows of other buckets are left out before they are sorted.
+    ``w_within`` and ``w_total``: the rows of other buckets are left out before the shuffle.
     """
     bucketed = rows.withColumn("_bucket", range_bucket(rows, order) if bucket is None else bucket)
     cell = [*keys, "_bucket"]
@@ -59,7 +60,9 @@ def running_totals(
         "*",
         *[f"sum({w}_within) OVER ({group} ORDER BY _bucket) - {w}_within AS {w}_before" for w in weights],
         *[f"sum({w}_within) OVER ({group}) AS {w}_total" for w in weights],
-    ).where(only_buckets)
+    )
+    if only_buckets:
+        offsets = broadcast_if_small(offsets.where(only_buckets))
     so_far = (
         f"PARTITION BY {', '.join(map(quoted, cell))} ORDER BY {quoted(order)} "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -77,17 +80,17 @@ def ranks(
     order: str,
     bucket: Column | None = None,
     *,
-    spans: Sequence[tuple[str, str]] = (("1", "n_total"),),
+    spans: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
     """Add ``rank``, from 1 along ``order`` in each group, and ``n_total``, the size of the group.
 
-    Only rows whose rank lies in one of the closed ``spans`` are sorted and returned. Their ends are
-    expressions of ``n_total`` and the keys.
+    Given closed ``spans``, whose ends may be expressions of ``n_total``, only rows that rank within one of them are
+    returned, and only the buckets that hold such rows are sorted.
     """
     overlaps = " OR ".join(f"(n_before < {last} AND n_before + n_within >= {first})" for first, last in spans)
     inside = " OR ".join(f"(n_upto >= {first} AND n_upto <= {last})" for first, last in spans)
     counted = running_totals(rows.selectExpr("*", "1L AS n"), keys, order, ["n"], bucket, overlaps)
-    return counted.where(inside).drop("n").withColumnRenamed("n_upto", "rank")
+    return counted.where(inside or "true").drop("n").withColumnRenamed("n_upto", "rank")
 
 
 def random_ranks(
@@ -96,7 +99,7 @@ def random_ranks(
     seed: int,
     purpose: str,
     *,
-    spans: Sequence[tuple[str, str]] = (("1", "n_total"),),
+    spans: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
     """:func:`ranks` along ``draw``, a random number per flow whose leading bits make even buckets."""
     bits = (BUCKETS_PER_TASK * task_count(rows.sparkSession) - 1).bit_length()

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from flowsift.operators import evaluation
 from flowsift.sources.tables import read_table
 
+__all__ = [
+    "classification_metrics", "per_class_report", "confusion_matrix", "roc_auc", "cv_leaderboard", "overfit_gap",
+]
+
 _PER_MODEL = ["model_name"]
 
 

@@ -11,6 +11,8 @@ from flowsift.sources.model_store import DEFAULT_VERSION, open_store
 from flowsift.sources.output import Output
 from flowsift.sources.tables import read_table
 
+__all__ = ["shap_values", "shap_importance"]
+
 
 def _holdout_inputs(spark: SparkSession, data_dir: str, model: ServingModel) -> DataFrame:
     flows = read_table(spark, data_dir, "holdout_flows")

@@ -12,6 +12,12 @@ from flowsift.schema import TARGET, measure_columns, numeric_columns, text_colum
 from flowsift.sources.output import Output
 from flowsift.sources.tables import read_table
 
+__all__ = [
+    "column_summary", "missing_report", "duplicate_report", "describe_measures", "approx_profile", "class_balance",
+    "imbalance_report", "outlier_report", "boxplot_stats", "correlation_matrix", "high_correlation_pairs",
+    "top_variance_correlations", "measure_histograms", "class_histograms", "eda_report",
+]
+
 PLOTTED_MEASURES = 12
 REPORTED_PAIRS = 20
 REPORTED_OUTLIER_MEASURES = 10

@@ -30,6 +30,8 @@ from flowsift.sources.model_store import Registry
 from flowsift.sources.output import Output
 from flowsift.sources.tables import read_table, read_train_and_test
 
+__all__ = ["raw_flows_to_monitored_model"]
+
 # Forests that are small enough to be served.
 SERVABLE_FORESTS = {"n_trees": (20, 40), "max_depth": (8, 10, 12), "min_leaf": (1, 4)}
 

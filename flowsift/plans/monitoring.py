@@ -13,6 +13,11 @@ from flowsift.sources.model_store import DEFAULT_VERSION, ModelStore, open_store
 from flowsift.sources.output import Output
 from flowsift.sources.tables import read_table
 
+__all__ = [
+    "parse_logged_features", "flagged_predictions", "log_tail", "service_metrics", "dashboard_tables",
+    "hourly_activity", "label_shift", "accuracy_report", "monitor_alerts", "psi_drift", "ks_drift", "drift_report",
+]
+
 MIN_DRIFT_REQUESTS = 100
 DRIFT_SCHEMA = (
     "feature string, n bigint, psi double, severity string, ks_stat double, ks_p double, drifted boolean, "

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -136,8 +137,15 @@ def collect_bounded(frame: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS
     return rows
 
 
+@cache
+def parse_schema(schema: str) -> tuple[StructType, pa.Schema]:
+    """A list of columns and types, in Spark's terms and in Arrow's."""
+    fields = StructType.fromDDL(schema)
+    return fields, to_arrow_schema(fields)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A table of fitted parameters or summary figures, whose exact size the optimizer knows."""
-    fields = StructType.fromDDL(schema)
+    fields, arrow_schema = parse_schema(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), fields)

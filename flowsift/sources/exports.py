@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.errors import MissingInputError
-from flowsift.functions.parsing import FIELD_KINDS, csv_fields, decimal_number, field_kind
+from flowsift.functions.parsing import FIELD_KINDS, ascii_lower, csv_fields, decimal_number, field_kind
 from flowsift.functions.sql import array, name_at, text
 from flowsift.operators.lookup import Lookup, attach
 from flowsift.runtime import apply_defaults, checkpoint, spread, stage
@@ -76,7 +76,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> Da
     A line is 'rejected', and its flow columns null, if it has no header or not as many fields as the header.
     Names match in any order and case. A field that is empty, or no finite number where one is due, is null.
     """
-    position = "int(array_position(transform(names, name -> lower(name)), wanted)) - 1"
+    position = f"int(array_position(transform(names, name -> {ascii_lower('name')}), wanted)) - 1"
     wanted = f"CAST({array(map(text, columns))} AS array<string>)"
     layouts = _headers(lines).selectExpr(
         "file_id", "header", "size(names) AS n_fields", f"transform({wanted}, wanted -> {position}) AS positions"

@@ -9,6 +9,8 @@ from flowsift.schema import PREDICTION_LOG_SCHEMA
 from flowsift.sources.output import Output
 from flowsift.streaming.runner import BatchTable, each_batch, new_log_rows, run
 
+__all__ = ["stream_log_append", "stream_hourly_activity", "stream_monitor_alerts"]
+
 _IS_LABELLED = "label IS NOT NULL"
 
 

@@ -17,6 +17,8 @@ from flowsift.sources.output import Output
 from flowsift.sources.tables import read_table
 from flowsift.streaming.runner import BatchTable, each_batch, new_requests, run
 
+__all__ = ["stream_score_requests", "stream_model_reload", "stream_drift_flags"]
+
 SCORING_INTERVAL_SECONDS = 10
 
 

@@ -12,6 +12,8 @@ from flowsift.sources.model_store import DEFAULT_VERSION, ModelStore, open_store
 from flowsift.sources.output import Output
 from flowsift.streaming.runner import BatchTable, each_batch, new_log_rows, run
 
+__all__ = ["stream_drift_watch"]
+
 logger = logging.getLogger(__name__)
 
 MIN_WATCHED_REQUESTS = 50
