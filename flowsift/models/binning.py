@@ -28,6 +28,11 @@ def to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.column_stack([np.searchsorted(own, column) for own, column in zip(edges, x.T)]).astype(np.uint8)
 
 
+def up_to_each_bin(histograms: np.ndarray) -> np.ndarray:
+    """Cumulative sums over the bins, the last axis. A matrix product gives them several times faster than cumsum."""
+    return (histograms.reshape(-1, BINS) @ np.tri(BINS, dtype=histograms.dtype).T).reshape(histograms.shape)
+
+
 @dataclass(frozen=True)
 class BinnedRows:
     """``blocks`` of rows, numbered from 0 in ``block_no``. A block's content depends only on the rows' keys."""

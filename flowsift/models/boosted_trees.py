@@ -5,11 +5,12 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from flowsift.models.binning import BINS
+from flowsift.models.binning import BINS, up_to_each_bin
 from flowsift.operators.blocks import fractions
 
 PROJECTIONS = 2
@@ -18,6 +19,18 @@ L2_PENALTY = 1.0
 MAX_STEP = 5.0
 
 
+@dataclass(frozen=True)
+class BoostingSettings:
+    """Each tree sees a random ``subsample`` of the rows, and each of its levels a ``feature_share`` of the features."""
+
+    n_trees: int = 40
+    max_depth: int = 6
+    learning_rate: float = 0.3
+    subsample: float = 1.0
+    feature_share: float = 0.25
+    trees_per_scan: int = 4
+
+
 class Tree(NamedTuple):
     """A complete binary tree in level order. A row goes right if its bin of ``feature`` exceeds ``cut``."""
 
@@ -40,39 +53,64 @@ class Tree(NamedTuple):
 
 
 class Sapling(NamedTuple):
-    """A tree still growing, with the candidate features and the projections of each level that it lacks."""
+    """A tree still growing: the ``sizes`` of its lowest nodes, and the random choices for each level that it lacks."""
 
     salt: int
     tree: Tree
+    sizes: np.ndarray
     candidates: np.ndarray
     projections: np.ndarray
 
 
+class Block(NamedTuple):
+    """One model's training rows of one block; ``bins`` has a row per feature."""
+
+    ids: np.ndarray
+    classes: np.ndarray
+    bins: np.ndarray
+
+    def gradients(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The residuals and the curvatures of the log loss."""
+        probabilities = softmax(margins)
+        residuals = -probabilities
+        residuals[self.classes, np.arange(len(self.ids))] += 1
+        return residuals, probabilities * (1 - probabilities)
+
+
 class Scan(NamedTuple):
     """What one model asks of the next scan. ``new_trees`` are not yet part of the stored margins."""
 
+    settings: BoostingSettings
     new_trees: list[Tree]
     saplings: list[Sapling]
-    subsample: float
 
-    def count(self, ids: np.ndarray, classes: np.ndarray, bins: np.ndarray, margins: np.ndarray) -> Iterator[np.ndarray]:
+    def count(self, block: Block, margins: np.ndarray) -> Iterator[np.ndarray]:
         """Per sapling, counts and gradient sums: by node and bin if it needs splits, by leaf if it needs steps."""
-        probabilities = softmax(with_trees(margins, self.new_trees, bins))
-        residuals = -probabilities
-        residuals[classes, np.arange(len(ids))] += 1
+        margins = with_trees(margins, self.new_trees, block.bins)
+        residuals, curvatures = block.gradients(margins)
         for sapling in self.saplings:
-            n_nodes, node = len(sapling.tree.feature) + 1, sapling.tree.positions(bins)
-            if self.subsample < 1:
-                node = np.where(fractions(ids, sapling.salt) < self.subsample, node, n_nodes)
-            if not len(sapling.candidates):
-                for weights in (None, *residuals, *(probabilities * (1 - probabilities))):
-                    yield np.bincount(node, weights, n_nodes + 1)[:n_nodes]
+            n_nodes, position = len(sapling.tree.feature) + 1, sapling.tree.positions(block.bins)
+            node = position
+            if self.settings.subsample < 1:
+                node = np.where(fractions(block.ids, sapling.salt) < self.settings.subsample, position, n_nodes)
+            if len(sapling.candidates):
+                channels, first_cell = (None, *(sapling.projections[0] @ residuals).astype(float)), node * BINS
+                for cell in first_cell + block.bins[sapling.candidates[0]]:
+                    yield from (np.bincount(cell, weights, (n_nodes + 1) * BINS)[:-BINS] for weights in channels)
                 continue
-            channels, first_cell = (None, *(sapling.projections[0] @ residuals).astype(float)), node * BINS
-            for feature in sapling.candidates[0]:
-                cell = first_cell + bins[feature]
-                for weights in channels:
-                    yield np.bincount(cell, weights, (n_nodes + 1) * BINS)[:-BINS]
+            channels = (None, *residuals, *curvatures)
+            leaves = np.array([np.bincount(node, weights, n_nodes + 1)[:-1] for weights in channels])
+            yield leaves.ravel()
+            # The tree's sums over all blocks are not known yet. Until the scan ends, this block's stand in for them.
+            scaled_up = leaves * (sapling.sizes / np.maximum(leaves[0], 1))
+            margins += _steps(scaled_up, self.settings.learning_rate).take(position, axis=1, mode="clip")
+            residuals, curvatures = block.gradients(margins)
+
+
+def _steps(leaves: np.ndarray, learning_rate: float) -> np.ndarray:
+    """The damped Newton step of each class and leaf, from the leaves' counts, residual sums and curvature sums."""
+    residuals, curvatures = leaves[1:].reshape(2, -1, leaves.shape[1])
+    return (learning_rate * (residuals / (curvatures + L2_PENALTY)).clip(-MAX_STEP, MAX_STEP)).astype(np.float32)
 
 
 def with_trees(margins: np.ndarray, trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
@@ -97,38 +135,23 @@ def _explained(sums: np.ndarray) -> np.ndarray:
 class Booster:
     """One model in training. ``decreases`` credits each feature with the squared error that its splits removed."""
 
-    def __init__(
-        self,
-        width: int,
-        n_classes: int,
-        seed: int,
-        *,
-        n_trees: int,
-        max_depth: int,
-        learning_rate: float,
-        subsample: float,
-        feature_share: float,
-    ):
-        self.n_trees, self.learning_rate, self.subsample = n_trees, learning_rate, subsample
-        self.n_classes, self.decreases = n_classes, np.zeros(width)
+    def __init__(self, settings: BoostingSettings, width: int, n_classes: int, seed: int):
+        self.settings, self.width, self.n_classes, self.seed = settings, width, n_classes, seed
+        self.decreases = np.zeros(width)
         self.trees: list[Tree] = []
         self.n_stored = 0
         self._saplings: list[Sapling] = []
-        n_candidates = math.ceil(feature_share * width)
-        self._seedlings = (
-            _seedling(np.random.default_rng([seed, no]), max_depth, width, n_candidates, n_classes) for no in range(n_trees)
-        )
 
     @property
     def is_done(self) -> bool:
         """Whether all trees are complete."""
-        return len(self.trees) == self.n_trees
+        return len(self.trees) == self.settings.n_trees
 
     def next_scan(self) -> Scan:
-        """Plant another tree, if any is left, and ask for what each growing tree needs next."""
-        if seedling := next(self._seedlings, None):
-            self._saplings.append(seedling)
-        return Scan(self.trees[self.n_stored :], self._saplings, self.subsample)
+        """Plant the next trees, if any are left, and ask for what each growing tree needs."""
+        unplanted = range(len(self.trees) + len(self._saplings), self.settings.n_trees)
+        self._saplings += map(self._seedling, unplanted[: self.settings.trees_per_scan])
+        return Scan(self.settings, self.trees[self.n_stored :], self._saplings)
 
     def learn(self, totals: np.ndarray) -> None:
         """Grow by the sum of :meth:`Scan.count` over all blocks."""
@@ -138,15 +161,24 @@ class Booster:
             shape = (n_candidates, 1 + PROJECTIONS, n_nodes, BINS) if levels_left else (1 + 2 * self.n_classes, n_nodes)
             own, totals = totals[: math.prod(shape)].reshape(shape), totals[math.prod(shape) :]
             if levels_left:
-                self._saplings.append(_deepened(sapling, own.transpose(1, 2, 0, 3)))
+                self._saplings.append(_deepened(sapling, own))
             else:
-                self._finish(sapling.tree, own.astype(float))
+                self.trees.append(sapling.tree._replace(steps=_steps(own, self.settings.learning_rate)))
+                self._credit(sapling.tree, own[: 1 + self.n_classes].astype(float))
+
+    def _seedling(self, tree_no: int) -> Sapling:
+        random, depth = np.random.default_rng([self.seed, tree_no]), self.settings.max_depth
+        n_candidates = math.ceil(self.settings.feature_share * self.width)
+        return Sapling(
+            int(random.integers(2**63)),
+            Tree(np.empty(0, np.intp), np.empty(0, np.uint8), np.empty(0)),
+            np.zeros(1),
+            random.random((depth, self.width)).argsort(axis=1)[:, :n_candidates],
+            random.standard_normal((depth, PROJECTIONS, self.n_classes), np.float32),
+        )
 
-    def _finish(self, tree: Tree, leaves: np.ndarray) -> None:
-        sums, curvatures = leaves[: 1 + self.n_classes], leaves[1 + self.n_classes :]
-        steps = self.learning_rate * (sums[1:] / (curvatures + L2_PENALTY)).clip(-MAX_STEP, MAX_STEP)
-        self.trees.append(tree._replace(steps=steps.astype(np.float32)))
-        levels = [sums]
+    def _credit(self, tree: Tree, leaves: np.ndarray) -> None:
+        levels = [leaves]
         while levels[0].shape[1] > 1:
             levels.insert(0, levels[0][:, 0::2] + levels[0][:, 1::2])
         explained = _explained(np.hstack(levels))
@@ -154,24 +186,17 @@ class Booster:
         np.add.at(self.decreases, tree.feature, np.maximum(gains, 0) * (tree.cut < BINS))
 
 
-def _seedling(random: np.random.Generator, depth: int, width: int, n_candidates: int, n_classes: int) -> Sapling:
-    return Sapling(
-        int(random.integers(2**63)),
-        Tree(np.empty(0, np.intp), np.empty(0, np.uint8), np.empty(0)),
-        random.random((depth, width)).argsort(axis=1)[:, :n_candidates],
-        random.standard_normal((depth, PROJECTIONS, n_classes), np.float32),
-    )
-
-
 def _deepened(sapling: Sapling, histograms: np.ndarray) -> Sapling:
     """Give every node its best split. Where none helps, all rows go left and may be split a level later."""
-    left = histograms.cumsum(axis=-1)
+    left = up_to_each_bin(histograms.transpose(1, 2, 0, 3))
     right = left[..., -1:] - left
     scores = ((_explained(left) + _explained(right)) * (np.minimum(left[0], right[0]) > 0)).reshape(left.shape[1], -1)
     slot, cut = np.divmod(scores.argmax(axis=1), BINS)
     cut[scores.max(axis=1) <= _explained(left[:, :, 0, -1])] = BINS
+    on_left = left[0, np.arange(len(cut)), slot, np.minimum(cut, BINS - 1)]
+    sizes = np.column_stack([on_left, left[0, :, 0, -1] - on_left]).ravel()
     tree = sapling.tree._replace(
         feature=np.concatenate([sapling.tree.feature, sapling.candidates[0][slot]]),
         cut=np.concatenate([sapling.tree.cut, cut.astype(np.uint8)]),
     )
-    return Sapling(sapling.salt, tree, sapling.candidates[1:], sapling.projections[1:])
+    return Sapling(sapling.salt, tree, sizes, sapling.candidates[1:], sapling.projections[1:])

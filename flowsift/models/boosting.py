@@ -1,18 +1,19 @@
-"""Multiclass gradient-boosted trees, which Spark ML lacks, as one aggregation over the rows per tree.
+"""Multiclass gradient-boosted trees, which Spark ML lacks, as a short series of aggregations over the rows.
 
-One-versus-rest around Spark ML's binary booster scans the data once per class, tree and level. Three choices
-bring that down to one scan per tree, shared by the folds and settings that are being compared:
+One-versus-rest around Spark ML's binary booster scans the data once per class, tree and level. Here a few trees
+take one scan, and the folds and settings that are being compared share it:
 
 * A tree's leaves hold a step for every class, so one tree serves them all.
 * Splits are chosen on a few random projections of the class gradients (Iosipoi and Vakhrushev, 2022).
-* Successive trees grow staggered, one level per scan each. A tree's upper splits so rest on gradients that are
-  a few trees old, but its leaf values are always a Newton step from the current predictions.
+* Successive trees grow staggered, one level per scan each, so a tree's upper splits rest on older gradients.
+* Leaves take a Newton step from the predictions of all earlier trees. For an earlier tree that ends in the same
+  scan, a block goes by its own estimate of that tree's steps. ``trees_per_scan=1`` does without the estimate.
 
 Tasks only add up histograms, whose size depends on the settings and not on the number of rows.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.models.binning import BinnedRows, partitions_for, row_layout, to_bins
-from flowsift.models.boosted_trees import Booster, Scan, Tree, softmax, with_trees
+from flowsift.models.boosted_trees import Block, Booster, BoostingSettings, Scan, Tree, softmax, with_trees
 from flowsift.models.training_set import TrainingSet
 from flowsift.operators.blocks import Rows, add_up, from_matrix, map_blocks, to_matrix
 from flowsift.runtime import RollingCheckpoint, concurrently
@@ -31,7 +32,7 @@ from flowsift.sources import files
 # Each block carries the margins of the models that share its scans, so this bounds its size.
 FITS_PER_SCAN = 18
 # The stored margins are brought up to date after this many trees; until then the tasks add the new trees.
-TREES_PER_REFRESH = 10
+TREES_PER_REFRESH = 20
 _STATE_SCHEMA = "fit_nos array<int>, rows binary, margins array<binary>"
 
 
@@ -68,15 +69,8 @@ class BoostedClassifier:
         return cls(np.array(document["edges"]), trees, document["importances"])
 
 
-@dataclass(frozen=True)
-class Boosting:
-    """Each tree sees a random ``subsample`` of the rows, and each of its levels a ``feature_share``."""
-
-    n_trees: int = 40
-    max_depth: int = 6
-    learning_rate: float = 0.3
-    subsample: float = 1.0
-    feature_share: float = 0.25
+class Boosting(BoostingSettings):
+    """The boosted model family."""
 
     def fit(self, data: TrainingSet) -> BoostedClassifier:
         """Fit on all training rows."""
@@ -87,6 +81,10 @@ class Boosting:
         return BoostingTrials(data, BinnedRows.of(data), folds).fit([(self, fold) for fold in range(folds)])
 
 
+# Pairs of settings and the fold to hold out, if any.
+Fits = Sequence[tuple[Boosting, int | None]]
+
+
 @dataclass(frozen=True)
 class _BlockTasks:
     """What a task does with one block for the fits ``fit_nos``. Margins are stored at half precision."""
@@ -96,35 +94,36 @@ class _BlockTasks:
     folds: int
     held_out: Sequence[int | None]
 
-    def _training_rows(self, fit_nos: list[int], rows: bytes) -> list[tuple[np.ndarray, ...]]:
-        block, parts = np.frombuffer(rows, row_layout(self.width)), {}
+    def _training_rows(self, fit_nos: list[int], rows: bytes) -> list[Block]:
+        table, by_fold = np.frombuffer(rows, row_layout(self.width)), {}
         for fold in {self.held_out[fit_no] for fit_no in fit_nos}:
-            kept = np.flatnonzero(block["deal_no"] % self.folds != fold)
-            parts[fold] = block["id"][kept], block["true_class"][kept], np.ascontiguousarray(block["bins"][kept].T)
-        return [parts[self.held_out[fit_no]] for fit_no in fit_nos]
+            kept = np.flatnonzero(table["deal_no"] % self.folds != fold)
+            bins = np.ascontiguousarray(table["bins"][kept].T)
+            by_fold[fold] = Block(table["id"][kept], table["true_class"][kept], bins)
+        return [by_fold[self.held_out[fit_no]] for fit_no in fit_nos]
 
     def start(self, fit_nos: list[int], rows: bytes) -> Rows:
         """The block with margins of zero."""
-        sizes = [len(ids) for ids, *_ in self._training_rows(fit_nos, rows)]
+        sizes = [len(block.ids) for block in self._training_rows(fit_nos, rows)]
         yield fit_nos, rows, [np.zeros(self.n_classes * size, np.float16).tobytes() for size in sizes]
 
     def scan(self, scans: Mapping[int, Scan], fit_nos: list[int], rows: bytes, margins: list[bytes]) -> Rows:
         """The block's part of what each fit asked for."""
-        for fit_no, own, stored in zip(fit_nos, self._training_rows(fit_nos, rows), margins):
+        for fit_no, block, stored in zip(fit_nos, self._training_rows(fit_nos, rows), margins):
             if stored and fit_no in scans:
-                yield fit_no, np.concatenate(list(scans[fit_no].count(*own, np.frombuffer(stored, np.float16))))
+                counts = scans[fit_no].count(block, np.frombuffer(stored, np.float16))
+                yield fit_no, np.concatenate(list(counts))
 
     def refresh(self, scans: Mapping[int, Scan], fit_nos: list[int], rows: bytes, margins: list[bytes]) -> Rows:
-        """The block with the new trees added to its margins."""
+        """The block with the new trees added to its margins; those of finished fits are dropped."""
 
-        def updated() -> Iterator[bytes]:
-            for fit_no, (*_, bins), stored in zip(fit_nos, self._training_rows(fit_nos, rows), margins):
-                if stored and fit_no in scans:
-                    yield with_trees(np.frombuffer(stored, np.float16), scans[fit_no].new_trees, bins).astype(np.float16).tobytes()
-                else:
-                    yield b""
+        def updated(fit_no: int, block: Block, stored: bytes) -> bytes:
+            if not stored or fit_no not in scans:
+                return b""
+            current = with_trees(np.frombuffer(stored, np.float16), scans[fit_no].new_trees, block.bins)
+            return current.astype(np.float16).tobytes()
 
-        yield fit_nos, rows, list(updated())
+        yield fit_nos, rows, list(map(updated, fit_nos, self._training_rows(fit_nos, rows), margins))
 
     def count_correct(self, tests: Sequence[tuple[list[Tree], list[int]]], fit_nos: list[int], rows: bytes) -> Rows:
         """Per fit, the block's held-out rows and then how many of them each leading run of its trees gets right."""
@@ -132,7 +131,8 @@ class _BlockTasks:
         for fit_no in fit_nos:
             (trees, lengths), own = tests[fit_no], block[block["deal_no"] % self.folds == self.held_out[fit_no]]
             if len(own):
-                bins, margins, counts = np.ascontiguousarray(own["bins"].T), np.zeros((self.n_classes, len(own))), [len(own)]
+                bins, margins = np.ascontiguousarray(own["bins"].T), np.zeros((self.n_classes, len(own)))
+                counts = [len(own)]
                 for first, last in zip([0, *lengths], lengths):
                     margins = with_trees(margins, trees[first:last], bins)
                     counts.append(np.count_nonzero(margins.argmax(axis=0) == own["true_class"]))
@@ -150,8 +150,8 @@ class BoostingTrials:
         """Fit on all training rows."""
         return self.fit([(settings, None)])[0]
 
-    def fit(self, fits: Sequence[tuple[Boosting, int | None]]) -> list[BoostedClassifier]:
-        """A model for each pair of settings and the fold to hold out, if any."""
+    def fit(self, fits: Fits) -> list[BoostedClassifier]:
+        """A model for each of ``fits``. They are trained side by side, in teams that share their scans."""
         n_teams, models = math.ceil(len(fits) / FITS_PER_SCAN), [None] * len(fits)
         cores = self.spark.sparkContext.defaultParallelism / n_teams
         teams = [partial(self._fit_in_shared_scans, fits[team::n_teams], cores) for team in range(n_teams)]
@@ -176,12 +176,15 @@ class BoostingTrials:
                 accuracies[replace(shape, n_trees=n_trees)].append(n_correct / n_held_out)
         return [float(np.mean(accuracies[trial])) for trial in trials]
 
-    def _tasks(self, fits: Sequence[tuple[Boosting, int | None]]) -> _BlockTasks:
+    def _tasks(self, fits: Fits) -> _BlockTasks:
         return _BlockTasks(len(self.binned.edges), len(self.data.class_sizes), self.folds, [fold for _, fold in fits])
 
-    def _fit_in_shared_scans(self, fits: Sequence[tuple[Boosting, int | None]], cores: float) -> list[BoostedClassifier]:
+    def _fit_in_shared_scans(self, fits: Fits, cores: float) -> list[BoostedClassifier]:
         tasks = self._tasks(fits)
-        boosters = [Booster(tasks.width, tasks.n_classes, self.data.seed, **asdict(settings)) for settings, _ in fits]
+        boosters = [
+            Booster(BoostingSettings(**asdict(settings)), tasks.width, tasks.n_classes, self.data.seed)
+            for settings, _ in fits
+        ]
         with RollingCheckpoint(map_blocks(self._shared_blocks(len(fits), cores), tasks.start, _STATE_SCHEMA)) as state:
             while scans := {no: booster.next_scan() for no, booster in enumerate(boosters) if not booster.is_done}:
                 for no, totals in add_up(state.frame, partial(tasks.scan, scans), np.float32).items():

@@ -62,10 +62,11 @@ class FlowClassifier:
         if len(self.encoding.classes) == 1:
             scored = with_expressions(scored, {"probabilities": "array(1D)"})
         predicted = class_name(self.encoding.classes, first_largest("probabilities"))
-        return scored.selectExpr(*keep, f"{predicted} AS predicted", "array_max(probabilities) AS confidence", "probabilities")
+        confidence = "array_max(probabilities) AS confidence"
+        return scored.selectExpr(*keep, f"{predicted} AS predicted", confidence, "probabilities")
 
     def scores(self, holdout: DataFrame) -> DataFrame:
-        """The labelled rows' true_class and probabilities. Classes unseen in training are one more, at probability 0."""
+        """The labelled rows' true_class and probabilities. Unseen classes count as one more, of probability 0."""
         scored = self.model.probabilities(self.encoding.apply(labelled(holdout), [FLOW_ID]))
         return scored.selectExpr("true_class", "array_append(probabilities, 0D) AS probabilities")
 
@@ -88,7 +89,8 @@ def out_of_fold_scores(data: TrainingSet, name: str, learner: Learner, folds: in
 
     def score(fold: int, model: Model) -> DataFrame:
         scored = model.probabilities(data.rows.where(f"deal_no % {folds} = {fold}"))
-        return checkpoint(scored.selectExpr(f"{text(name)} AS model_name", f"{fold} AS fold", "true_class", "probabilities"))
+        keys = f"{text(name)} AS model_name", f"{fold} AS fold"
+        return checkpoint(scored.selectExpr(*keys, "true_class", "probabilities"))
 
     scorings = [partial(score, fold, model) for fold, model in enumerate(learner.fit_folds(data, folds))]
     return reduce(DataFrame.union, concurrently(data.rows.sparkSession, *scorings))

@@ -20,7 +20,12 @@ Questions = Mapping[int, tuple[Fold, Sequence[ForestSettings]]]
 
 
 def poll(
-    groves: DataFrame, binned: BinnedRows, questions: Questions, n_classes: int, conclude: Callable[..., Rows], schema: str
+    groves: DataFrame,
+    binned: BinnedRows,
+    questions: Questions,
+    n_classes: int,
+    conclude: Callable[..., Rows],
+    schema: str,
 ) -> DataFrame:
     """Call ``conclude(fit_no, rows, votes)`` per fit and block, with the votes by pruning, row and class.
 

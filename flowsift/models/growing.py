@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from flowsift.models.binning import BINS
+from flowsift.models.binning import BINS, up_to_each_bin
 from flowsift.operators.blocks import fractions, positions_by, records, scramble
 from flowsift.operators.trees import LEAF
 
@@ -22,6 +22,8 @@ NODE = np.dtype([
 # The distribution function of the number of times that a bootstrap draws a row: Poisson with mean 1.
 _DRAWS_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
 _PAIRS_AT_ONCE = 500_000
+# Few enough for their intermediate sums to stay in the processor's cache.
+_HISTOGRAMS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -59,12 +61,14 @@ def bootstrap(ids: np.ndarray, root_keys: np.ndarray) -> Members:
     return Members(row, root, draws[root, row].astype(float))
 
 
-def histograms(bins: np.ndarray, members: Members, candidates: np.ndarray, group: np.ndarray, n_groups: int) -> np.ndarray:
+def histograms(
+    bins: np.ndarray, members: Members, candidates: np.ndarray, group: np.ndarray, n_groups: int
+) -> np.ndarray:
     """The weight per group, candidate feature and bin. A member's group stands for its node and class."""
     cells, first_cell, first_bin = bins.ravel(), members.row * bins.shape[1], group * BINS
     counted = np.empty((n_groups, candidates.shape[1], BINS), np.float32)
     for slot, features in enumerate(np.ascontiguousarray(candidates.T)):
-        at = first_bin + cells[first_cell + features[members.node]]
+        at = first_bin + cells.take(first_cell + features.take(members.node))
         counted[:, slot] = np.bincount(at, members.weight, n_groups * BINS).reshape(-1, BINS)
     return counted
 
@@ -78,9 +82,12 @@ class SplitRules:
     settings: ForestSettings
 
     def candidates(self, keys: np.ndarray) -> np.ndarray:
-        """The features that each node may be split on."""
-        draws = scramble(keys[:, None], np.arange(3, 3 + self.width))
-        return np.argsort(draws, axis=1)[:, : math.isqrt(self.width)]
+        """The features that each node may be split on: the start of a shuffle of them all."""
+        features, node = np.tile(np.arange(self.width, dtype=np.int16), (len(keys), 1)), np.arange(len(keys))
+        for slot in range(math.isqrt(self.width)):
+            drawn = slot + (fractions(keys, 3 + slot) * (self.width - slot)).astype(np.intp)
+            features[node, slot], features[node, drawn] = features[node, drawn], features[node, slot]
+        return features[:, : math.isqrt(self.width)].astype(np.intp)
 
     def settle(self, level: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Record the nodes' class ``counts``, and mark the classes present in each node that may be split."""
@@ -100,31 +107,35 @@ class SplitRules:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Split nodes by the histograms of their ``marked`` classes; returns the children and their keys."""
         opened = np.flatnonzero(marked.any(axis=1))
-        purity, left_cover = self._purities(marked[opened], counted)
-        best = purity.argmax(axis=1)
-        usable = np.flatnonzero(purity[np.arange(len(opened)), best] > 0)
-        parents, (slot, threshold) = opened[usable], np.divmod(best[usable], BINS)
+        best, on_left = self._best_splits(marked[opened].sum(axis=1), counted)
+        parents, (slot, threshold) = opened[on_left > 0], np.divmod(best[on_left > 0], BINS)
         level["feature"][parents], level["threshold"][parents] = candidates[parents, slot], threshold
         level["left"][parents] = first_child + 2 * np.arange(len(parents))
         level["right"][parents] = level["left"][parents] + 1
-        on_left = left_cover[usable, best[usable]]
+        on_left = on_left[on_left > 0]
         covers = np.column_stack([on_left, level["cover"][parents] - on_left]).ravel()
         children = records(NODE, cover=covers, feature=LEAF, depth=np.repeat(level["depth"][parents] + 1, 2))
         return children, scramble(keys[parents, None], np.array([1, 2])).ravel()
 
-    def _purities(self, marked: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per node and possible split, both sides' squared class counts over their size, and the left size."""
-        left = counted.cumsum(axis=2).reshape(len(counted), counted.shape[1] * BINS)
-        node = np.nonzero(marked)[0]
-        left_cover, left_squares, right_squares = np.zeros((3, len(marked), left.shape[1]), left.dtype)
-        for _, groups in positions_by(np.arange(len(node)) - np.searchsorted(node, node)):
-            own, nodes = left[groups], node[groups] if len(groups) < len(marked) else slice(None)
-            left_cover[nodes] += own
-            left_squares[nodes] += np.square(own)
-            right_squares[nodes] += np.square(own[:, -1:] - own)
-        right_cover = left_cover[:, -1:] - left_cover
-        purity = left_squares / np.maximum(left_cover, 1) + right_squares / np.maximum(right_cover, 1)
-        return purity * (np.minimum(left_cover, right_cover) >= self.settings.min_leaf), left_cover
+    def _best_splits(self, n_classes: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's purest split and the weight that it sends left, 0 if none is allowed.
+
+        ``counted`` holds ``n_classes`` histograms for each node in turn. Nodes with equally many are done together.
+        """
+        best, on_left = np.zeros(len(n_classes), np.intp), np.zeros(len(n_classes))
+        first = n_classes.cumsum() - n_classes
+        for count, alike in positions_by(n_classes):
+            for nodes in np.array_split(alike, math.ceil(len(alike) * count / _HISTOGRAMS_AT_ONCE)):
+                left = up_to_each_bin(counted[first[nodes] + np.arange(count)[:, None]]).reshape(count, len(nodes), -1)
+                right = left[..., -1:] - left
+                left_cover = left.sum(axis=0)
+                right_cover = left_cover[:, -1:] - left_cover
+                purity = np.einsum("c...,c...", left, left) / np.maximum(left_cover, 1)
+                purity += np.einsum("c...,c...", right, right) / np.maximum(right_cover, 1)
+                purity *= np.minimum(left_cover, right_cover) >= self.settings.min_leaf
+                chosen = np.arange(len(nodes)), purity.argmax(axis=1)
+                best[nodes], on_left[nodes] = chosen[1], left_cover[chosen] * (purity[chosen] > 0)
+        return best, on_left
 
     def grow(self, rows: np.ndarray, members: Members, level: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Finish the nodes of ``level``, all of whose members are at hand. They come first in the result."""

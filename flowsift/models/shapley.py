@@ -94,8 +94,10 @@ def explain(model: ServingModel, flows: DataFrame, class_no: int) -> DataFrame:
     base_value = sum(path.output[class_no] * path.cover_share.prod() for path in paths)
     explanation = F.arrow_udf(explain_batch, "contributions array<double>, probability double")
     inputs = model.from_columns()
-    explained = flows.select(FLOW_ID, F.expr(f"{array(inputs)} AS x"), explanation(F.expr(model.scaled(inputs))).alias("why"))
-    long = explained.selectExpr(FLOW_ID, "x", "why.probability", "posexplode(why.contributions) AS (input_no, shap_value)")
+    vectors = flows.selectExpr(FLOW_ID, f"{array(inputs)} AS x", f"{model.scaled(inputs)} AS scaled")
+    long = vectors.withColumn("why", explanation("scaled")).selectExpr(
+        FLOW_ID, "x", "why.probability", "posexplode(why.contributions) AS (input_no, shap_value)"
+    )
     return long.selectExpr(
         FLOW_ID,
         f"{name_at(model.features, 'input_no')} AS feature",
@@ -123,5 +125,10 @@ def importances(model: ServingModel, flows: DataFrame, class_no: int) -> DataFra
         F.expr("sum(all_classes) / greatest(sum(n), 1) AS importance_all"),
         F.expr("sum(n) AS n_rows"),
     )
-    rank = "row_number() OVER (ORDER BY importance DESC, input_no) AS importance_rank"
-    return means.selectExpr(f"{name_at(model.features, 'input_no')} AS feature", "importance", "importance_all", rank, "n_rows")
+    return means.selectExpr(
+        f"{name_at(model.features, 'input_no')} AS feature",
+        "importance",
+        "importance_all",
+        "row_number() OVER (ORDER BY importance DESC, input_no) AS importance_rank",
+        "n_rows",
+    )

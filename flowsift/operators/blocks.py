@@ -62,9 +62,10 @@ def fractions(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
     return (scramble(keys, salt) >> np.uint64(11)).view(np.int64) / 2.0**53
 
 
-def _binary_size(cells: Iterable[Any]) -> int:
-    sizes = (len(cell) if isinstance(cell, bytes) else _binary_size(cell) for cell in cells if isinstance(cell, (bytes, list)))
-    return sum(sizes)
+def _binary_size(cell: Any) -> int:
+    if isinstance(cell, (list, tuple)):
+        return sum(map(_binary_size, cell))
+    return len(cell) if isinstance(cell, bytes) else 0
 
 
 def _batches(rows: Rows, schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -121,12 +121,16 @@ class Cleaner:
         }
         return cls(sparse, numbers, texts, bounds, settings.outlier_treatment, types, findings)
 
-    def apply(self, flows: DataFrame) -> DataFrame:
-        """Drop the sparse columns and the hostile flag, fill the gaps and treat the outliers."""
+    def apply(self, flows: DataFrame, *, keep_all_rows: bool = False) -> DataFrame:
+        """Drop the sparse columns and the hostile flag, fill the gaps and treat the outliers.
+
+        Test rows and requests must all be answered; with ``keep_all_rows`` outliers are capped, never dropped.
+        """
         kept = flows.drop(HOSTILE_FLAG, *self.dropped_columns)
         filled = imputation.fill_gaps(kept, self.numeric_fills, self.text_fills)
-        treat = outliers.drop_outliers if self.outlier_treatment == "drop" else outliers.cap_outliers
-        return treat(filled, self.bounds)
+        if self.outlier_treatment == "drop" and not keep_all_rows:
+            return outliers.drop_outliers(filled, self.bounds)
+        return outliers.cap_outliers(filled, self.bounds)
 
 
 def _capping_outcomes(distribution: Distribution, bounds: dict[str, outliers.Bounds]) -> list[Row]:

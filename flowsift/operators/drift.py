@@ -31,6 +31,7 @@ NORMAL_QUANTILES = 5000
 BASELINE_SCHEMA = (
     "model_version string, feature string, mean double, std double, min_value double, max_value double, n bigint"
 )
+_IS_COMPARABLE = f"n_expected > 0 AND n_actual >= {MIN_ACTUAL_VALUES}"
 
 
 class Baseline(NamedTuple):
@@ -116,7 +117,7 @@ def _comparable(both: DataFrame) -> DataFrame:
         F.expr("max(value) AS high"),
         F.expr("try_divide(sum(actual * value), sum(actual)) AS actual_mean"),
     )
-    return features.where(f"n_expected > 0 AND n_actual >= {MIN_ACTUAL_VALUES}")
+    return features.where(_IS_COMPARABLE)
 
 
 def population_stability(both: DataFrame) -> DataFrame:
@@ -125,7 +126,8 @@ def population_stability(both: DataFrame) -> DataFrame:
         "feature", "n_expected", "n_actual", F.expr(f"{width_bin('value', 'low', 'high', PSI_BINS)} AS bin")
     )
     shares = binned.agg(
-        *[F.expr(f"if(sum({side}) = 0, {number(TINY)}, sum({side}) / n_{side}) AS {side}") for side in ("expected", "actual")]
+        F.expr(f"coalesce(nullif(sum(expected), 0) / n_expected, {number(TINY)}) AS expected"),
+        F.expr(f"coalesce(nullif(sum(actual), 0) / n_actual, {number(TINY)}) AS actual"),
     )
     indexes = shares.groupBy("feature", "n_expected", "n_actual").agg(
         F.expr("sum((actual - expected) * ln(actual / expected)) AS psi")
@@ -139,32 +141,33 @@ def kolmogorov_smirnov(both: DataFrame) -> DataFrame:
     steps = running_totals(both, ["feature"], "value", ["expected", "actual"]).withColumnsRenamed(
         {"expected_total": "n_expected", "actual_total": "n_actual"}
     )
-    gaps = steps.where(f"n_expected > 0 AND n_actual >= {MIN_ACTUAL_VALUES}").groupBy("feature", "n_expected", "n_actual")
+    gaps = steps.where(_IS_COMPARABLE).groupBy("feature", "n_expected", "n_actual")
     statistics = gaps.agg(F.expr("max(abs(expected_upto / n_expected - actual_upto / n_actual)) AS ks_stat"))
     scaled = statistics.selectExpr("*", "ks_stat * sqrt(double(n_expected) * n_actual / (n_expected + n_actual)) AS t")
     tested = scaled.selectExpr("* EXCEPT (t)", f"round({kolmogorov_tail('t')}, 6) AS ks_p")
     return tested.selectExpr("*", f"ks_p < {SIGNIFICANCE}D AS drifted")
 
 
-def against_baselines(actual: DataFrame, baselines: Mapping[str, Baseline]) -> DataFrame:
-    """Both tests per feature against its baseline, and the verdict on the features as a whole."""
-    both = side_by_side(normal_counts(actual.sparkSession, baselines), of_features(actual, baselines))
+def both_tests(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """Per feature, its ``n`` actual values with their mean, and both tests; either can declare it ``drifted``."""
+    both = side_by_side(expected, actual)
     tests = (
         _comparable(both)
         .join(population_stability(both).select("feature", "psi", "severity"), "feature")
         .join(kolmogorov_smirnov(both).select("feature", "ks_stat", "ks_p", "drifted"), "feature")
     )
+    drifted = f"drifted OR psi >= {PSI_HIGH}D AS drifted"
+    return tests.selectExpr(
+        "feature", "n_actual AS n", "psi", "severity", "ks_stat", "ks_p", drifted, "actual_mean AS prod_mean"
+    )
+
+
+def against_baselines(actual: DataFrame, baselines: Mapping[str, Baseline]) -> DataFrame:
+    """:func:`both_tests` against each feature's baseline, and the verdict on the features as a whole."""
     means = ", ".join(f"{text(name)}, {number(baseline.mean)}" for name, baseline in baselines.items())
-    judged = tests.selectExpr(
-        "feature",
-        "n_actual AS n",
-        "psi",
-        "severity",
-        "ks_stat",
-        "ks_p",
-        f"drifted OR psi >= {PSI_HIGH}D AS drifted",
-        "actual_mean AS prod_mean",
+    tests = both_tests(normal_counts(actual.sparkSession, baselines), of_features(actual, baselines)).selectExpr(
+        "*",
         f"CAST(map({means}) AS map<string, double>)[feature] AS train_mean",
+        "avg(double(drifted)) OVER () AS drift_fraction",
     )
-    overall = judged.selectExpr("*", "avg(double(drifted)) OVER () AS drift_fraction")
-    return overall.selectExpr("*", f"drift_fraction > {MAX_DRIFTED_SHARE}D AS overall_drift")
+    return tests.selectExpr("*", f"drift_fraction > {MAX_DRIFTED_SHARE}D AS overall_drift")

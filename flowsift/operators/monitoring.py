@@ -126,15 +126,18 @@ def dashboard(log: DataFrame, hours: int = RECENT_HOURS) -> DataFrame:
     )
 
 
-def label_counts(predictions: DataFrame, recent: Column) -> DataFrame:
-    """Per label, its ``recent_n`` and ``older_n`` rows, and the sums behind the recent averages."""
+def label_counts(predictions: DataFrame, recent: Column, older_weight: str = "1L") -> DataFrame:
+    """Per label, its ``recent_n`` and ``older_n`` predictions, and the sums behind the recent averages.
+
+    An older row may stand for several predictions, as many as ``older_weight`` says.
+    """
     sums = [
         F.expr(f"{function}({finite(name)}) FILTER (WHERE is_recent) AS {name}_{function}")
         for name in ("confidence", "latency_ms")
         for function in ("sum", "count")
     ]
     return predictions.withColumn("is_recent", recent).groupBy("label").agg(
-        F.expr("count_if(is_recent) AS recent_n"), F.expr("count_if(NOT is_recent) AS older_n"), *sums
+        F.expr("count_if(is_recent) AS recent_n"), F.expr(f"sum(if(is_recent, 0L, {older_weight})) AS older_n"), *sums
     )
 
 

@@ -5,18 +5,21 @@ _PREDICTED = """
         SELECT model_name, phase, if(phase = 'cv', fold, 0) AS part, true_class, probabilities,
                (list_position(probabilities, list_max(probabilities)) - 1)::INT AS predicted_class
         FROM eval_scores WHERE true_class IS NOT NULL AND probabilities IS NOT NULL AND part IS NOT NULL),
-    classes AS (SELECT DISTINCT model_name, phase, part, unnest([true_class, predicted_class]) AS class_index FROM predicted),
+    classes AS (
+        SELECT DISTINCT model_name, phase, part, unnest([true_class, predicted_class]) AS class_index FROM predicted),
     against_class AS (SELECT * FROM predicted JOIN classes USING (model_name, phase, part)),
     per_class AS (
         SELECT model_name, phase, part, class_index, count(*) FILTER (true_class = class_index) AS support,
                count(*) FILTER (predicted_class = class_index) AS n_predicted,
                count(*) FILTER (true_class = class_index AND predicted_class = class_index) AS n_correct,
-               n_correct / greatest(n_predicted, 1) AS class_precision, n_correct / greatest(support, 1) AS class_recall,
+               n_correct / greatest(n_predicted, 1) AS class_precision,
+               n_correct / greatest(support, 1) AS class_recall,
                if(n_correct = 0, 0, 2 / (1 / class_precision + 1 / class_recall)) AS class_f1
         FROM against_class GROUP BY model_name, phase, part, class_index),
     metrics AS (
         SELECT model_name, phase, part, sum(support)::BIGINT AS n, sum(n_correct) / n AS accuracy,
-               sum(support * class_precision) / n AS weighted_precision, sum(support * class_recall) / n AS weighted_recall,
+               sum(support * class_precision) / n AS weighted_precision,
+               sum(support * class_recall) / n AS weighted_recall,
                sum(support * class_f1) / n AS weighted_f1, avg(class_f1) AS macro_f1
         FROM per_class GROUP BY model_name, phase, part),
     ranked AS (
@@ -46,7 +49,8 @@ CONFUSION = f"""
 
 ROC_AREAS = f"""
     {_PREDICTED}
-    SELECT * EXCLUDE (phase, part) FROM areas JOIN weighted_areas USING (model_name, phase, part) WHERE phase = 'test'"""
+    SELECT * EXCLUDE (phase, part) FROM areas JOIN weighted_areas USING (model_name, phase, part)
+    WHERE phase = 'test'"""
 
 LEADERBOARD = f"""
     {_PREDICTED}

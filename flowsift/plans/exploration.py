@@ -46,7 +46,8 @@ def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null and NaN cells of each column that has any, beside the share of all cells, in one cheap scan."""
     gaps = profiling.count_gaps(read_table(spark, data_dir, "flows"))
     rows = [(name, n, 100 * n / gaps.n_rows, gaps.missing_pct) for name, n in gaps.missing.items() if n]
-    return small_table(spark, rows, "column_name string, n_missing bigint, missing_pct double, table_missing_pct double")
+    schema = "column_name string, n_missing bigint, missing_pct double, table_missing_pct double"
+    return small_table(spark, rows, schema)
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each measure's count, mean, deviation, range and exact quartiles."""
     distribution = _distribution(read_table(spark, data_dir, "flows"))
     quartiles, moments = concurrently(spark, distribution.quantiles, distribution.moments)
-    return small_table(spark, profiling.description(distribution.columns, quartiles, moments), profiling.DESCRIPTION_SCHEMA)
+    described = profiling.description(distribution.columns, quartiles, moments)
+    return small_table(spark, described, profiling.DESCRIPTION_SCHEMA)
 
 
 def approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:

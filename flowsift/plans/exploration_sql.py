@@ -48,7 +48,8 @@ _FENCED = f"""(
 
 OUTLIER_COUNTS = f"""
     SELECT feature, count(*) AS n, lower_bound, upper_bound,
-           count(*) FILTER (x NOT BETWEEN lower_bound AND upper_bound) AS iqr_outliers, 100 * iqr_outliers / n AS iqr_pct,
+           count(*) FILTER (x NOT BETWEEN lower_bound AND upper_bound) AS iqr_outliers,
+           100 * iqr_outliers / n AS iqr_pct,
            count(*) FILTER (std > 0 AND abs(x - mean) > 3 * std) AS z_outliers, 100 * z_outliers / n AS z_pct
     FROM {_FENCED} GROUP BY feature, lower_bound, upper_bound"""
 
@@ -84,7 +85,8 @@ TOP_VARIANCE_CORRELATIONS = f"""
     SELECT one.feature AS feature_a, other.feature AS feature_b, one.rank AS rank_a, other.rank AS rank_b,
            one.variance AS variance_a, other.variance AS variance_b, correlation
     FROM leaders one JOIN leaders other ON one.rank < other.rank
-    JOIN {MEASURE_PAIRS} pair ON list_sort([one.feature, other.feature]) = list_sort([pair.feature_a, pair.feature_b])"""
+    JOIN {MEASURE_PAIRS} pair
+      ON list_sort([one.feature, other.feature]) = list_sort([pair.feature_a, pair.feature_b])"""
 
 
 def _histograms(values: str, keys: str, bins: int) -> str:
@@ -116,5 +118,6 @@ TABLE_SUMMARY = f"""
            (SELECT count(*)::INT FROM ({STRONGEST_PAIRS})) AS high_correlation_pairs, worst.*
     FROM ({DUPLICATE_TOTALS}), ({CLASS_IMBALANCE}) classes,
          (SELECT sum(n_missing)::BIGINT AS missing_cells, avg(missing_pct) AS missing_pct FROM ({COLUMN_SUMMARY})) gaps,
-         (SELECT feature AS top_outlier_feature, iqr_pct AS top_outlier_pct FROM ({OUTLIER_COUNTS})
-          ORDER BY iqr_pct DESC, list_position({list(MEASURES)}, feature) LIMIT 1) worst"""
+         (SELECT first(feature ORDER BY iqr_pct DESC, list_position({list(MEASURES)}, feature)) AS top_outlier_feature,
+                 max(iqr_pct) AS top_outlier_pct
+          FROM ({OUTLIER_COUNTS})) worst"""

@@ -8,7 +8,7 @@ from flowsift.schema import ADDRESSES, MEASURES, SITE
 _LEADING = MEASURES[:10]
 
 _ENCODED_COLUMN = """(
-    WITH known AS (SELECT list_sort(list(DISTINCT {c}) FILTER ({c} IS NOT NULL)) AS categories FROM flows),
+    WITH known AS (SELECT list_sort(list_distinct(list({c}))) AS categories FROM flows),
     indexed AS (
         SELECT category, row_number() OVER (ORDER BY category) - 1 AS position
         FROM (SELECT DISTINCT coalesce({c}, 'nan') AS category FROM flows))

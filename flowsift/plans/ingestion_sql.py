@@ -64,7 +64,8 @@ _EXTREMES = """
     SELECT '{c}' AS column_name, lower(typeof(min({c}))) AS current_type, min({x}) AS min_value, max({x}) AS max_value
     FROM flows"""
 NARROW_TYPES = f"""
-    SELECT *, CASE WHEN current_type = 'double' THEN if(greatest(-min_value, max_value) > 3.4028235e38, 'double', 'float')
+    SELECT *, CASE WHEN current_type = 'double'
+                   THEN if(greatest(-min_value, max_value) > 3.4028235e38, 'double', 'float')
                    WHEN min_value < -2147483648 OR max_value > 2147483647 THEN 'bigint'
                    WHEN min_value < -32768 OR max_value > 32767 THEN 'int'
                    WHEN min_value < -128 OR max_value > 127 THEN 'smallint'

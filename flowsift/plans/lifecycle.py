@@ -1,6 +1,7 @@
 """Every stage in one run, from raw exports to a released model whose inputs are checked for drift."""
 
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from flowsift.models.spark_ml import RandomForest
 from flowsift.models.training_set import TrainingSet
 from flowsift.operators import drift, prediction_log, requests
 from flowsift.operators.classes import labelled
-from flowsift.operators.cleaning import CleaningSettings
+from flowsift.operators.cleaning import Cleaner, CleaningSettings
 from flowsift.operators.features import FeatureSettings
 from flowsift.operators.rebalancing import Rebalancer
 from flowsift.operators.sampling import IS_TEST, IS_TRAIN, union_splits
@@ -20,7 +21,7 @@ from flowsift.plans.cleaning import clean
 from flowsift.plans.features import engineered
 from flowsift.plans.ingestion import ingest_flow_csv
 from flowsift.plans.release import release, train_serving_model
-from flowsift.plans.selection import judge_features, selected_features
+from flowsift.plans.selection import judge_features
 from flowsift.plans.steps import RunRecord
 from flowsift.plans.training import compare_families
 from flowsift.plans.tuning import Tuner
@@ -28,10 +29,11 @@ from flowsift.runtime import small_table, stage
 from flowsift.schema import EXPORT_COLUMNS, FLOW_ID, MEASURES, SEED, measure_columns
 from flowsift.sources.model_store import Registry
 from flowsift.sources.output import Output
-from flowsift.sources.tables import read_table, read_train_and_test
+from flowsift.sources.tables import read_table
 
 __all__ = ["raw_flows_to_monitored_model"]
 
+STAGES = ("ingest", "clean", "rebalance", "engineer", "select", "train", "tune", "release", "score", "check_drift")
 # Forests that are small enough to be served.
 SERVABLE_FORESTS = {"n_trees": (20, 40), "max_depth": (8, 10, 12), "min_leaf": (1, 4)}
 
@@ -52,20 +54,116 @@ class LifecycleSettings:
     seed: int = SEED
 
 
-def _with_keys(rows: DataFrame) -> DataFrame:
-    """Store ``rows``, giving those without a flow_id a new one, higher than all others."""
-    highest = rows.selectExpr(f"coalesce(max({FLOW_ID}), 0)").first()[0]
-    key = f"coalesce({FLOW_ID}, {highest + 1}L + monotonically_increasing_id()) AS {FLOW_ID}"
-    return stage(rows.selectExpr(key, f"* EXCEPT ({FLOW_ID})"))
+class Figure(NamedTuple):
+    """The one number that sums a stage up."""
+
+    metric: str
+    value: float | None
+
+
+class _Lifecycle:
+    """A method for each of :data:`STAGES`. Each leaves behind what the later ones need."""
+
+    raw: DataFrame
+    cleaner: Cleaner
+    flows: DataFrame
+    calls: DataFrame
+    table: DataFrame
+    features: list[str]
+    data: TrainingSet
+    forest: RandomForest
+    predictions: DataFrame
+
+    def __init__(self, data_dir: str, csv_dir: str | None, settings: LifecycleSettings, output: Output):
+        self.data_dir, self.csv_dir, self.settings, self.output = data_dir, csv_dir, settings, output
+        self.spark = output.spark
+        self.registry = Registry(self.spark, output.path("registry"))
+
+    def _folder(self, name: str) -> Output:
+        return Output(self.spark, self.output.path(name))
+
+    def ingest(self) -> Figure:
+        """The labelled rows of the flows and of the exports, which are keyed after the flows."""
+        flows, folder = read_table(self.spark, self.data_dir, "flows"), self._folder("ingest")
+        ingest_flow_csv(self.spark, self.data_dir, folder.folder, csv_dir=self.csv_dir)
+        last_key = flows.selectExpr(f"coalesce(max({FLOW_ID}), 0)").first()[0]
+        exported = folder.read_table("flows").selectExpr(f"{last_key}L + {FLOW_ID} AS {FLOW_ID}", *EXPORT_COLUMNS)
+        self.raw = labelled(flows.unionByName(exported))
+        return Figure("labelled_rows", self.raw.count())
+
+    def clean(self) -> Figure:
+        """Fit the cleaning, which holdout flows and requests will pass through as well."""
+        cleaned, self.cleaner = clean(self.raw, self.settings.cleaning, self._folder("clean"))
+        self.flows = self._folder("clean").write_table("flows", cleaned)
+        return Figure("distinct_rows", self.flows.count())
+
+    def rebalance(self) -> Figure:
+        """Even out the classes."""
+        rebalancer = Rebalancer.of(self.flows, seed=self.settings.seed)
+        balanced = rebalancer.balanced(measure_columns(self.flows), self.settings.balancing)
+        self.flows = self._folder("rebalance").write_table("flows", balanced)
+        return Figure("train_rows", self.flows.count())
+
+    def engineer(self) -> Figure:
+        """Derive the features of train, test and the requests in one table, fitted on train."""
+        holdout = labelled(read_table(self.spark, self.data_dir, "holdout_flows"))
+        self.calls = _requests_as_flows(read_table(self.spark, self.data_dir, "predict_requests"))
+        unseen = self.cleaner.apply(union_splits(test=holdout, request=self.calls), keep_all_rows=True)
+        splits = union_splits(train=self.flows).unionByName(unseen, allowMissingColumns=True)
+        self.table = engineered(splits, self.settings.features)
+        return Figure("features", len(measure_columns(self.table)))
+
+    def select(self) -> Figure:
+        """Choose the model's inputs."""
+        train = self.table.where(IS_TRAIN)
+        verdicts = judge_features(train, self._folder("select"), self.settings.n_selected, self.settings.seed)
+        self.features = [verdict.feature for verdict in verdicts if verdict.selected]
+        return Figure("features", len(self.features))
+
+    def train(self) -> Figure:
+        """Compare the families. Synthetic rows flatter these scores; the release is tested on real flows."""
+        fills = dict.fromkeys(self.features, 0.0)
+        self.data = TrainingSet.prepare(self.table.where(IS_TRAIN), fills=fills, seed=self.settings.seed)
+        learners = {name: FAMILIES[name] for name in self.settings.families}
+        compared, _ = compare_families(self.data, learners, self.settings.folds, self._folder("train"))
+        return Figure("best_cv_f1", max(row.f1_mean for row in compared.values()))
+
+    def tune(self) -> Figure:
+        """Find the settings of the forest to serve."""
+        tuner = Tuner(self.data, self.table.where(IS_TEST), self._folder("tune"))
+        trials = search.random_combinations(self.settings.forest_space, self.settings.forest_trials, self.settings.seed)
+        outcome = tuner.try_forests(trials, self.settings.folds)
+        tuner.publish(outcome)
+        self.forest = RandomForest(**trials[outcome.best_no])
+        return Figure("best_cv_accuracy", max(outcome.accuracies))
+
+    def release(self) -> Figure:
+        """Train the serving model and put it into the registry."""
+        train, test = self.table.where(IS_TRAIN), self.table.where(IS_TEST)
+        model = train_serving_model(train, self.features, self.settings.version, self.forest, self.settings.seed)
+        return Figure("test_accuracy", release(model, test, self.registry))
+
+    def score(self) -> Figure:
+        """Answer the requests with the version as loaded from the registry."""
+        model = self.registry.load(self.settings.version)
+        scored = model.score(self.table.where("split = 'request'"), model.from_columns(), [FLOW_ID])
+        answers = self.calls.select(FLOW_ID, "request_id", "features_json").join(scored, FLOW_ID).drop(FLOW_ID)
+        self.predictions = self._folder("score").write_table("predictions", answers)
+        return Figure("predictions", self.predictions.count())
+
+    def check_drift(self) -> Figure:
+        """Compare the measures that callers sent with those of the raw training flows."""
+        trained, sent = drift.table_counts(self.raw, MEASURES), prediction_log.feature_counts(self.predictions)
+        tests = self._folder("check_drift").write_table("features", drift.both_tests(trained, sent))
+        return Figure("drifted_features", tests.where("drifted").count())
 
 
 def _requests_as_flows(calls: DataFrame) -> DataFrame:
-    """The valid single requests, with a column per measure that is null where it was not sent."""
+    """The valid single requests, each with a key and a column per measure that is null where it was not sent."""
     singles = requests.single_features(stage(requests.validate(calls.distinct())))
     measures = [f"features[{text(name)}] AS {quoted(name)}" for name in MEASURES]
-    return _with_keys(
-        singles.selectExpr(f"bigint(NULL) AS {FLOW_ID}", "request_id", "to_json(features) AS features_json", *measures)
-    )
+    key = f"monotonically_increasing_id() AS {FLOW_ID}"
+    return stage(singles.selectExpr(key, "request_id", "to_json(features) AS features_json", *measures))
 
 
 def raw_flows_to_monitored_model(
@@ -78,61 +176,15 @@ def raw_flows_to_monitored_model(
 ) -> DataFrame:
     """Ingest, clean, rebalance, engineer, select, train, tune, release, score and check drift.
 
-    The exports and the flows together are the training data. Holdout flows and requests pass through the cleaning
-    and the features fitted on it. Each stage writes into its own subfolder; the result has one figure per stage.
+    The exports and the flows together are the training data. Each stage writes into its own subfolder, and the
+    result has a row with one figure per stage.
     """
-    output, seed = Output(spark, output_dir), settings.seed
-
-    def folder(name: str) -> Output:
-        return Output(spark, output.path(name))
-
+    output = Output(spark, output_dir)
+    lifecycle, rows = _Lifecycle(data_dir, csv_dir, settings, output), []
     with RunRecord(output) as run:
-        with run.step("ingest") as notes:
-            flows, holdout = read_train_and_test(spark, data_dir)
-            exported = ingest_flow_csv(spark, data_dir, output.path("ingest"), csv_dir=csv_dir).where("status = 'ok'")
-            raw = _with_keys(labelled(flows.unionByName(exported.selectExpr(*EXPORT_COLUMNS), allowMissingColumns=True)))
-            notes.update(metric="labelled_rows", value=raw.count())
-        with run.step("clean") as notes:
-            cleaned, cleaner = clean(raw, settings.cleaning, folder("clean"))
-            cleaned = folder("clean").write_table("flows", cleaned)
-            notes.update(metric="distinct_rows", value=cleaned.count())
-        with run.step("rebalance") as notes:
-            balanced = _with_keys(Rebalancer.of(cleaned, seed=seed).balanced(measure_columns(cleaned), settings.balancing))
-            notes.update(metric="train_rows", value=balanced.count())
-        with run.step("engineer") as notes:
-            calls = _requests_as_flows(read_table(spark, data_dir, "predict_requests"))
-            unseen = cleaner.apply(union_splits(test=labelled(holdout), request=calls))
-            table = engineered(union_splits(train=balanced).unionByName(unseen, allowMissingColumns=True), settings.features)
-            train, test = table.where(IS_TRAIN), table.where(IS_TEST)
-            notes.update(metric="features", value=len(measure_columns(table)))
-        with run.step("select") as notes:
-            features = selected_features(judge_features(train, folder("select"), settings.n_selected, seed))
-            notes.update(metric="features", value=len(features))
-        with run.step("train") as notes:
-            data = TrainingSet.prepare(train, fills=dict.fromkeys(features, 0.0), seed=seed)
-            learners = {name: FAMILIES[name] for name in settings.families}
-            compared, _ = compare_families(data, learners, settings.folds, folder("train"))
-            notes.update(metric="best_cv_f1", value=max(row.f1_mean for row in compared.values()))
-        with run.step("tune") as notes:
-            tuner = Tuner(data, test, folder("tune"))
-            trials = search.random_combinations(settings.forest_space, settings.forest_trials, seed)
-            tuned = tuner.try_forests(trials, settings.folds)
-            tuner.publish(tuned)
-            notes.update(metric="best_cv_accuracy", value=max(tuned.accuracies))
-        with run.step("release") as notes:
-            registry = Registry(spark, output.path("registry"))
-            model = train_serving_model(train, features, settings.version, RandomForest(**trials[tuned.best_no]), seed)
-            notes.update(metric="test_accuracy", value=release(model, test, registry))
-        with run.step("score") as notes:
-            served = registry.load(settings.version)
-            scored = served.score(table.where("split = 'request'"), served.from_columns(), [FLOW_ID])
-            answers = calls.select(FLOW_ID, "request_id", "features_json").join(scored, FLOW_ID).drop(FLOW_ID)
-            log = folder("score").write_table("predictions", answers)
-            notes.update(metric="predictions", value=log.count())
-        with run.step("check_drift") as notes:
-            both = drift.side_by_side(drift.table_counts(raw, MEASURES), prediction_log.feature_counts(log))
-            tests = drift.population_stability(both).join(drift.kolmogorov_smirnov(both), ["feature", "n_expected", "n_actual"])
-            drifted = folder("check_drift").write_table("features", tests).where("drifted OR severity = 'HIGH'")
-            notes.update(metric="drifted_features", value=drifted.count())
-    rows = [(no, name, step["status"], step["metric"], step["value"]) for no, (name, step) in enumerate(run.steps.items(), 1)]
-    return small_table(spark, rows, "stage_no int, stage string, status string, metric string, value double")
+        for stage_no, name in enumerate(STAGES, start=1):
+            with run.step(name) as notes:
+                figure = getattr(lifecycle, name)()
+                notes.update(figure._asdict())
+            rows.append((stage_no, name, *figure))
+    return small_table(spark, rows, "stage_no int, stage string, metric string, value double")

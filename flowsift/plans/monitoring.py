@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from flowsift.errors import MissingInputError
 from flowsift.functions.sql import array
@@ -140,8 +140,13 @@ def input_baselines(store: ModelStore, version: str) -> dict[str, drift.Baseline
 
 
 def report_drift(
-    sent: DataFrame, n_requests: int, version: str, baselines: Mapping[str, drift.Baseline], min_requests: int, output: Output
-) -> list:
+    sent: DataFrame,
+    n_requests: int,
+    version: str,
+    baselines: Mapping[str, drift.Baseline],
+    min_requests: int,
+    output: Output,
+) -> list[Row]:
     """Test the value counts ``sent`` and write the report ``drift``, whose status says why there is no result."""
     report, features = {"model_version": version, "n_requests": n_requests}, []
     if not baselines:

@@ -111,8 +111,10 @@ def _two_samples(expected: str) -> str:
             GROUP BY feature, n_expected, n_actual),
         shift AS (
             SELECT * EXCLUDE (t),
-                   if(t < 0.1, 1, round(2 * list_sum([(-1) ** (k - 1) * exp(-2 * k * k * t * t) FOR k IN range(1, 100)]), 6))
-                   AS ks_p, ks_p < 0.05 AS drifted
+                   if(t < 0.1, 1, round(2 * list_sum([
+                       (-1) ** (k - 1) * exp(-2 * k * k * t * t) FOR k IN range(1, 100)
+                   ]), 6)) AS ks_p,
+                   ks_p < 0.05 AS drifted
             FROM distances)"""
 
 
@@ -121,7 +123,8 @@ KOLMOGOROV_SMIRNOV = f"{_two_samples(finite_cells())} SELECT * FROM shift"
 
 _INPUT_BASELINES = """(
     SELECT feature, mean, std FROM feature_baselines
-    WHERE model_version = 'v1' AND feature IN (SELECT unnest(inputs).feature FROM model_versions WHERE model_version = 'v1')
+    WHERE model_version = 'v1'
+      AND feature IN (SELECT unnest(inputs).feature FROM model_versions WHERE model_version = 'v1')
 )"""
 _STANDARD_QUANTILES = [NormalDist().inv_cdf((i - 0.5) / 5000) for i in range(1, 5001)]
 _NORMAL_VALUES = f"""(
@@ -137,7 +140,8 @@ def baseline_drift(min_requests: int) -> str:
         SELECT *, avg(drifted::INT) OVER () AS drift_fraction, drift_fraction > 0.2 AS overall_drift
         FROM (SELECT feature, sizes.n_actual AS n, psi, severity, ks_stat, ks_p, psi >= 0.2 OR ks_p < 0.05 AS drifted,
                      prod_mean, mean AS train_mean
-              FROM sizes JOIN stability USING (feature) JOIN shift USING (feature) JOIN {_INPUT_BASELINES} USING (feature))
+              FROM sizes JOIN stability USING (feature) JOIN shift USING (feature)
+              JOIN {_INPUT_BASELINES} USING (feature))
         WHERE (SELECT count(DISTINCT request_id) FROM prediction_log) >= {min_requests}"""
 
 

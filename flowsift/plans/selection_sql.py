@@ -20,7 +20,8 @@ BINNED_INFORMATION = f"""
     SELECT feature, count(DISTINCT bin)::INT AS n_bins,
            greatest((entropy(bin) + entropy(attack) - entropy(bin || attack)) * ln(2), 0) AS score,
            (row_number() OVER (ORDER BY round(score, 9) DESC, feature_no))::INT AS score_rank
-    FROM binned GROUP BY feature, feature_no"""
+    FROM (SELECT DISTINCT feature, feature_no FROM {cells()}) LEFT JOIN binned USING (feature, feature_no)
+    GROUP BY feature, feature_no"""
 
 _PLACES = """(
     SELECT run_id, selector,

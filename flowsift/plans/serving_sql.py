@@ -45,10 +45,12 @@ FOREST_PREDICTIONS = """
         SELECT id, model_version, tree_no, 0 AS node_no FROM served JOIN forest_trees USING (model_version)
         UNION ALL
         SELECT id, model_version, tree_no, if(scaled <= threshold, left_no, right_no)
-        FROM walk JOIN tree_nodes USING (model_version, tree_no, node_no) JOIN aligned USING (id, model_version, input_no)),
+        FROM walk JOIN tree_nodes USING (model_version, tree_no, node_no)
+        JOIN aligned USING (id, model_version, input_no)),
     class_shares AS (
         SELECT id, model_version, class_no, avg(share) AS share
-        FROM (SELECT id, model_version, generate_subscripts(probabilities, 1) - 1 AS class_no, unnest(probabilities) AS share
+        FROM (SELECT id, model_version, generate_subscripts(probabilities, 1) - 1 AS class_no,
+                     unnest(probabilities) AS share
               FROM walk JOIN tree_nodes USING (model_version, tree_no, node_no) WHERE input_no = -1)
         GROUP BY ALL),
     predictions AS (

@@ -11,6 +11,8 @@ ADDRESSES = ("ipv4_src_addr", "ipv4_dst_addr")
 SITE = "capture_site"
 BENIGN = "Benign"
 SEED = 42
+# Columns that jobs add to the flows that they write. They say nothing about a flow, so the next job leaves them out.
+BOOKKEEPING_COLUMNS = ("file_id", "file_name", "line_no", "status", "copies", "draw_no", "is_synthetic", "stratified")
 
 # The NetFlow measures of an export, in table order.
 MEASURES = (

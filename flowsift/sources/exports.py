@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 
 from flowsift.errors import MissingInputError
 from flowsift.functions.parsing import FIELD_KINDS, ascii_lower, csv_fields, decimal_number, field_kind
-from flowsift.functions.sql import array, name_at, text
+from flowsift.functions.sql import array, name_at, text, with_expressions
 from flowsift.operators.lookup import Lookup, attach
+from flowsift.operators.ordering import ranks
 from flowsift.runtime import apply_defaults, checkpoint, spread, stage
-from flowsift.schema import EXPORT_COLUMNS, EXPORT_NUMBERS, TARGET_CANDIDATES
+from flowsift.schema import EXPORT_COLUMNS, EXPORT_NUMBERS, FLOW_ID, TARGET_CANDIDATES
 from flowsift.sources import files
 from flowsift.sources.tables import read_table
 
 # Without a known target name, the first text column with this many distinct values is taken for the target.
 MIN_TARGET_CLASSES = 2
 MAX_TARGET_CLASSES = 50
+# Each file gets a range of this many flow ids, so that ids follow the order of the lines without counting them.
+MAX_LINES_PER_FILE = 2**36
 
 
 def read_lines(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
@@ -64,6 +67,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 def _split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Data lines with their ``fields``, their file's layout, and ``is_ok``: as many fields as its header."""
     beside_header = attach(lines.where("line_text != ''"), Lookup.of(layouts, "file_id"), salt_by="line_no")
+    # Exploding a one-element array makes Spark split each line once, not once per use of its fields.
     split = beside_header.where("NOT line_text <=> header").selectExpr(
         "*", f"explode(array({csv_fields('line_text')})) AS fields"
     )
@@ -71,23 +75,28 @@ def _split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
-    """Add ``status`` and the typed flow ``columns`` to each data line; empty lines and headers are skipped.
+    """Add ``status``, a flow_id and the typed ``columns`` to each data line; empty lines and headers are skipped.
 
     A line is 'rejected', and its flow columns null, if it has no header or not as many fields as the header.
     Names match in any order and case. A field that is empty, or no finite number where one is due, is null.
     """
     position = f"int(array_position(transform(names, name -> {ascii_lower('name')}), wanted)) - 1"
     wanted = f"CAST({array(map(text, columns))} AS array<string>)"
-    layouts = _headers(lines).selectExpr(
-        "file_id", "header", "size(names) AS n_fields", f"transform({wanted}, wanted -> {position}) AS positions"
+    layouts = ranks(checkpoint(_headers(lines)), [], "file_id").selectExpr(
+        "file_id",
+        "header",
+        "rank AS file_no",
+        "size(names) AS n_fields",
+        f"transform({wanted}, wanted -> {position}) AS positions",
     )
     picked = _split_lines(lines, layouts).selectExpr(
         *lines.columns,
         "if(is_ok, 'ok', 'rejected') AS status",
+        f"file_no * {MAX_LINES_PER_FILE} + line_no AS {FLOW_ID}",
         *[f"if(is_ok, get(fields, positions[{at}]), NULL) AS {name}" for at, name in enumerate(columns)],
     )
-    typed = [decimal_number(name) if name in EXPORT_NUMBERS else f"nullif({name}, '')" for name in columns]
-    return picked.selectExpr(*lines.columns, "status", *[f"{cell} AS {name}" for cell, name in zip(typed, columns)])
+    typed = {name: decimal_number(name) if name in EXPORT_NUMBERS else f"nullif({name}, '')" for name in columns}
+    return with_expressions(picked, typed)
 
 
 def describe_files(lines: DataFrame) -> DataFrame:
@@ -103,7 +112,8 @@ def describe_files(lines: DataFrame) -> DataFrame:
     )
     named = headers.selectExpr("file_id", "posexplode(names) AS (position, column_name)")
     by_name = f"nullif(array_position({array(map(text, TARGET_CANDIDATES))}, column_name), 0)"
-    has_classes = f"kind = {FIELD_KINDS.index('text')} AND n_values BETWEEN {MIN_TARGET_CLASSES} AND {MAX_TARGET_CLASSES}"
+    is_text = f"kind = {FIELD_KINDS.index('text')}"
+    has_classes = f"{is_text} AND n_values BETWEEN {MIN_TARGET_CLASSES} AND {MAX_TARGET_CLASSES}"
     claims = named.join(observed, column, "left").fillna(0).selectExpr(
         "*", f"coalesce({by_name}, if({has_classes}, {len(TARGET_CANDIDATES) + 1}, NULL)) AS claim"
     )

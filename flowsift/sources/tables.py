@@ -1,36 +1,54 @@
-"""The input tables: a data folder holds one Parquet file or folder per table, named ``<table>.parquet``."""
+"""The input tables.
+
+``data_dir`` is a folder, or several separated by commas, of which the first that has a table supplies it. A folder
+has a table if it holds the Parquet file or folder ``<table>.parquet``, or if it is the output folder of a job that
+wrote a table of that name. So each job can go on from where another stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.errors import MissingInputError
 from flowsift.runtime import apply_defaults
+from flowsift.schema import BOOKKEEPING_COLUMNS
 from flowsift.sources import files
+from flowsift.sources.output import Output
 
 MAX_FILES_PER_BATCH = 1000
 
 
-def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    path = f"{data_dir}/{name}.parquet"
-    if not files.exists(spark, path):
-        raise MissingInputError(f"Table {name} not found at {path}")
-    return path
+def _folders(data_dir: str) -> list[str]:
+    return str(data_dir).split(",")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the data folder."""
+    """One table."""
     apply_defaults(spark)
-    return spark.read.parquet(_existing_path(spark, data_dir, name))
+    for folder in _folders(data_dir):
+        if files.exists(spark, f"{folder}/{name}.parquet"):
+            return spark.read.parquet(f"{folder}/{name}.parquet")
+        earlier = Output(spark, folder)
+        if earlier.has(name):
+            return earlier.read_table(name).drop(*BOOKKEEPING_COLUMNS)
+        if batches := earlier.snapshots(f"{name}/*"):
+            return spark.read.parquet(*batches)
+    raise MissingInputError(f"Table {name} not found in {data_dir}")
 
 
 def read_train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The labelled capture that everything is fitted on, and the later capture that it is tested on."""
+    """The flows to fit on and those to test on: an earlier job's ``sets``, or else flows and holdout_flows."""
+    if any(Output(spark, folder).has("sets") for folder in _folders(data_dir)):
+        sets = read_table(spark, data_dir, "sets")
+        return sets.where("split = 'train'").drop("split"), sets.where("split = 'test'").drop("split")
     return read_table(spark, data_dir, "flows"), read_table(spark, data_dir, "holdout_flows")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    """A table as the stream of its files, a bounded number per batch."""
+    """The Parquet file or folder ``<name>.parquet`` as a stream of files, a bounded number per batch."""
     apply_defaults(spark)
-    _existing_path(spark, data_dir, name)
-    # The file source takes a folder or a pattern; the braces make the path of a single file a pattern.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).parquet(pattern)
+    for folder in _folders(data_dir):
+        if files.exists(spark, f"{folder}/{name}.parquet"):
+            reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+            # The file source takes a folder or a pattern; the braces make the path of a single file a pattern.
+            is_folder = files.is_folder(spark, f"{folder}/{name}.parquet")
+            return reader.parquet(f"{folder}/{name}.parquet" if is_folder else f"{folder}/{{{name}.parquet}}")
+    raise MissingInputError(f"Table {name} not found in {data_dir}")

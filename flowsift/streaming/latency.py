@@ -11,7 +11,7 @@ from flowsift.operators.prediction_log import HAS_LATENCY
 from flowsift.schema import PREDICTION_LOG_SCHEMA
 from flowsift.sources.output import Output
 from flowsift.sources.tables import stream_table
-from flowsift.streaming.monitoring import keep_current
+from flowsift.streaming.runner import Runner
 
 __all__ = ["stream_rolling_latency"]
 
@@ -83,4 +83,5 @@ def stream_rolling_latency(
 ) -> DataFrame:
     """Keep the mean and 95th percentile latency of each version's latest calls, in ``rolling_latency``."""
     updates = rolling_latency(stream_table(spark, data_dir, "prediction_log", PREDICTION_LOG_SCHEMA), window)
-    return keep_current(updates, ["model_version"], "rolling_latency", Output(spark, output_dir), follow, interval_seconds)
+    runner = Runner(Output(spark, output_dir), follow, interval_seconds)
+    return runner.keep_current("rolling_latency", updates, ["model_version"])

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsift.operators import monitoring
 from flowsift.plans.monitoring import report_alerts
 from flowsift.runtime import small_table
-from flowsift.schema import PREDICTION_LOG_SCHEMA
 from flowsift.sources.output import Output
-from flowsift.streaming.runner import BatchTable, each_batch, new_log_rows, run
+from flowsift.streaming.runner import Runner, new_log_rows
 
 __all__ = ["stream_log_append", "stream_hourly_activity", "stream_monitor_alerts"]
 
@@ -15,36 +14,30 @@ _IS_LABELLED = "label IS NOT NULL"
 
 
 def stream_log_append(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: bool = False, interval_seconds: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    follow: bool = False,
+    interval_seconds: int = 10,
 ) -> DataFrame:
     """Store each logged request once, in the append-only table ``prediction_log.parquet``."""
-    output = Output(spark, output_dir)
-    path = output.path("prediction_log.parquet")
-    run(new_log_rows(spark, data_dir).writeStream.format("parquet").option("path", path), output, follow, interval_seconds)
-    return spark.read.schema(PREDICTION_LOG_SCHEMA).parquet(path)
-
-
-def keep_current(
-    updates: DataFrame, keys: list[str], name: str, output: Output, follow: bool, interval_seconds: int
-) -> DataFrame:
-    """Store a stream of changed rows, so that a batch writes only what it changed, and return each key's latest."""
-    changes = BatchTable(output, name, f"{updates.schema.toDDL()}, batch_no bigint")
-
-    def handle(changed: DataFrame, batch_no: int) -> None:
-        changes.append(changed.selectExpr("*", f"{batch_no}L AS batch_no"), batch_no)
-
-    run(each_batch(updates, handle, "update"), output, follow, interval_seconds)
-    age = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY batch_no DESC) AS age"
-    return changes.read().selectExpr("*", age).where("age = 1").select(*updates.columns)
+    runner = Runner(Output(spark, output_dir), follow, interval_seconds)
+    return runner.append_to("prediction_log", new_log_rows(spark, data_dir))
 
 
 def stream_hourly_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: bool = False, interval_seconds: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    follow: bool = False,
+    interval_seconds: int = 30,
 ) -> DataFrame:
     """Keep predictions, drift flags, confidence and latency per hour and label, in ``hourly_activity``."""
+    runner = Runner(Output(spark, output_dir), follow, interval_seconds)
     activity = monitoring.hourly_activity(new_log_rows(spark, data_dir, _IS_LABELLED))
-    output = Output(spark, output_dir)
-    return keep_current(activity, ["hour_start", "label"], "hourly_activity", output, follow, interval_seconds)
+    return runner.keep_current("hourly_activity", activity, ["hour_start", "label"])
 
 
 def stream_monitor_alerts(
@@ -63,7 +56,8 @@ def stream_monitor_alerts(
     """
     output = Output(spark, output_dir)
     health = monitoring.window_health(new_log_rows(spark, data_dir, _IS_LABELLED), hours)
-    run(each_batch(health, lambda windows, _: report_alerts(windows, hours, output), "complete"), output, follow, interval_seconds)
+    runner = Runner(output, follow, interval_seconds)
+    runner.each_batch(health, lambda windows, _: report_alerts(windows, hours, output), "complete")
     if not output.has("windows"):
         return monitoring.with_alerts(small_table(spark, [], health.schema.toDDL()), hours)
     return output.read_table("windows")

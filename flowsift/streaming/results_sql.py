@@ -22,7 +22,8 @@ LATENCY_BY_VERSION = f"""
 
 WATCH_VERDICTS = f"""
     WITH accuracy AS ({ACCURACY_CHECK})
-    SELECT alert, (SELECT count(DISTINCT request_id) FROM prediction_log) AS n_requests, statistic, raised IS TRUE AS raised
+    SELECT alert, (SELECT count(DISTINCT request_id) FROM prediction_log) AS n_requests,
+           statistic, raised IS TRUE AS raised
     FROM (SELECT 'covariate_drift' AS alert, max(drift_fraction) AS statistic, max(overall_drift) AS raised
           FROM ({baseline_drift(50)})
           UNION ALL SELECT 'label_anomaly', max(benign_fraction), max(anomaly_flag) FROM accuracy

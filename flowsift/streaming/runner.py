@@ -1,6 +1,7 @@
 """What the streaming jobs share: replay-free sources, exactly-once tables, and running a query."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,6 +11,7 @@ from flowsift.schema import PREDICTION_LOG_SCHEMA, REQUEST_SCHEMA
 from flowsift.sources.output import Output
 from flowsift.sources.tables import stream_table
 
+BATCHES_PER_SUMMARY = 20
 # A replay may come at any time, so every request id is remembered. That state belongs on disk, not on the heap.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,41 +36,78 @@ def new_log_rows(spark: SparkSession, data_dir: str, where: str = "true") -> Dat
     return _without_replays(spark, data_dir, "prediction_log", PREDICTION_LOG_SCHEMA, where)
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
-    """A sink that computes each batch in full, once, so that ``handle`` may use it any number of times."""
-
-    def compute_and_handle(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            batch.count()
-            handle(batch, batch_no)
-
-    return stream.writeStream.outputMode(mode).foreachBatch(compute_and_handle)
-
-
-def run(writer: DataStreamWriter, output: Output, follow: bool, interval_seconds: int) -> None:
-    """Run a query until its source is drained or, with ``follow``, until it is stopped."""
-    trigger = {"processingTime": f"{interval_seconds} seconds"} if follow else {"availableNow": True}
-    query = writer.option("checkpointLocation", output.path("checkpoint")).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
+@dataclass(frozen=True)
 class BatchTable:
-    """An append-only table with a part per batch. A batch that is run again after a failure is not added twice."""
+    """An append-only table with a part per batch. A batch that is run again after a failure is not added twice.
 
-    def __init__(self, output: Output, name: str, schema: str):
-        self.output, self.name, self.schema = output, name, schema
+    Given ``summarise``, all rows so far are condensed by it every few batches, and reading starts from the latest
+    summary. The cost of a read then does not grow with the age of the stream.
+    """
+
+    output: Output
+    name: str
+    schema: str
+    summarise: Callable[[DataFrame], DataFrame] | None = None
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Add a batch's rows, unless they are there already."""
-        part = f"{self.name}/batch-{batch_no:010d}"
-        if not self.output.has(part):
-            with self.output.new_snapshot(part) as path:
+        self._write_once(f"batch-{batch_no:010d}", rows)
+        if self.summarise and (batch_no + 1) % BATCHES_PER_SUMMARY == 0:
+            self._write_once(f"batch-{batch_no:010d}_summary", self.summarise(self.read()))
+
+    def _write_once(self, part: str, rows: DataFrame) -> None:
+        if not self.output.has(f"{self.name}/{part}"):
+            with self.output.new_snapshot(f"{self.name}/{part}") as path:
                 rows.write.parquet(path)
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
         parts, spark = self.output.snapshots(f"{self.name}/*"), self.output.spark
-        return spark.read.schema(self.schema).parquet(*parts) if parts else small_table(spark, [], self.schema)
+        if not parts:
+            return small_table(spark, [], self.schema)
+        first = max((at for at, path in enumerate(parts) if path.split("/")[-2].endswith("_summary")), default=0)
+        return spark.read.schema(self.schema).parquet(*parts[first:])
+
+
+@dataclass(frozen=True)
+class Runner:
+    """Runs one query until its source is drained or, with ``follow``, a batch per interval until it is stopped."""
+
+    output: Output
+    follow: bool
+    interval_seconds: int
+
+    def _run(self, writer: DataStreamWriter) -> None:
+        trigger = {"processingTime": f"{self.interval_seconds} seconds"} if self.follow else {"availableNow": True}
+        query = writer.option("checkpointLocation", self.output.path("checkpoint")).trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def append_to(self, name: str, stream: DataFrame) -> DataFrame:
+        """Append the stream exactly once to ``<name>.parquet``, and return that table."""
+        path = self.output.path(f"{name}.parquet")
+        self._run(stream.writeStream.format("parquet").option("path", path))
+        return self.output.spark.read.schema(stream.schema).parquet(path)
+
+    def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append") -> None:
+        """Compute each batch in full, once, and pass it with its number to ``handle``, which may use it freely."""
+
+        def compute_and_handle(batch: DataFrame, batch_no: int) -> None:
+            with cached(batch):
+                batch.count()
+                handle(batch, batch_no)
+
+        self._run(stream.writeStream.outputMode(mode).foreachBatch(compute_and_handle))
+
+    def keep_current(self, name: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Store a stream of changed rows, each batch only what it changed, and return every key's latest row."""
+        changes = BatchTable(self.output, name, f"{updates.schema.toDDL()}, batch_no bigint")
+
+        def store(changed: DataFrame, batch_no: int) -> None:
+            changes.append(changed.selectExpr("*", f"{batch_no}L AS batch_no"), batch_no)
+
+        self.each_batch(updates, store, "update")
+        age = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY batch_no DESC) AS age"
+        return changes.read().selectExpr("*", age).where("age = 1").select(*updates.columns)

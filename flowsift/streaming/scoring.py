@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from flowsift.functions.sql import text
 from flowsift.models.serving import ServingModel
@@ -15,7 +15,7 @@ from flowsift.schema import REQUEST_SCHEMA
 from flowsift.sources.model_store import DEFAULT_VERSION, ModelStore, open_store
 from flowsift.sources.output import Output
 from flowsift.sources.tables import read_table
-from flowsift.streaming.runner import BatchTable, each_batch, new_requests, run
+from flowsift.streaming.runner import BatchTable, Runner, new_requests
 
 __all__ = ["stream_score_requests", "stream_model_reload", "stream_drift_flags"]
 
@@ -26,20 +26,19 @@ def _validated_singles(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.validate(new_requests(spark, data_dir, f"endpoint = {text(requests.SINGLE_ENDPOINT)}"))
 
 
-def _serve(
-    data_dir: str, score: Callable[[DataFrame], DataFrame], output: Output, follow: bool, interval_seconds: int
-) -> DataFrame:
-    log = BatchTable(output, "prediction_log", SCORED_LOG_SCHEMA)
-    quarantine = BatchTable(output, "quarantine", f"{REQUEST_SCHEMA}, reason string")
+def _serve(data_dir: str, score: Callable[[DataFrame], DataFrame], runner: Runner) -> DataFrame:
+    spark = runner.output.spark
+    log = BatchTable(runner.output, "prediction_log", SCORED_LOG_SCHEMA)
+    quarantine = BatchTable(runner.output, "quarantine", f"{REQUEST_SCHEMA}, reason string")
 
     def handle(validated: DataFrame, batch_no: int) -> None:
         concurrently(
-            output.spark,
+            spark,
             lambda: log.append(score(requests.single_features(validated)), batch_no),
             lambda: quarantine.append(requests.rejected(validated), batch_no),
         )
 
-    run(each_batch(_validated_singles(output.spark, data_dir), handle), output, follow, interval_seconds)
+    runner.each_batch(_validated_singles(spark, data_dir), handle)
     return log.read().select(*RESPONSE_COLUMNS)
 
 
@@ -55,7 +54,7 @@ def stream_score_requests(
 ) -> DataFrame:
     """Score arriving requests and append each to ``prediction_log`` once; invalid ones go to ``quarantine``."""
     model = open_store(spark, data_dir, registry_dir).load(version)
-    return _serve(data_dir, lambda singles: log_rows(model, singles), Output(spark, output_dir), follow, interval_seconds)
+    return _serve(data_dir, partial(log_rows, model), Runner(Output(spark, output_dir), follow, interval_seconds))
 
 
 class _ReloadingScorer:
@@ -67,30 +66,38 @@ class _ReloadingScorer:
 
     def __init__(self, data_dir: str, store: ModelStore, first_version: str, output: Output):
         self.data_dir, self.store, self.first_version, self.output = data_dir, store, first_version, output
-        self.orders, self.failed = [], []
+        self.successful: list[Row] = []
+        self.failed: list[Row] = []
         self.models: dict[str, ServingModel] = {}
 
     def __call__(self, singles: DataFrame) -> DataFrame:
         self._take_up_orders()
-        choices = [f"if(received_at >= TIMESTAMP_NTZ '{at}', {text(version)}, NULL)" for at, _, version in self.orders]
-        served = singles.selectExpr("*", f"coalesce({', '.join([*reversed(choices), text(self.first_version)])}) AS version")
+        served = singles.selectExpr("*", f"{self._version_in_service()} AS version")
         needed = sorted(version for (version,) in served.select("version").distinct().collect())
-        missing = [version for version in needed if version not in self.models]
-        self.models |= zip(missing, concurrently(self.output.spark, *[partial(self.store.load, name) for name in missing]))
+        loads = {version: partial(self.store.load, version) for version in needed if version not in self.models}
+        self.models |= zip(loads, concurrently(self.output.spark, *loads.values()))
         parts = [log_rows(self.models[version], served.where(f"version = {text(version)}")) for version in needed]
         return reduce(DataFrame.union, parts or [small_table(self.output.spark, [], SCORED_LOG_SCHEMA)])
 
+    def _version_in_service(self) -> str:
+        latest_first = [
+            f"if(received_at >= TIMESTAMP_NTZ '{order.reloaded_at}', {text(order.model_version)}, NULL)"
+            for order in reversed(self.successful)
+        ]
+        return f"coalesce({', '.join([*latest_first, text(self.first_version)])})"
+
     def _take_up_orders(self) -> None:
+        """Sort the orders into successful and failed. A new order has its version loaded afresh."""
         table = read_table(self.output.spark, self.data_dir, "model_reloads")
-        orders = sorted(collect_bounded(table.selectExpr("string(reloaded_at)", "reload_id", "model_version"), "reloads"))
+        orders = sorted(collect_bounded(table.select("reloaded_at", "reload_id", "model_version"), "reload orders"))
         stored = self.store.versions()
         successful = [order for order in orders if order.model_version in stored]
         failed = [order for order in orders if order.model_version not in stored]
-        for order in set(successful) - set(self.orders):
+        for order in set(successful) - set(self.successful):
             self.models.pop(order.model_version, None)
         if failed != self.failed:
             self.output.write_report("failed_reloads", {"orders": failed})
-        self.orders, self.failed = successful, failed
+        self.successful, self.failed = successful, failed
 
 
 def stream_model_reload(
@@ -106,7 +113,7 @@ def stream_model_reload(
     """Score arriving requests while the orders in model_reloads swap the serving version or roll it back."""
     output = Output(spark, output_dir)
     scorer = _ReloadingScorer(data_dir, open_store(spark, data_dir, registry_dir), first_version, output)
-    return _serve(data_dir, scorer, output, follow, interval_seconds)
+    return _serve(data_dir, scorer, Runner(output, follow, interval_seconds))
 
 
 def stream_drift_flags(
@@ -119,9 +126,8 @@ def stream_drift_flags(
     follow: bool = False,
     interval_seconds: int = SCORING_INTERVAL_SECONDS,
 ) -> DataFrame:
-    """Name the features of each arriving request that lie far from the baseline. Appends to ``drift_flags.parquet``."""
-    output, baselines = Output(spark, output_dir), open_store(spark, data_dir, registry_dir).baselines(version)
-    singles = requests.single_features(_validated_singles(spark, data_dir))
-    flags, path = with_drift_flags(singles, baselines).drop("received_at", "features"), output.path("drift_flags.parquet")
-    run(flags.writeStream.format("parquet").option("path", path), output, follow, interval_seconds)
-    return spark.read.schema(flags.schema).parquet(path)
+    """Name the features of each arriving request that lie far from the baseline, in ``drift_flags.parquet``."""
+    baselines = open_store(spark, data_dir, registry_dir).baselines(version)
+    flags = with_drift_flags(requests.single_features(_validated_singles(spark, data_dir)), baselines)
+    runner = Runner(Output(spark, output_dir), follow, interval_seconds)
+    return runner.append_to("drift_flags", flags.drop("received_at", "features"))

@@ -4,13 +4,14 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowsift.operators import monitoring, prediction_log
 from flowsift.plans.monitoring import input_baselines, report_accuracy, report_drift
 from flowsift.runtime import concurrently, small_table
 from flowsift.sources.model_store import DEFAULT_VERSION, ModelStore, open_store
 from flowsift.sources.output import Output
-from flowsift.streaming.runner import BatchTable, each_batch, new_log_rows, run
+from flowsift.streaming.runner import BatchTable, Runner, new_log_rows
 
 __all__ = ["stream_drift_watch"]
 
@@ -18,7 +19,7 @@ logger = logging.getLogger(__name__)
 
 MIN_WATCHED_REQUESTS = 50
 ALERT_SCHEMA = "alert string, n_requests bigint, statistic double, raised boolean"
-_OUTCOME_SCHEMA = "logged_at timestamp_ntz, label string, confidence double, drift_warning boolean, latency_ms double"
+_OUTCOME_SCHEMA = "logged_at timestamp_ntz, label string, confidence double, latency_ms double, n bigint"
 
 
 class Alert(NamedTuple):
@@ -30,25 +31,39 @@ class Alert(NamedTuple):
     raised: bool = False
 
 
+def _summed_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("feature", "value").agg(F.expr("sum(n) AS n"))
+
+
+def _with_older_rows_counted(outcomes: DataFrame) -> DataFrame:
+    """Recent outcomes as they are, and the others, which can never become recent, as one row per label."""
+    marked = outcomes.withColumn("is_recent", monitoring.is_recent(outcomes).eqNullSafe(True))
+    older = marked.where("NOT is_recent").groupBy("label")
+    counted = older.agg(F.expr("max(logged_at) AS logged_at"), F.expr("sum(n) AS n"))
+    return marked.where("is_recent").drop("is_recent").unionByName(counted, allowMissingColumns=True)
+
+
 class DriftWatch:
     """Checks all requests so far after each batch.
 
     A batch's JSON is parsed once, into value counts. Those and its outcomes are stored before the check, so a check
-    that fails loses nothing: the next one covers the same rows.
+    that fails loses nothing: the next one covers the same rows. Both tables are condensed as they grow, so a check
+    costs as much as the distinct values and the last day's rows, however long the watch has run.
     """
 
     def __init__(self, store: ModelStore, version: str, output: Output):
         self.store, self.version, self.output = store, version, output
-        self.values = BatchTable(output, "feature_counts", "feature string, value double, n bigint")
-        self.outcomes = BatchTable(output, "outcomes", _OUTCOME_SCHEMA)
+        self.values = BatchTable(output, "feature_counts", "feature string, value double, n bigint", _summed_counts)
+        self.outcomes = BatchTable(output, "outcomes", _OUTCOME_SCHEMA, _with_older_rows_counted)
         self.alert_log = BatchTable(output, "alert_log", f"{ALERT_SCHEMA}, checked_at timestamp")
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
         """Take in a batch of new log rows, then check."""
+        outcomes = batch.selectExpr("logged_at", "label", "confidence", "latency_ms", "1L AS n")
         concurrently(
             self.output.spark,
             lambda: self.values.append(prediction_log.feature_counts(batch), batch_no),
-            lambda: self.outcomes.append(batch.select(*prediction_log.OUTCOME_COLUMNS), batch_no),
+            lambda: self.outcomes.append(outcomes, batch_no),
         )
         try:
             alerts = self.output.write_table("last_check", self.check())
@@ -61,8 +76,8 @@ class DriftWatch:
     def check(self) -> DataFrame:
         """Write the drift and accuracy reports and return the three verdicts."""
         outcomes, baselines = self.outcomes.read(), input_baselines(self.store, self.version)
-        n = outcomes.count()
-        labels = monitoring.label_counts(outcomes.where("label IS NOT NULL"), monitoring.is_recent(outcomes))
+        n = outcomes.selectExpr("coalesce(sum(n), 0)").first()[0]
+        labels = monitoring.label_counts(outcomes.where("label IS NOT NULL"), monitoring.is_recent(outcomes), "n")
         features, accuracy = concurrently(
             self.output.spark,
             lambda: report_drift(self.values.read(), n, self.version, baselines, MIN_WATCHED_REQUESTS, self.output),
@@ -93,5 +108,5 @@ def stream_drift_watch(
     """
     output = Output(spark, output_dir)
     watch = DriftWatch(open_store(spark, data_dir, registry_dir), version, output)
-    run(each_batch(new_log_rows(spark, data_dir), watch.handle), output, follow, interval_seconds)
+    Runner(output, follow, interval_seconds).each_batch(new_log_rows(spark, data_dir), watch.handle)
     return output.read_table("last_check") if output.has("last_check") else watch.check()

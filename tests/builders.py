@@ -17,7 +17,9 @@ NAN, INF = float("nan"), float("inf")
 # Clocks in New York skip from 02:00 to 03:00 on this day.
 DAY = datetime(2030, 3, 10)
 MODEL_TABLES = ("model_versions", "forest_trees", "feature_baselines")
-TOY_SCHEMA = "flow_id bigint, in_bytes double, in_pkts double, noise double, constant bigint, label bigint, attack string"
+TOY_SCHEMA = (
+    "flow_id bigint, in_bytes double, in_pkts double, noise double, constant bigint, label bigint, attack string"
+)
 
 
 def add_rows(folder: Path, table: str, schema: str, rows: Iterable[Sequence[Any] | Mapping[str, Any]]) -> str:
@@ -59,5 +61,6 @@ def toy_flows(n_rows: int, seed: int) -> list[tuple]:
     for flow_id, (size, packets, noise) in enumerate(np.random.default_rng(seed).random((n_rows, 3)).tolist(), 1):
         attack = "Benign" if size < 0.6 else "Flood" if packets > 0.4 else "Scan"
         noise = {0: None, 1: NAN, 2: INF}.get(flow_id % 25, noise)
-        rows.append((flow_id, 1000 * size, packets, noise, 7, int(attack != "Benign"), attack if flow_id % 50 else None))
+        labels = int(attack != "Benign"), attack if flow_id % 50 else None
+        rows.append((flow_id, 1000 * size, packets, noise, 7, *labels))
     return rows

@@ -25,8 +25,8 @@ def _kind(column_type: pa.DataType) -> str:
 
 
 def _in_order(table: pa.Table) -> pa.Table:
-    exact = [field.name for field in table.schema if not pa.types.is_floating(field.type) and not pa.types.is_list(field.type)]
-    return table.sort_by([(name, "ascending") for name in exact])
+    exact = [field for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    return table.sort_by([(field.name, "ascending") for field in exact])
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -38,6 +38,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         if pa.types.is_floating(actual[name].type):
             assert pc.is_null(actual[name]).equals(pc.is_null(expected[name])), f"nulls of {name}"
             tolerance = 1.1e-6 if name in _SIX_DECIMALS else 1e-9
-            np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, tolerance, err_msg=name)
+            np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=tolerance, err_msg=name)
         else:
             assert actual[name].cast(expected[name].type).equals(expected[name]), name

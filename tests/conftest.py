@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from flowsift.operators import lookup, ordering
 from flowsift.runtime import CHECKPOINT_SETTING, build_session
+from flowsift.sources.output import Output
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +40,11 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001").resolve())
 
 
+@pytest.fixture
+def output(spark: SparkSession, tmp_path: Path) -> Output:
+    return Output(spark, str(tmp_path / "out"))
+
+
 @pytest.fixture
 def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make a few rows take the paths of a huge table: many buckets, and no lookup small enough to broadcast."""

@@ -12,7 +12,6 @@ from flowsift.operators.scaling import SCALING_METHODS, Scaler
 from flowsift.plans import cleaning, features, features_sql
 from flowsift.plans.preparation import PreparationSettings, prepare_training_data
 from flowsift.runtime import small_table
-from flowsift.sources.output import Output
 from tests.builders import INF, NAN, TOY_SCHEMA, add_rows, rows_of, toy_flows
 from tests.comparison import run_sql
 
@@ -33,14 +32,14 @@ def test_duplicates_equate_null_with_nan_and_the_two_zeros(spark):
     assert rows_of(deduplicate(flows), "flow_id", "copies") == [(0, 2), (2, 2), (4, 1), (5, 1), (6, 1), (7, 1)]
 
 
-def test_clean_flows_writes_a_narrow_table_and_its_findings(spark, tmp_path):
-    output = Output(spark, str(tmp_path / "out"))
+def test_clean_flows_writes_a_narrow_table_and_its_findings(spark, tmp_path, output):
     result = cleaning.clean_flows(spark, add_rows(tmp_path, "flows", DIRTY_SCHEMA, DIRTY), output.folder)
     assert rows_of(result) == [
         (1, 1.0, 2.0, None, "b"), (2, 2.0, 2.0, None, "a"), (3, 2.5, 2.0, None, "a"), (4, 3.0, 2.0, None, "b"),
         (5, 4.5, 2.0, None, "a"),
     ]
-    assert output.read_table("flows").dtypes == [("flow_id", "bigint"), ("size", "float"), ("rate", "float"), ("attack", "string")]
+    written = output.read_table("flows")
+    assert dict(written.dtypes) == {"flow_id": "bigint", "size": "float", "rate": "float", "attack": "string"}
     findings = {"duplicate_rows": 1, "dropped_columns": ["sparse"], "replaced_infinities": 1, "outliers": 3}
     assert findings.items() <= output.read_report("cleaning").items()
 
@@ -49,7 +48,12 @@ def test_clean_flows_writes_a_narrow_table_and_its_findings(spark, tmp_path):
     ("settings", "expected"),
     [
         (CleaningSettings(numeric_strategy="zero", outlier_treatment="none"), [0, 1, 2, 3, 1000]),
-        (CleaningSettings(numeric_strategy="mean", outlier_method="zscore", z_threshold=1.5, outlier_treatment="drop"), [1, 2, 3, 251.5]),
+        (
+            CleaningSettings(
+                numeric_strategy="mean", outlier_method="zscore", z_threshold=1.5, outlier_treatment="drop"
+            ),
+            [1, 2, 3, 251.5],
+        ),
     ],
 )
 def test_cleaning_strategies(spark, settings, expected):
@@ -78,8 +82,8 @@ def test_narrowest_type(is_whole, low, high, expected):
     assert narrowest_type(is_whole, low, high) == expected
 
 
-def test_preparation_resumes_from_saved_tables_until_the_data_changes(spark, tmp_path):
-    folder, output = add_rows(tmp_path, "flows", TOY_SCHEMA, toy_flows(200, 1)), Output(spark, str(tmp_path / "out"))
+def test_preparation_resumes_from_saved_tables_until_the_data_changes(spark, tmp_path, output):
+    folder = add_rows(tmp_path, "flows", TOY_SCHEMA, toy_flows(200, 1))
     settings = PreparationSettings(balancing="undersample")
 
     def prepare_and_count_writes(**options):
@@ -97,8 +101,8 @@ def test_preparation_resumes_from_saved_tables_until_the_data_changes(spark, tmp
     assert output.read_report("run")["status"] == "completed"
 
 
-def test_preparation_records_why_it_failed(spark, tmp_path):
-    folder, output = add_rows(tmp_path, "flows", "flow_id bigint, x double", [(1, 1.0)]), Output(spark, str(tmp_path / "out"))
+def test_preparation_records_why_it_failed(spark, tmp_path, output):
+    folder = add_rows(tmp_path, "flows", "flow_id bigint, x double", [(1, 1.0)])
     with pytest.raises(MissingTargetError):
         prepare_training_data(spark, folder, output.folder)
     run = output.read_report("run")
@@ -143,12 +147,15 @@ def test_engineered_features_are_the_families_with_gaps_filled_from_train(spark,
     derived = []
     for sql in families:
         expected = run_sql(sql, data_dir).sort_by("flow_id").drop_columns("flow_id").to_pandas()
-        assert train.select(list(expected)).to_pandas().to_numpy() == pytest.approx(expected.fillna(expected.median()).to_numpy())
+        found = train.select(list(expected)).to_pandas()
+        assert found.to_numpy() == pytest.approx(expected.fillna(expected.median()).to_numpy())
         derived += list(expected)
     assert table.column_names[3 + 41 :] == derived
 
 
 def test_features_can_lead_by_variance_and_leave_families_out(spark):
     flows = small_table(spark, [(1, 1.0, 10.0), (2, 2.0, 1000.0)], "flow_id bigint, calm double, wild double")
-    settings = FeatureSettings(n_logs=1, n_roots=0, n_powers=0, n_paired=0, n_aggregated=0, n_fitted=0, lead_by="variance")
+    settings = FeatureSettings(
+        n_logs=1, n_roots=0, n_powers=0, n_paired=0, n_aggregated=0, n_fitted=0, lead_by="variance"
+    )
     assert engineer(flows, "true", settings).columns == ["flow_id", "calm", "wild", "wild_log"]

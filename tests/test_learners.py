@@ -76,7 +76,8 @@ def test_every_split_is_the_purest_that_the_rules_allow():
 def test_a_pruned_forest_scores_like_one_grown_to_that_size(data, one_block):
     small = ForestSettings(n_trees=5, max_depth=6, min_split=30, min_leaf=2)
     wide_space = {"n_trees": [5, 12], "max_depth": [6, 30], "min_split": [2, 30], "min_leaf": [1, 2]}
-    *others, pruned = ForestTrials(data, one_block, 3, wide_space).cv_accuracies([replace(small, n_trees=12, min_split=2), small])
+    larger = replace(small, n_trees=12, min_split=2)
+    *others, pruned = ForestTrials(data, one_block, 3, wide_space).cv_accuracies([larger, small])
     own_space = {name: [value] for name, value in vars(small).items()}
     assert ForestTrials(data, one_block, 3, own_space).cv_accuracies([small]) == [pruned] != others
     assert 0.8 < pruned < 0.92
@@ -99,12 +100,15 @@ def test_exported_trees_predict_like_the_spark_ml_forest(spark, data):
     assert mean_probabilities(export_trees(spark, forest), x) == pytest.approx(probabilities(forest, data))
 
 
-def test_boosted_leaves_are_newton_steps_over_all_training_rows(data, many_blocks, monkeypatch):
+@pytest.mark.parametrize(("layout", "trees_per_scan"), [("many_blocks", 1), ("one_block", 4)])
+def test_boosted_leaves_are_newton_steps_over_all_training_rows(data, request, monkeypatch, layout, trees_per_scan):
     monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 2)
     monkeypatch.setattr(boosting, "FITS_PER_SCAN", 2)
-    fits = [(Boosting(6, 2, 0.5, feature_share=1.0), 0), (Boosting(4, 3, 0.1), None), (Boosting(3, 1, 0.2), 1)]
-    block = np.frombuffer(b"".join(rows for _, rows in rows_of(many_blocks.blocks)), row_layout(4))
-    for (settings, fold), model in zip(fits, BoostingTrials(data, many_blocks, 3).fit(fits)):
+    shapes = Boosting(6, 2, 0.5, feature_share=1.0), Boosting(4, 3, 0.1), Boosting(3, 1, 0.2)
+    fits = [(replace(shape, trees_per_scan=trees_per_scan), fold) for shape, fold in zip(shapes, (0, None, 1))]
+    binned = request.getfixturevalue(layout)
+    block = np.frombuffer(b"".join(rows for _, rows in rows_of(binned.blocks)), row_layout(4))
+    for (settings, fold), model in zip(fits, BoostingTrials(data, binned, 3).fit(fits)):
         rows = block[block["deal_no"] % 3 != fold]
         margins, truth = np.zeros((len(rows), 3)), np.eye(3)[rows["true_class"]]
         assert [len(tree.feature) for tree in model.trees] == [2**settings.max_depth - 1] * settings.n_trees
@@ -116,20 +120,29 @@ def test_boosted_leaves_are_newton_steps_over_all_training_rows(data, many_block
             margins += in_leaf @ tree.steps.T
 
 
+def test_estimating_steps_per_block_barely_changes_a_boosted_model(data, one_block, many_blocks):
+    settings = Boosting(n_trees=8, max_depth=2, feature_share=1.0)
+    exact, estimated = (BoostingTrials(data, binned).refit(settings) for binned in (one_block, many_blocks))
+    assert probabilities(estimated, data) == pytest.approx(probabilities(exact, data), abs=0.02)
+
+
 def test_boosting_trials_that_share_a_fit_score_like_their_own(data, one_block):
     def own_accuracy(settings):
         per_fold = evaluation.metrics(out_of_fold_scores(data, "own", settings, 2), ["fold"])
         return np.mean(rows_of(per_fold, "accuracy"))
 
-    trials = [Boosting(n_trees=n_trees, max_depth=3, subsample=0.8) for n_trees in (2, 12)]
-    short, long = BoostingTrials(data, one_block, 2).cv_accuracies(trials)
-    assert [short, long] == pytest.approx([own_accuracy(trial) for trial in trials])
-    assert short != long and 0.85 < min(short, long) and max(short, long) < 0.92
+    trials = [Boosting(n_trees, max_depth, subsample=0.8) for n_trees, max_depth in ((2, 3), (12, 3), (1, 1), (12, 1))]
+    shared = BoostingTrials(data, one_block, 2).cv_accuracies(trials)
+    assert shared == pytest.approx([own_accuracy(trial) for trial in trials])
+    *deep, one_stump, many_stumps = shared
+    assert 0.85 < min(deep) and max(deep) < 0.92
+    # One split cannot tell three classes apart, so these two lengths have to score differently.
+    assert one_stump < many_stumps
 
 
 def test_grids_run_in_order_and_random_trials_are_distinct():
     grid = search.every_combination(search.FOREST_GRID)
-    assert [tuple(one.values()) for one in (grid[0], grid[1], grid[-1])] == [(100, 5, 2, 1), (100, 5, 2, 2), (300, 30, 10, 4)]
+    assert [tuple(grid[at].values()) for at in (0, 1, -1)] == [(100, 5, 2, 1), (100, 5, 2, 2), (300, 30, 10, 4)]
     drawn = search.random_combinations(search.FOREST_GRID, 20, seed=42)
     assert len({grid.index(one) for one in drawn}) == 20
     assert drawn == search.random_combinations(search.FOREST_GRID, 20, seed=42)

@@ -8,7 +8,6 @@ from flowsift.operators import drift, prediction_log
 from flowsift.plans import monitoring, monitoring_sql
 from flowsift.runtime import small_table
 from flowsift.schema import PREDICTION_LOG_SCHEMA
-from flowsift.sources.output import Output
 from tests.builders import INF, MODEL_TABLES, NAN, add_rows, link_tables, logged_call, rows_of
 from tests.comparison import assert_same_table, run_sql
 
@@ -41,7 +40,8 @@ def test_only_finite_numbers_of_whole_objects_are_features(spark):
 def test_equal_samples_do_not_drift_and_disjoint_ones_do(spark):
     def counts(shift):
         rows = [(name, float(x + moved), 2) for name, moved in (("same", 0), ("moved", shift)) for x in range(10)]
-        return small_table(spark, [*rows, ("constant", 1.0, 20), ("scarce", 1.0, 9)], "feature string, value double, n bigint")
+        rows += [("constant", 1.0, 20), ("scarce", 1.0, 9)]
+        return small_table(spark, rows, "feature string, value double, n bigint")
 
     both = drift.side_by_side(counts(0), counts(100))
     assert rows_of(drift.population_stability(both), "feature", "psi", "severity") == [
@@ -75,13 +75,13 @@ def test_odd_logs_match_sql(spark, tmp_path, log, job, sql):
     assert_same_table(job(spark, folder).toArrow(), run_sql(sql, folder))
 
 
-def test_alerts_compare_only_with_the_day_before(spark, tmp_path):
+def test_alerts_compare_only_with_the_day_before(spark, tmp_path, output):
     log = [
         logged_call(1, 1),
         logged_call(2, 25, confidence=0.7, latency_ms=21.0),
         logged_call(3, 73, confidence=0.1, latency_ms=500.0, label="Scan", drift_warning=True),
     ]
-    folder, output = add_rows(tmp_path, "prediction_log", PREDICTION_LOG_SCHEMA, log), Output(spark, str(tmp_path / "out"))
+    folder = add_rows(tmp_path, "prediction_log", PREDICTION_LOG_SCHEMA, log)
     days = rows_of(monitoring.monitor_alerts(spark, folder, output.folder), "window_day")
     assert days == [(date(2030, 3, day),) for day in (10, 11, 13)]
     assert output.read_report("alerts")["raised"] == {
@@ -90,8 +90,8 @@ def test_alerts_compare_only_with_the_day_before(spark, tmp_path):
     assert monitoring.monitor_alerts(spark, folder, hours=6).where("confidence_drop OR window_start IS NULL").isEmpty()
 
 
-def test_reports_say_why_they_have_no_result(spark, data_dir, tmp_path):
-    folder, output = link_tables(tmp_path, data_dir, *MODEL_TABLES), Output(spark, str(tmp_path / "out"))
+def test_reports_say_why_they_have_no_result(spark, data_dir, tmp_path, output):
+    folder = link_tables(tmp_path, data_dir, *MODEL_TABLES)
 
     def statuses(**options):
         assert monitoring.drift_report(spark, folder, output.folder, **options).isEmpty()

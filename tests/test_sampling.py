@@ -8,7 +8,6 @@ import pytest
 from flowsift.operators import sampling
 from flowsift.plans import sampling as jobs
 from flowsift.runtime import small_table
-from flowsift.sources.output import Output
 from tests.builders import INF, NAN, add_rows, rows_of
 
 SCHEMA = "flow_id bigint, attack string"
@@ -27,20 +26,20 @@ def folder(spark, tmp_path):
     ids=["sample", "split", "folds"],
 )
 def test_draws_ignore_order_and_partitioning(spark, draw):
-    ordered, shuffled = small_table(spark, ROWS, SCHEMA).coalesce(1), small_table(spark, ROWS[::-1], SCHEMA).repartition(7)
+    ordered = small_table(spark, ROWS, SCHEMA).coalesce(1)
+    shuffled = small_table(spark, ROWS[::-1], SCHEMA).repartition(7)
     assert rows_of(draw(ordered)) == rows_of(draw(shuffled))
 
 
-def test_uniform_sample_is_exact_even_and_reused_unless_forced(spark, folder, tmp_path):
-    output = Output(spark, str(tmp_path / "out"))
+def test_uniform_sample_is_exact_even_and_reused_unless_forced(spark, folder, output):
     drawn = rows_of(jobs.sample_uniform(spark, folder, output.folder, size=400))
     assert [row[0] for row in drawn] == list(range(1, 401))
     assert len({row[1:] for row in drawn} & set(ROWS)) == 400
     assert np.mean([row[1] for row in drawn[:200]]) == pytest.approx(np.mean([row[0] for row in ROWS]), abs=450)
     jobs.sample_uniform(spark, folder, output.folder, size=400)
-    assert len(output.snapshots("sample")) == 1
+    assert len(output.snapshots("flows")) == 1
     assert rows_of(jobs.sample_uniform(spark, folder, output.folder, size=400, force=True)) == drawn
-    assert len(output.snapshots("sample")) == 2
+    assert len(output.snapshots("flows")) == 2
 
 
 @pytest.mark.parametrize("size", [50, 5000])
@@ -53,7 +52,8 @@ def test_head_sample_shuffles_the_lowest_keys(spark, folder, as_if_large, size):
 def test_missing_mask_names_null_and_nan_but_not_infinity(spark, tmp_path):
     rows = [(1, NAN, None), (2, INF, ""), (3, None, "x")]
     folder = add_rows(tmp_path, "flows", "flow_id bigint, size double, site string", rows)
-    assert rows_of(jobs.missing_mask_sample(spark, folder).drop("draw_no")) == [(1, ["size", "site"]), (2, []), (3, ["size"])]
+    masks = jobs.missing_mask_sample(spark, folder).drop("draw_no")
+    assert rows_of(masks) == [(1, ["size", "site"]), (2, []), (3, ["size"])]
 
 
 def test_random_split_counts_a_part_of_a_row_as_one(spark, folder):
@@ -70,7 +70,8 @@ def test_stratified_split_takes_a_fifth_of_each_class(spark, folder):
 
 def test_too_many_classes_are_split_as_one(spark):
     flows = spark.range(203).selectExpr("id AS flow_id", "string(id div 2) AS attack")
-    assert Counter(rows_of(sampling.split_train_test(flows), "stratified", "split")) == {(False, "test"): 41, (False, "train"): 161}
+    found = Counter(rows_of(sampling.split_train_test(flows), "stratified", "split"))
+    assert found == {(False, "test"): 41, (False, "train"): 161}
 
 
 def test_three_way_split_takes_halves_up(spark, folder):

@@ -19,7 +19,6 @@ from flowsift.plans import explanation, monitoring, release, serving
 from flowsift.runtime import small_table
 from flowsift.schema import REQUEST_SCHEMA
 from flowsift.sources.model_store import ModelTables, Registry
-from flowsift.sources.output import Output
 from tests.builders import DAY, INF, MODEL_TABLES, NAN, add_rows, link_tables, rows_of
 
 # Made up for the test, most of them broken on purpose.
@@ -67,11 +66,13 @@ FLOW_SCHEMA = "flow_id bigint, a double, b double, c double, d double"
 
 def test_requests_fail_for_the_first_rule_they_break(spark):
     calls = small_table(spark, [(f"{no:02d}", DAY, *call[:2]) for no, call in enumerate(CALLS)], REQUEST_SCHEMA)
-    assert [reason for _, reason in rows_of(requests.validate(calls), "request_id", "reason")] == [call[2] for call in CALLS]
+    verdicts = rows_of(requests.validate(calls), "request_id", "reason")
+    assert [reason for _, reason in verdicts] == [reason for *_, reason in CALLS]
 
 
 def test_scoring_goes_left_at_the_threshold_and_names_unnamed_classes(spark):
-    flows = small_table(spark, [(1, 11.0, 0.0, 0.0, 0.0), (2, NAN, None, INF, 0.0), (3, 11.1, 0.0, 1.0, 0.0)], FLOW_SCHEMA)
+    rows = [(1, 11.0, 0.0, 0.0, 0.0), (2, NAN, None, INF, 0.0), (3, 11.1, 0.0, 1.0, 0.0)]
+    flows = small_table(spark, rows, FLOW_SCHEMA)
     scored = MODEL.score(flows, MODEL.from_columns(), ["flow_id"]).drop("model_version", "latency_ms")
     assert rows_of(scored) == [(1, 0, "Benign", 0.6875), (2, 0, "Benign", 0.4375), (3, 2, "Class-2", 0.625)]
 
@@ -83,15 +84,16 @@ def test_a_request_drifts_only_beyond_a_fifth_of_its_checked_features(spark):
     assert rows_of(flagged.drop("features")) == [(0, 0, 0, [], False), (1, 5, 1, ["a"], False), (2, 2, 1, ["b"], True)]
 
 
-def test_scoring_again_logs_only_new_requests(spark, data_dir, tmp_path):
-    folder, out = link_tables(tmp_path / "data", data_dir, *MODEL_TABLES), str(tmp_path / "out")
-    first = [("a", DAY, "/predict", '{"features": {"in_bytes": 40}}'), ("b", DAY, "/predict", "{")]
-    serving.score_requests(spark, add_rows(tmp_path / "data", "predict_requests", REQUEST_SCHEMA, first), out)
-    add_rows(tmp_path / "data", "predict_requests", REQUEST_SCHEMA, [first[0], ("c", DAY - timedelta(9), *first[0][2:])])
-    assert rows_of(serving.score_requests(spark, folder, out), "request_id") == [("a",), ("c",)]
-    logged = rows_of(monitoring.parse_logged_features(spark, out), "request_id", "feature", "feature_value")
+def test_scoring_again_logs_only_new_requests(spark, data_dir, tmp_path, output):
+    folder = link_tables(tmp_path, data_dir, *MODEL_TABLES)
+    valid = ("a", DAY, "/predict", '{"features": {"in_bytes": 40}}')
+    for arrivals in ([valid, ("b", DAY, "/predict", "{")], [valid, ("c", DAY - timedelta(9), *valid[2:])]):
+        add_rows(tmp_path, "predict_requests", REQUEST_SCHEMA, arrivals)
+        answered = serving.score_requests(spark, folder, output.folder)
+    assert rows_of(answered, "request_id") == [("a",), ("c",)]
+    logged = rows_of(monitoring.parse_logged_features(spark, output.folder), "request_id", "feature", "feature_value")
     assert logged == [("a", "in_bytes", 40.0), ("c", "in_bytes", 40.0)]
-    assert rows_of(Output(spark, out).read_table("quarantine"), "request_id", "reason") == [("b", "malformed")]
+    assert rows_of(output.read_table("quarantine"), "request_id", "reason") == [("b", "malformed")]
 
 
 def worth(nodes, scaled, known, at=0):
@@ -154,7 +156,8 @@ def test_release_adds_a_servable_version_and_keeps_the_old_ones(spark, data_dir,
     assert [(row[0], *row[4:]) for row in old] == [("v1", False, None), ("v2", False, None), ("v3", False, None)]
     assert (new[0], new[1], new[3], new[4]) == ("v4", 20, 20, True)
     assert Registry(spark, registry).metrics("v4")["test_accuracy"] == new[5] > 0.8
-    assert rows_of(serving.score_flows(spark, data_dir, registry_dir=registry)) == rows_of(serving.score_flows(spark, data_dir))
+    rolled_back = serving.score_flows(spark, data_dir, registry_dir=registry)
+    assert rows_of(rolled_back) == rows_of(serving.score_flows(spark, data_dir))
 
 
 def test_refreshing_one_baseline_keeps_an_earlier_refresh(spark, data_dir, tmp_path):

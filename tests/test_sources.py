@@ -36,13 +36,12 @@ PARSED = [
 
 
 def lines_of(spark, *texts):
-    rows = [(file_id, no, line) for file_id, lines in enumerate(texts) for no, line in enumerate(lines, 1) if line is not None]
-    return small_table(spark, rows, "file_id bigint, line_no bigint, line_text string")
+    rows = [(file_id, no, line) for file_id, lines in enumerate(texts) for no, line in enumerate(lines, 1)]
+    return small_table(spark, rows, "file_id bigint, line_no bigint, line_text string").dropna()
 
 
-def test_a_folder_is_ingested_once_however_often_the_job_runs(spark, tmp_path):
+def test_a_folder_is_ingested_once_however_often_the_job_runs(spark, tmp_path, output):
     (tmp_path / "export.csv").write_text("\r\n".join(EXPORT))
-    output = Output(spark, str(tmp_path / "out"))
     for _ in range(2):
         result = ingestion.ingest_flow_csv(spark, str(tmp_path), output.folder, csv_dir=str(tmp_path))
     assert rows_of(result, "line_no", "status", "attack", "in_bytes") == PARSED
@@ -66,7 +65,8 @@ def test_lines_without_a_header_are_rejected(spark):
 
 
 def test_the_target_is_found_by_name_or_else_by_its_classes(spark):
-    named, unnamed, bare = ["class,Label", "a,1", "b, 1"], ["n,f,one,kind,blank", "+1,NaN,x,a, ", "2,1,x,a ,"], ["target"]
+    named, bare = ["class,Label", "a,1", "b, 1"], ["target"]
+    unnamed = ["n,f,one,kind,blank", "+1,NaN,x,a, ", "2,1,x,a ,"]
     described = exports.describe_files(lines_of(spark, named, unnamed, bare)).drop("column_name", "is_target")
     assert rows_of(described) == [
         (0, 1, "text", 2, None), (0, 2, "integer", 2, 2), (1, 1, "integer", 2, None), (1, 2, "float", 2, None),
@@ -122,7 +122,8 @@ def test_command_line_merges_configuration_and_assignments(spark, command_line,
     folder = add_rows(tmp_path, "flows", "flow_id bigint, x double, attack string", [(1, 5.0, "a"), (2, None, None)])
     config = {"data": folder, "output": str(tmp_path / "out"), "settings": {"numeric_strategy": "zero"}}
     (tmp_path / "config.json").write_text(json.dumps(config))
-    assert command_line(["clean_flows", "--config", str(tmp_path / "config.json"), "--set", "settings.text_strategy=unknown"]) == 0
+    options = ["--config", str(tmp_path / "config.json"), "--set", "settings.text_strategy=unknown"]
+    assert command_line(["clean_flows", *options]) == 0
     assert rows_of(Output(spark, config["output"]).read_table("result")) == [(1, 5.0, "a"), (2, 0.0, "Unknown")]
 
 

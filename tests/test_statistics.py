@@ -126,5 +126,6 @@ def test_special_functions_match_tabulated_values(spark):
 
 
 def test_literals_read_back_unchanged(spark):
-    words, numbers = ["it's", "back\\slash", "${env:HOME}", "süd\n%_"], [-0.1, 5e-324, 1.7976931348623157e308, -INF, None]
+    words = ["it's", "back\\slash", "${env:HOME}", "süd\n%_"]
+    numbers = [-0.1, 5e-324, 1.7976931348623157e308, -INF, None]
     assert list(spark.range(1).selectExpr(*map(text, words), *map(number, numbers)).first()) == words + numbers

@@ -9,10 +9,11 @@ import pytest
 
 from flowsift.errors import MissingInputError
 from flowsift.plans import monitoring_sql, serving_sql
+from flowsift.plans.monitoring import service_metrics
 from flowsift.plans.serving import SCORED_LOG_SCHEMA
 from flowsift.schema import PREDICTION_LOG_SCHEMA, REQUEST_SCHEMA
 from flowsift.sources.output import Output
-from flowsift.streaming import latency, monitoring, results_sql, scoring, watch
+from flowsift.streaming import latency, monitoring, results_sql, runner, scoring, watch
 from flowsift.streaming.runner import BatchTable
 from tests.builders import DAY, MODEL_TABLES, add_rows, link_tables, logged_call, rows_of
 from tests.comparison import assert_same_table, run_sql
@@ -30,35 +31,50 @@ CASES = [
 
 
 @pytest.mark.parametrize(("job", "source", "sql"), CASES, ids=[case[0].__name__ for case in CASES])
-def test_resuming_with_late_rows_and_replays(spark, data_dir, tmp_path, job, source, sql):
-    folder, rows = link_tables(tmp_path, data_dir, *MODEL_TABLES), pq.read_table(f"{data_dir}/{source[0]}.parquet").to_pylist()
+def test_resuming_with_late_rows_and_replays(spark, data_dir, tmp_path, output, job, source, sql):
+    folder = link_tables(tmp_path, data_dir, *MODEL_TABLES)
+    rows = pq.read_table(f"{data_dir}/{source[0]}.parquet").to_pylist()
     for arrivals in (rows[len(rows) // 2 :: 2], rows):
         add_rows(tmp_path, *source, arrivals)
-        result = job(spark, folder, str(tmp_path / "out"))
+        result = job(spark, folder, output.folder)
     assert_same_table(result.toArrow(), run_sql(sql, data_dir))
 
 
-def test_latency_window_keeps_only_the_latest_calls(spark, tmp_path):
+def test_the_watch_judges_the_same_from_condensed_history(spark, data_dir, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_SUMMARY", 2)
+    folder = link_tables(tmp_path, data_dir, *MODEL_TABLES)
+    rows = pq.read_table(f"{data_dir}/prediction_log.parquet").to_pylist()
+    for arrivals in (rows[10:40], rows[40:-20], rows):
+        result = watch.stream_drift_watch(spark, add_rows(tmp_path, *LOG, arrivals), output.folder)
+    assert len(output.snapshots("outcomes/*_summary")) == 1
+    assert_same_table(result.toArrow(), run_sql(results_sql.WATCH_VERDICTS, folder))
+
+
+def test_latency_window_keeps_only_the_latest_calls(spark, tmp_path, output):
     calls = [logged_call(no, hours, latency_ms=float(no)) for no, hours in enumerate([1, 2.5, 2.5, 3.5 + 1e-9, 2.75])]
     for arrivals in (calls[:4], [calls[0], calls[3], calls[4]]):
-        result = latency.stream_rolling_latency(spark, add_rows(tmp_path, *LOG, arrivals), str(tmp_path / "out"), window=3)
+        result = latency.stream_rolling_latency(spark, add_rows(tmp_path, *LOG, arrivals), output.folder, window=3)
     assert rows_of(result) == [("v1", 3, calls[2]["logged_at"], calls[3]["logged_at"], 3.0, 4.0)]
 
 
-def test_a_running_stream_takes_up_reload_orders(spark, data_dir, tmp_path):
-    folder, output = link_tables(tmp_path, data_dir, *MODEL_TABLES), Output(spark, str(tmp_path / "out"))
+def test_a_running_stream_takes_up_reload_orders(spark, data_dir, tmp_path, output):
+    folder = link_tables(tmp_path, data_dir, *MODEL_TABLES)
     log = BatchTable(output, "prediction_log", SCORED_LOG_SCHEMA)
     add_rows(tmp_path, *RELOADS, [])
     add_rows(tmp_path, *REQUESTS, [])
 
+    def serve():
+        return scoring.stream_model_reload(spark, folder, output.folder, follow=True, interval_seconds=1)
+
     def send_and_wait(*hours):
         expected, deadline = log.read().count() + len(hours), time.monotonic() + 120
-        add_rows(tmp_path, *REQUESTS, [(f"at {at}", DAY + timedelta(hours=at), "/predict", '{"features": {}}') for at in hours])
+        calls = [(f"at {at}", DAY + timedelta(hours=at), "/predict", '{"features": {}}') for at in hours]
+        add_rows(tmp_path, *REQUESTS, calls)
         while log.read().count() < expected and time.monotonic() < deadline and not running.done():
             time.sleep(0.5)
 
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(scoring.stream_model_reload, spark, folder, output.folder, follow=True, interval_seconds=1)
+        running = pool.submit(serve)
         try:
             send_and_wait(0)
             orders = [(2, 2.5, "v3"), (1, 2.5, "v2"), (3, 4, "v7"), (4, 6, "v1")]
@@ -66,13 +82,15 @@ def test_a_running_stream_takes_up_reload_orders(spark, data_dir, tmp_path):
             send_and_wait(1, 2.5, 5, 7)
         finally:
             for query in spark.streams.active:
+                query.processAllAvailable()
                 query.stop()
-    assert [version for _, version in rows_of(running.result(), "request_id", "model_version")] == ["v1", "v1", "v3", "v3", "v1"]
+    served = rows_of(running.result(), "request_id", "model_version")
+    assert [version for _, version in served] == ["v1", "v1", "v3", "v3", "v1"]
     assert [order["model_version"] for order in output.read_report("failed_reloads")["orders"]] == ["v7"]
+    assert service_metrics(spark, output.folder).first().successful_predictions == 5
 
 
-def test_a_failed_check_loses_no_rows(spark, data_dir, tmp_path):
-    output = Output(spark, str(tmp_path / "out"))
+def test_a_failed_check_loses_no_rows(spark, data_dir, tmp_path, output):
     folder = add_rows(tmp_path, *LOG, [logged_call(no, 1, label="Scan") for no in range(10)])
     with pytest.raises(MissingInputError):
         watch.stream_drift_watch(spark, folder, output.folder)
