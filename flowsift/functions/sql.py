@@ -29,9 +29,19 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def texts(values: Iterable[str]) -> str:
+    """An array of string literals, which keeps its type when empty."""
+    return f"CAST({array(map(text, values))} AS array<string>)"
+
+
 def name_at(names: Sequence[str], position: str) -> str:
     """The entry of ``names`` at ``position``, counted from 0; null outside the list."""
-    return f"get(CAST({array(map(text, names))} AS array<string>), {position})"
+    return f"get({texts(names)}, {position})"
+
+
+def partition_by(keys: Sequence[str]) -> str:
+    """The clause that divides a window by ``keys``, if there are any."""
+    return f"PARTITION BY {', '.join(map(quoted, keys))}" if keys else ""
 
 
 def with_expressions(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:

@@ -33,8 +33,9 @@ def poll(
     lane's blocks past it.
     """
     ballot = _Ballot(questions, row_layout(len(binned.edges)), n_classes, conclude)
-    asked, tasks = groves.where(F.col("fit_no").isin(list(questions))), task_count(groves.sparkSession)
-    lanes = min(binned.n_blocks, max(1, tasks // len(questions)))
+    asked = groves.where(F.col("fit_no").isin(list(questions)))
+    tasks = min(task_count(groves.sparkSession), len(questions) * binned.n_blocks)
+    lanes = max(1, tasks // len(questions))
     voters = asked.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
     blocks = binned.blocks.withColumn("groves", asked.agg(F.collect_list("grove_no")).scalar()).selectExpr(
         "block_no", "rows", f"block_no % {lanes} AS lane", "explode(groves) AS grove_no"
@@ -45,7 +46,7 @@ def poll(
         .sortWithinPartitions("grove_no", "lane", F.asc_nulls_first("block_no"))
     )
     cast = map_partitions(queues, ballot.cast, "fit_no int, block_no int, rows binary, votes binary")
-    return reduce_blocks(cast, ["fit_no", "block_no"], ballot.total, schema)
+    return reduce_blocks(cast, ["fit_no", "block_no"], ballot.total, schema, tasks)
 
 
 class _Grove:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.errors import MissingTargetError
 from flowsift.functions.sql import array, with_expressions
@@ -15,10 +15,17 @@ from flowsift.operators.sampling import deal_order
 from flowsift.runtime import checkpoint, concurrently
 from flowsift.schema import FLOW_ID, SEED, TARGET, measure_columns
 
+SMALL_MACHINE_CORES = 8
 MIN_PARTITION_ROWS = 1000
 MAX_PARTITION_CELLS = 2**24
 
 
+def _partition_count(n_rows: int, width: int, spark: SparkSession) -> int:
+    """Spark ML draws its bootstraps per partition, so all small machines get the same count and the same model."""
+    cores = max(spark.sparkContext.defaultParallelism, SMALL_MACHINE_CORES)
+    return max(min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows * width / MAX_PARTITION_CELLS))
+
+
 @dataclass(frozen=True)
 class Encoding:
     """A model's view of a flow: its features with the values that fill their gaps, and its class names."""
@@ -65,8 +72,7 @@ class TrainingSet:
             raise MissingTargetError("Training needs at least one labelled row and one feature")
         fills = dict(fills or dict.fromkeys(features, 0.0) | observed.medians())
         encoding = Encoding(fills, list(sizes))
-        n_rows, cores = sum(sizes.values()), flows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows * len(fills) / MAX_PARTITION_CELLS))
+        partitions = _partition_count(sum(sizes.values()), len(fills), flows.sparkSession)
         order = deal_order(train.select(FLOW_ID, TARGET), sizes, seed).drop(TARGET).repartition(partitions, FLOW_ID)
         encoded = encoding.apply(train, [FLOW_ID]).repartition(partitions, FLOW_ID)
         rows = checkpoint(encoded.join(order.hint("merge"), FLOW_ID).sortWithinPartitions(FLOW_ID))

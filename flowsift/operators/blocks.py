@@ -99,7 +99,7 @@ def map_blocks(frame: DataFrame, function: Callable[..., Rows], schema: str) ->
 
 
 def reduce_blocks(
-    frame: DataFrame, keys: Sequence[str], function: Callable[..., Rows], schema: str
+    frame: DataFrame, keys: Sequence[str], function: Callable[..., Rows], schema: str, tasks: int | None = None
 ) -> DataFrame:
     """Call ``function`` on each bounded group, with its keys and a list per other column as keyword arguments."""
     fields, arrow_schema = parse_schema(schema)
@@ -108,7 +108,8 @@ def reduce_blocks(
         columns = {name: cells[0] if name in keys else cells for name, cells in group.to_pydict().items()}
         return pa.Table.from_batches(_batches(function(**columns), arrow_schema), arrow_schema)
 
-    return frame.repartition(task_count(frame.sparkSession), *keys).groupBy(*keys).applyInArrow(apply, fields)
+    groups = frame.repartition(tasks or task_count(frame.sparkSession), *keys).groupBy(*keys)
+    return groups.applyInArrow(apply, fields)
 
 
 def _sum_by_key(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:

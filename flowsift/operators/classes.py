@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowsift.errors import MissingTargetError
 from flowsift.functions.numeric import percentage
-from flowsift.functions.sql import array, name_at, quoted, text
+from flowsift.functions.sql import name_at, quoted, text, texts
 from flowsift.operators.lookup import Lookup, attach
 from flowsift.runtime import collect_bounded
 from flowsift.schema import FLOW_ID, TARGET, TARGET_CANDIDATES
@@ -62,7 +62,7 @@ def without_rare_classes(frame: DataFrame, min_rows: int) -> DataFrame:
 
 def class_index(classes: Sequence[str]) -> str:
     """SQL for the position of a row's class in ``classes``: their number if it is not there, null if none."""
-    position = f"array_position(CAST({array(map(text, classes))} AS array<string>), {TARGET})"
+    position = f"array_position({texts(classes)}, {TARGET})"
     return f"int(pmod({position} - 1, {len(classes) + 1}))"
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.numeric import width_bin
 from flowsift.functions.special import kolmogorov_tail
-from flowsift.functions.sql import array, name_at, number, text
+from flowsift.functions.sql import array, name_at, number, text, texts
 from flowsift.operators.distribution import column_moments, value_counts
 from flowsift.operators.ordering import running_totals
 from flowsift.runtime import checkpoint, small_table
@@ -58,7 +58,7 @@ def with_drift_flags(requests: DataFrame, baselines: Mapping[str, Baseline]) ->
     Adds ``n_checked``, the sorted names of the ``deviating`` features, ``n_deviating`` and ``drift_warning``.
     A feature whose baseline has no spread is checked but never deviates.
     """
-    known = f"CAST({array(map(text, baselines))} AS array<string>)"
+    known = texts(baselines)
     deviating = array(
         f"if(abs(features[{text(name)}] - {number(mean)}) / {number(std)} > {MAX_REQUEST_Z}D, {text(name)}, NULL)"
         for name, (mean, std, *_) in sorted(baselines.items())
@@ -83,7 +83,7 @@ def table_counts(flows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def of_features(counts: DataFrame, features: Iterable[str]) -> DataFrame:
     """The value counts of the named features."""
-    return counts.where(f"array_contains(CAST({array(map(text, features))} AS array<string>), feature)")
+    return counts.where(f"array_contains({texts(features)}, feature)")
 
 
 def normal_counts(spark: SparkSession, baselines: Mapping[str, Baseline]) -> DataFrame:

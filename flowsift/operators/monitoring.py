@@ -95,7 +95,7 @@ def window_health(predictions: DataFrame, hours: int = 24) -> DataFrame:
 
 
 def with_alerts(health: DataFrame, hours: int = 24) -> DataFrame:
-    """Judge each window of :func:`window_health` by the :data:`ALERT_RULES`.
+    """Check each window of :func:`window_health` against the :data:`ALERT_RULES`.
 
     Windows of whole days are named by their first date, ``window_day``, and others by ``window_start``.
     """

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions.randomness import random_long
-from flowsift.functions.sql import array, number, quoted, text
+from flowsift.functions.sql import array, number, partition_by, quoted, text
 from flowsift.operators.lookup import broadcast_if_small
 from flowsift.runtime import task_count
 from flowsift.schema import FLOW_ID, SEED
@@ -30,7 +30,8 @@ def range_bucket(rows: DataFrame, column: str) -> Column:
     picked = rows.select(quoted(column)).sample(wanted / n_rows, SEED).collect() if wanted else []
     boundaries = sorted({value for (value,) in picked})
     if not boundaries:
-        return F.lit(0)
+        # One bucket, but not a literal: Spark would fold it away and join on it with a nested loop.
+        return F.expr(f"hash({quoted(column)}) % 1")
     spell = {str: text, float: number, int: "{}L".format}[type(boundaries[0])]
     strides = array(str(2**power) for power in reversed(range(len(boundaries).bit_length())))
     is_passed = f"get({array(map(spell, boundaries))}, _below + _stride - 1) < {quoted(column)}"
@@ -53,8 +54,7 @@ def running_totals(
     ``w_within`` and ``w_total``: the rows of other buckets are left out before the shuffle.
     """
     bucketed = rows.withColumn("_bucket", range_bucket(rows, order) if bucket is None else bucket)
-    cell = [*keys, "_bucket"]
-    group = f"PARTITION BY {', '.join(map(quoted, keys))}" if keys else ""
+    cell, group = [*keys, "_bucket"], partition_by(keys)
     sums = bucketed.groupBy(*cell).agg(*[F.expr(f"sum({w}) AS {w}_within") for w in weights])
     offsets = sums.selectExpr(
         "*",
@@ -63,10 +63,7 @@ def running_totals(
     )
     if only_buckets:
         offsets = broadcast_if_small(offsets.where(only_buckets))
-    so_far = (
-        f"PARTITION BY {', '.join(map(quoted, cell))} ORDER BY {quoted(order)} "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    )
+    so_far = f"{partition_by(cell)} ORDER BY {quoted(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     return bucketed.join(offsets, cell).selectExpr(
         *map(quoted, rows.columns),
         *[f"{w}_before + sum({w}) OVER ({so_far}) AS {w}_upto" for w in weights],

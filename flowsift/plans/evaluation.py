@@ -1,4 +1,4 @@
-"""Judging models by their recorded class probabilities, in the table eval_scores."""
+"""Evaluating models by their recorded class probabilities, in the table eval_scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

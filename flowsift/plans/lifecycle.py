@@ -21,7 +21,7 @@ from flowsift.plans.cleaning import clean
 from flowsift.plans.features import engineered
 from flowsift.plans.ingestion import ingest_flow_csv
 from flowsift.plans.release import release, train_serving_model
-from flowsift.plans.selection import judge_features
+from flowsift.plans.selection import assess_features
 from flowsift.plans.steps import RunRecord
 from flowsift.plans.training import compare_families
 from flowsift.plans.tuning import Tuner
@@ -116,7 +116,7 @@ class _Lifecycle:
     def select(self) -> Figure:
         """Choose the model's inputs."""
         train = self.table.where(IS_TRAIN)
-        verdicts = judge_features(train, self._folder("select"), self.settings.n_selected, self.settings.seed)
+        verdicts = assess_features(train, self._folder("select"), self.settings.n_selected, self.settings.seed)
         self.features = [verdict.feature for verdict in verdicts if verdict.selected]
         return Figure("features", len(self.features))
 

@@ -101,7 +101,7 @@ def accuracy_report(
 
 
 def report_alerts(health: DataFrame, hours: int, output: Output) -> DataFrame:
-    """Judge each window, and write the table ``windows`` and the report ``alerts`` of those that raised any."""
+    """Check each window, and write the table ``windows`` and the report ``alerts`` of those that raised any."""
     windows = output.write_table("windows", monitoring.with_alerts(health, hours))
     names = array(f"if({alert}, '{alert}', NULL)" for alert in monitoring.ALERT_RULES)
     raised = windows.selectExpr(f"string({windows.columns[0]}) AS window", f"array_compact({names}) AS alerts")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowsift.errors import MissingInputError
 from flowsift.functions.parsing import FIELD_KINDS, ascii_lower, csv_fields, decimal_number, field_kind
-from flowsift.functions.sql import array, name_at, text, with_expressions
+from flowsift.functions.sql import name_at, texts, with_expressions
 from flowsift.operators.lookup import Lookup, attach
 from flowsift.operators.ordering import ranks
 from flowsift.runtime import apply_defaults, checkpoint, spread, stage
@@ -59,6 +59,11 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def write_csv(table: DataFrame, folder: str) -> None:
+    """Write a flat table into a new folder as CSV files with headers, quoted the way they are read here."""
+    table.write.csv(folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     names = f"transform({csv_fields('line_text')}, name -> trim(name)) AS names"
     return lines.where("line_no = 1").selectExpr("file_id", "line_text AS header", names)
@@ -81,7 +86,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> Da
     Names match in any order and case. A field that is empty, or no finite number where one is due, is null.
     """
     position = f"int(array_position(transform(names, name -> {ascii_lower('name')}), wanted)) - 1"
-    wanted = f"CAST({array(map(text, columns))} AS array<string>)"
+    wanted = texts(columns)
     layouts = ranks(checkpoint(_headers(lines)), [], "file_id").selectExpr(
         "file_id",
         "header",
@@ -111,7 +116,7 @@ def describe_files(lines: DataFrame) -> DataFrame:
         F.expr("count_if(field != '') AS n_values"),
     )
     named = headers.selectExpr("file_id", "posexplode(names) AS (position, column_name)")
-    by_name = f"nullif(array_position({array(map(text, TARGET_CANDIDATES))}, column_name), 0)"
+    by_name = f"nullif(array_position({texts(TARGET_CANDIDATES)}, column_name), 0)"
     is_text = f"kind = {FIELD_KINDS.index('text')}"
     has_classes = f"{is_text} AND n_values BETWEEN {MIN_TARGET_CLASSES} AND {MAX_TARGET_CLASSES}"
     claims = named.join(observed, column, "left").fillna(0).selectExpr(

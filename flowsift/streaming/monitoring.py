@@ -51,7 +51,7 @@ def stream_monitor_alerts(
 ) -> DataFrame:
     """Keep the alerts of each window of ``hours`` current, in the table ``windows`` and the report ``alerts``.
 
-    The state holds one row per window, and all are judged again at each check. So a late row revises its own window
+    The state holds one row per window, and all are examined again at each check. So a late row revises its own window
     and the one after it.
     """
     output = Output(spark, output_dir)

@@ -12,6 +12,8 @@ from flowsift.operators.scaling import SCALING_METHODS, Scaler
 from flowsift.plans import cleaning, features, features_sql
 from flowsift.plans.preparation import PreparationSettings, prepare_training_data
 from flowsift.runtime import small_table
+from flowsift.sources.output import Output
+from flowsift.sources.tables import read_train_and_test
 from tests.builders import INF, NAN, TOY_SCHEMA, add_rows, rows_of, toy_flows
 from tests.comparison import run_sql
 
@@ -101,6 +103,21 @@ def test_preparation_resumes_from_saved_tables_until_the_data_changes(spark, tmp
     assert output.read_report("run")["status"] == "completed"
 
 
+def test_cleaning_from_train_is_blind_to_the_test_rows(spark, tmp_path):
+    def prepared(name, rows):
+        output = Output(spark, str(tmp_path / name / "out"))
+        settings = PreparationSettings(clean_from_train=True, balancing="none")
+        folder = add_rows(tmp_path / name, "flows", TOY_SCHEMA, rows)
+        prepare_training_data(spark, folder, output.folder, settings=settings)
+        return [rows_of(part) for part in read_train_and_test(spark, output.folder)]
+
+    train, test = prepared("plain", toy_flows(200, 1))
+    tested = {row[0] for row in test}
+    shifted = [(*row[:3], 1e9, *row[4:]) if row[0] in tested else row for row in toy_flows(200, 1)]
+    same_train, other_test = prepared("shifted", shifted)
+    assert same_train == train and other_test != test
+
+
 def test_preparation_records_why_it_failed(spark, tmp_path, output):
     folder = add_rows(tmp_path, "flows", "flow_id bigint, x double", [(1, 1.0)])
     with pytest.raises(MissingTargetError):

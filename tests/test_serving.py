@@ -96,6 +96,12 @@ def test_scoring_again_logs_only_new_requests(spark, data_dir, tmp_path, output)
     assert rows_of(output.read_table("quarantine"), "request_id", "reason") == [("b", "malformed")]
 
 
+@pytest.mark.parametrize(("drift_factor", "raised"), [(1.0, False), (50.0, True)])
+def test_a_mock_log_raises_the_drift_alert_only_if_shifted(spark, data_dir, output, drift_factor, raised):
+    assert serving.mock_log(spark, data_dir, output.folder, drift_factor=drift_factor).count() == 300
+    assert rows_of(monitoring.monitor_alerts(spark, output.folder), "high_drift_rate") == [(raised,)] * 3
+
+
 def worth(nodes, scaled, known, at=0):
     here = nodes[at]
     if here["input_no"] < 0:

@@ -60,6 +60,14 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     assert rows_of(lines, "line_no", "line_text") == [(no, str(no)) for no in range(1, 2001) for _ in range(2)]
 
 
+def test_an_export_is_ingested_back_unchanged(spark, tmp_path, output):
+    rows = [(1, 1e54, ' hall 2, rack "B" '), (2, None, "süd\\"), (3, -0.1, None)]
+    folder = add_rows(tmp_path, "flows", "flow_id bigint, in_bytes double, capture_site string", rows)
+    assert rows_of(ingestion.export_flow_csv(spark, folder, output.folder)) == [("flows", 3, 3)]
+    ingested = ingestion.ingest_flow_csv(spark, folder, csv_dir=output.current("csv")[0])
+    assert rows_of(ingested.selectExpr("line_no - 1", "in_bytes", "capture_site")) == rows
+
+
 def test_lines_without_a_header_are_rejected(spark):
     assert rows_of(exports.parse_lines(lines_of(spark, [None, "1,2"])), "line_no", "status") == [(2, "rejected")]
 

@@ -40,7 +40,7 @@ def test_resuming_with_late_rows_and_replays(spark, data_dir, tmp_path, output,
     assert_same_table(result.toArrow(), run_sql(sql, data_dir))
 
 
-def test_the_watch_judges_the_same_from_condensed_history(spark, data_dir, tmp_path, output, monkeypatch):
+def test_the_watch_finds_the_same_from_condensed_history(spark, data_dir, tmp_path, output, monkeypatch):
     monkeypatch.setattr(runner, "BATCHES_PER_SUMMARY", 2)
     folder = link_tables(tmp_path, data_dir, *MODEL_TABLES)
     rows = pq.read_table(f"{data_dir}/prediction_log.parquet").to_pylist()
