@@ -63,6 +63,9 @@ def running_totals(
     )
     if only_buckets:
         offsets = broadcast_if_small(offsets.where(only_buckets))
+    else:
+        # The rows are shuffled by bucket for their window in any case, so this join adds no shuffle of them.
+        offsets = offsets.hint("shuffle_hash")
     so_far = f"{partition_by(cell)} ORDER BY {quoted(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     return bucketed.join(offsets, cell).selectExpr(
         *map(quoted, rows.columns),

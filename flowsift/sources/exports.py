@@ -19,6 +19,7 @@ from flowsift.schema import EXPORT_COLUMNS, EXPORT_NUMBERS, FLOW_ID, TARGET_CAND
 from flowsift.sources import files
 from flowsift.sources.tables import read_table
 
+CSV_FILES = "*.{csv,csv.gz,csv.bz2}"
 # Without a known target name, the first text column with this many distinct values is taken for the target.
 MIN_TARGET_CLASSES = 2
 MAX_TARGET_CLASSES = 50
@@ -38,11 +39,10 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     ``file_id`` is a hash of ``file_name``, so it does not change when other files arrive.
     """
     apply_defaults(spark)
-    pattern = f"{folder}/*.{{csv,csv.gz,csv.bz2}}"
-    if not files.matching(spark, pattern):
+    if not files.matching(spark, f"{folder}/{CSV_FILES}"):
         raise MissingInputError(f"No CSV files found in {folder}")
     lines = stage(
-        spark.read.text(pattern).selectExpr(
+        spark.read.text(folder, pathGlobFilter=CSV_FILES).selectExpr(
             "_metadata.file_name",
             "_metadata.file_block_start",
             "concat(_metadata.file_block_start, ':', _metadata.file_name) AS split",
