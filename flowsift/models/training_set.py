@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowsift.errors import MissingTargetError
 from flowsift.functions.sql import array, with_expressions
@@ -73,9 +74,12 @@ class TrainingSet:
         fills = dict(fills or dict.fromkeys(features, 0.0) | observed.medians())
         encoding = Encoding(fills, list(sizes))
         partitions = _partition_count(sum(sizes.values()), len(fills), flows.sparkSession)
-        order = deal_order(train.select(FLOW_ID, TARGET), sizes, seed).drop(TARGET).repartition(partitions, FLOW_ID)
-        encoded = encoding.apply(train, [FLOW_ID]).repartition(partitions, FLOW_ID)
-        rows = checkpoint(encoded.join(order.hint("merge"), FLOW_ID).sortWithinPartitions(FLOW_ID))
+        order = deal_order(train.select(FLOW_ID, TARGET), sizes, seed).drop(TARGET)
+        # The two halves of each row meet by grouping, since a join would impose its own number of partitions.
+        halves = encoding.apply(train, [FLOW_ID]).unionByName(order, allowMissingColumns=True)
+        cells = [F.expr(f"any_value({name}, true) AS {name}") for name in halves.columns if name != FLOW_ID]
+        whole = halves.repartition(partitions, FLOW_ID).groupBy(FLOW_ID).agg(*cells)
+        rows = checkpoint(whole.sortWithinPartitions(FLOW_ID))
         return cls(encoding, list(sizes.values()), observed.filled(fills), rows, seed)
 
     @property

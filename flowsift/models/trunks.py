@@ -97,7 +97,8 @@ def grow_groves(data: TrainingSet, binned: BinnedRows, fits: Sequence[tuple[Fore
         parcels, ["grove_no", "task_no"], partial(_grow_crowns, trunks), "grove_no int, buds binary, crowns binary"
     )
     no_crowns = spark.range(len(trunks), numPartitions=1).selectExpr("int(id)", "X''", "X''")
-    return checkpoint(reduce_blocks(crowns.union(no_crowns), ["grove_no"], partial(_graft, trunks), GROVE_SCHEMA))
+    parts, tasks = crowns.union(no_crowns), min(len(trunks), task_count(spark))
+    return checkpoint(reduce_blocks(parts, ["grove_no"], partial(_graft, trunks), GROVE_SCHEMA, tasks))
 
 
 def _large_nodes(trunks: Sequence[_Trunk]) -> dict[int, tuple[_Trunk, np.ndarray]]:

@@ -1,5 +1,6 @@
 """Session settings, scratch space on the cluster's shared storage, and guarded transfers of small results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -20,6 +21,7 @@ from flowsift.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_COLLECTED_ROWS = 100_000
 MAX_CONCURRENT_JOBS = 8
+MIN_TASK_ROWS = 50_000
 
 # HotSpot never compiles a method of more than 8000 bytes, and a fused stage over forty columns is longer.
 # With this limit Spark generates several short methods for such a stage, which run several times faster.
@@ -35,7 +37,10 @@ APPLICATION_DEFAULTS = {
 def build_session(name: str = "flowsift", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults; ``settings`` take precedence."""
     merged = {**APPLICATION_DEFAULTS, **SQL_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        apply_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return spark
 
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAULTS) -> None:
@@ -109,9 +114,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for compute-heavy stages, which adaptive execution would merge because of their few bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(spark: SparkSession, n_rows: float = math.inf) -> int:
+    """Partitions for a compute-heavy stage, which adaptive execution would merge because of its few bytes.
+
+    That is the session's number of shuffle partitions, or fewer for a stage known to have few rows, but at least
+    one per core.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, int(min(configured, n_rows / MIN_TASK_ROWS)))
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

@@ -48,6 +48,16 @@ def test_training_needs_labelled_rows(spark):
         TrainingSet.prepare(small_table(spark, [(1, 1.0, None)], "flow_id bigint, x double, attack string"))
 
 
+def test_training_rows_are_laid_out_the_same_whatever_the_input_order_and_shuffle_setting(spark):
+    def layout(rows, shuffle_partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
+        stored = TrainingSet.prepare(small_table(session, rows, TOY_SCHEMA)).rows
+        return stored.selectExpr("spark_partition_id()", "*").collect()
+
+    assert layout(toy_flows(2500, 1), 1) == layout(toy_flows(2500, 1)[::-1], 50)
+
+
 def test_every_split_is_the_purest_that_the_rules_allow():
     random = np.random.default_rng(8)
     rows = records(row_layout(1), true_class=random.integers(3, size=200), bins=random.integers(32, size=(200, 1)))
