@@ -43,15 +43,18 @@ def defaults(job: Job) -> dict[str, Any]:
     return {one.name: one.default for one in parameters if one.kind is one.KEYWORD_ONLY}
 
 
-def _overridden(known: Mapping[str, Any], given: Mapping[str, Any]) -> dict[str, Any]:
-    """The ``given`` options, with each nested mapping applied to the settings object that it stands for."""
+def overridden(known: Mapping[str, Any], given: Mapping[str, Any]) -> dict[str, Any]:
+    """The ``given`` options, with each nested mapping laid over the settings or mapping that it changes."""
     if unknown := sorted(given.keys() - known.keys()):
         raise ValueError(f"Unknown option {', '.join(unknown)}; known are: {', '.join(known) or 'none'}")
     options = dict(given)
     for name, value in given.items():
-        if is_dataclass(settings := known[name]):
-            current = {field.name: getattr(settings, field.name) for field in fields(settings)}
-            options[name] = replace(settings, **_overridden(current, value))
+        default = known[name]
+        if is_dataclass(default):
+            current = {field.name: getattr(default, field.name) for field in fields(default)}
+            options[name] = replace(default, **overridden(current, value))
+        elif isinstance(default, Mapping):
+            options[name] = {**default, **overridden({**value, **default}, value)}
     return options
 
 
@@ -100,7 +103,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if not data_dir:
         parser.error("name the input folder with --data or in the configuration")
     try:
-        options = _overridden(defaults(job), given)
+        options = overridden(defaults(job), given)
     except ValueError as error:
         parser.error(str(error))
     if "output_dir" in inspect.signature(job).parameters:

@@ -61,6 +61,11 @@ class Sapling(NamedTuple):
     candidates: np.ndarray
     projections: np.ndarray
 
+    @property
+    def n_nodes(self) -> int:
+        """The number of its lowest nodes."""
+        return len(self.sizes)
+
 
 class Block(NamedTuple):
     """One model's training rows of one block; ``bins`` has a row per feature."""
@@ -89,23 +94,36 @@ class Scan(NamedTuple):
         margins = with_trees(margins, self.new_trees, block.bins)
         residuals, curvatures = block.gradients(margins)
         for sapling in self.saplings:
-            n_nodes, position = len(sapling.tree.feature) + 1, sapling.tree.positions(block.bins)
-            node = position
-            if self.settings.subsample < 1:
-                node = np.where(fractions(block.ids, sapling.salt) < self.settings.subsample, position, n_nodes)
+            position = sapling.tree.positions(block.bins)
+            node = self._subsampled(position, block.ids, sapling)
             if len(sapling.candidates):
-                channels, first_cell = (None, *(sapling.projections[0] @ residuals).astype(float)), node * BINS
-                for cell in first_cell + block.bins[sapling.candidates[0]]:
-                    yield from (np.bincount(cell, weights, (n_nodes + 1) * BINS)[:-BINS] for weights in channels)
+                yield from _bin_sums(sapling, node, block.bins, residuals)
                 continue
-            channels = (None, *residuals, *curvatures)
-            leaves = np.array([np.bincount(node, weights, n_nodes + 1)[:-1] for weights in channels])
+            leaves = np.array(_sums(node, sapling.n_nodes, [*residuals, *curvatures]))
             yield leaves.ravel()
             # The tree's sums over all blocks are not known yet. Until the scan ends, this block's stand in for them.
             scaled_up = leaves * (sapling.sizes / np.maximum(leaves[0], 1))
             margins += _steps(scaled_up, self.settings.learning_rate).take(position, axis=1, mode="clip")
             residuals, curvatures = block.gradients(margins)
 
+    def _subsampled(self, position: np.ndarray, ids: np.ndarray, sapling: Sapling) -> np.ndarray:
+        """The rows' nodes, with the rows that this tree does not see moved beyond the last node."""
+        if self.settings.subsample >= 1:
+            return position
+        return np.where(fractions(ids, sapling.salt) < self.settings.subsample, position, sapling.n_nodes)
+
+
+def _sums(cell: np.ndarray, n_cells: int, series: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """For each of the first ``n_cells``, the number of rows and then the sum of each series."""
+    return [np.bincount(cell, weights, n_cells)[:n_cells] for weights in (None, *series)]
+
+
+def _bin_sums(sapling: Sapling, node: np.ndarray, bins: np.ndarray, residuals: np.ndarray) -> Iterator[np.ndarray]:
+    """For each candidate feature of the next level, the :func:`_sums` of the projected residuals by node and bin."""
+    projected = (sapling.projections[0] @ residuals).astype(float)
+    for cell in node * BINS + bins[sapling.candidates[0]]:
+        yield from _sums(cell, sapling.n_nodes * BINS, projected)
+
 
 def _steps(leaves: np.ndarray, learning_rate: float) -> np.ndarray:
     """The damped Newton step of each class and leaf, from the leaves' counts, residual sums and curvature sums."""
@@ -157,7 +175,7 @@ class Booster:
         """Grow by the sum of :meth:`Scan.count` over all blocks."""
         growing, self._saplings = self._saplings, []
         for sapling in growing:
-            n_nodes, (levels_left, n_candidates) = len(sapling.tree.feature) + 1, sapling.candidates.shape
+            n_nodes, (levels_left, n_candidates) = sapling.n_nodes, sapling.candidates.shape
             shape = (n_candidates, 1 + PROJECTIONS, n_nodes, BINS) if levels_left else (1 + 2 * self.n_classes, n_nodes)
             own, totals = totals[: math.prod(shape)].reshape(shape), totals[math.prod(shape) :]
             if levels_left:

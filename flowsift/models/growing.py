@@ -142,17 +142,28 @@ class SplitRules:
         bins, classes = np.ascontiguousarray(rows["bins"]), rows["true_class"].astype(np.intp)
         levels, n_nodes = [], 0
         while len(level):
-            cell = members.node * self.n_classes + classes[members.row]
-            counts = np.bincount(cell, members.weight, len(level) * self.n_classes).reshape(len(level), -1)
-            marked = self.settle(level, counts)
-            is_open, kept = marked.any(axis=1), np.flatnonzero(marked.ravel()[cell])
-            candidates = np.zeros((len(level), math.isqrt(self.width)), np.intp)
-            candidates[is_open], members = self.candidates(keys[is_open]), members.where(kept)
-            counted = histograms(bins, members, candidates, (marked.cumsum() - 1)[cell[kept]], marked.sum())
             levels.append(level)
             n_nodes += len(level)
-            children, keys = self.branch(level, keys, candidates, marked, counted, n_nodes)
-            row, node, weight = members.where(np.flatnonzero(level["feature"][members.node] != LEAF))
-            goes_right = bins.ravel()[row * self.width + level["feature"][node]] > level["threshold"][node]
-            members, level = Members(row, level["left"].astype(np.intp)[node] - n_nodes + goes_right, weight), children
+            children, keys = self.branch(level, keys, *self._count(level, keys, members, bins, classes), n_nodes)
+            members, level = _in_children(members, level, bins, n_nodes), children
         return np.concatenate(levels)
+
+    def _count(
+        self, level: np.ndarray, keys: np.ndarray, members: Members, bins: np.ndarray, classes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Settle a level, and give :meth:`branch` its candidates, marked classes and histograms."""
+        cell = members.node * self.n_classes + classes[members.row]
+        counts = np.bincount(cell, members.weight, len(level) * self.n_classes).reshape(len(level), -1)
+        marked = self.settle(level, counts)
+        is_open, kept = marked.any(axis=1), np.flatnonzero(marked.ravel()[cell])
+        candidates = np.zeros((len(level), math.isqrt(self.width)), np.intp)
+        candidates[is_open] = self.candidates(keys[is_open])
+        group = (marked.cumsum() - 1)[cell[kept]]
+        return candidates, marked, histograms(bins, members.where(kept), candidates, group, marked.sum())
+
+
+def _in_children(members: Members, level: np.ndarray, bins: np.ndarray, first_child: int) -> Members:
+    """The members of the nodes that were split, moved down to the next level."""
+    row, node, weight = members.where(np.flatnonzero(level["feature"][members.node] != LEAF))
+    goes_right = bins.take(row * bins.shape[1] + level["feature"][node]) > level["threshold"][node]
+    return Members(row, level["left"].astype(np.intp)[node] - first_child + goes_right, weight)

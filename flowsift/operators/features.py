@@ -172,7 +172,7 @@ class FeatureSettings:
 
 
 def engineer(flows: DataFrame, is_train: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """Add every family of features. Whatever is fitted sees only the rows that satisfy ``is_train``."""
+    """Add or renew every family of features. Whatever is fitted sees only the rows that satisfy ``is_train``."""
     train = flows.where(is_train)
     leading = settings.leading(train)
     fitted = Distribution.of(train, leading[: settings.n_fitted])
@@ -184,11 +184,13 @@ def engineer(flows: DataFrame, is_train: str, settings: FeatureSettings = Featur
         return width_bins(fitted.columns, moments, settings.bins, "_binned") | z_scores(fitted.columns, moments)
 
     # Percentiles need joins, so they are added while the rows are still narrow and moved to the end afterwards.
-    ranked, against_train = concurrently(flows.sparkSession, lambda: with_percentiles(flows, fitted), bins_and_scores)
+    percentiles = [f"{name}_percentile" for name in fitted.columns]
+    narrow = flows.drop(*percentiles, *ROW_AGGREGATES)
+    ranked, against_train = concurrently(flows.sparkSession, lambda: with_percentiles(narrow, fitted), bins_and_scores)
     wide = with_expressions(ranked, settings.transforms(leading) | settings.interactions(leading))
     if settings.n_aggregated:
         wide = with_row_aggregates(wide, leading[: settings.n_aggregated])
-    wide, percentiles = with_expressions(wide, against_train), ranked.columns[len(flows.columns) :]
+    wide = with_expressions(wide, against_train)
     return wide.selectExpr(*map(quoted, sorted(wide.columns, key=lambda name: name in percentiles)))
 
 

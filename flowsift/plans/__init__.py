@@ -1,5 +1,5 @@
 """Batch jobs. Each takes a session and a data folder and returns a DataFrame.
 
 A job that also writes takes ``output_dir``; without one it writes to a fresh folder on the shared scratch storage.
-Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, which the tests compare them with.
+Where plain SQL can state a job's result, ``<module>_sql`` does so for DuckDB, and the tests compare the two.
 """

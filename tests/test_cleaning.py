@@ -11,7 +11,7 @@ from flowsift.operators.narrowing import narrowest_type
 from flowsift.operators.scaling import SCALING_METHODS, Scaler
 from flowsift.plans import cleaning, features, features_sql
 from flowsift.plans.preparation import PreparationSettings, prepare_training_data
-from flowsift.runtime import small_table
+from flowsift.runtime import checkpoint, small_table
 from flowsift.sources.output import Output
 from flowsift.sources.tables import read_train_and_test
 from tests.builders import INF, NAN, TOY_SCHEMA, add_rows, rows_of, toy_flows
@@ -176,3 +176,12 @@ def test_features_can_lead_by_variance_and_leave_families_out(spark):
         n_logs=1, n_roots=0, n_powers=0, n_paired=0, n_aggregated=0, n_fitted=0, lead_by="variance"
     )
     assert engineer(flows, "true", settings).columns == ["flow_id", "calm", "wild", "wild_log"]
+
+
+def test_engineering_an_engineered_table_changes_no_value(spark):
+    flows = small_table(spark, [(1, 1.0, 10.0), (2, 2.0, None)], "flow_id bigint, a double, b double")
+    settings = FeatureSettings(n_logs=2, n_roots=2, n_powers=2, n_paired=2, n_aggregated=2, n_fitted=2)
+    once = checkpoint(engineer(flows, "true", settings))
+    twice = engineer(once, "true", settings)
+    assert sorted(twice.columns) == sorted(once.columns)
+    assert rows_of(twice, *once.columns) == rows_of(once)

@@ -11,12 +11,12 @@ from flowsift.models.binning import BinnedRows, row_layout
 from flowsift.models.boosting import Boosting, BoostingTrials
 from flowsift.models.classifier import out_of_fold_scores
 from flowsift.models.deep_forest import ForestTrials
-from flowsift.models.growing import NODE, ForestSettings, Members, SplitRules
+from flowsift.models.growing import NODE, ForestSettings, Members, SplitRules, bootstrap
 from flowsift.models.serving import export_trees, mean_probabilities
 from flowsift.models.spark_ml import RandomForest
 from flowsift.models.training_set import TrainingSet
 from flowsift.operators import evaluation
-from flowsift.operators.blocks import records
+from flowsift.operators.blocks import records, scramble
 from flowsift.operators.trees import LEAF
 from flowsift.runtime import small_table
 from tests.builders import TOY_SCHEMA, rows_of, toy_flows
@@ -58,6 +58,15 @@ def test_training_rows_are_laid_out_the_same_whatever_the_input_order_and_shuffl
     assert layout(toy_flows(2500, 1), 1) == layout(toy_flows(2500, 1)[::-1], 50)
 
 
+def test_bootstraps_and_candidate_features_are_fair_draws():
+    keys = scramble(np.arange(2000), 42)
+    members = bootstrap(np.arange(500), keys)
+    assert (members.weight.sum(), len(members.row)) == pytest.approx((1e6, 1e6 * (1 - np.exp(-1))), rel=0.005)
+    candidates = SplitRules(16, 2, ForestSettings()).candidates(keys)
+    assert all(len(set(drawn)) == 4 for drawn in candidates)
+    assert np.bincount(candidates.ravel()) == pytest.approx([500] * 16, rel=0.15)
+
+
 def test_every_split_is_the_purest_that_the_rules_allow():
     random = np.random.default_rng(8)
     rows = records(row_layout(1), true_class=random.integers(3, size=200), bins=random.integers(32, size=(200, 1)))

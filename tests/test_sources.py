@@ -135,6 +135,16 @@ def test_command_line_merges_configuration_and_assignments(spark, command_line,
     assert rows_of(Output(spark, config["output"]).read_table("result")) == [(1, 5.0, "a"), (2, 0.0, "Unknown")]
 
 
+def test_options_reach_into_learners_and_search_spaces():
+    def options(job, assignment):
+        return cli.overridden(cli.defaults(cli.jobs()[job]), cli.read_options(None, [assignment]))
+
+    learners = options("train_best_model", "learners.forest.n_trees=7")["learners"]
+    assert (len(learners), learners["forest"].n_trees, learners["forest"].max_depth) == (4, 7, 10)
+    space = options("tune_grid_search", "boosting_space.feature_share=[0.5, 1]")["boosting_space"]
+    assert (space["feature_share"], space["max_depth"]) == ([0.5, 1], (3, 5, 7))
+
+
 def test_command_line_explains_mistakes(command_line, tmp_path, capsys):
     assert command_line(["log_tail", "--data", str(tmp_path)]) == 1
     assert "prediction_log not found" in capsys.readouterr().err
