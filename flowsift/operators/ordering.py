@@ -4,13 +4,15 @@ A window over a class would send that class, perhaps half the table, through one
 is cut into buckets. Only the buckets' totals are accumulated per group; the rows are sorted per bucket.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from flowsift.functions.randomness import random_long
-from flowsift.functions.sql import array, number, partition_by, quoted, text
+from flowsift.functions.sql import partition_by, quoted
 from flowsift.operators.lookup import broadcast_if_small
 from flowsift.runtime import task_count
 from flowsift.schema import FLOW_ID, SEED
@@ -19,23 +21,28 @@ BUCKETS_PER_TASK = 16
 MIN_BUCKET_ROWS = 20_000
 
 
-def range_bucket(rows: DataFrame, column: str) -> Column:
+def range_bucket(rows: DataFrame, column: str, bucket_rows: int | None = None) -> Column:
     """A bucket number that never falls as ``column`` rises and that shares ``rows`` out about evenly.
 
-    The boundaries are values picked at random, a bounded number of them. They decide only where work is done,
-    never a result. Count equal values first, so that no single value is frequent.
+    The boundaries are values picked at random, a bounded number of them, and about ``bucket_rows`` rows apart or
+    more. They decide only where work is done, never a result. Count equal values first, so that no single value
+    is frequent.
     """
     n_rows = rows.count()
-    wanted = min(n_rows // MIN_BUCKET_ROWS, BUCKETS_PER_TASK * task_count(rows.sparkSession))
+    wanted = min(n_rows // (bucket_rows or MIN_BUCKET_ROWS), BUCKETS_PER_TASK * task_count(rows.sparkSession))
     picked = rows.select(quoted(column)).sample(wanted / n_rows, SEED).collect() if wanted else []
     boundaries = sorted({value for (value,) in picked})
     if not boundaries:
         # One bucket, but not a literal: Spark would fold it away and join on it with a nested loop.
         return F.expr(f"hash({quoted(column)}) % 1")
-    spell = {str: text, float: number, int: "{}L".format}[type(boundaries[0])]
-    strides = array(str(2**power) for power in reversed(range(len(boundaries).bit_length())))
-    is_passed = f"get({array(map(spell, boundaries))}, _below + _stride - 1) < {quoted(column)}"
-    return F.expr(f"aggregate({strides}, 0, (_below, _stride) -> _below + if({is_passed}, _stride, 0))")
+    # One string that the optimizer folds into one array, however many boundaries there are.
+    table = F.from_json(F.lit(json.dumps(boundaries)), ArrayType(rows.schema[column].dataType))
+
+    def halve(below: Column, stride: Column) -> Column:
+        return below + F.when(F.get(table, below + stride - 1) < F.col(quoted(column)), stride).otherwise(0)
+
+    strides = F.lit([2**power for power in reversed(range(len(boundaries).bit_length()))])
+    return F.aggregate(strides, F.lit(0), halve)
 
 
 def running_totals(
