@@ -1,4 +1,4 @@
-"""One local Spark session for all tests, and the folder of the smallest tables."""
+"""One local Spark session for all tests, and the folders of the tables."""
 
 import contextlib
 import os
@@ -35,9 +35,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale).resolve())
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001").resolve())
+    return _tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_data_dir() -> str:
+    """Tables with enough rows to judge a model's accuracy."""
+    return _tables("sf0.01")
 
 
 @pytest.fixture
