@@ -6,11 +6,11 @@ blocks like any other rows, and a task sees a block as a NumPy record array with
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import starmap
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 
 from flowsift.runtime import parse_schema, task_count
@@ -112,39 +112,24 @@ def reduce_blocks(
     return groups.applyInArrow(apply, fields)
 
 
-def _sum_by_key(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+def _sum_by_key(parts: Iterable[tuple[int, np.ndarray | tuple[bytes, int]]]) -> dict[int, np.ndarray]:
+    """Add up vectors of doubles, each plain or else compressed and with its size."""
     totals = {}
     for key, part in parts:
-        totals[key] = totals[key] + part if key in totals else part
+        vector = np.frombuffer(pa.decompress(*part, "lz4", asbytes=True)) if isinstance(part, tuple) else part
+        totals[key] = totals[key] + vector if key in totals else vector
     return totals
 
 
-def add_up(
-    blocks: DataFrame, function: Callable[..., Iterable[tuple[int, np.ndarray]]], kind: type = np.float64
-) -> dict[int, np.ndarray]:
-    """The sum per key of the fixed-size vectors that ``function`` yields for each of the stored ``blocks``.
+def add_up(blocks: RDD, function: Callable[[Any], Iterable[tuple[int, np.ndarray]]]) -> dict[int, np.ndarray]:
+    """The sum per key of the fixed-size vectors of doubles that ``function`` yields for each of ``blocks``."""
 
-    Each task adds up its own blocks. The tasks' sums travel compressed, as ``kind``, and are merged in a tree.
-    """
-    schema = "key int, size int, total binary"
+    def summed(partition: Iterable[Any]) -> Iterator[dict]:
+        totals = _sum_by_key(part for block in partition for part in function(block))
+        yield {key: (pa.compress(total, "lz4", asbytes=True), total.nbytes) for key, total in totals.items()}
 
-    def pack(key: int, total: np.ndarray) -> tuple[int, int, bytes]:
-        plain = total.astype(kind).tobytes()
-        return key, len(plain), pa.compress(plain, "lz4", asbytes=True)
+    def merge(left: dict, right: dict) -> dict:
+        return _sum_by_key([*left.items(), *right.items()]) if left else right
 
-    def unpack(key: int, size: int, total: bytes) -> list[tuple[int, np.ndarray]]:
-        return [(key, np.frombuffer(pa.decompress(total, size, "lz4", asbytes=True), kind))]
-
-    def summed(frame: DataFrame, produce: Callable[..., Iterable]) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Rows:
-            parts = (part for batch in batches for row in batch.to_pylist() for part in produce(**row))
-            return starmap(pack, _sum_by_key(parts).items())
-
-        return map_partitions(frame, run, schema)
-
-    sums, lanes = summed(blocks, function), blocks.rdd.getNumPartitions()
-    while lanes > MAX_FAN_IN:
-        lanes = math.ceil(lanes / MAX_FAN_IN)
-        dealt = sums.selectExpr("*", f"spark_partition_id() % {lanes} AS lane")
-        sums = summed(dealt.repartition(task_count(blocks.sparkSession), "key", "lane").drop("lane"), unpack)
-    return _sum_by_key(part for row in sums.toArrow().to_pylist() for part in unpack(**row))
+    depth = math.ceil(math.log(max(blocks.getNumPartitions(), 2), MAX_FAN_IN))
+    return _sum_by_key(blocks.mapPartitions(summed).treeAggregate({}, merge, merge, depth).items())

@@ -108,7 +108,11 @@ def random_ranks(
     *,
     spans: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
-    """:func:`ranks` along ``draw``, a random number per flow whose leading bits make even buckets."""
+    """:func:`ranks` along ``draw``, a random number per flow."""
+    return ranks_by_draw(rows.selectExpr("*", f"{random_long(seed, purpose, FLOW_ID)} AS draw"), keys, spans=spans)
+
+
+def ranks_by_draw(rows: DataFrame, keys: Sequence[str], *, spans: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """:func:`ranks` along the uniform 64-bit column ``draw``, whose leading bits make even buckets."""
     bits = (BUCKETS_PER_TASK * task_count(rows.sparkSession) - 1).bit_length()
-    drawn = rows.selectExpr("*", f"{random_long(seed, purpose, FLOW_ID)} AS draw")
-    return ranks(drawn, keys, "draw", F.expr(f"shiftright(draw, {64 - bits})"), spans=spans)
+    return ranks(rows, keys, "draw", F.expr(f"shiftright(draw, {64 - bits})"), spans=spans)

@@ -10,7 +10,7 @@ from functools import cache
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import RDD, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -73,35 +73,66 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: for wide tables whose readers each need a few columns."""
+    """Like :func:`checkpoint`, but as Parquet: for wide tables whose readers each need a few columns.
+
+    The copy is removed when the application ends, since a lazy result may read it until then.
+    """
     spark = frame.sparkSession
     path = scratch_folder(spark, "stage")
     frame.write.parquet(path)
+    filesystem, location = files.resolve(spark, path)
+    filesystem.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-class RollingCheckpoint:
-    """The state of an iterative job. Each checkpoint replaces the one before it, so storage stays level."""
+def _remove_own(spark: SparkSession, path: str) -> None:
+    filesystem, location = files.resolve(spark, path)
+    filesystem.delete(location, True)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new :func:`scratch_folder` that is removed at the end of the block."""
+    path = scratch_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        _remove_own(spark, path)
 
-    def __init__(self, frame: DataFrame):
-        self.frame = checkpoint(frame)
 
-    def advance(self, frame: DataFrame) -> None:
-        """Make ``frame``, which may derive from the current state, the new state."""
-        successor = checkpoint(frame)
-        self._discard()
-        self.frame = successor
+class RollingState:
+    """The cached state of an iterative job, checkpointed every ``interval`` steps.
 
-    def _discard(self) -> None:
-        written = self.frame._jdf.logicalPlan().rdd().getCheckpointFile().get()
-        filesystem, location = files.resolve(self.frame.sparkSession, written)
-        filesystem.delete(location, True)
+    What an executor loses is recomputed from the last checkpoint. Each replaces the one before, so storage stays level.
+    """
 
-    def __enter__(self) -> "RollingCheckpoint":
+    def __init__(self, spark: SparkSession, start: RDD, interval: int):
+        self.spark, self.rdd, self.interval, self._n_steps = spark, start, interval, 0
+        self._cached: list[RDD] = []
+        self._stored: list[RDD] = []
+
+    def advance(self, step: Callable[[Any], Any]) -> None:
+        """Apply ``step`` to each element. Run an action on ``rdd`` before the next step; that does the work."""
+        self._release(keep=1)
+        self.rdd, self._n_steps = self.rdd.map(step).persist(StorageLevel.MEMORY_AND_DISK_DESER), self._n_steps + 1
+        self._cached.append(self.rdd)
+        if self._n_steps % self.interval == 0:
+            shared_folder(self.spark)
+            self.rdd.checkpoint()
+            self._stored.append(self.rdd)
+
+    def _release(self, keep: int) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+        while len(self._stored) > keep:
+            if written := self._stored.pop(0).getCheckpointFile():
+                _remove_own(self.spark, written)
+
+    def __enter__(self) -> "RollingState":
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._discard()
+        self._release(keep=0)
 
 
 @contextmanager

@@ -43,24 +43,34 @@ def _plain(value: Any) -> Any:
     return None if isinstance(value, float) and not math.isfinite(value) else value
 
 
-def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
-    """Create a JSON file. It takes its name only once complete, so a reader never sees half of it."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file. It takes its name only once complete, so a reader never sees half of it."""
     filesystem, location = resolve(spark, path)
     draft = location.suffix(".draft")
     stream = filesystem.create(draft)
     try:
-        stream.write(json.dumps(_plain(document), indent=indent, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
     if not filesystem.rename(draft, location):
         raise OSError(f"Could not create {path}")
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a JSON file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a file."""
     filesystem, location = resolve(spark, path)
     stream = filesystem.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
+    """Create a JSON file."""
+    write_bytes(spark, path, json.dumps(_plain(document), indent=indent, default=str).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a JSON file."""
+    return json.loads(read_bytes(spark, path))

@@ -8,7 +8,6 @@ wrote a table of that name. So each job can go on from where another stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.errors import MissingInputError
-from flowsift.runtime import apply_defaults
 from flowsift.schema import BOOKKEEPING_COLUMNS
 from flowsift.sources import files
 from flowsift.sources.output import Output
@@ -22,7 +21,6 @@ def _folders(data_dir: str) -> list[str]:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table."""
-    apply_defaults(spark)
     for folder in _folders(data_dir):
         if files.exists(spark, f"{folder}/{name}.parquet"):
             return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -44,7 +42,6 @@ def read_train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` as a stream of files, a bounded number per batch."""
-    apply_defaults(spark)
     for folder in _folders(data_dir):
         if files.exists(spark, f"{folder}/{name}.parquet"):
             reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)

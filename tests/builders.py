@@ -17,6 +17,7 @@ NAN, INF = float("nan"), float("inf")
 # Clocks in New York skip from 02:00 to 03:00 on this day.
 DAY = datetime(2030, 3, 10)
 MODEL_TABLES = ("model_versions", "forest_trees", "feature_baselines")
+SCORE_SCHEMA = "sample_id long, model_name string, phase string, fold int, true_class int, probabilities array<double>"
 TOY_SCHEMA = (
     "flow_id bigint, in_bytes double, in_pkts double, noise double, constant bigint, label bigint, attack string"
 )

@@ -50,7 +50,7 @@ def test_a_hot_key_is_joined_in_several_tasks(spark):
 
 def test_partial_sums_merge_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_FAN_IN", 3)
-    numbers = checkpoint(spark.range(100, numPartitions=10).toDF("n"))
+    numbers = spark.sparkContext.parallelize(range(100), 10)
     totals = blocks.add_up(numbers, lambda n: [(n % 2, np.array([1.0, n]))])
     assert {key: total.tolist() for key, total in totals.items()} == {0: [50, 2450], 1: [50, 2500]}
 
