@@ -9,9 +9,11 @@ from flowsift.errors import MissingTargetError
 from flowsift.functions.numeric import percentage
 from flowsift.functions.sql import name_at, quoted, text, texts
 from flowsift.operators.lookup import Lookup, attach
-from flowsift.runtime import collect_bounded
+from flowsift.operators.ordering import running_totals
+from flowsift.runtime import checkpoint, collect_bounded
 from flowsift.schema import FLOW_ID, TARGET, TARGET_CANDIDATES
 
+# A model has an output for each class, so training bounds their number. Jobs that fit no model keep them in a table.
 MAX_CLASSES = 1000
 RARE_BELOW = 10
 # Ratios of the largest class to the smallest above which the imbalance is called severe or moderate.
@@ -48,6 +50,19 @@ def class_sizes(frame: DataFrame) -> dict[str, int]:
     return dict(sorted(collect_bounded(class_counts(labelled(frame)), "classes", MAX_CLASSES)))
 
 
+def numbered_classes(counts: DataFrame) -> DataFrame:
+    """Add to :func:`class_counts` each class's ``class_no``, from 0 by name, and the ``rows_before`` its own."""
+    totals = running_totals(checkpoint(counts.selectExpr("*", "1L AS one")), [], TARGET, ["one", "n"])
+    return totals.selectExpr(TARGET, "n", "one_upto - 1 AS class_no", "n_upto - n AS rows_before")
+
+
+def with_class_index(frame: DataFrame, train: DataFrame) -> DataFrame:
+    """Add ``class_index``, the place among any number of sorted train classes; an unseen class gets the next."""
+    numbers = Lookup.of(numbered_classes(class_counts(labelled(train))).select(TARGET, "class_no"), TARGET)
+    index = f"if({TARGET} IS NULL, NULL, int(coalesce(class_no, {numbers.table.count()}))) AS class_index"
+    return attach(frame, numbers, salt_by=FLOW_ID).selectExpr("* EXCEPT (class_no)", index)
+
+
 def of_classes(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows of the named classes."""
     return frame.where(f"{TARGET} IN ({', '.join(map(text, names))})" if names else "false")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.randomness import random_long
 from flowsift.functions.sql import array, quoted, text
-from flowsift.operators.classes import class_counts, class_index, class_sizes, labelled
+from flowsift.operators.classes import class_counts, labelled, numbered_classes
 from flowsift.operators.lookup import Lookup, attach
 from flowsift.operators.ordering import random_ranks, ranks
 from flowsift.schema import FLOW_ID, SEED, TARGET
@@ -92,14 +92,15 @@ def split_train_test(flows: DataFrame, test_share: float = TEST_SHARE, seed: int
     return split_at_random(splittable, test_share, seed).selectExpr("*", "false AS stratified")
 
 
-def deal_order(flows: DataFrame, sizes: Mapping[str, int], seed: int = SEED) -> DataFrame:
-    """Add ``deal_no``, from 0: class after class, and at random within a class. ``sizes`` are the class sizes.
+def deal_order(flows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add ``deal_no`` to the labelled rows, from 0: class after class, and at random within a class.
 
     Dealing the rows out in this order to any number of folds keeps the folds even, per class and overall.
     """
-    starts = array(f"{start}L" for start in accumulate(sizes.values(), initial=0))
-    dealt = random_ranks(labelled(flows), [TARGET], seed, "fold")
-    return dealt.selectExpr(*map(quoted, flows.columns), f"{starts}[{class_index(list(sizes))}] + rank - 1 AS deal_no")
+    rows = labelled(flows)
+    starts = Lookup.of(numbered_classes(class_counts(rows)).select(TARGET, "rows_before"), TARGET)
+    dealt = attach(random_ranks(rows, [TARGET], seed, "fold"), starts, salt_by=FLOW_ID)
+    return dealt.selectExpr(*map(quoted, flows.columns), "rows_before + rank - 1 AS deal_no")
 
 
 def require_folds(folds: int) -> None:
@@ -111,5 +112,4 @@ def require_folds(folds: int) -> None:
 def assign_folds(flows: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Add ``fold`` to the labelled rows. Fold sizes differ by at most 1, within each class and overall."""
     require_folds(folds)
-    dealt = deal_order(flows, class_sizes(flows), seed)
-    return dealt.selectExpr("* EXCEPT (deal_no)", f"int(deal_no % {folds}) AS fold")
+    return deal_order(flows, seed).selectExpr("* EXCEPT (deal_no)", f"int(deal_no % {folds}) AS fold")
