@@ -7,6 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowsift.models.training_set import TrainingSet
 from flowsift.operators.blocks import records, to_matrix
@@ -20,7 +21,7 @@ BLOCKS_PER_PARTITION = 64
 
 def row_layout(width: int) -> np.dtype:
     """One binned row."""
-    return np.dtype([("id", "i8"), ("deal_no", "i8"), ("true_class", "i2"), ("bins", "u1", (width,))])
+    return np.dtype([("id", "i8"), ("deal_no", "i8"), ("is_real", "?"), ("true_class", "i2"), ("bins", "u1", (width,))])
 
 
 def to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -42,15 +43,12 @@ class BinnedRows:
     n_blocks: int
 
     @classmethod
-    def of(cls, data: TrainingSet) -> "BinnedRows":
-        """Bin a training set at its own exact quantiles."""
-        quantiles = data.distribution.quantiles([Fraction(step, BINS) for step in range(1, BINS)])
-        return cls.at_edges(data.rows, data.n_rows, np.array([quantiles[name] for name in data.encoding.features]))
-
-    @classmethod
-    def at_edges(cls, rows: DataFrame, n_rows: int, edges: np.ndarray) -> "BinnedRows":
-        """Bin ``rows`` of flow_id, deal_no, true_class and x."""
-        n_blocks, layout = max(1, math.ceil(n_rows / BLOCK_ROWS)), row_layout(len(edges))
+    def of(cls, data: TrainingSet, with_folds: bool = True) -> "BinnedRows":
+        """Bin a training set at its own exact quantiles. Without folds, its rows need not be dealt."""
+        quantiles = data.distribution().quantiles([Fraction(step, BINS) for step in range(1, BINS)])
+        edges = np.array([quantiles[name] for name in data.encoding.features])
+        rows = data.dealt if with_folds else data.rows.withColumns({"deal_no": F.lit(0), "is_real": F.lit(True)})
+        n_blocks, layout = max(1, math.ceil(data.n_rows / BLOCK_ROWS)), row_layout(len(edges))
 
         def pack(group: pa.Table) -> pa.Table:
             group = group.sort_by(FLOW_ID).combine_chunks().to_batches()[0]
@@ -58,6 +56,7 @@ class BinnedRows:
                 layout,
                 id=group[FLOW_ID].to_numpy(),
                 deal_no=group["deal_no"].to_numpy(),
+                is_real=group["is_real"].to_numpy(zero_copy_only=False),
                 true_class=group["true_class"].to_numpy(),
                 bins=to_bins(to_matrix(group["x"], len(edges)), edges),
             )

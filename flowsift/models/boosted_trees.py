@@ -4,7 +4,7 @@
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,6 +17,8 @@ PROJECTIONS = 2
 L2_PENALTY = 1.0
 # A rare class has almost no curvature, so its Newton steps are held within this many logits.
 MAX_STEP = 5.0
+# Gradients are whole multiples of this, so their sums are exact and do not depend on how the rows are divided.
+GRADIENT_UNIT = 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,6 @@ class BoostingSettings:
     learning_rate: float = 0.3
     subsample: float = 1.0
     feature_share: float = 0.25
-    trees_per_scan: int = 4
 
 
 class Tree(NamedTuple):
@@ -52,65 +53,45 @@ class Tree(NamedTuple):
         return at - len(self.feature)
 
 
+class Block(NamedTuple):
+    """One model's training rows of one block; ``bins`` has a row per feature."""
+
+    ids: np.ndarray
+    classes: np.ndarray
+    bins: np.ndarray
+
+
 class Sapling(NamedTuple):
-    """A tree still growing: the ``sizes`` of its lowest nodes, and the random choices for each level that it lacks."""
+    """A tree still growing, with the random choices for each level that it lacks."""
 
     salt: int
+    subsample: float
     tree: Tree
-    sizes: np.ndarray
     candidates: np.ndarray
     projections: np.ndarray
 
     @property
     def n_nodes(self) -> int:
         """The number of its lowest nodes."""
-        return len(self.sizes)
-
+        return len(self.tree.feature) + 1
 
-class Block(NamedTuple):
-    """One model's training rows of one block; ``bins`` has a row per feature."""
+    def count(self, block: Block, margins: np.ndarray) -> np.ndarray:
+        """A block's counts and gradient sums: by node and bin while the tree needs splits, then by leaf."""
+        node = self.tree.positions(block.bins)
+        if self.subsample < 1:
+            node[fractions(block.ids, self.salt) >= self.subsample] = self.n_nodes
+        probabilities = softmax(margins)
+        residuals = -_rounded(probabilities)
+        residuals[block.classes, np.arange(len(node))] += 1
+        if not len(self.candidates):
+            curvatures = _rounded(probabilities * (1 - probabilities))
+            return np.concatenate(_sums(node, self.n_nodes, [*residuals, *curvatures]))
+        projected, cells = self.projections[0] @ residuals, node * BINS + block.bins[self.candidates[0]]
+        return np.concatenate([total for cell in cells for total in _sums(cell, self.n_nodes * BINS, projected)])
 
-    ids: np.ndarray
-    classes: np.ndarray
-    bins: np.ndarray
 
-    def gradients(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The residuals and the curvatures of the log loss."""
-        probabilities = softmax(margins)
-        residuals = -probabilities
-        residuals[self.classes, np.arange(len(self.ids))] += 1
-        return residuals, probabilities * (1 - probabilities)
-
-
-class Scan(NamedTuple):
-    """What one model asks of the next scan. ``new_trees`` are not yet part of the stored margins."""
-
-    settings: BoostingSettings
-    new_trees: list[Tree]
-    saplings: list[Sapling]
-
-    def count(self, block: Block, margins: np.ndarray) -> Iterator[np.ndarray]:
-        """Per sapling, counts and gradient sums: by node and bin if it needs splits, by leaf if it needs steps."""
-        margins = with_trees(margins, self.new_trees, block.bins)
-        residuals, curvatures = block.gradients(margins)
-        for sapling in self.saplings:
-            position = sapling.tree.positions(block.bins)
-            node = self._subsampled(position, block.ids, sapling)
-            if len(sapling.candidates):
-                yield from _bin_sums(sapling, node, block.bins, residuals)
-                continue
-            leaves = np.array(_sums(node, sapling.n_nodes, [*residuals, *curvatures]))
-            yield leaves.ravel()
-            # The tree's sums over all blocks are not known yet. Until the scan ends, this block's stand in for them.
-            scaled_up = leaves * (sapling.sizes / np.maximum(leaves[0], 1))
-            margins += _steps(scaled_up, self.settings.learning_rate).take(position, axis=1, mode="clip")
-            residuals, curvatures = block.gradients(margins)
-
-    def _subsampled(self, position: np.ndarray, ids: np.ndarray, sapling: Sapling) -> np.ndarray:
-        """The rows' nodes, with the rows that this tree does not see moved beyond the last node."""
-        if self.settings.subsample >= 1:
-            return position
-        return np.where(fractions(ids, sapling.salt) < self.settings.subsample, position, sapling.n_nodes)
+def _rounded(values: np.ndarray) -> np.ndarray:
+    return np.rint(values * (1 / GRADIENT_UNIT)) * GRADIENT_UNIT
 
 
 def _sums(cell: np.ndarray, n_cells: int, series: Sequence[np.ndarray]) -> list[np.ndarray]:
@@ -118,13 +99,6 @@ def _sums(cell: np.ndarray, n_cells: int, series: Sequence[np.ndarray]) -> list[
     return [np.bincount(cell, weights, n_cells)[:n_cells] for weights in (None, *series)]
 
 
-def _bin_sums(sapling: Sapling, node: np.ndarray, bins: np.ndarray, residuals: np.ndarray) -> Iterator[np.ndarray]:
-    """For each candidate feature of the next level, the :func:`_sums` of the projected residuals by node and bin."""
-    projected = (sapling.projections[0] @ residuals).astype(float)
-    for cell in node * BINS + bins[sapling.candidates[0]]:
-        yield from _sums(cell, sapling.n_nodes * BINS, projected)
-
-
 def _steps(leaves: np.ndarray, learning_rate: float) -> np.ndarray:
     """The damped Newton step of each class and leaf, from the leaves' counts, residual sums and curvature sums."""
     residuals, curvatures = leaves[1:].reshape(2, -1, leaves.shape[1])
@@ -157,44 +131,35 @@ class Booster:
         self.settings, self.width, self.n_classes, self.seed = settings, width, n_classes, seed
         self.decreases = np.zeros(width)
         self.trees: list[Tree] = []
-        self.n_stored = 0
-        self._saplings: list[Sapling] = []
+        self.sapling: Sapling | None = None
 
     @property
     def is_done(self) -> bool:
         """Whether all trees are complete."""
         return len(self.trees) == self.settings.n_trees
 
-    def next_scan(self) -> Scan:
-        """Plant the next trees, if any are left, and ask for what each growing tree needs."""
-        unplanted = range(len(self.trees) + len(self._saplings), self.settings.n_trees)
-        self._saplings += map(self._seedling, unplanted[: self.settings.trees_per_scan])
-        return Scan(self.settings, self.trees[self.n_stored :], self._saplings)
-
-    def learn(self, totals: np.ndarray) -> None:
-        """Grow by the sum of :meth:`Scan.count` over all blocks."""
-        growing, self._saplings = self._saplings, []
-        for sapling in growing:
-            n_nodes, (levels_left, n_candidates) = sapling.n_nodes, sapling.candidates.shape
-            shape = (n_candidates, 1 + PROJECTIONS, n_nodes, BINS) if levels_left else (1 + 2 * self.n_classes, n_nodes)
-            own, totals = totals[: math.prod(shape)].reshape(shape), totals[math.prod(shape) :]
-            if levels_left:
-                self._saplings.append(_deepened(sapling, own))
-            else:
-                self.trees.append(sapling.tree._replace(steps=_steps(own, self.settings.learning_rate)))
-                self._credit(sapling.tree, own[: 1 + self.n_classes].astype(float))
-
-    def _seedling(self, tree_no: int) -> Sapling:
-        random, depth = np.random.default_rng([self.seed, tree_no]), self.settings.max_depth
+    def plant(self) -> None:
+        """Begin the next tree. Its projections are small whole numbers, which keep the sums exact."""
+        random, depth = np.random.default_rng([self.seed, len(self.trees)]), self.settings.max_depth
         n_candidates = math.ceil(self.settings.feature_share * self.width)
-        return Sapling(
+        self.sapling = Sapling(
             int(random.integers(2**63)),
+            self.settings.subsample,
             Tree(np.empty(0, np.intp), np.empty(0, np.uint8), np.empty(0)),
-            np.zeros(1),
             random.random((depth, self.width)).argsort(axis=1)[:, :n_candidates],
-            random.standard_normal((depth, PROJECTIONS, self.n_classes), np.float32),
+            np.rint(8 * random.standard_normal((depth, PROJECTIONS, self.n_classes))),
         )
 
+    def learn(self, totals: np.ndarray) -> None:
+        """Give the sapling one more level, or else finish it, from the sum of :meth:`Sapling.count` over all blocks."""
+        sapling = self.sapling
+        if len(sapling.candidates):
+            self.sapling = _deepened(sapling, totals.reshape(-1, 1 + PROJECTIONS, sapling.n_nodes, BINS))
+            return
+        leaves, self.sapling = totals.reshape(-1, sapling.n_nodes), None
+        self.trees.append(sapling.tree._replace(steps=_steps(leaves, self.settings.learning_rate)))
+        self._credit(sapling.tree, leaves[: 1 + self.n_classes])
+
     def _credit(self, tree: Tree, leaves: np.ndarray) -> None:
         levels = [leaves]
         while levels[0].shape[1] > 1:
@@ -211,10 +176,8 @@ def _deepened(sapling: Sapling, histograms: np.ndarray) -> Sapling:
     scores = ((_explained(left) + _explained(right)) * (np.minimum(left[0], right[0]) > 0)).reshape(left.shape[1], -1)
     slot, cut = np.divmod(scores.argmax(axis=1), BINS)
     cut[scores.max(axis=1) <= _explained(left[:, :, 0, -1])] = BINS
-    on_left = left[0, np.arange(len(cut)), slot, np.minimum(cut, BINS - 1)]
-    sizes = np.column_stack([on_left, left[0, :, 0, -1] - on_left]).ravel()
     tree = sapling.tree._replace(
         feature=np.concatenate([sapling.tree.feature, sapling.candidates[0][slot]]),
         cut=np.concatenate([sapling.tree.cut, cut.astype(np.uint8)]),
     )
-    return Sapling(sapling.salt, tree, sizes, sapling.candidates[1:], sapling.projections[1:])
+    return sapling._replace(tree=tree, candidates=sapling.candidates[1:], projections=sapling.projections[1:])

@@ -1,39 +1,38 @@
-"""Multiclass gradient-boosted trees, which Spark ML lacks, as a short series of aggregations over the rows.
+"""Multiclass gradient-boosted trees, which Spark ML lacks, as a series of aggregations over the rows.
 
-One-versus-rest around Spark ML's binary booster scans the data once per class, tree and level. Here a few trees
-take one scan, and the folds and settings that are being compared share it:
+One-versus-rest around Spark ML's binary booster scans the data once per class, tree and level. Here it is scanned
+once per tree and level, and the folds and settings that are being compared share that scan:
 
 * A tree's leaves hold a step for every class, so one tree serves them all.
 * Splits are chosen on a few random projections of the class gradients (Iosipoi and Vakhrushev, 2022).
-* Successive trees grow staggered, one level per scan each, so a tree's upper splits rest on older gradients.
-* Leaves take a Newton step from the predictions of all earlier trees. For an earlier tree that ends in the same
-  scan, a block goes by its own estimate of that tree's steps. ``trees_per_scan=1`` does without the estimate.
+* A tree begins when the one before it is complete, and its leaves take a Newton step from all earlier trees.
 
-Tasks only add up histograms, whose size depends on the settings and not on the number of rows.
+Tasks only add up histograms, whose size depends on the settings and not on the number of rows. Every decision rests
+on sums over all rows, so the model is the same however they are divided.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.models.binning import BinnedRows, partitions_for, row_layout, to_bins
-from flowsift.models.boosted_trees import Block, Booster, BoostingSettings, Scan, Tree, softmax, with_trees
+from flowsift.models.boosted_trees import Block, Booster, BoostingSettings, Sapling, Tree, softmax, with_trees
 from flowsift.models.training_set import TrainingSet
-from flowsift.operators.blocks import Rows, add_up, from_matrix, map_blocks, to_matrix
-from flowsift.runtime import RollingCheckpoint, concurrently
+from flowsift.operators.blocks import Rows, add_up, from_matrix, to_matrix
+from flowsift.runtime import RollingState, concurrently
 from flowsift.sources import files
 
 # Each block carries the margins of the models that share its scans, so this bounds its size.
 FITS_PER_SCAN = 18
-# The stored margins are brought up to date after this many trees; until then the tasks add the new trees.
-TREES_PER_REFRESH = 20
-_STATE_SCHEMA = "fit_nos array<int>, rows binary, margins array<binary>"
+TREES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -74,7 +73,7 @@ class Boosting(BoostingSettings):
 
     def fit(self, data: TrainingSet) -> BoostedClassifier:
         """Fit on all training rows."""
-        return BoostingTrials(data, BinnedRows.of(data)).refit(self)
+        return BoostingTrials(data, BinnedRows.of(data, with_folds=False)).refit(self)
 
     def fit_folds(self, data: TrainingSet, folds: int) -> list[BoostedClassifier]:
         """One model per fold, fitted without that fold."""
@@ -83,54 +82,46 @@ class Boosting(BoostingSettings):
 
 # Pairs of settings and the fold to hold out, if any.
 Fits = Sequence[tuple[Boosting, int | None]]
+# Per fit, the fields of its Block and then its margins. Fits that hold out the same fold share those fields.
+BlockState = dict[int, tuple[tuple[np.ndarray, ...], np.ndarray]]
+
+
+def _count(saplings: Mapping[int, Sapling], state: BlockState) -> Rows:
+    """The block's part of what each growing tree needs."""
+    return ((no, saplings[no].count(Block(*rows), margins)) for no, (rows, margins) in state.items() if no in saplings)
+
+
+def _add_trees(new_trees: Mapping[int, list[Tree]], state: BlockState) -> BlockState:
+    """The block with the new trees in its margins; fits that are not named have ended."""
+    going_on = ((no, *own) for no, own in state.items() if no in new_trees)
+    return {no: (rows, with_trees(margins, new_trees[no], Block(*rows).bins)) for no, rows, margins in going_on}
 
 
 @dataclass(frozen=True)
 class _BlockTasks:
-    """What a task does with one block for the fits ``fit_nos``. Margins are stored at half precision."""
+    """How a stored block, the numbers of the fits that use it and its rows, is divided into folds."""
 
     width: int
     n_classes: int
     folds: int
     held_out: Sequence[int | None]
 
-    def _training_rows(self, fit_nos: list[int], rows: bytes) -> list[Block]:
-        table, by_fold = np.frombuffer(rows, row_layout(self.width)), {}
+    def start(self, stored: tuple[list[int], bytes]) -> BlockState:
+        """Each fit's training rows, if it has any here, with margins of zero."""
+        fit_nos, table, state = stored[0], np.frombuffer(stored[1], row_layout(self.width)), {}
         for fold in {self.held_out[fit_no] for fit_no in fit_nos}:
-            kept = np.flatnonzero(table["deal_no"] % self.folds != fold)
-            bins = np.ascontiguousarray(table["bins"][kept].T)
-            by_fold[fold] = Block(table["id"][kept], table["true_class"][kept], bins)
-        return [by_fold[self.held_out[fit_no]] for fit_no in fit_nos]
-
-    def start(self, fit_nos: list[int], rows: bytes) -> Rows:
-        """The block with margins of zero."""
-        sizes = [len(block.ids) for block in self._training_rows(fit_nos, rows)]
-        yield fit_nos, rows, [np.zeros(self.n_classes * size, np.float16).tobytes() for size in sizes]
-
-    def scan(self, scans: Mapping[int, Scan], fit_nos: list[int], rows: bytes, margins: list[bytes]) -> Rows:
-        """The block's part of what each fit asked for."""
-        for fit_no, block, stored in zip(fit_nos, self._training_rows(fit_nos, rows), margins):
-            if stored and fit_no in scans:
-                counts = scans[fit_no].count(block, np.frombuffer(stored, np.float16))
-                yield fit_no, np.concatenate(list(counts))
-
-    def refresh(self, scans: Mapping[int, Scan], fit_nos: list[int], rows: bytes, margins: list[bytes]) -> Rows:
-        """The block with the new trees added to its margins; those of finished fits are dropped."""
-
-        def updated(fit_no: int, block: Block, stored: bytes) -> bytes:
-            if not stored or fit_no not in scans:
-                return b""
-            current = with_trees(np.frombuffer(stored, np.float16), scans[fit_no].new_trees, block.bins)
-            return current.astype(np.float16).tobytes()
-
-        yield fit_nos, rows, list(map(updated, fit_nos, self._training_rows(fit_nos, rows), margins))
-
-    def count_correct(self, tests: Sequence[tuple[list[Tree], list[int]]], fit_nos: list[int], rows: bytes) -> Rows:
+            if len(kept := np.flatnonzero(table["deal_no"] % self.folds != fold)):
+                rows = table["id"][kept], table["true_class"][kept], np.ascontiguousarray(table["bins"][kept].T)
+                zeros = np.zeros((self.n_classes, len(kept)), np.float32)
+                state |= {fit_no: (rows, zeros) for fit_no in fit_nos if self.held_out[fit_no] == fold}
+        return state
+
+    def count_correct(self, tests: Sequence[tuple[list[Tree], list[int]]], stored: tuple[list[int], bytes]) -> Rows:
         """Per fit, the block's held-out rows and then how many of them each leading run of its trees gets right."""
-        block = np.frombuffer(rows, row_layout(self.width))
+        fit_nos, table = stored[0], np.frombuffer(stored[1], row_layout(self.width))
         for fit_no in fit_nos:
-            (trees, lengths), own = tests[fit_no], block[block["deal_no"] % self.folds == self.held_out[fit_no]]
-            if len(own):
+            trees, lengths = tests[fit_no]
+            if len(own := table[table["is_real"] & (table["deal_no"] % self.folds == self.held_out[fit_no])]):
                 bins, margins = np.ascontiguousarray(own["bins"].T), np.zeros((self.n_classes, len(own)))
                 counts = [len(own)]
                 for first, last in zip([0, *lengths], lengths):
@@ -152,12 +143,12 @@ class BoostingTrials:
 
     def fit(self, fits: Fits) -> list[BoostedClassifier]:
         """A model for each of ``fits``. They are trained side by side, in teams that share their scans."""
-        n_teams, models = math.ceil(len(fits) / FITS_PER_SCAN), [None] * len(fits)
-        cores = self.spark.sparkContext.defaultParallelism / n_teams
-        teams = [partial(self._fit_in_shared_scans, fits[team::n_teams], cores) for team in range(n_teams)]
-        for team, fitted in enumerate(concurrently(self.spark, *teams)):
-            models[team::n_teams] = fitted
-        return models
+        by_depth = sorted(range(len(fits)), key=lambda fit_no: fits[fit_no][0].max_depth)
+        teams = np.array_split(by_depth, math.ceil(len(fits) / FITS_PER_SCAN))
+        cores = self.spark.sparkContext.defaultParallelism / len(teams)
+        trainings = [partial(self._fit_in_shared_scans, [fits[fit_no] for fit_no in team], cores) for team in teams]
+        models = dict(zip(by_depth, chain.from_iterable(concurrently(self.spark, *trainings))))
+        return [models[fit_no] for fit_no in range(len(fits))]
 
     def cv_accuracies(self, trials: Sequence[Boosting]) -> list[float]:
         """Each trial's mean held-out accuracy. Trials that differ only in length share the longest one's fit."""
@@ -167,8 +158,8 @@ class BoostingTrials:
         fits = [(shape, fold) for shape in lengths for fold in range(self.folds)]
         models = self.fit([(replace(shape, n_trees=max(lengths[shape])), fold) for shape, fold in fits])
         tests = [(model.trees, sorted(lengths[shape])) for model, (shape, _) in zip(models, fits)]
-        with RollingCheckpoint(self._shared_blocks(len(fits), self.spark.sparkContext.defaultParallelism)) as blocks:
-            counts = add_up(blocks.frame, partial(self._tasks(fits).count_correct, tests))
+        blocks = self._shared_blocks(len(fits), self.spark.sparkContext.defaultParallelism)
+        counts = add_up(blocks, partial(self._tasks(fits).count_correct, tests))
         accuracies = {trial: [] for trial in trials}
         for fit_no, (n_held_out, *correct) in sorted(counts.items()):
             shape, _ = fits[fit_no]
@@ -185,26 +176,25 @@ class BoostingTrials:
             Booster(BoostingSettings(**asdict(settings)), tasks.width, tasks.n_classes, self.data.seed)
             for settings, _ in fits
         ]
-        with RollingCheckpoint(map_blocks(self._shared_blocks(len(fits), cores), tasks.start, _STATE_SCHEMA)) as state:
-            while scans := {no: booster.next_scan() for no, booster in enumerate(boosters) if not booster.is_done}:
-                for no, totals in add_up(state.frame, partial(tasks.scan, scans), np.float32).items():
-                    boosters[no].learn(totals)
-                if any(len(scan.new_trees) >= TREES_PER_REFRESH for scan in scans.values()):
-                    state.advance(map_blocks(state.frame, partial(tasks.refresh, scans), _STATE_SCHEMA))
-                    for no, scan in scans.items():
-                        boosters[no].n_stored += len(scan.new_trees)
+        start = self._shared_blocks(len(fits), cores).map(tasks.start)
+        with RollingState(self.spark, start, TREES_PER_CHECKPOINT) as state:
+            while active := {no: booster for no, booster in enumerate(boosters) if not booster.is_done}:
+                state.advance(partial(_add_trees, {no: booster.trees[-1:] for no, booster in active.items()}))
+                for booster in active.values():
+                    booster.plant()
+                while saplings := {no: booster.sapling for no, booster in active.items() if booster.sapling}:
+                    for no, totals in add_up(state.rdd, partial(_count, saplings)).items():
+                        active[no].learn(totals)
         return [
             BoostedClassifier(self.binned.edges, one.trees, (one.decreases / (one.decreases.sum() or 1)).tolist())
             for one in boosters
         ]
 
-    def _shared_blocks(self, n_fits: int, cores: float) -> DataFrame:
+    def _shared_blocks(self, n_fits: int, cores: float) -> RDD:
         """Each block with the ``fit_nos`` that use it: all of them, unless it takes copies to occupy the cores."""
         copies = min(n_fits, math.ceil(cores / self.binned.n_blocks))
         copied = self.binned.blocks.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS copy")
         placed = copied.repartitionById(
             partitions_for(copied, copies * self.binned.n_blocks), F.expr(f"block_no * {copies} + copy")
         )
-        return placed.sortWithinPartitions("block_no", "copy").selectExpr(
-            f"sequence(copy, {n_fits - 1}, {copies}) AS fit_nos", "rows"
-        )
+        return placed.selectExpr(f"sequence(copy, {n_fits - 1}, {copies}) AS fit_nos", "rows").rdd

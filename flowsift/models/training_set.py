@@ -3,28 +3,30 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.errors import MissingTargetError
-from flowsift.functions.sql import array, with_expressions
+from flowsift.functions.sql import array, quoted, with_expressions
 from flowsift.operators.classes import class_index, class_sizes, labelled
 from flowsift.operators.distribution import Distribution
 from flowsift.operators.imputation import filled_number
-from flowsift.operators.sampling import deal_order
-from flowsift.runtime import checkpoint, concurrently
+from flowsift.operators.sampling import deal_order, uniform_sample
+from flowsift.runtime import checkpoint, concurrently, stage
 from flowsift.schema import FLOW_ID, SEED, TARGET, measure_columns
 
-SMALL_MACHINE_CORES = 8
+# Rows that were dealt into folds before they were rebalanced carry their fold, and whether they are real, in these.
+FOLD_COLUMNS = ("deal_no", "is_real")
+SMALL_SET_PARTITIONS = 8
 MIN_PARTITION_ROWS = 1000
-MAX_PARTITION_CELLS = 2**24
+MAX_PARTITION_CELLS = 2**22
 
 
-def _partition_count(n_rows: int, width: int, spark: SparkSession) -> int:
-    """Spark ML draws its bootstraps per partition, so all small machines get the same count and the same model."""
-    cores = max(spark.sparkContext.defaultParallelism, SMALL_MACHINE_CORES)
-    return max(min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows * width / MAX_PARTITION_CELLS))
+def _partition_count(n_rows: int, width: int) -> int:
+    """Spark ML draws its bootstraps per partition, so the count depends on the data alone, and the model with it."""
+    return max(min(SMALL_SET_PARTITIONS, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows * width / MAX_PARTITION_CELLS))
 
 
 @dataclass(frozen=True)
@@ -50,37 +52,69 @@ class Encoding:
 class TrainingSet:
     """The encoded labelled rows, stored in an order that does not depend on how the input was laid out.
 
-    ``rows`` hold flow_id, true_class, x and deal_no. Of k folds, a row belongs to number ``deal_no % k``.
+    ``rows`` hold flow_id, true_class and x. ``counted`` has the features' value counts if the fills needed them.
     """
 
     encoding: Encoding
     class_sizes: list[int]
-    distribution: Distribution
+    counted: Distribution | None
     rows: DataFrame
     seed: int
 
     @classmethod
     def prepare(
-        cls, flows: DataFrame, *, fills: Mapping[str, float] | None = None, seed: int = SEED
+        cls,
+        flows: DataFrame,
+        *,
+        fills: Mapping[str, float] | None = None,
+        max_rows: int | None = None,
+        seed: int = SEED,
     ) -> "TrainingSet":
-        """Encode the labelled ``flows``. Without ``fills``, all measures are used and gaps take their median or 0."""
+        """Encode the labelled ``flows``, or a uniform sample of ``max_rows`` of them.
+
+        Without ``fills``, all measures are used and gaps take their median or 0.
+        """
         train = labelled(flows)
-        features = measure_columns(train) if fills is None else list(fills)
-        sizes, observed = concurrently(
-            flows.sparkSession, lambda: class_sizes(train), lambda: Distribution.of(train, features)
+        if max_rows is not None:
+            train = stage(uniform_sample(train, max_rows, seed).drop("draw_no"))
+        folds = [name for name in FOLD_COLUMNS if name in train.columns]
+        features = measure_columns(train.drop(*folds)) if fills is None else list(fills)
+        sizes, counted = concurrently(
+            flows.sparkSession, lambda: class_sizes(train), lambda: None if fills else Distribution.of(train, features)
         )
         if not sizes or not features:
             raise MissingTargetError("Training needs at least one labelled row and one feature")
-        fills = dict(fills or dict.fromkeys(features, 0.0) | observed.medians())
-        encoding = Encoding(fills, list(sizes))
-        partitions = _partition_count(sum(sizes.values()), len(fills), flows.sparkSession)
-        order = deal_order(train.select(FLOW_ID, TARGET), sizes, seed).drop(TARGET)
+        encoding = Encoding(dict(fills or dict.fromkeys(features, 0.0) | counted.medians()), list(sizes))
+        encoded = encoding.apply(train, [FLOW_ID, *folds])
+        laid_out = encoded.repartition(_partition_count(sum(sizes.values()), len(features)), FLOW_ID)
+        rows = checkpoint(laid_out.sortWithinPartitions(FLOW_ID))
+        return cls(encoding, list(sizes.values()), counted and counted.filled(encoding.fills), rows, seed)
+
+    def distribution(self) -> Distribution:
+        """The value counts of the filled features."""
+        columns = [f"x[{at}] AS {quoted(name)}" for at, name in enumerate(self.encoding.features)]
+        return self.counted or Distribution.of(self.rows.selectExpr(*columns), self.encoding.features)
+
+    @cached_property
+    def dealt(self) -> DataFrame:
+        """The rows with :data:`FOLD_COLUMNS`, dealt on first use. Of k folds, a row belongs to ``deal_no % k``."""
+        if "deal_no" in self.rows.columns:
+            return self.rows
+        order = deal_order(self.rows.selectExpr(FLOW_ID, f"true_class AS {TARGET}"), self.seed).drop(TARGET)
         # The two halves of each row meet by grouping, since a join would impose its own number of partitions.
-        halves = encoding.apply(train, [FLOW_ID]).unionByName(order, allowMissingColumns=True)
+        halves = self.rows.unionByName(order, allowMissingColumns=True)
         cells = [F.expr(f"any_value({name}, true) AS {name}") for name in halves.columns if name != FLOW_ID]
-        whole = halves.repartition(partitions, FLOW_ID).groupBy(FLOW_ID).agg(*cells)
-        rows = checkpoint(whole.sortWithinPartitions(FLOW_ID))
-        return cls(encoding, list(sizes.values()), observed.filled(fills), rows, seed)
+        laid_out = halves.repartition(_partition_count(self.n_rows, len(self.encoding.features)), FLOW_ID)
+        whole = laid_out.groupBy(FLOW_ID).agg(*cells).selectExpr("*", "true AS is_real")
+        return checkpoint(whole.sortWithinPartitions(FLOW_ID))
+
+    def without_fold(self, fold: int, folds: int) -> DataFrame:
+        """The rows to fit on while one fold is held out."""
+        return self.dealt.where(f"deal_no % {folds} != {fold}")
+
+    def held_out(self, fold: int, folds: int) -> DataFrame:
+        """The rows to test on of one fold; synthetic rows are never among them."""
+        return self.dealt.where(f"is_real AND deal_no % {folds} = {fold}")
 
     @property
     def n_rows(self) -> int:
