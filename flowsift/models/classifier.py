@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsift.functions.numeric import first_largest
 from flowsift.functions.sql import text, with_expressions
 from flowsift.models.boosting import BoostedClassifier, Boosting
-from flowsift.models.deep_forest import DeepForest
+from flowsift.models.forest_trials import PrunedForest
 from flowsift.models.spark_ml import Logistic, NeuralNet, PipelineClassifier, RandomForest
 from flowsift.models.training_set import Encoding, TrainingSet
 from flowsift.operators.classes import class_name, labelled
@@ -46,7 +46,7 @@ FAMILIES: Mapping[str, Learner] = {
     "boosted": Boosting(),
     "neural_net": NeuralNet(),
 }
-_FORMATS = {kind.__name__: kind for kind in (PipelineClassifier, BoostedClassifier, DeepForest)}
+MODEL_FORMATS = {kind.__name__: kind for kind in (PipelineClassifier, BoostedClassifier, PrunedForest)}
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ class FlowClassifier:
     def load(cls, output: Output, name: str) -> "FlowClassifier":
         """The classifier stored under ``name``."""
         path, manifest = output.current(name)
-        model = _FORMATS[manifest["format"]].load(output.spark, f"{path}/model")
+        model = MODEL_FORMATS[manifest["format"]].load(output.spark, f"{path}/model")
         return cls(Encoding(manifest["fills"], manifest["classes"]), model)
 
 
@@ -88,7 +88,7 @@ def out_of_fold_scores(data: TrainingSet, name: str, learner: Learner, folds: in
     require_folds(folds)
 
     def score(fold: int, model: Model) -> DataFrame:
-        scored = model.probabilities(data.rows.where(f"deal_no % {folds} = {fold}"))
+        scored = model.probabilities(data.held_out(fold, folds))
         keys = f"{text(name)} AS model_name", f"{fold} AS fold"
         return checkpoint(scored.selectExpr(*keys, "true_class", "probabilities"))
 

@@ -2,9 +2,12 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler
@@ -14,7 +17,13 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.sql import array, number
 from flowsift.models.training_set import TrainingSet
-from flowsift.runtime import concurrently, scratch_folder
+from flowsift.operators.blocks import records, to_matrix
+from flowsift.operators.trees import LEAF
+from flowsift.runtime import concurrently, temporary_folder
+
+FOREST_NODE = np.dtype(
+    [("feature", "i4"), ("threshold", "f8"), ("left", "i4"), ("right", "i4"), ("cover", "i8"), ("depth", "i1")]
+)
 
 
 @dataclass(frozen=True)
@@ -28,11 +37,36 @@ class PipelineClassifier:
         scored = self.pipeline.transform(rows.withColumn("features", array_to_vector("x")))
         return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))
 
-    def tree_nodes(self, spark: SparkSession) -> DataFrame:
-        """A fitted forest's nodes, one row each, as Spark ML saves them."""
-        path = scratch_folder(spark, "forest")
-        self.pipeline.stages[-1].write().save(path)
-        return spark.read.parquet(f"{path}/data").selectExpr("treeID AS tree_no", "nodeData.*")
+    @contextmanager
+    def tree_nodes(self, spark: SparkSession) -> Iterator[DataFrame]:
+        """For the length of the block, a fitted forest's nodes, one row each, as Spark ML saves them."""
+        with temporary_folder(spark, "forest") as path:
+            self.pipeline.stages[-1].write().save(path)
+            yield spark.read.parquet(f"{path}/data").selectExpr("treeID AS tree_no", "nodeData.*")
+
+    def node_arrays(self, spark: SparkSession) -> tuple[np.ndarray, np.ndarray]:
+        """A forest's nodes, tree after tree with children as positions in the whole, and their class shares."""
+        with self.tree_nodes(spark) as saved:
+            table = saved.selectExpr(
+                "tree_no",
+                "id",
+                f"if(leftChild < 0, {LEAF}, split.featureIndex) AS feature",
+                "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+                "leftChild AS left",
+                "rightChild AS right",
+                "rawCount AS cover",
+                "impurityStats",
+            ).toArrow().sort_by([("tree_no", "ascending"), ("id", "ascending")])
+        nodes = records(FOREST_NODE, **{name: table[name].to_numpy() for name in FOREST_NODE.names if name != "depth"})
+        roots, is_inner = np.arange(len(nodes)) - table["id"].to_numpy(), nodes["feature"] != LEAF
+        nodes["left"] += roots * is_inner
+        nodes["right"] += roots * is_inner
+        level = np.unique(roots)
+        while len(parents := nodes[level[is_inner[level]]]):
+            level = np.concatenate([parents["left"], parents["right"]])
+            nodes["depth"][level] = parents["depth"][0] + 1
+        weights = to_matrix(table["impurityStats"].combine_chunks(), self.pipeline.stages[-1].numClasses)
+        return nodes, weights / np.maximum(weights.sum(axis=1, keepdims=True), np.finfo(float).tiny)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the pipeline in Spark ML's format."""
@@ -54,13 +88,13 @@ class SparkMlLearner(ABC):
     def stages(self, data: TrainingSet) -> list[Estimator]:
         """The stages to fit on the columns ``features``, ``label`` and ``balanced_weight``."""
 
-    def fit(self, data: TrainingSet, where: str = "true") -> PipelineClassifier:
-        """Fit on the training rows that satisfy ``where``."""
+    def fit(self, data: TrainingSet, rows: DataFrame | None = None) -> PipelineClassifier:
+        """Fit on all training rows, or on those given."""
         n_classes = len(data.class_sizes)
         weights = array(number(data.n_rows / (n_classes * size)) for size in data.class_sizes)
         # Stating the number of classes keeps the output's length when a fold lacks the last class.
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
-        examples = data.rows.coalesce(math.ceil(data.n_rows / self.min_task_rows)).where(where).select(
+        examples = (data.rows if rows is None else rows).coalesce(math.ceil(data.n_rows / self.min_task_rows)).select(
             array_to_vector("x").alias("features"),
             F.expr("double(true_class)").alias("label", metadata=classes),
             F.expr(f"{weights}[true_class] AS balanced_weight"),
@@ -69,7 +103,7 @@ class SparkMlLearner(ABC):
 
     def fit_folds(self, data: TrainingSet, folds: int) -> list[PipelineClassifier]:
         """One model per fold, fitted without that fold."""
-        fits = [partial(self.fit, data, f"deal_no % {folds} != {fold}") for fold in range(folds)]
+        fits = [partial(self.fit, data, data.without_fold(fold, folds)) for fold in range(folds)]
         return concurrently(data.rows.sparkSession, *fits)
 
 
@@ -138,13 +172,13 @@ class RandomForest(SparkMlLearner):
         forest = self.fit(data)
         if min_split <= 2:
             return dict(zip(data.encoding.features, forest.pipeline.stages[-1].featureImportances.toArray().tolist()))
-        nodes = forest.tree_nodes(data.rows.sparkSession)
-        splits = nodes.where(f"leftChild >= 0 AND gain > 0 AND rawCount >= {min_split}").selectExpr(
-            "tree_no",
-            "split.featureIndex AS feature_no",
-            "gain * aggregate(impurityStats, 0D, (weight, each) -> weight + each) AS decrease",
-        )
-        shares = splits.selectExpr("feature_no", "decrease / sum(decrease) OVER (PARTITION BY tree_no) AS share")
-        totals = dict(shares.groupBy("feature_no").agg(F.expr("round(sum(share), 10)")).collect())
+        with forest.tree_nodes(data.rows.sparkSession) as nodes:
+            splits = nodes.where(f"leftChild >= 0 AND gain > 0 AND rawCount >= {min_split}").selectExpr(
+                "tree_no",
+                "split.featureIndex AS feature_no",
+                "gain * aggregate(impurityStats, 0D, (weight, each) -> weight + each) AS decrease",
+            )
+            shares = splits.selectExpr("feature_no", "decrease / sum(decrease) OVER (PARTITION BY tree_no) AS share")
+            totals = dict(shares.groupBy("feature_no").agg(F.expr("round(sum(share), 10)")).collect())
         whole = sum(sorted(totals.values())) or 1.0
         return {name: totals.get(no, 0.0) / whole for no, name in enumerate(data.encoding.features)}

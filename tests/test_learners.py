@@ -1,24 +1,23 @@
 """The tree learners against first principles, and that spreading their work out does not change the model."""
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
 
 from flowsift.errors import MissingTargetError
-from flowsift.models import binning, boosting, search, trunks
-from flowsift.models.binning import BinnedRows, row_layout
+from flowsift.models import binning, boosting, forest_trials, search
+from flowsift.models.binning import BINS, BinnedRows, row_layout
+from flowsift.models.boosted_trees import Booster
 from flowsift.models.boosting import Boosting, BoostingTrials
 from flowsift.models.classifier import out_of_fold_scores
-from flowsift.models.deep_forest import ForestTrials
-from flowsift.models.growing import NODE, ForestSettings, Members, SplitRules, bootstrap
+from flowsift.models.forest_trials import ForestSettings, ForestTrials, PrunedForest
 from flowsift.models.serving import export_trees, mean_probabilities
 from flowsift.models.spark_ml import RandomForest
 from flowsift.models.training_set import TrainingSet
 from flowsift.operators import evaluation
-from flowsift.operators.blocks import records, scramble
+from flowsift.operators.blocks import fractions
 from flowsift.operators.trees import LEAF
 from flowsift.runtime import small_table
+from flowsift.sources.tables import read_table
 from tests.builders import TOY_SCHEMA, rows_of, toy_flows
 
 
@@ -52,65 +51,40 @@ def test_training_rows_are_laid_out_the_same_whatever_the_input_order_and_shuffl
     def layout(rows, shuffle_partitions):
         session = spark.newSession()
         session.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
-        stored = TrainingSet.prepare(small_table(session, rows, TOY_SCHEMA)).rows
+        stored = TrainingSet.prepare(small_table(session, rows, TOY_SCHEMA)).dealt
         return stored.selectExpr("spark_partition_id()", "*").collect()
 
     assert layout(toy_flows(2500, 1), 1) == layout(toy_flows(2500, 1)[::-1], 50)
 
 
-def test_bootstraps_and_candidate_features_are_fair_draws():
-    keys = scramble(np.arange(2000), 42)
-    members = bootstrap(np.arange(500), keys)
-    assert (members.weight.sum(), len(members.row)) == pytest.approx((1e6, 1e6 * (1 - np.exp(-1))), rel=0.005)
-    candidates = SplitRules(16, 2, ForestSettings()).candidates(keys)
-    assert all(len(set(drawn)) == 4 for drawn in candidates)
-    assert np.bincount(candidates.ravel()) == pytest.approx([500] * 16, rel=0.15)
-
-
-def test_every_split_is_the_purest_that_the_rules_allow():
-    random = np.random.default_rng(8)
-    rows = records(row_layout(1), true_class=random.integers(3, size=200), bins=random.integers(32, size=(200, 1)))
-    weights = random.integers(1, 4, size=200).astype(float)
-    rules = SplitRules(1, 3, ForestSettings(max_depth=4, min_split=40, min_leaf=15))
-    root = records(NODE, feature=[LEAF])
-    nodes = rules.grow(rows, Members(np.arange(200), np.zeros(200, int), weights), root, np.array([1], np.uint64))
-
-    def purity(*sides):
-        counts = [np.bincount(rows["true_class"][side], weights[side]) for side in sides]
-        return sum((n**2).sum() / n.sum() for n in counts) if min(n.sum() for n in counts) >= 15 else 0
-
-    pending = [(0, np.ones(200, bool))]
-    for at, inside in pending:
-        sides = [(inside & (rows["bins"][:, 0] <= cut), inside & (rows["bins"][:, 0] > cut)) for cut in range(32)]
-        node, best = nodes[at], max(purity(*pair) for pair in sides)
-        assert node["cover"] == weights[inside].sum()
-        assert node["vote"] == np.bincount(rows["true_class"][inside], weights[inside]).argmax()
-        assert (node["feature"] != LEAF) == (node["depth"] < 4 and node["cover"] >= 40 and best > 0)
-        if node["feature"] != LEAF:
-            assert purity(*sides[node["threshold"]]) == pytest.approx(best)
-            pending += zip((node["left"], node["right"]), sides[node["threshold"]])
-    assert len(pending) == len(nodes) > 7
-
-
-def test_a_pruned_forest_scores_like_one_grown_to_that_size(data, one_block):
-    small = ForestSettings(n_trees=5, max_depth=6, min_split=30, min_leaf=2)
-    wide_space = {"n_trees": [5, 12], "max_depth": [6, 30], "min_split": [2, 30], "min_leaf": [1, 2]}
-    larger = replace(small, n_trees=12, min_split=2)
-    *others, pruned = ForestTrials(data, one_block, 3, wide_space).cv_accuracies([larger, small])
-    own_space = {name: [value] for name, value in vars(small).items()}
-    assert ForestTrials(data, one_block, 3, own_space).cv_accuracies([small]) == [pruned] != others
-    assert 0.8 < pruned < 0.92
-
-
-def test_a_forest_is_the_same_whether_grown_in_trunks_or_in_crowns(data, one_block, many_blocks, monkeypatch):
-    settings, space = ForestSettings(n_trees=6, max_depth=7), {"n_trees": [6], "max_depth": [7]}
-    in_crowns = ForestTrials(data, one_block, 2, space)
-    expected = in_crowns.cv_accuracies([settings]), probabilities(in_crowns.refit(settings), data).tolist()
-    monkeypatch.setattr(trunks, "CROWN_ROWS", 100)
-    monkeypatch.setattr(trunks, "GROVE_NODES", 1024)
-    monkeypatch.setattr(trunks, "TRUNK_NODES_PER_SCAN", 16)
-    spread = ForestTrials(data, many_blocks, 2, space)
-    assert (spread.cv_accuracies([settings]), probabilities(spread.refit(settings), data).tolist()) == expected
+def test_an_unpruned_forest_is_spark_mls_own(data):
+    pruned = PrunedForest.fit(data, data.rows, [ForestSettings(n_trees=6, max_depth=9, min_leaf=2)], side_by_side=True)
+    own = RandomForest(n_trees=6, max_depth=9, min_leaf=2).fit(data)
+    assert probabilities(pruned, data) == pytest.approx(probabilities(own, data), abs=1e-6)
+
+
+def test_trials_score_like_a_plain_walk_through_each_folds_forest(data, monkeypatch):
+    monkeypatch.setattr(forest_trials, "TREES_PER_FIT", 3)
+    trials = [ForestSettings(7, 30), ForestSettings(4, 2), ForestSettings(5, 30, min_split=150)]
+
+    def walk(forest, trial, x, at, depth=0):
+        node = forest.nodes[at]
+        if node["feature"] == LEAF or depth == trial.max_depth or node["cover"] < trial.min_split:
+            return forest.shares[at].astype(float)
+        return walk(forest, trial, x, node["left" if x[node["feature"]] <= node["threshold"] else "right"], depth + 1)
+
+    def accuracies(fold):
+        forest = PrunedForest.fit(data, data.without_fold(fold, 2), trials, side_by_side=True)
+        inner, rows = forest.nodes[forest.nodes["feature"] != LEAF], rows_of(data.held_out(fold, 2), "true_class", "x")
+        roots = np.setdiff1d(range(len(forest.nodes)), [*inner["left"], *inner["right"]])
+        assert len(roots) == 7
+        for trial in trials:
+            votes = [sum(walk(forest, trial, x, root) for root in roots[: trial.n_trees]) for _, x in rows]
+            yield np.mean(np.argmax(votes, axis=1) == [truth for truth, _ in rows])
+
+    found = ForestTrials(data, 2, trials).cv_accuracies(trials)
+    assert found == pytest.approx(np.mean([list(accuracies(fold)) for fold in range(2)], axis=0))
+    assert len(set(found)) == 3 and 0.8 < found[0] < 0.92
 
 
 def test_exported_trees_predict_like_the_spark_ml_forest(spark, data):
@@ -119,30 +93,50 @@ def test_exported_trees_predict_like_the_spark_ml_forest(spark, data):
     assert mean_probabilities(export_trees(spark, forest), x) == pytest.approx(probabilities(forest, data))
 
 
-@pytest.mark.parametrize(("layout", "trees_per_scan"), [("many_blocks", 1), ("one_block", 4)])
-def test_boosted_leaves_are_newton_steps_over_all_training_rows(data, request, monkeypatch, layout, trees_per_scan):
-    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 2)
+def assert_splits_are_the_best(tree, plan, bins, residuals):
+    """Every node's split explains as much of the projected residuals as any of its level's candidates."""
+
+    def explained(values, *sides):
+        return sum((values[side].sum(axis=0) ** 2).sum() / max(side.sum(), 1) for side in sides)
+
+    members = [np.ones(len(bins), bool)]
+    for at, (feature, cut) in enumerate(zip(tree.feature, tree.cut)):
+        level, inside = (at + 1).bit_length() - 1, members[at]
+        projected = residuals @ plan.projections[level].T
+        options = [bins[:, candidate] <= edge for candidate in plan.candidates[level] for edge in range(BINS)]
+        members += [inside & (bins[:, feature] <= cut), inside & (bins[:, feature] > cut)]
+        best = max(explained(projected, inside & left, inside & ~left) for left in options)
+        assert explained(projected, *members[-2:]) == pytest.approx(best, rel=1e-5)
+
+
+def test_boosting_equals_a_plain_sequential_booster(data, many_blocks, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(boosting, "FITS_PER_SCAN", 2)
-    shapes = Boosting(6, 2, 0.5, feature_share=1.0), Boosting(4, 3, 0.1), Boosting(3, 1, 0.2)
-    fits = [(replace(shape, trees_per_scan=trees_per_scan), fold) for shape, fold in zip(shapes, (0, None, 1))]
-    binned = request.getfixturevalue(layout)
-    block = np.frombuffer(b"".join(rows for _, rows in rows_of(binned.blocks)), row_layout(4))
-    for (settings, fold), model in zip(fits, BoostingTrials(data, binned, 3).fit(fits)):
-        rows = block[block["deal_no"] % 3 != fold]
+    fits = [(Boosting(6, 2, 0.5, feature_share=1.0), 0), (Boosting(4, 3, 0.1, 0.8), None), (Boosting(3, 1, 0.2), 1)]
+    block = np.frombuffer(b"".join(rows for _, rows in rows_of(many_blocks.blocks)), row_layout(4))
+    for (settings, fold), model in zip(fits, BoostingTrials(data, many_blocks, 3).fit(fits)):
+        rows, planner = block[block["deal_no"] % 3 != fold], Booster(settings, 4, 3, data.seed)
         margins, truth = np.zeros((len(rows), 3)), np.eye(3)[rows["true_class"]]
         assert [len(tree.feature) for tree in model.trees] == [2**settings.max_depth - 1] * settings.n_trees
         for tree in model.trees:
+            planner.plant()
+            planner.trees.append(tree)
+            drawn = fractions(rows["id"], planner.sapling.salt) < settings.subsample
+            shares = (np.exp(margins) / np.exp(margins).sum(axis=1, keepdims=True))[drawn]
+            assert_splits_are_the_best(tree, planner.sapling, rows["bins"][drawn], truth[drawn] - shares)
             in_leaf = np.eye(2**settings.max_depth)[tree.positions(np.ascontiguousarray(rows["bins"].T))]
-            shares = np.exp(margins) / np.exp(margins).sum(axis=1, keepdims=True)
-            newton = in_leaf.T @ (truth - shares) / (in_leaf.T @ (shares * (1 - shares)) + 1)
-            assert tree.steps.T == pytest.approx(settings.learning_rate * newton, abs=1e-3)
+            newton = in_leaf[drawn].T @ (truth[drawn] - shares) / (in_leaf[drawn].T @ (shares * (1 - shares)) + 1)
+            assert tree.steps.T == pytest.approx(settings.learning_rate * newton, abs=1e-5)
             margins += in_leaf @ tree.steps.T
 
 
-def test_estimating_steps_per_block_barely_changes_a_boosted_model(data, one_block, many_blocks):
-    settings = Boosting(n_trees=8, max_depth=2, feature_share=1.0)
-    exact, estimated = (BoostingTrials(data, binned).refit(settings) for binned in (one_block, many_blocks))
-    assert probabilities(estimated, data) == pytest.approx(probabilities(exact, data), abs=0.02)
+def test_a_boosted_model_of_real_flows_is_the_same_from_one_block_or_many(spark, data_dir, monkeypatch):
+    real, settings = TrainingSet.prepare(read_table(spark, data_dir, "flows")), Boosting(10, 5, subsample=0.8)
+    whole = settings.fit(real)
+    monkeypatch.setattr(binning, "BLOCK_ROWS", 200)
+    divided = settings.fit(real)
+    assert probabilities(divided, real) == pytest.approx(probabilities(whole, real), abs=1e-12)
+    assert divided.importances == pytest.approx(whole.importances, abs=1e-12)
 
 
 def test_boosting_trials_that_share_a_fit_score_like_their_own(data, one_block):
