@@ -3,21 +3,26 @@
 A table is replaced by writing a newer snapshot beside the old one, ``<folder>/<table>/<UTC time>/``. A
 snapshot is plain Parquet and counts once its manifest exists. So a failed run leaves the last good result
 in place, a job can read the table it is replacing, and no earlier output is ever deleted.
+
+A manifest may instead list ``parts``, folders of any snapshots. So an update rewrites only the parts that it
+touches, and one pass over the input can write several tables.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowsift.errors import MissingInputError
-from flowsift.runtime import scratch_folder
+from flowsift.runtime import collect_bounded, scratch_folder
 from flowsift.sources import files
 
 MANIFEST = "_manifest.json"
+_PART = "table_part"
 
 
 def utc_now() -> datetime:
@@ -43,8 +48,14 @@ class Output:
     @contextmanager
     def new_snapshot(self, name: str, **manifest: Any) -> Iterator[str]:
         """A path to write to, which becomes the current snapshot of ``name`` if the block succeeds."""
-        path = self.path(f"{name}/{_time_stamp()}")
+        path = self._next_path(name)
         yield path
+        self._publish(path, manifest)
+
+    def _next_path(self, name: str) -> str:
+        return self.path(f"{name}/{_time_stamp()}")
+
+    def _publish(self, path: str, manifest: Mapping[str, Any]) -> None:
         files.write_json(self.spark, f"{path}/{MANIFEST}", manifest)
 
     def snapshots(self, pattern: str) -> list[str]:
@@ -69,15 +80,49 @@ class Output:
         """Replace a table and return it as written. ``recipe`` says what it was made from."""
         with self.new_snapshot(name, schema=frame.schema.jsonValue(), recipe=recipe) as path:
             frame.write.partitionBy(*partition_by).parquet(path)
-        return self._read(path, frame.schema)
+        return self._read([path], frame.schema)
+
+    def write_tables(
+        self, name: str, frame: DataFrame, table: str, columns: Mapping[str, Sequence[str]]
+    ) -> list[DataFrame]:
+        """Replace several tables in one pass, stored under ``name``, and return them as written.
+
+        The expression ``table`` names the table of each row, and ``columns`` lists those of each table.
+        """
+        with self.new_snapshot(name) as path:
+            parts = self._write_parts(frame.withColumn(_PART, F.expr(table)), path)
+        for own, kept in columns.items():
+            listed = {own: parts[own]} if own in parts else {}
+            self._publish(self._next_path(own), {"schema": frame.select(*kept).schema.jsonValue(), "parts": listed})
+        return [self.read_table(own) for own in columns]
+
+    def update_table(self, name: str, changes: DataFrame, keys: Sequence[str], part: str) -> None:
+        """Insert ``changes``, replacing the rows of the same ``keys``; doing so twice changes nothing more.
+
+        The expression ``part`` of the keys divides the table. Each part with a change is rewritten as one file.
+        """
+        parts = self.current(name)[1]["parts"] if self.has(name) else {}
+        label, path = F.expr(f"hex(xxhash64({part}))"), self._next_path(name)
+        touched = [parts[own] for (own,) in collect_bounded(changes.select(label).distinct(), "parts") if own in parts]
+        stored = self._read(list(map(self.path, touched)), changes.schema)
+        unchanged = stored.join(changes, [stored[key].eqNullSafe(changes[key]) for key in keys], "left_anti")
+        parts |= self._write_parts(unchanged.union(changes).withColumn(_PART, label).repartition(_PART), path)
+        self._publish(path, {"schema": changes.schema.jsonValue(), "parts": parts})
+
+    def _write_parts(self, frame: DataFrame, path: str) -> dict[str, str]:
+        """Write a snapshot's parts, and give the path of each within the output folder."""
+        frame.write.partitionBy(_PART).parquet(path)
+        folders = files.matching(self.spark, f"{path}/{_PART}=*")
+        return {folder.rpartition("=")[2]: "/".join(folder.split("/")[-3:]) for folder in folders}
 
     def read_table(self, name: str) -> DataFrame:
         """The current content of a table."""
         path, manifest = self.current(name)
-        return self._read(path, StructType.fromJson(manifest["schema"]))
+        paths = list(map(self.path, manifest["parts"].values())) if "parts" in manifest else [path]
+        return self._read(paths, StructType.fromJson(manifest["schema"]))
 
-    def _read(self, path: str, schema: StructType) -> DataFrame:
-        table = self.spark.read.schema(schema).parquet(path)
+    def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        table = self.spark.read.schema(schema).parquet(*paths)
         return table if table.columns == schema.names else table.select(*schema.names)
 
     def reuse_or_write(

@@ -84,4 +84,4 @@ def stream_rolling_latency(
     """Keep the mean and 95th percentile latency of each version's latest calls, in ``rolling_latency``."""
     updates = rolling_latency(stream_table(spark, data_dir, "prediction_log", PREDICTION_LOG_SCHEMA), window)
     runner = Runner(Output(spark, output_dir), follow, interval_seconds)
-    return runner.keep_current("rolling_latency", updates, ["model_version"])
+    return runner.keep_current("rolling_latency", updates, ["model_version"], part="model_version")

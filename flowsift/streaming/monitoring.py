@@ -37,7 +37,7 @@ def stream_hourly_activity(
     """Keep predictions, drift flags, confidence and latency per hour and label, in ``hourly_activity``."""
     runner = Runner(Output(spark, output_dir), follow, interval_seconds)
     activity = monitoring.hourly_activity(new_log_rows(spark, data_dir, _IS_LABELLED))
-    return runner.keep_current("hourly_activity", activity, ["hour_start", "label"])
+    return runner.keep_current("hourly_activity", activity, ["hour_start", "label"], part="date(hour_start)")
 
 
 def stream_monitor_alerts(

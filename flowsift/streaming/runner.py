@@ -101,13 +101,9 @@ class Runner:
 
         self._run(stream.writeStream.outputMode(mode).foreachBatch(compute_and_handle))
 
-    def keep_current(self, name: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Store a stream of changed rows, each batch only what it changed, and return every key's latest row."""
-        changes = BatchTable(self.output, name, f"{updates.schema.toDDL()}, batch_no bigint")
-
-        def store(changed: DataFrame, batch_no: int) -> None:
-            changes.append(changed.selectExpr("*", f"{batch_no}L AS batch_no"), batch_no)
-
-        self.each_batch(updates, store, "update")
-        age = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY batch_no DESC) AS age"
-        return changes.read().selectExpr("*", age).where("age = 1").select(*updates.columns)
+    def keep_current(self, name: str, updates: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
+        """Keep the table ``name`` at one row per key, batch by batch; see :meth:`Output.update_table`."""
+        self.each_batch(updates, lambda changed, _: self.output.update_table(name, changed, keys, part), "update")
+        if not self.output.has(name):
+            self.output.update_table(name, small_table(self.output.spark, [], updates.schema.toDDL()), keys, part)
+        return self.output.read_table(name)

@@ -23,7 +23,7 @@ SCORING_INTERVAL_SECONDS = 10
 
 
 def _validated_singles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.validate(new_requests(spark, data_dir, f"endpoint = {text(requests.SINGLE_ENDPOINT)}"))
+    return requests.validate(new_requests(spark, data_dir, requests.is_handled_with(requests.SINGLE_ENDPOINT)))
 
 
 def _serve(data_dir: str, score: Callable[[DataFrame], DataFrame], runner: Runner) -> DataFrame:

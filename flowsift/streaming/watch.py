@@ -70,13 +70,22 @@ class DriftWatch:
         except Exception as error:
             logger.exception("The check after batch %d failed", batch_no)
             self.output.write_report("failed_checks", {"batch_no": batch_no, "error": str(error)})
+            self.output.write_table("last_check", self.no_verdicts())
         else:
             self.alert_log.append(alerts.where("raised").selectExpr("*", "current_timestamp() AS checked_at"), batch_no)
 
+    def _n_requests(self) -> int:
+        return self.outcomes.read().selectExpr("coalesce(sum(n), 0)").first()[0]
+
+    def no_verdicts(self, raised: bool | None = None) -> DataFrame:
+        """The three alerts without statistics. A null in ``raised`` marks a check that failed."""
+        n, names = self._n_requests(), ("covariate_drift", "label_anomaly", "concept_drift")
+        return small_table(self.output.spark, [(name, n, None, raised) for name in names], ALERT_SCHEMA)
+
     def check(self) -> DataFrame:
         """Write the drift and accuracy reports and return the three verdicts."""
         outcomes, baselines = self.outcomes.read(), input_baselines(self.store, self.version)
-        n = outcomes.selectExpr("coalesce(sum(n), 0)").first()[0]
+        n = self._n_requests()
         labels = monitoring.label_counts(outcomes.where("label IS NOT NULL"), monitoring.is_recent(outcomes), "n")
         features, accuracy = concurrently(
             self.output.spark,
@@ -101,12 +110,12 @@ def stream_drift_watch(
     follow: bool = False,
     interval_seconds: int = 60,
 ) -> DataFrame:
-    """Watch the growing prediction log and return the last successful check.
+    """Watch the growing prediction log and return the last check.
 
     Each check writes the reports ``drift`` and ``accuracy`` and appends what it raised to ``alert_log``. One that
-    fails is recorded under ``failed_checks``, and the watch goes on.
+    fails is recorded under ``failed_checks`` and has null for ``raised``, and the watch goes on.
     """
     output = Output(spark, output_dir)
     watch = DriftWatch(open_store(spark, data_dir, registry_dir), version, output)
     Runner(output, follow, interval_seconds).each_batch(new_log_rows(spark, data_dir), watch.handle)
-    return output.read_table("last_check") if output.has("last_check") else watch.check()
+    return output.read_table("last_check") if output.has("last_check") else watch.no_verdicts(raised=False)

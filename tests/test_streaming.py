@@ -7,12 +7,12 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from flowsift.errors import MissingInputError
 from flowsift.plans import monitoring_sql, serving_sql
-from flowsift.plans.monitoring import service_metrics
+from flowsift.plans.monitoring import hourly_activity, service_metrics
 from flowsift.plans.serving import SCORED_LOG_SCHEMA
 from flowsift.schema import PREDICTION_LOG_SCHEMA, REQUEST_SCHEMA
 from flowsift.sources.output import Output
+from flowsift.sources.tables import read_table
 from flowsift.streaming import latency, monitoring, results_sql, runner, scoring, watch
 from flowsift.streaming.runner import BatchTable
 from tests.builders import DAY, MODEL_TABLES, add_rows, link_tables, logged_call, rows_of
@@ -90,10 +90,36 @@ def test_a_running_stream_takes_up_reload_orders(spark, data_dir, tmp_path, outp
     assert service_metrics(spark, output.folder).first().successful_predictions == 5
 
 
+def test_late_rows_update_the_stored_hours_while_the_stream_runs(spark, tmp_path, output):
+    folder = add_rows(tmp_path, *LOG, [])
+
+    def send_and_wait(calls, n_requests):
+        add_rows(tmp_path, *LOG, calls)
+        deadline = time.monotonic() + 120
+        while time.monotonic() < deadline and not running.done():
+            if output.has("hourly_activity"):
+                if sum(n for (n,) in rows_of(output.read_table("hourly_activity"), "predictions")) == n_requests:
+                    return set(output.current("hourly_activity")[1]["parts"].values())
+            time.sleep(0.3)
+
+    with ThreadPoolExecutor(1) as pool:
+        options = {"follow": True, "interval_seconds": 1}
+        running = pool.submit(monitoring.stream_hourly_activity, spark, folder, output.folder, **options)
+        try:
+            before = send_and_wait([logged_call(1, 2.5), logged_call(2, 5), logged_call(3, 30)], 3)
+            after = send_and_wait([logged_call(1, 2.5), logged_call(4, 2.75, latency_ms=30.0)], 4)
+            stored = rows_of(read_table(spark, output.folder, "hourly_activity"))
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert stored == rows_of(running.result()) == rows_of(hourly_activity(spark, folder)) and len(stored) == 3
+    assert (len(after), len(before & after)) == (2, 1)
+
+
 def test_a_failed_check_loses_no_rows(spark, data_dir, tmp_path, output):
     folder = add_rows(tmp_path, *LOG, [logged_call(no, 1, label="Scan") for no in range(10)])
-    with pytest.raises(MissingInputError):
-        watch.stream_drift_watch(spark, folder, output.folder)
+    assert rows_of(watch.stream_drift_watch(spark, folder, output.folder), "n_requests", "raised") == [(10, None)] * 3
     assert "feature_baselines" in output.read_report("failed_checks")["error"]
     link_tables(tmp_path, data_dir, *MODEL_TABLES)
     add_rows(tmp_path, *LOG, [logged_call(10, 1, label="Scan")])
