@@ -14,7 +14,7 @@ from flowsift.functions.parsing import FIELD_KINDS, ascii_lower, csv_fields, dec
 from flowsift.functions.sql import name_at, texts, with_expressions
 from flowsift.operators.lookup import Lookup, attach
 from flowsift.operators.ordering import ranks
-from flowsift.runtime import apply_defaults, checkpoint, spread, stage
+from flowsift.runtime import checkpoint, spread, stage
 from flowsift.schema import EXPORT_COLUMNS, EXPORT_NUMBERS, FLOW_ID, TARGET_CANDIDATES
 from flowsift.sources import files
 from flowsift.sources.tables import read_table
@@ -38,11 +38,10 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     ``file_id`` is a hash of ``file_name``, so it does not change when other files arrive.
     """
-    apply_defaults(spark)
     if not files.matching(spark, f"{folder}/{CSV_FILES}"):
         raise MissingInputError(f"No CSV files found in {folder}")
     lines = stage(
-        spark.read.text(folder, pathGlobFilter=CSV_FILES).selectExpr(
+        spark.read.text(f"{folder}/{CSV_FILES}").selectExpr(
             "_metadata.file_name",
             "_metadata.file_block_start",
             "concat(_metadata.file_block_start, ':', _metadata.file_name) AS split",
@@ -79,14 +78,16 @@ def _split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     return split.selectExpr("*", "size(fields) <=> n_fields AS is_ok")
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
+def parse_lines(lines: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS, keep_keys: bool = True) -> DataFrame:
     """Add ``status``, a flow_id and the typed ``columns`` to each data line; empty lines and headers are skipped.
 
     A line is 'rejected', and its flow columns null, if it has no header or not as many fields as the header.
     Names match in any order and case. A field that is empty, or no finite number where one is due, is null.
+    With ``keep_keys``, a line that has a flow_id of its own keeps it.
     """
     position = f"int(array_position(transform(names, name -> {ascii_lower('name')}), wanted)) - 1"
-    wanted = texts(columns)
+    wanted = texts([*columns, FLOW_ID])
+    own_key = f"try_cast(get(fields, positions[{len(columns)}]) AS bigint)" if keep_keys else "NULL"
     layouts = ranks(checkpoint(_headers(lines)), [], "file_id").selectExpr(
         "file_id",
         "header",
@@ -97,7 +98,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> Da
     picked = _split_lines(lines, layouts).selectExpr(
         *lines.columns,
         "if(is_ok, 'ok', 'rejected') AS status",
-        f"file_no * {MAX_LINES_PER_FILE} + line_no AS {FLOW_ID}",
+        f"coalesce({own_key}, file_no * {MAX_LINES_PER_FILE} + line_no) AS {FLOW_ID}",
         *[f"if(is_ok, get(fields, positions[{at}]), NULL) AS {name}" for at, name in enumerate(columns)],
     )
     typed = {name: decimal_number(name) if name in EXPORT_NUMBERS else f"nullif({name}, '')" for name in columns}

@@ -7,10 +7,12 @@ import pytest
 
 from flowsift import cli
 from flowsift.errors import MissingInputError, TooLargeError
+from flowsift.operators.cleaning import without_infinities
 from flowsift.plans import ingestion
-from flowsift.runtime import RollingCheckpoint, collect_bounded, shared_folder, small_table
+from flowsift.runtime import RollingState, collect_bounded, shared_folder, small_table
 from flowsift.sources import exports, files
 from flowsift.sources.output import Output
+from flowsift.sources.tables import read_table
 from tests.builders import add_rows, rows_of
 
 # Made up for the test, broken lines included.
@@ -68,6 +70,15 @@ def test_an_export_is_ingested_back_unchanged(spark, tmp_path, output):
     assert rows_of(ingested.selectExpr("line_no - 1", "in_bytes", "capture_site")) == rows
 
 
+def test_real_flows_keep_their_keys_through_an_export(spark, data_dir, output):
+    flows = read_table(spark, data_dir, "flows")
+    ingestion.export_flow_csv(spark, data_dir, output.folder)
+    ingestion.ingest_flow_csv(spark, data_dir, output.folder, csv_dir=output.current("csv")[0])
+    assert not flows.where("abs(src_to_dst_second_bytes) = double('inf')").isEmpty()
+    assert rows_of(output.read_table("flows"), *flows.columns) == rows_of(without_infinities(flows))
+    assert output.read_table("quarantine").isEmpty()
+
+
 def test_lines_without_a_header_are_rejected(spark):
     assert rows_of(exports.parse_lines(lines_of(spark, [None, "1,2"])), "line_no", "status") == [(2, "rejected")]
 
@@ -108,10 +119,12 @@ def test_a_failed_write_leaves_the_last_table_current(spark, tmp_path):
 def test_rolling_checkpoints_leave_nothing_behind(spark):
     pattern = f"{shared_folder(spark)}/rdd-*"
     before = set(files.matching(spark, pattern))
-    with RollingCheckpoint(spark.range(3)) as state:
-        for _ in range(2):
-            state.advance(state.frame.selectExpr("2 * id AS id"))
-        assert rows_of(state.frame) == [(0,), (4,), (8,)]
+    with RollingState(spark, spark.sparkContext.parallelize(range(3), 2), interval=2) as state:
+        for step in range(1, 8):
+            state.advance(lambda number: 2 * number)
+            assert state.rdd.collect() == [0, 2**step, 2 * 2**step]
+            assert len(set(files.matching(spark, pattern)) - before) <= 2
+            state.rdd.unpersist(blocking=True)
     assert set(files.matching(spark, pattern)) <= before
 
 
