@@ -27,6 +27,11 @@ CALLS = [
     ("/predict", '{"features": {"a": "bad", "a": 1}}', None),
     ("/predict", '{"features": 1, "features": {"\\ud800": 1}}', None),
     ("/predict/batch", json.dumps({"samples": [{}] * 1000}), None),
+    ("/predict", '{"features": {"a": 1e999, "a": 1}}', None),
+    ("/predict", '{"features": {"a": 1, "a": -1e999}}', "bad_value"),
+    ("/predict/batch", '{"samples": [{"a": 1}, {"a": 1e999}]}', "bad_value"),
+    ("/predict/batch", json.dumps({"samples": [{"a": 1}] * 1001}), "batch_size"),
+    *(("/predict", f'{{"features": {{"a": {value}}}}}', "malformed") for value in ("01", "1.", "+1", "1,", "1}")),
     ("/predict", None, "malformed"),
     ("/predict", '{"features": {}} trailing', "malformed"),
     ("/predict", "{'features': {}}", "malformed"),
@@ -70,6 +75,18 @@ def test_requests_fail_for_the_first_rule_they_break(spark):
     assert [reason for _, reason in verdicts] == [reason for *_, reason in CALLS]
 
 
+def test_ordinary_valid_bodies_never_reach_pythons_parser(spark, monkeypatch):
+    sample = {"in_bytes": 12345678901234567890, " größe ${x}": -1.5e-7, "": 0}
+    bodies = [("/predict", {"features": sample}), ("/predict/batch", {"samples": [sample, {}] * 500})]
+    rows = [(endpoint, DAY, endpoint, json.dumps(body, indent=1, ensure_ascii=False)) for endpoint, body in bodies]
+    rows.append(("repeats", DAY, "/predict", '{"features": {"a": 1, "a": 2}}'))
+    calls, numbers = small_table(spark, rows, REQUEST_SCHEMA), {name: float(value) for name, value in sample.items()}
+    expected = [[numbers], [numbers, {}] * 500, [{"a": 2.0}]]
+    assert [row.samples for row in requests.validate(calls).collect()] == expected
+    monkeypatch.setattr(requests, "_check_call", lambda endpoint, payload: {"reason": "seen by Python"})
+    assert [row.reason for row in requests.validate(calls).collect()] == [None, None, "seen by Python"]
+
+
 def test_scoring_goes_left_at_the_threshold_and_names_unnamed_classes(spark):
     rows = [(1, 11.0, 0.0, 0.0, 0.0), (2, NAN, None, INF, 0.0), (3, 11.1, 0.0, 1.0, 0.0)]
     flows = small_table(spark, rows, FLOW_SCHEMA)
@@ -87,13 +104,14 @@ def test_a_request_drifts_only_beyond_a_fifth_of_its_checked_features(spark):
 def test_scoring_again_logs_only_new_requests(spark, data_dir, tmp_path, output):
     folder = link_tables(tmp_path, data_dir, *MODEL_TABLES)
     valid = ("a", DAY, "/predict", '{"features": {"in_bytes": 40}}')
-    for arrivals in ([valid, ("b", DAY, "/predict", "{")], [valid, ("c", DAY - timedelta(9), *valid[2:])]):
+    invalid = [("b", DAY, "/predict", "{"), ("d", DAY, "/elsewhere", valid[3])]
+    for arrivals in ([valid, *invalid], [valid, ("c", DAY - timedelta(9), *valid[2:])]):
         add_rows(tmp_path, "predict_requests", REQUEST_SCHEMA, arrivals)
         answered = serving.score_requests(spark, folder, output.folder)
     assert rows_of(answered, "request_id") == [("a",), ("c",)]
     logged = rows_of(monitoring.parse_logged_features(spark, output.folder), "request_id", "feature", "feature_value")
     assert logged == [("a", "in_bytes", 40.0), ("c", "in_bytes", 40.0)]
-    assert rows_of(output.read_table("quarantine"), "request_id", "reason") == [("b", "malformed")]
+    assert rows_of(output.read_table("quarantine"), "request_id", "reason") == [("b", "malformed"), ("d", "bad_shape")]
 
 
 @pytest.mark.parametrize(("drift_factor", "raised"), [(1.0, False), (50.0, True)])
