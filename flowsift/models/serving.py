@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.errors import TooLargeError
-from flowsift.functions.sql import array, number, text
+from flowsift.functions.numeric import first_largest
+from flowsift.functions.sql import array, number, quoted, text
+from flowsift.models.classifier import Model
 from flowsift.models.spark_ml import PipelineClassifier
 from flowsift.operators.blocks import to_matrix
 from flowsift.operators.classes import class_name
 from flowsift.operators.drift import Baseline
 from flowsift.operators.imputation import filled_number
+from flowsift.operators.preprocessing import Preprocessing
 from flowsift.operators.trees import LEAF, Router
-from flowsift.runtime import collect_bounded
 
 MAX_SERVED_NODES = 500_000
 _NODE = np.dtype([("feature", "i4"), ("threshold", "f8"), ("left", "i4"), ("right", "i4"), ("cover", "i8")])
@@ -64,21 +66,15 @@ def require_servable(n_nodes: int) -> None:
 
 def export_trees(spark: SparkSession, forest: PipelineClassifier) -> list[Tree]:
     """The trees of a Spark ML forest, in the form in which they are stored and served."""
-    nodes = forest.tree_nodes(spark).selectExpr(
-        "tree_no",
-        "id",
-        f"if(leftChild < 0, {LEAF}, split.featureIndex) AS input_no",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-        "leftChild AS left_no",
-        "rightChild AS right_no",
-        "rawCount AS cover",
-        "impurityStats AS probabilities",
-    )
-    by_tree = {}
-    for node in sorted(collect_bounded(nodes, "nodes in a served forest", MAX_SERVED_NODES)):
-        by_tree.setdefault(node.tree_no, []).append(node)
-    counted = map(Tree.from_stored, by_tree.values())
-    return [Tree(nodes, weights / weights.sum(axis=1, keepdims=True)) for nodes, weights in counted]
+    nodes, shares = forest.node_arrays(spark)
+    require_servable(len(nodes))
+    roots, trees = np.flatnonzero(nodes["depth"] == 0), []
+    for root, own, probabilities in zip(roots, np.split(nodes, roots[1:]), np.split(shares, roots[1:])):
+        tree = own[list(_NODE.names)].astype(_NODE)
+        for side in ("left", "right"):
+            tree[side][tree["feature"] != LEAF] -= root
+        trees.append(Tree(tree, probabilities))
+    return trees
 
 
 def mean_probabilities(trees: Sequence[Tree], scaled: np.ndarray) -> np.ndarray:
@@ -88,37 +84,66 @@ def mean_probabilities(trees: Sequence[Tree], scaled: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ServingModel:
-    """All that the scoring service loads for one version. ``class_names`` may be fewer than the classes."""
+    """All that the scoring service loads for one version. ``class_names`` may be fewer than the classes.
+
+    A version with ``preprocessing`` cleans raw measures and derives its inputs from them. One of another family than
+    the forest has a ``classifier`` in place of ``trees``.
+    """
 
     version: str
     inputs: list[Input]
     class_names: list[str]
     trees: list[Tree]
     baselines: dict[str, Baseline]
+    preprocessing: Preprocessing | None = None
+    classifier: Model | None = None
 
     @property
     def features(self) -> list[str]:
         """The inputs' names, in the model's order."""
         return [one.feature for one in self.inputs]
 
+    @property
+    def measures(self) -> list[str]:
+        """What a flow or a request supplies."""
+        return self.preprocessing.measures if self.preprocessing else self.features
+
     def from_columns(self) -> list[str]:
-        """SQL for each input from the column of its name; a missing value is 0."""
-        return [filled_number(name, 0.0) for name in self.features]
+        """SQL for each measure from the column of its name; a missing value is left to the cleaning, or else is 0."""
+        return [filled_number(name, None if self.preprocessing else 0.0) for name in self.measures]
 
     def from_map(self, column: str = "features") -> list[str]:
-        """SQL for each input from a map of what the caller sent; an absent one is 0."""
-        return [f"coalesce({column}[{text(name)}], 0D)" for name in self.features]
-
-    def scaled(self, values: Sequence[str]) -> str:
-        """SQL for the array that the trees see."""
+        """SQL for each measure from a map of what the caller sent; an absent one is 0."""
+        return [f"coalesce({column}[{text(name)}], 0D)" for name in self.measures]
+
+    def with_inputs(self, rows: DataFrame, values: Sequence[str], keep: Sequence[str]) -> DataFrame:
+        """The kept columns, the inputs ``x`` that follow from the measures' ``values``, and those inputs ``scaled``."""
+        if self.preprocessing:
+            raw = rows.selectExpr(*keep, *[f"{x} AS {quoted(name)}" for x, name in zip(values, self.measures)])
+            rows, values = self.preprocessing.apply(raw), list(map(quoted, self.features))
         cells = (f"({x} - {number(one.center)}) / {number(one.spread)}" for x, one in zip(values, self.inputs))
-        return f"CAST({array(cells)} AS array<double>)"
+        vectors = {"x": array(values), "scaled": array(cells)}
+        return rows.selectExpr(*keep, *[f"CAST({own} AS array<double>) AS {name}" for name, own in vectors.items()])
 
     def score(self, rows: DataFrame, values: Sequence[str], keep: Sequence[str]) -> DataFrame:
-        """The kept columns with model_version, prediction, label, confidence and latency_ms.
+        """The kept columns with model_version, prediction, label, confidence and latency_ms."""
+        return self.answer(self.with_inputs(rows, values, keep), keep)
+
+    def answer(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """:meth:`score` for the result of :meth:`with_inputs`.
 
-        The latency is the model's time for the row's batch, shared among its rows.
+        The latency is a forest's time for the row's batch, shared among its rows; other families report none.
         """
+        return (self._by_classifier(vectors) if self.classifier else self._by_trees(vectors)).selectExpr(
+            *keep,
+            f"{text(self.version)} AS model_version",
+            "_outcome.prediction",
+            f"{class_name(self.class_names, '_outcome.prediction')} AS label",
+            "round(_outcome.confidence, 6) AS confidence",
+            "_outcome.latency_ms",
+        )
+
+    def _by_trees(self, vectors: DataFrame) -> DataFrame:
         trees, width = self.trees, len(self.inputs)
 
         def predict(scaled: pa.Array) -> pa.Array:
@@ -128,13 +153,15 @@ class ServingModel:
             columns = [probabilities.argmax(axis=1).astype(np.int32), probabilities.max(axis=1), latency]
             return pa.StructArray.from_arrays(columns, ["prediction", "confidence", "latency_ms"])
 
-        outcome = F.arrow_udf(predict, "prediction int, confidence double, latency_ms double")("_scaled")
-        prepared = rows.selectExpr(*keep, f"{self.scaled(values)} AS _scaled")
-        return prepared.withColumn("_outcome", outcome).selectExpr(
-            *keep,
-            f"{text(self.version)} AS model_version",
-            "_outcome.prediction",
-            f"{class_name(self.class_names, '_outcome.prediction')} AS label",
-            "round(_outcome.confidence, 6) AS confidence",
-            "_outcome.latency_ms",
-        )
+        outcome = F.arrow_udf(predict, "prediction int, confidence double, latency_ms double")
+        return vectors.withColumn("_outcome", outcome("scaled"))
+
+    def _by_classifier(self, vectors: DataFrame) -> DataFrame:
+        scored = self.classifier.probabilities(vectors.selectExpr("struct(*) AS _row", "scaled AS x"))
+        best = f"{first_largest('probabilities')} AS prediction, array_max(probabilities) AS confidence"
+        return scored.selectExpr("_row.*", f"struct({best}, double(NULL) AS latency_ms) AS _outcome")
+
+    def require_trees(self) -> None:
+        """Reject a version whose insides cannot be examined."""
+        if not self.trees:
+            raise ValueError(f"Version {self.version} is no forest")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.functions.sql import array, name_at, number
+from flowsift.functions.sql import name_at, number
 from flowsift.models.serving import ServingModel, Tree, mean_probabilities
 from flowsift.operators.blocks import Rows, from_matrix, map_batches, to_matrix
 from flowsift.operators.trees import LEAF
@@ -76,6 +76,7 @@ def _contributions(paths: Sequence[_Path], scaled: np.ndarray, classes: slice) -
 
 
 def _require_class(model: ServingModel, class_no: int) -> None:
+    model.require_trees()
     if not 0 <= class_no < model.trees[0].probabilities.shape[1]:
         raise ValueError(f"Model {model.version} has no class {class_no}")
 
@@ -93,8 +94,7 @@ def explain(model: ServingModel, flows: DataFrame, class_no: int) -> DataFrame:
 
     base_value = sum(path.output[class_no] * path.cover_share.prod() for path in paths)
     explanation = F.arrow_udf(explain_batch, "contributions array<double>, probability double")
-    inputs = model.from_columns()
-    vectors = flows.selectExpr(FLOW_ID, f"{array(inputs)} AS x", f"{model.scaled(inputs)} AS scaled")
+    vectors = model.with_inputs(flows, model.from_columns(), [FLOW_ID])
     long = vectors.withColumn("why", explanation("scaled")).selectExpr(
         FLOW_ID, "x", "why.probability", "posexplode(why.contributions) AS (input_no, shap_value)"
     )
@@ -117,7 +117,7 @@ def importances(model: ServingModel, flows: DataFrame, class_no: int) -> DataFra
         sizes = np.abs(_contributions(paths, to_matrix(batch["scaled"], width), slice(None))).sum(axis=2)
         return ((no, batch.num_rows, by_class[class_no], by_class.mean()) for no, by_class in enumerate(sizes))
 
-    scaled = flows.selectExpr(f"{model.scaled(model.from_columns())} AS scaled")
+    scaled = model.with_inputs(flows, model.from_columns(), []).select("scaled")
     sums = map_batches(scaled, summarise, "input_no int, n bigint, one_class double, all_classes double")
     every_input = flows.sparkSession.range(width, numPartitions=1).selectExpr("int(id)", "0L", "0D", "0D")
     means = sums.union(every_input).groupBy("input_no").agg(

@@ -1,9 +1,9 @@
 """Removing repeated rows, and the fitted cleaning of a table: sparse columns, gaps and outliers."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.errors import require_choice
@@ -15,6 +15,7 @@ from flowsift.operators.narrowing import narrowest_type
 from flowsift.operators.profiling import MAX_MISSING_SHARE, count_gaps, present_cells
 from flowsift.runtime import concurrently
 from flowsift.schema import FLOW_ID, HOSTILE_FLAG, floating_columns, measure_columns, text_columns, whole_columns
+from flowsift.sources import files
 
 OUTLIER_METHODS = ("iqr", "zscore")
 OUTLIER_TREATMENTS = ("cap", "drop", "none")
@@ -132,6 +133,16 @@ class Cleaner:
             return outliers.drop_outliers(filled, self.bounds)
         return outliers.cap_outliers(filled, self.bounds)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write everything as a JSON document in the folder ``path``."""
+        files.write_json(spark, f"{path}/cleaning.json", asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Cleaner":
+        """Read what :meth:`save` wrote."""
+        document = files.read_json(spark, f"{path}/cleaning.json")
+        return cls(**document | {"bounds": {name: outliers.Bounds(*ends) for name, ends in document["bounds"].items()}})
+
 
 def _capping_outcomes(distribution: Distribution, bounds: dict[str, outliers.Bounds]) -> list[Row]:
     """Per column, its number of outliers and what its values are like once capped."""

@@ -1,23 +1,21 @@
 """Features derived from the leading measures of a flow: alone, in pairs, across the row and against train."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from fractions import Fraction
-from itertools import combinations, starmap
+from itertools import combinations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.errors import require_choice
 from flowsift.functions.numeric import finite, measure, width_bin
 from flowsift.functions.sql import array, number, quoted, with_expressions
 from flowsift.operators.distribution import Distribution, Moments, column_moments
 from flowsift.operators.imputation import fill_gaps, medians_or_zero
-from flowsift.operators.lookup import Lookup, attach, row_bytes
-from flowsift.operators.ordering import running_totals
+from flowsift.operators.percentiles import Percentiles
 from flowsift.operators.scaling import Scaler
-from flowsift.runtime import checkpoint, concurrently
-from flowsift.schema import FLOW_ID, measure_columns
+from flowsift.schema import measure_columns
+from flowsift.sources import files
 
 # Added to a divisor, so that a ratio to zero is very large instead of undefined.
 RATIO_EPSILON = 1e-10
@@ -107,29 +105,6 @@ def z_scores(columns: Sequence[str], moments: dict[str, Moments]) -> dict[str, s
     return Scaler(dict.fromkeys(columns, (None, None)) | fitted).expressions("_zscore")
 
 
-def with_percentiles(frame: DataFrame, train: Distribution) -> DataFrame:
-    """Add ``<name>_percentile``: the value's exact rank in train, ties averaged, divided by train's count.
-
-    A value that train lacks gets the share of smaller values. Ranks are accumulated over distinct values only,
-    those of ``frame`` among them with weight 0, so that finding a rank is an equality join.
-    """
-    asked = Distribution.of(frame, train.columns).finite_counts.selectExpr("feature_no", "value", "0L AS n")
-    weights = train.finite_counts.union(asked).groupBy("feature_no", "value").agg(F.expr("sum(n) AS n"))
-    rank = "if(n > 0, n_upto - n + (n + 1) / 2, n_upto)"
-    accumulated = running_totals(checkpoint(weights), ["feature_no"], "value", ["n"])
-    table = checkpoint(accumulated.selectExpr("feature_no", "value", f"try_divide({rank}, n_total) AS share"))
-    sizes = dict(table.groupBy("feature_no").agg(F.expr(f"sum({row_bytes(table)})")).collect())
-
-    def lookup(feature_no: int, name: str) -> Lookup:
-        own = table.where(f"feature_no = {feature_no}").select("value", "share")
-        return Lookup(own.toDF(name, f"{name}_percentile"), name, sizes.get(feature_no, 0))
-
-    # The row passes through the joins as one struct, which is copied whole instead of column by column.
-    keyed = frame.selectExpr("struct(*) AS _row", *[f"{measure(name)} AS {quoted(name)}" for name in train.columns])
-    joined = attach(keyed, *starmap(lookup, enumerate(train.columns)), salt_by=f"_row.{FLOW_ID}")
-    return joined.selectExpr("_row.*", *[quoted(f"{name}_percentile") for name in train.columns])
-
-
 @dataclass(frozen=True)
 class FeatureSettings:
     """How many of the leading measures each family of features is built from.
@@ -171,27 +146,56 @@ class FeatureSettings:
         return products(leading[: self.n_paired]) | ratios(leading[: self.n_paired])
 
 
-def engineer(flows: DataFrame, is_train: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """Add or renew every family of features. Whatever is fitted sees only the rows that satisfy ``is_train``."""
-    train = flows.where(is_train)
-    leading = settings.leading(train)
-    fitted = Distribution.of(train, leading[: settings.n_fitted])
-
-    def bins_and_scores() -> dict[str, str]:
+@dataclass(frozen=True)
+class FeatureModel:
+    """All that the features learn from train. ``against_train`` is SQL for the bins and z-scores."""
+
+    settings: FeatureSettings
+    leading: list[str]
+    against_train: dict[str, str]
+    percentiles: Percentiles
+
+    @classmethod
+    def fit(cls, train: DataFrame, settings: FeatureSettings = FeatureSettings()) -> "FeatureModel":
+        """Count the values of the leading measures once; bins, z-scores and percentiles all come from the counts."""
+        leading = settings.leading(train)
+        fitted = Distribution.of(train, leading[: settings.n_fitted])
         moments = fitted.moments()
         if settings.binning == "quantile":
-            return quantile_bins(fitted, settings.bins) | z_scores(fitted.columns, moments)
-        return width_bins(fitted.columns, moments, settings.bins, "_binned") | z_scores(fitted.columns, moments)
-
-    # Percentiles need joins, so they are added while the rows are still narrow and moved to the end afterwards.
-    percentiles = [f"{name}_percentile" for name in fitted.columns]
-    narrow = flows.drop(*percentiles, *ROW_AGGREGATES)
-    ranked, against_train = concurrently(flows.sparkSession, lambda: with_percentiles(narrow, fitted), bins_and_scores)
-    wide = with_expressions(ranked, settings.transforms(leading) | settings.interactions(leading))
-    if settings.n_aggregated:
-        wide = with_row_aggregates(wide, leading[: settings.n_aggregated])
-    wide = with_expressions(wide, against_train)
-    return wide.selectExpr(*map(quoted, sorted(wide.columns, key=lambda name: name in percentiles)))
+            bins = quantile_bins(fitted, settings.bins)
+        else:
+            bins = width_bins(fitted.columns, moments, settings.bins, "_binned")
+        return cls(settings, leading, bins | z_scores(fitted.columns, moments), Percentiles(fitted))
+
+    def apply(self, flows: DataFrame) -> DataFrame:
+        """Add or renew every family of features."""
+        settings, leading, percentiles = self.settings, self.leading, self.percentiles.names
+        # Percentiles may need a join, so they are added while the rows are narrow and moved to the end afterwards.
+        ranked = self.percentiles.apply(flows.drop(*percentiles, *ROW_AGGREGATES))
+        wide = with_expressions(ranked, settings.transforms(leading) | settings.interactions(leading))
+        if settings.n_aggregated:
+            wide = with_row_aggregates(wide, leading[: settings.n_aggregated])
+        wide = with_expressions(wide, self.against_train)
+        return wide.selectExpr(*map(quoted, sorted(wide.columns, key=lambda name: name in percentiles)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the value counts, which grow with train, as a table, and the rest as a JSON document."""
+        self.percentiles.train.counts.write.parquet(f"{path}/value_counts")
+        document = {"settings": asdict(self.settings), "leading": self.leading, "against_train": self.against_train}
+        files.write_json(spark, f"{path}/features.json", document)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FeatureModel":
+        """Read what :meth:`save` wrote."""
+        document = files.read_json(spark, f"{path}/features.json")
+        settings, leading = FeatureSettings(**document["settings"]), document["leading"]
+        fitted = Distribution(leading[: settings.n_fitted], spark.read.parquet(f"{path}/value_counts"))
+        return cls(settings, leading, document["against_train"], Percentiles(fitted))
+
+
+def engineer(flows: DataFrame, is_train: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+    """Add or renew every family of features. Whatever is fitted sees only the rows that satisfy ``is_train``."""
+    return FeatureModel.fit(flows.where(is_train), settings).apply(flows)
 
 
 def fill_from_train(features: DataFrame, is_train: str) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.errors import UnknownModelError
+from flowsift.models.classifier import MODEL_FORMATS
 from flowsift.models.serving import Input, ServingModel, Tree, require_servable
 from flowsift.operators.drift import Baseline
+from flowsift.operators.preprocessing import Preprocessing
 from flowsift.runtime import collect_bounded, concurrently
 from flowsift.sources import files
 from flowsift.sources.output import Output
@@ -40,6 +42,10 @@ class ModelTables:
         """The names of a version's inputs."""
         return [one.feature for one in self._entry(version)[0]]
 
+    def measures(self, version: str) -> list[str]:
+        """What callers of a version send; in these tables, its inputs themselves."""
+        return self.features(version)
+
     def baselines(self, version: str) -> dict[str, Baseline]:
         """A version's baselines by feature; none if it has none."""
         rows = self._rows_of("feature_baselines", version).select("feature", *Baseline._fields)
@@ -74,7 +80,7 @@ class Registry:
         return sorted({path.split("/")[-2] for path in self._output.snapshots("*")})
 
     def save(self, model: ServingModel, metrics: Mapping[str, Any] | None = None) -> None:
-        """Store a version's trees, scaler, class names, baselines and metrics."""
+        """Store a version's model, preprocessing, scaler, class names, baselines and metrics."""
         if not re.fullmatch(r"\w[\w .-]*", model.version):
             raise ValueError(f"{model.version!r} cannot be the name of a folder")
         require_servable(sum(len(tree.nodes) for tree in model.trees))
@@ -85,25 +91,44 @@ class Registry:
             "baselines": {name: baseline._asdict() for name, baseline in model.baselines.items()},
             "metrics": dict(metrics or {}),
         }
-        with self._output.new_snapshot(model.version) as path:
+        contents = {
+            "measures": model.measures,
+            "has_preprocessing": model.preprocessing is not None,
+            "classifier": model.classifier and type(model.classifier).__name__,
+        }
+        with self._output.new_snapshot(model.version, **contents) as path:
+            for name, part in (("preprocessing", model.preprocessing), ("classifier", model.classifier)):
+                if part:
+                    part.save(self.spark, f"{path}/{name}")
             for name, document in documents.items():
                 files.write_json(self.spark, f"{path}/{name}.json", document, indent=None)
 
     def load(self, version: str) -> ServingModel:
-        """One version with its scaler, class names, trees and baselines."""
+        """One version with all its parts; nothing else is read."""
         inputs, class_names, trees, baselines = self._read(version, "scaler", "class_names", "trees", "baselines")
+        (_, contents), preprocessing, classifier = self._snapshot(version), None, None
+        if contents.get("has_preprocessing"):
+            preprocessing = Preprocessing.load(self.spark, *self._parts(version, "preprocessing"))
+        if contents.get("classifier"):
+            classifier = MODEL_FORMATS[contents["classifier"]].load(self.spark, *self._parts(version, "classifier"))
         return ServingModel(
             version,
             [Input(**one) for one in inputs],
             class_names,
             [Tree.from_stored(nodes) for nodes in trees],
             {name: Baseline(**figures) for name, figures in baselines.items()},
+            preprocessing,
+            classifier,
         )
 
     def features(self, version: str) -> list[str]:
         """The names of a version's inputs."""
         return [one["feature"] for one in self._read(version, "scaler")[0]]
 
+    def measures(self, version: str) -> list[str]:
+        """What callers of a version send."""
+        return self._snapshot(version)[1].get("measures") or self.features(version)
+
     def baselines(self, version: str) -> dict[str, Baseline]:
         """A version's baselines by feature."""
         return {name: Baseline(**figures) for name, figures in self._read(version, "baselines")[0].items()}
@@ -112,11 +137,19 @@ class Registry:
         """The metrics that a version was released with."""
         return self._read(version, "metrics")[0]
 
-    def _read(self, version: str, *names: str) -> list[Any]:
+    def _snapshot(self, version: str) -> tuple[str, dict[str, Any]]:
         if version not in self.versions():
             raise UnknownModelError(f"Model version {version!r} is not stored in {self._output.folder}")
-        path, _ = self._output.current(version)
-        return [files.read_json(self.spark, f"{path}/{name}.json") for name in names]
+        return self._output.current(version)
+
+    def _parts(self, version: str, *names: str) -> list[str]:
+        path, _ = self._snapshot(version)
+        if absent := [name for name in names if not files.exists(self.spark, f"{path}/{name}")]:
+            raise UnknownModelError(f"Model version {version!r} lacks {', '.join(absent)}")
+        return [f"{path}/{name}" for name in names]
+
+    def _read(self, version: str, *names: str) -> list[Any]:
+        return [files.read_json(self.spark, path) for path in self._parts(version, *[f"{name}.json" for name in names])]
 
 
 ModelStore = ModelTables | Registry
