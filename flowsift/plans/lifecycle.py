@@ -1,32 +1,33 @@
 """Every stage in one run, from raw exports to a released model whose inputs are checked for drift."""
 
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsift.functions.sql import quoted, text
 from flowsift.models import search
-from flowsift.models.classifier import FAMILIES
+from flowsift.models.boosting import Boosting
+from flowsift.models.classifier import FAMILIES, Learner
 from flowsift.models.spark_ml import RandomForest
-from flowsift.models.training_set import TrainingSet
-from flowsift.operators import drift, prediction_log, requests
+from flowsift.models.training_set import FOLD_COLUMNS, TrainingSet
 from flowsift.operators.classes import labelled
 from flowsift.operators.cleaning import Cleaner, CleaningSettings
 from flowsift.operators.features import FeatureSettings
-from flowsift.operators.rebalancing import Rebalancer
-from flowsift.operators.sampling import IS_TEST, IS_TRAIN, union_splits
+from flowsift.operators.preprocessing import Preprocessing
+from flowsift.operators.rebalancing import balanced_in_folds
 from flowsift.operators.selection import N_SELECTED
 from flowsift.plans.cleaning import clean
-from flowsift.plans.features import engineered
 from flowsift.plans.ingestion import ingest_flow_csv
-from flowsift.plans.release import release, train_serving_model
+from flowsift.plans.monitoring import drift_report
+from flowsift.plans.release import release, train_engineered_model
 from flowsift.plans.selection import assess_features
+from flowsift.plans.serving import score_requests
 from flowsift.plans.steps import RunRecord
 from flowsift.plans.training import compare_families
 from flowsift.plans.tuning import Tuner
-from flowsift.runtime import small_table, stage
-from flowsift.schema import EXPORT_COLUMNS, FLOW_ID, MEASURES, SEED, measure_columns
+from flowsift.runtime import small_table
+from flowsift.schema import EXPORT_COLUMNS, FLOW_ID, SEED, measure_columns
 from flowsift.sources.model_store import Registry
 from flowsift.sources.output import Output
 from flowsift.sources.tables import read_table
@@ -34,22 +35,29 @@ from flowsift.sources.tables import read_table
 __all__ = ["raw_flows_to_monitored_model"]
 
 STAGES = ("ingest", "clean", "rebalance", "engineer", "select", "train", "tune", "release", "score", "check_drift")
-# Forests that are small enough to be served.
+# The forests that stay small enough to be served, however many rows they are fitted on.
 SERVABLE_FORESTS = {"n_trees": (20, 40), "max_depth": (8, 10, 12), "min_leaf": (1, 4)}
 
 
 @dataclass(frozen=True)
 class LifecycleSettings:
-    """The settings of each stage. ``families`` are compared for the record; the service runs the tuned forest."""
+    """The settings of each stage.
+
+    The best of ``learners`` is tuned and released. A forest tries all of ``forest_space``, boosted trees try
+    ``boosting_trials`` of ``boosting_space``, and the other families keep their settings. Only that search works on
+    a sample, of at most ``max_search_rows``; the released model is fitted on all rows.
+    """
 
     cleaning: CleaningSettings = CleaningSettings()
     balancing: str = "smote"
     features: FeatureSettings = FeatureSettings()
     n_selected: int = N_SELECTED
-    families: tuple[str, ...] = ("logistic", "boosted")
-    folds: int = 3
+    learners: Mapping[str, Learner] = field(default_factory=lambda: dict(FAMILIES))
+    folds: int = 5
     forest_space: search.Space = field(default_factory=SERVABLE_FORESTS.copy)
-    forest_trials: int = 6
+    boosting_space: search.Space = field(default_factory=search.BOOSTING_GRID.copy)
+    boosting_trials: int = 15
+    max_search_rows: int | None = 10_000
     version: str = "v1"
     seed: int = SEED
 
@@ -67,17 +75,15 @@ class _Lifecycle:
     raw: DataFrame
     cleaner: Cleaner
     flows: DataFrame
-    calls: DataFrame
-    table: DataFrame
-    features: list[str]
+    preprocessing: Preprocessing
+    fills: dict[str, float]
     data: TrainingSet
-    forest: RandomForest
-    predictions: DataFrame
+    learner: Learner
 
     def __init__(self, data_dir: str, csv_dir: str | None, settings: LifecycleSettings, output: Output):
         self.data_dir, self.csv_dir, self.settings, self.output = data_dir, csv_dir, settings, output
         self.spark = output.spark
-        self.registry = Registry(self.spark, output.path("registry"))
+        self.released = {"version": settings.version, "registry_dir": output.path("registry")}
 
     def _folder(self, name: str) -> Output:
         return Output(self.spark, self.output.path(name))
@@ -85,7 +91,7 @@ class _Lifecycle:
     def ingest(self) -> Figure:
         """The labelled rows of the flows and of the exports, which are keyed after the flows."""
         flows, folder = read_table(self.spark, self.data_dir, "flows"), self._folder("ingest")
-        ingest_flow_csv(self.spark, self.data_dir, folder.folder, csv_dir=self.csv_dir)
+        ingest_flow_csv(self.spark, self.data_dir, folder.folder, csv_dir=self.csv_dir, keep_keys=False)
         last_key = flows.selectExpr(f"coalesce(max({FLOW_ID}), 0)").first()[0]
         exported = folder.read_table("flows").selectExpr(f"{last_key}L + {FLOW_ID} AS {FLOW_ID}", *EXPORT_COLUMNS)
         self.raw = labelled(flows.unionByName(exported))
@@ -98,72 +104,70 @@ class _Lifecycle:
         return Figure("distinct_rows", self.flows.count())
 
     def rebalance(self) -> Figure:
-        """Even out the classes."""
-        rebalancer = Rebalancer.of(self.flows, seed=self.settings.seed)
-        balanced = rebalancer.balanced(measure_columns(self.flows), self.settings.balancing)
-        self.flows = self._folder("rebalance").write_table("flows", balanced)
+        """Deal the real rows into folds, then even out the classes within each."""
+        settings, measures = self.settings, measure_columns(self.flows)
+        balanced = balanced_in_folds(self.flows, measures, settings.balancing, settings.folds, settings.seed)
+        stored = self._folder("rebalance").write_table("flows", balanced)
+        self.flows = stored.selectExpr(
+            "* EXCEPT (fold, is_synthetic)", "bigint(fold) AS deal_no", "NOT is_synthetic AS is_real"
+        )
         return Figure("train_rows", self.flows.count())
 
     def engineer(self) -> Figure:
-        """Derive the features of train, test and the requests in one table, fitted on train."""
-        holdout = labelled(read_table(self.spark, self.data_dir, "holdout_flows"))
-        self.calls = _requests_as_flows(read_table(self.spark, self.data_dir, "predict_requests"))
-        unseen = self.cleaner.apply(union_splits(test=holdout, request=self.calls), keep_all_rows=True)
-        splits = union_splits(train=self.flows).unionByName(unseen, allowMissingColumns=True)
-        self.table = engineered(splits, self.settings.features)
-        return Figure("features", len(measure_columns(self.table)))
+        """Fit and derive the features."""
+        measures = measure_columns(self.flows.drop(*FOLD_COLUMNS))
+        self.preprocessing, self.flows = Preprocessing.fit(self.flows, self.cleaner, measures, self.settings.features)
+        return Figure("features", len(self.preprocessing.fills))
 
     def select(self) -> Figure:
         """Choose the model's inputs."""
-        train = self.table.where(IS_TRAIN)
-        verdicts = assess_features(train, self._folder("select"), self.settings.n_selected, self.settings.seed)
-        self.features = [verdict.feature for verdict in verdicts if verdict.selected]
-        return Figure("features", len(self.features))
+        train, settings = self.flows.drop(*FOLD_COLUMNS), self.settings
+        verdicts = assess_features(train, self._folder("select"), settings.n_selected, settings.seed)
+        self.fills = {verdict.feature: 0.0 for verdict in verdicts if verdict.selected}
+        return Figure("features", len(self.fills))
 
     def train(self) -> Figure:
-        """Compare the families. Synthetic rows flatter these scores; the release is tested on real flows."""
-        fills = dict.fromkeys(self.features, 0.0)
-        self.data = TrainingSet.prepare(self.table.where(IS_TRAIN), fills=fills, seed=self.settings.seed)
-        learners = {name: FAMILIES[name] for name in self.settings.families}
-        compared, _ = compare_families(self.data, learners, self.settings.folds, self._folder("train"))
-        return Figure("best_cv_f1", max(row.f1_mean for row in compared.values()))
+        """Choose the family with the best F1 on the real rows of the held-out folds."""
+        self.data = TrainingSet.prepare(self.flows, fills=self.fills, seed=self.settings.seed)
+        compared, _ = compare_families(self.data, self.settings.learners, self.settings.folds, self._folder("train"))
+        best = max(compared.values(), key=lambda row: row.f1_mean)
+        self.learner = self.settings.learners[best.model_name]
+        return Figure(f"cv_f1_of_{best.model_name}", best.f1_mean)
 
     def tune(self) -> Figure:
-        """Find the settings of the forest to serve."""
-        tuner = Tuner(self.data, self.table.where(IS_TEST), self._folder("tune"))
-        trials = search.random_combinations(self.settings.forest_space, self.settings.forest_trials, self.settings.seed)
-        outcome = tuner.try_forests(trials, self.settings.folds)
+        """Find the best settings of the chosen family, if it is one of trees."""
+        settings = self.settings
+        if not isinstance(self.learner, (RandomForest, Boosting)):
+            return Figure("best_cv_accuracy", None)
+        data = TrainingSet.prepare(self.flows, fills=self.fills, max_rows=settings.max_search_rows, seed=settings.seed)
+        tuner = Tuner(data, self.preprocessing.apply(self._holdout()), self._folder("tune"))
+        if isinstance(self.learner, RandomForest):
+            outcome = tuner.try_forests(search.every_combination(settings.forest_space), settings.folds)
+        else:
+            trials = search.random_combinations(settings.boosting_space, settings.boosting_trials, settings.seed)
+            outcome = tuner.try_boosting(trials, settings.folds)
         tuner.publish(outcome)
-        self.forest = RandomForest(**trials[outcome.best_no])
+        self.learner = replace(self.learner, **outcome.trials[outcome.best_no])
         return Figure("best_cv_accuracy", max(outcome.accuracies))
 
     def release(self) -> Figure:
-        """Train the serving model and put it into the registry."""
-        train, test = self.table.where(IS_TRAIN), self.table.where(IS_TEST)
-        model = train_serving_model(train, self.features, self.settings.version, self.forest, self.settings.seed)
-        return Figure("test_accuracy", release(model, test, self.registry))
+        """Fit the chosen model, and put it into the registry with its cleaning, features and drift baseline."""
+        model = train_engineered_model(self.data, self.learner, self.settings.version, self.preprocessing, self.raw)
+        _, accuracy = release(model, self._holdout(), Registry(self.spark, self.released["registry_dir"]))
+        return Figure("test_accuracy", accuracy)
 
     def score(self) -> Figure:
-        """Answer the requests with the version as loaded from the registry."""
-        model = self.registry.load(self.settings.version)
-        scored = model.score(self.table.where("split = 'request'"), model.from_columns(), [FLOW_ID])
-        answers = self.calls.select(FLOW_ID, "request_id", "features_json").join(scored, FLOW_ID).drop(FLOW_ID)
-        self.predictions = self._folder("score").write_table("predictions", answers)
-        return Figure("predictions", self.predictions.count())
+        """Answer and log the raw requests, with the job that serves any version."""
+        answers = score_requests(self.spark, self.data_dir, self.output.path("score"), **self.released)
+        return Figure("predictions", answers.count())
 
     def check_drift(self) -> Figure:
-        """Compare the measures that callers sent with those of the raw training flows."""
-        trained, sent = drift.table_counts(self.raw, MEASURES), prediction_log.feature_counts(self.predictions)
-        tests = self._folder("check_drift").write_table("features", drift.both_tests(trained, sent))
+        """Compare what that log holds with the released baseline."""
+        tests = drift_report(self.spark, self.output.path("score"), self.output.path("check_drift"), **self.released)
         return Figure("drifted_features", tests.where("drifted").count())
 
-
-def _requests_as_flows(calls: DataFrame) -> DataFrame:
-    """The valid single requests, each with a key and a column per measure that is null where it was not sent."""
-    singles = requests.single_features(stage(requests.validate(calls.distinct())))
-    measures = [f"features[{text(name)}] AS {quoted(name)}" for name in MEASURES]
-    key = f"monotonically_increasing_id() AS {FLOW_ID}"
-    return stage(singles.selectExpr(key, "request_id", "to_json(features) AS features_json", *measures))
+    def _holdout(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "holdout_flows")
 
 
 def raw_flows_to_monitored_model(
