@@ -109,10 +109,15 @@ def with_alerts(health: DataFrame, hours: int = 24) -> DataFrame:
     )
 
 
-def dashboard(log: DataFrame, hours: int = RECENT_HOURS) -> DataFrame:
-    """Counts and averages for the whole log, for its last ``hours``, and for each label and hour of those."""
+def require_window(hours: int) -> None:
+    """Reject a window that the dashboard does not offer."""
     if not 1 <= hours <= MAX_DASHBOARD_HOURS:
         raise ValueError(f"The dashboard window must be 1 to {MAX_DASHBOARD_HOURS} hours; got {hours}")
+
+
+def dashboard(log: DataFrame, hours: int = RECENT_HOURS) -> DataFrame:
+    """Counts and averages for the whole log, for its last ``hours``, and for each label and hour of those."""
+    require_window(hours)
     panels = """array(struct('total', 'all'), struct('window', 'all'), struct('label', label || ''),
                       struct('hour', left(string(logged_at), 13) || ':00'))"""
     marked = prediction_log.predictions(log).withColumn("is_recent", is_recent(log, hours))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.numeric import finite
 from flowsift.functions.parsing import json_members, json_number
+from flowsift.operators.ordering import ranks
+from flowsift.runtime import stage
 
 LATEST_FIRST = "logged_at DESC, request_id DESC"
 OUTCOME_COLUMNS = ("logged_at", "label", "confidence", "drift_warning", "latency_ms")
@@ -33,6 +35,20 @@ def latest(log: DataFrame, size: int) -> DataFrame:
     return newest.selectExpr("*", f"row_number() OVER (ORDER BY {LATEST_FIRST}) AS place")
 
 
+def within_last(log: DataFrame, hours: int) -> DataFrame:
+    """The rows logged at most ``hours`` before the latest one. The bound is a literal, so it reaches the scan."""
+    since = log.selectExpr(f"string(max(logged_at) - INTERVAL {int(hours)} HOURS)").first()[0]
+    return log.where(f"logged_at >= TIMESTAMP_NTZ '{since}'" if since else "false")
+
+
+def newest_first(log: DataFrame) -> DataFrame:
+    """Every request once, however many, with its ``place`` from 1 in the order of :data:`LATEST_FIRST`."""
+    # A time's text sorts as the time does, because the space after it sorts before any further digit.
+    order = "concat(string(logged_at), ' ', request_id) AS _order"
+    ranked = ranks(stage(log.distinct().selectExpr("*", order)), [], "_order")
+    return ranked.selectExpr(*log.columns, "n_total - rank + 1 AS place")
+
+
 def logged_features(calls: DataFrame) -> DataFrame:
     """Replace ``features_json`` by a row of ``feature`` and ``feature_value`` per finite number in it.
 

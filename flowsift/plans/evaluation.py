@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.operators import evaluation
+from flowsift.operators import calibration, evaluation
+from flowsift.runtime import concurrently
+from flowsift.sources.output import Output
 from flowsift.sources.tables import read_table
 
 __all__ = [
     "classification_metrics", "per_class_report", "confusion_matrix", "roc_auc", "cv_leaderboard", "overfit_gap",
+    "hard_examples", "calibrate_probabilities",
 ]
 
 _PER_MODEL = ["model_name"]
@@ -45,3 +48,28 @@ def cv_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def overfit_gap(spark: SparkSession, data_dir: str, *, baseline: str = "forest") -> DataFrame:
     """Set each model's train quality against its test quality, and that against the ``baseline`` model's."""
     return evaluation.overfit_gaps(read_table(spark, data_dir, "eval_scores"), baseline)
+
+
+def hard_examples(spark: SparkSession, data_dir: str, *, min_wrong_share: float = 0.5) -> DataFrame:
+    """Find the held-out samples that most models get wrong, and the class that each is mistaken for."""
+    held_out = read_table(spark, data_dir, "eval_scores").where("phase IN ('cv', 'test')")
+    return evaluation.mostly_wrong(held_out, ["sample_id", "phase"], min_wrong_share)
+
+
+def calibrate_probabilities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Correct each model's test probabilities by isotonic maps fitted on its out-of-fold predictions.
+
+    Writes ``calibrated_scores``, and ``brier_scores`` and ``reliability`` for the test rows before and after.
+    """
+    output, calibrator = Output(spark, output_dir), calibration.Calibrator.fit(_scores(spark, data_dir, "cv"))
+    tested = _scores(spark, data_dir, "test").drop("phase", "fold")
+    corrected = output.write_table("calibrated_scores", calibrator.apply(tested))
+    concurrently(
+        spark,
+        lambda: output.write_table("brier_scores", calibration.brier_scores(corrected)),
+        lambda: output.write_table("reliability", calibration.reliability(corrected)),
+    )
+    by_class = corrected.selectExpr("*", "posexplode(probabilities) AS (class_index, raw_probability)")
+    return by_class.selectExpr(
+        "model_name", "sample_id", "class_index", "raw_probability", "calibrated[class_index] AS calibrated_probability"
+    )

@@ -71,3 +71,14 @@ OVERFIT_GAPS = f"""
            train_accuracy - test_accuracy AS accuracy_gap, train.macro_f1 AS train_f1, test.macro_f1 AS test_f1,
            train_f1 - test_f1 AS f1_gap, test_f1 - (SELECT macro_f1 FROM test WHERE model_name = 'forest') AS f1_gain
     FROM train FULL JOIN test USING (model_name)"""
+
+MOSTLY_MISJUDGED_SAMPLES = """
+    WITH predicted AS (
+        SELECT sample_id, phase, true_class, probabilities[true_class + 1] AS true_probability,
+               nullif(list_position(probabilities, list_max(probabilities)) - 1, true_class)::INT AS mistake,
+               count(mistake) OVER (PARTITION BY sample_id, phase, true_class, mistake) AS n_alike
+        FROM eval_scores WHERE phase IN ('cv', 'test') AND true_class IS NOT NULL AND probabilities IS NOT NULL)
+    SELECT sample_id, phase, true_class, count(*)::INT AS n_models, count(mistake)::INT AS n_wrong,
+           n_wrong = n_models AS always_wrong, first(mistake ORDER BY n_alike DESC, mistake) AS mistaken_for,
+           avg(true_probability) AS mean_true_probability
+    FROM predicted GROUP BY sample_id, phase, true_class HAVING 2 * n_wrong > n_models"""

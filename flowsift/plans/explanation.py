@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.functions.sql import quoted
-from flowsift.models import shapley
+from flowsift.models import permutation, shapley
 from flowsift.models.serving import ServingModel
 from flowsift.runtime import spread
-from flowsift.schema import FLOW_ID
+from flowsift.schema import FLOW_ID, SEED
 from flowsift.sources.model_store import DEFAULT_VERSION, open_store
 from flowsift.sources.output import Output
 from flowsift.sources.tables import read_table
 
-__all__ = ["shap_values", "shap_importance"]
+__all__ = ["shap_values", "shap_importance", "permutation_importance"]
 
 
 def _holdout_inputs(spark: SparkSession, data_dir: str, model: ServingModel) -> DataFrame:
     flows = read_table(spark, data_dir, "holdout_flows")
-    return spread(flows.selectExpr(FLOW_ID, *map(quoted, model.features)), FLOW_ID)
+    return spread(flows.selectExpr(FLOW_ID, *map(quoted, model.measures)), FLOW_ID)
 
 
 def shap_values(
@@ -45,3 +45,17 @@ def shap_importance(
     model = open_store(spark, data_dir, registry_dir).load(version)
     ranked = shapley.importances(model, _holdout_inputs(spark, data_dir, model), class_index)
     return Output(spark, output_dir).write_table("importance", ranked)
+
+
+def permutation_importance(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    version: str = DEFAULT_VERSION,
+    repeats: int = 10,
+    registry_dir: str | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """Rank a model's inputs by how far its macro F1 on the holdout flows falls when each is shuffled."""
+    model = open_store(spark, data_dir, registry_dir).load(version)
+    return permutation.importances(model, read_table(spark, data_dir, "holdout_flows"), repeats, seed)

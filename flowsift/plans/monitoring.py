@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from flowsift.errors import MissingInputError
 from flowsift.functions.sql import array
@@ -16,6 +17,7 @@ from flowsift.sources.tables import read_table
 __all__ = [
     "parse_logged_features", "flagged_predictions", "log_tail", "service_metrics", "dashboard_tables",
     "hourly_activity", "label_shift", "accuracy_report", "monitor_alerts", "psi_drift", "ks_drift", "drift_report",
+    "search_prediction_log",
 ]
 
 MIN_DRIFT_REQUESTS = 100
@@ -45,9 +47,32 @@ def flagged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction_log.once(_log(spark, data_dir).where("drift_warning"), "logged_at", "label", "confidence")
 
 
-def log_tail(spark: SparkSession, data_dir: str, *, size: int = 200) -> DataFrame:
-    """Show the latest logged calls, failed ones included."""
-    return prediction_log.latest(_log(spark, data_dir).drop("features_json"), size)
+def log_tail(spark: SparkSession, data_dir: str, *, size: int = 200, hours: int | None = None) -> DataFrame:
+    """Show the latest logged calls, failed ones included, optionally of the log's last ``hours`` only."""
+    log = _log(spark, data_dir).drop("features_json")
+    return prediction_log.latest(log if hours is None else prediction_log.within_last(log, hours), size)
+
+
+def search_prediction_log(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    hours: int = monitoring.RECENT_HOURS,
+    label: str | None = "SynFlood",
+    model_version: str | None = None,
+    drift_warning: bool | None = None,
+    page_size: int = 200,
+) -> DataFrame:
+    """List all calls of the log's last 1 to 168 ``hours`` that match the filters, newest first and in pages.
+
+    A filter keeps exactly the given value, or everything if it is None.
+    """
+    monitoring.require_window(hours)
+    found = prediction_log.within_last(_log(spark, data_dir), hours)
+    for name, wanted in {"label": label, "model_version": model_version, "drift_warning": drift_warning}.items():
+        if wanted is not None:
+            found = found.where(F.col(name) == wanted)
+    return prediction_log.newest_first(found).selectExpr("*", f"(place - 1) div {int(page_size)} + 1 AS page")
 
 
 def service_metrics(spark: SparkSession, data_dir: str, *, window: int = monitoring.LATENCY_WINDOW) -> DataFrame:
@@ -134,9 +159,9 @@ def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_baselines(store: ModelStore, version: str) -> dict[str, drift.Baseline]:
-    """The baselines of those of a version's inputs that have one."""
+    """The baselines of those measures sent to a version that have one."""
     baselines = store.baselines(version)
-    return {name: baselines[name] for name in store.features(version) if name in baselines} if baselines else {}
+    return {name: baselines[name] for name in store.measures(version) if name in baselines} if baselines else {}
 
 
 def report_drift(

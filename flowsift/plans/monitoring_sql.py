@@ -146,3 +146,8 @@ def baseline_drift(min_requests: int) -> str:
 
 
 BASELINE_DRIFT = baseline_drift(100)
+
+RECENT_FLOOD_CALLS = f"""
+    SELECT *, row_number() OVER (ORDER BY logged_at DESC, request_id DESC) AS place, (place - 1) // 200 + 1 AS page
+    FROM ({LOGGED_ONCE})
+    WHERE label = 'SynFlood' AND logged_at >= (SELECT max(logged_at) FROM prediction_log) - INTERVAL 24 HOURS"""
