@@ -3,6 +3,7 @@
 import math
 import pickle
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -11,12 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.operators.lookup import Lookup, attach
-from flowsift.runtime import task_count
+from flowsift.runtime import apply_defaults, spread, task_count
 
 Summary = TypeVar("Summary")
+# Spark's default of 64 MB is held several times over, off the heap, by the JVM and by each Python worker.
+TEXT_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(6 * 2**20)}
 _FAN_IN = 16
 
 
+def for_text_work(scan: DataFrame) -> DataFrame:
+    """A scan of documents shared among all cores, in a session that has :data:`TEXT_DEFAULTS` where it set nothing."""
+    apply_defaults(scan.sparkSession, TEXT_DEFAULTS)
+    return spread(scan, "doc_id")
+
+
 def wrapped(frame: DataFrame, **working: Column) -> DataFrame:
     """Each row as one struct, ``row``, beside the ``working`` columns; so no name of the caller's can clash."""
     return frame.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in working.items()])
@@ -62,17 +71,21 @@ def reduce_partitions(
 ) -> Summary:
     """Summarise each partition in plain arrays of bounded size, and merge the summaries in a tree.
 
-    The summary of no batches must be neutral; it is the result for an empty table.
+    The summary of no batches must be neutral; it is the result for an empty table. Merging stays with the Arrow
+    workers, because an RDD's ``treeAggregate`` would leave a second set of Python processes on every executor.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"summary": [pickle.dumps(summarise(batches))]})
 
-    def combine(left: Summary | None, right: Summary | None) -> Summary | None:
-        return right if left is None else left if right is None else merge(left, right)
-
-    n_mergers = math.ceil(task_count(frame.sparkSession) / _FAN_IN)
-    packed = frame.mapInArrow(emit, "summary binary").repartition(n_mergers)
-    summaries = packed.rdd.map(lambda row: pickle.loads(row.summary))
-    total = summaries.treeAggregate(None, combine, combine, depth=max(1, math.ceil(math.log(n_mergers, _FAN_IN))))
-    return summarise(iter(())) if total is None else total
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"])
+        if (first := next(parts, None)) is not None:
+            yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, parts, first))]})
+
+    summaries, n_tasks = frame.mapInArrow(emit, "summary binary"), max(task_count(frame.sparkSession), 2)
+    while n_tasks > 1:
+        n_tasks = math.ceil(n_tasks / _FAN_IN)
+        summaries = summaries.repartition(n_tasks).mapInArrow(combine, summaries.schema)
+    total = summaries.collect()
+    return pickle.loads(total[0].summary) if total else summarise(iter(()))

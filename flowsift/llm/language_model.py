@@ -24,13 +24,13 @@ from flowsift.llm.arrays import ABSENT, HashTable, offsets, row_sums
 from flowsift.llm.frames import reduce_partitions, share
 from flowsift.llm.gru import MAX_LANES, initial_weights, log_likelihoods, train
 from flowsift.llm.learning import Adam, Weights
-from flowsift.llm.text import chunks, small_batches, words
+from flowsift.llm.text import small_batches, words
 from flowsift.runtime import stage
 
 SMOOTHING = 0.1
 _END = np.uint64(1)
 _COMBINED_WORDS = 2**20
-_SCORED_BYTES = 2**25
+_SCORED_TOKENS = 5_000_000
 _MIN_LANES, _TOKENS_PER_LANE = 16, 1024
 
 
@@ -156,16 +156,26 @@ def _train(texts: DataFrame, lexicon: Broadcast, weights: Weights, settings: Set
     return weights
 
 
-def _score_batch(batch: pa.RecordBatch, lexicon: _Lexicon, weights: Weights) -> pa.RecordBatch:
-    """Each document's sums with all ``rare`` words taken as unseen, and the list of those words."""
-    log_masses, parts = np.log10(lexicon.masses), []
-    for chunk in chunks(batch["text"]):
-        keys, ranks, symbols, sizes = lexicon.read(batch["text"][chunk])
+def _score_batches(batches: Iterator[pa.RecordBatch], lexicon: _Lexicon, weights: Weights) -> Iterator[pa.RecordBatch]:
+    """Texts are reduced to symbols as they come, and run through the network in lots that keep its lanes full."""
+    log_masses, lot, n_tokens = np.log10(lexicon.masses), [], 0
+    for batch in small_batches(batches):
+        keys, ranks, symbols, sizes = lexicon.read(batch["text"])
         sums = [row_sums(values, sizes) for values in (ranks == ABSENT, lexicon.log_counts[ranks], log_masses[symbols])]
-        parts.append((symbols, sizes, keys[ranks == ABSENT].view(np.int64), *sums))
-    symbols, sizes, rare, n_rare, log_counts, log_mass = map(np.concatenate, zip(*parts))
+        doc_ids = np.array(batch["doc_id"].to_pylist(), object)
+        lot.append((doc_ids, symbols, sizes, keys[ranks == ABSENT].view(np.int64), *sums))
+        if (n_tokens := n_tokens + len(symbols)) >= _SCORED_TOKENS:
+            yield _score_lot(lot, weights)
+            lot, n_tokens = [], 0
+    if lot:
+        yield _score_lot(lot, weights)
+
+
+def _score_lot(lot: list[tuple[np.ndarray, ...]], weights: Weights) -> pa.RecordBatch:
+    """Each document's sums with all ``rare`` words taken as unseen, and the list of those words."""
+    doc_ids, symbols, sizes, rare, n_rare, log_counts, log_mass = map(np.concatenate, zip(*lot))
     return pa.record_batch({
-        "doc_id": batch["doc_id"],
+        "doc_id": pa.array(doc_ids, pa.int64()),
         "n_tokens": sizes,
         "n_frequent": sizes - n_rare,
         "log_counts": log_counts,
@@ -215,8 +225,7 @@ class LanguageModel:
         lexicon, weights = self.lexicon, self.weights
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches, _SCORED_BYTES):
-                yield _score_batch(batch, lexicon.value, weights)
+            return _score_batches(batches, lexicon.value, weights)
 
         schema = "doc_id long, n_tokens long, n_frequent long, log_counts double, log_context double, rare array<long>"
         scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score_batches, schema)

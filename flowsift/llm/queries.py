@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flowsift.llm import chat
 from flowsift.llm.decontamination import flag_contaminated
 from flowsift.llm.embedding_dedup import near_duplicate_vectors
+from flowsift.llm.frames import for_text_work
 from flowsift.llm.language_model import LanguageModel
 from flowsift.llm.line_dedup import remove_repeated_lines
 from flowsift.llm.packing import pack_documents
@@ -14,7 +15,7 @@ from flowsift.llm.quality import QualityClassifier
 from flowsift.llm.sharding import shard_documents, write_shards
 from flowsift.llm.simhash import near_duplicate_classes
 from flowsift.llm.token_counts import TokenCounter
-from flowsift.runtime import scratch_folder, spread
+from flowsift.runtime import scratch_folder
 from flowsift.sources.tables import read_table
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -23,7 +24,7 @@ QUALITY_FOLDS, LANGUAGE_MODEL_FOLDS = 5, 10
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+    return for_text_work(read_table(spark, data_dir, "documents"))
 
 
 def is_held_out(n_folds: int) -> Column:
