@@ -8,23 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.llm.decontamination import flag_contaminated
-from flowsift.llm.frames import unwrapped, wrapped
+from flowsift.llm.frames import for_text_work, unwrapped, wrapped
 from flowsift.llm.line_dedup import remove_repeated_lines
 from flowsift.llm.quality import THRESHOLD, QualityClassifier
 from flowsift.llm.queries import QUALITY_FOLDS, is_held_out, piece_digests
 from flowsift.llm.simhash import drop_near_duplicates
-from flowsift.runtime import spread, stage
+from flowsift.runtime import stage
 from flowsift.sources.tables import read_table
 
 
 def _beside_own_columns(docs: DataFrame) -> DataFrame:
     """Id and text beside the whole row, whose columns an operator's outputs then cannot replace."""
-    return wrapped(spread(docs, "doc_id"), doc_id=F.col("doc_id"), text=F.col("text"))
+    return wrapped(for_text_work(docs), doc_id=F.col("doc_id"), text=F.col("text"))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier learned from ``labels`` rejects. Each row is judged by its text alone, null as empty."""
-    docs = spread(docs, "doc_id")
+    docs = for_text_work(docs)
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out(QUALITY_FOLDS))
     return docs.where(QualityClassifier.fit(docs, labels).score() >= THRESHOLD)
 
@@ -43,7 +43,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each SimHash class. Repeated rows are one class, and so are all wordless texts."""
-    return drop_near_duplicates(spread(docs, "doc_id"), shingle_words=3, max_distance=3)
+    return drop_near_duplicates(for_text_work(docs), shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row, null texts as empty, into the pieces of sequences of 2048 tokens, with their ids."""
-    return piece_digests(spread(docs, "doc_id"))
+    return piece_digests(for_text_work(docs))
 
 
 STAGES = [
