@@ -25,7 +25,7 @@ from flowsift.plans.selection import assess_features
 from flowsift.plans.serving import score_requests
 from flowsift.plans.steps import RunRecord
 from flowsift.plans.training import compare_families
-from flowsift.plans.tuning import Tuner
+from flowsift.plans.tuning import MAX_TRAIN_ROWS, Tuner
 from flowsift.runtime import small_table
 from flowsift.schema import EXPORT_COLUMNS, FLOW_ID, SEED, measure_columns
 from flowsift.sources.model_store import Registry
@@ -57,7 +57,7 @@ class LifecycleSettings:
     forest_space: search.Space = field(default_factory=SERVABLE_FORESTS.copy)
     boosting_space: search.Space = field(default_factory=search.BOOSTING_GRID.copy)
     boosting_trials: int = 15
-    max_search_rows: int | None = 10_000
+    max_search_rows: int | None = MAX_TRAIN_ROWS
     version: str = "v1"
     seed: int = SEED
 
