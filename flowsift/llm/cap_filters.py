@@ -14,7 +14,8 @@ from flowsift.llm.arrays import mix, offsets, ranges
 
 FILTERS_PER_VECTOR = 256
 _MIN_BLOCK_WIDTH, _MIN_DIRECTIONS, _MAX_DIRECTIONS = 16, 64, 1024
-_SHARE_ABOVE_HEIGHT = 0.5
+# A higher cap needs more codes for the same recall, but fewer filters in all.
+_SHARE_ABOVE_HEIGHT = 0.2
 _TRIAL_PAIRS, _TRIAL_CODES = 1000, 3
 
 
