@@ -80,7 +80,8 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = "which lighthouse keeper of the northern skerries first charted the tidal caves below the old harbour"
     loose = "name the lighthouse keeper from those northern skerries who charted all tidal caves under an old harbour"
     benchmark = small_table(spark, [(1, question, "Orla Venn")], "item_id long, text string, solution string")
-    docs = documents(spark, enumerate([f"{loose}? It was Venn, Orla.", f"{loose}? Nobody knows.", "Orla Venn", question]))
+    texts = [f"{loose}? It was Venn, Orla.", f"{loose}? Nobody knows.", "Orla Venn", question]
+    docs = documents(spark, enumerate(texts))
     assert bag(find_leaks(docs, benchmark, "solution"), "doc_id", "has_answer") == {(0, True): 1, (3, False): 1}
 
 

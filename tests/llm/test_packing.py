@@ -47,7 +47,8 @@ def test_odd_rows_make_the_round_trip(odd_docs, odd_rows, ids_of):
     assert [piece.curve_key for piece in pieces] == sorted(piece.curve_key for piece in pieces)
 
     sequences = assemble_sequences(packed, 500).orderBy("sequence_id").collect()
-    assert b"".join(row.ids for row in sequences) == b"".join(piece.ids for piece in pieces) + bytes(-n_tokens % 500 * 4)
+    padding = bytes(-n_tokens % 500 * 4)
+    assert b"".join(row.ids for row in sequences) == b"".join(piece.ids for piece in pieces) + padding
 
 
 def test_neighbours_are_alike_however_the_input_is_partitioned(spark, data_dir):

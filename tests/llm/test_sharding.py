@@ -38,7 +38,8 @@ def test_leaves_reach_the_target_despite_ties(skewed):
 
 
 def test_cuts_are_weighted_medians_of_the_widest_dimension(spark):
-    grid = spark.range(400).selectExpr("id AS doc_id", "lpad(id, 9) AS text", "id % 20 AS x", "id div 20 AS y", "1 AS z")
+    axes = "id % 20 AS x", "id div 20 AS y", "1 AS z"
+    grid = spark.range(400).selectExpr("id AS doc_id", "lpad(id, 9) AS text", *axes)
     placed = shard_documents(grid, ["z", "x", "y"], n_shards=4)
     assert all(row.shard == 2 * (row.x >= 10) + (row.y >= 10) for row in placed.collect())
     again = shard_documents(grid.repartition(3), ["z", "x", "y"], n_shards=4)
@@ -46,7 +47,8 @@ def test_cuts_are_weighted_medians_of_the_widest_dimension(spark):
 
 
 def test_odd_rows_are_all_written(odd_docs, odd_rows, tmp_path, as_if_large):
-    stored = write_shards(shard_documents(odd_docs, ["lang", "source", "n_chars"], n_shards=3), str(tmp_path / "shards"))
+    sharded = shard_documents(odd_docs, ["lang", "source", "n_chars"], n_shards=3)
+    stored = write_shards(sharded, str(tmp_path / "shards"))
     expected = Counter((i, text, len((text or "").encode()) + 1, "mine") for i, text in odd_rows)
     assert bag(stored, "doc_id", "text", "size", "part") == expected
     assert_gapless(stored.select("shard", "slot").toArrow().to_pandas())
