@@ -32,7 +32,8 @@ def test_calibration_equals_the_definition_across_many_ranges(spark, tmp_path, o
     rows += [(no, "m", "test", None, no % 3 if no else None, list(shares)) for no, shares in enumerate(tested)]
     rows += [(900, "m", "cv", 0, None, [1.0, 0.0, 0.0]), (901, "m", "test", None, 1, None)]
     rows += [(0, "unfitted", "test", None, 0, [0.5, 0.25, 0.25]), (1, "unfitted", "train", None, 2, [0.5, 0.5, 0.0])]
-    result = evaluation.calibrate_probabilities(spark, add_rows(tmp_path, "eval_scores", SCORE_SCHEMA, rows), output.folder)
+    folder = add_rows(tmp_path, "eval_scores", SCORE_SCHEMA, rows)
+    result = evaluation.calibrate_probabilities(spark, folder, output.folder)
 
     mapped = np.column_stack([isotonic(fitted[:, k], truth == k, tested[:, k]) for k in range(3)])
     expected = mapped / mapped.sum(axis=1, keepdims=True)
@@ -101,7 +102,8 @@ def test_the_baseline_of_the_permutations_is_that_of_the_comparison(spark, data_
 def test_no_version_passes_without_test_rows_or_production(spark, data_dir, tmp_path):
     folder = link_tables(tmp_path, data_dir, *MODEL_TABLES, "predict_requests")
     read_table(spark, data_dir, "holdout_flows").limit(0).write.parquet(f"{folder}/holdout_flows.parquet")
-    assert {row[2:7] for row in release.compare_model_versions(spark, folder).collect()} == {(0, None, None, None, False)}
+    compared = release.compare_model_versions(spark, folder).collect()
+    assert {row[2:7] for row in compared} == {(0, None, None, None, False)}
     with pytest.raises(UnknownModelError, match="v9"):
         release.compare_model_versions(spark, folder, production="v9")
 
@@ -112,5 +114,6 @@ def test_no_version_passes_without_test_rows_or_production(spark, data_dir, tmp_
 def test_the_latest_order_for_a_stored_version_is_in_service(spark, data_dir, tmp_path, orders, serving):
     link_tables(tmp_path, data_dir, *MODEL_TABLES)
     rows = [(no, DAY + timedelta(hours=at), version) for no, at, version in orders]
-    folder = add_rows(tmp_path, "model_reloads", "reload_id long, reloaded_at timestamp_ntz, model_version string", rows)
+    schema = "reload_id long, reloaded_at timestamp_ntz, model_version string"
+    folder = add_rows(tmp_path, "model_reloads", schema, rows)
     assert rows_of(release.model_info(spark, folder).where("is_serving"), "model_version") == [(serving,)]
