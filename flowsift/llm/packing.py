@@ -21,7 +21,8 @@ from flowsift.runtime import stage
 
 HASHED_FEATURES = 1024
 _CURVE_BITS, _TIE_BITS = 40, 22
-_DOCUMENTS_PER_RANGE = 100
+# Ranges between random boundaries differ much in size, so a task should get many.
+_DOCUMENTS_PER_RANGE = 10
 _ID_BYTES, _PIECES_AT_ONCE = 4, 512
 
 
