@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.functions.sql import array, number, quoted, text, with_expressions
@@ -16,6 +16,7 @@ from flowsift.operators.lookup import Lookup, attach
 from flowsift.operators.ordering import ranks
 from flowsift.runtime import checkpoint, concurrently
 from flowsift.schema import FLOW_ID
+from flowsift.sources import files
 
 MAX_ONEHOT_CATEGORIES = 10
 # The category that stands for null in an indexed column.
@@ -73,6 +74,23 @@ class CategoryEncoder:
         }
         return with_expressions(self.apply(frame), flags).drop(*self.flagged)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the indexes, which grow with train, as tables, and the rest as a JSON document."""
+        for position, (lookup, _) in enumerate(self.indexed.values()):
+            lookup.save(spark, f"{path}/indexes/{position}")
+        sizes = {name: n_categories for name, (_, n_categories) in self.indexed.items()}
+        files.write_json(spark, f"{path}/categories.json", {"flagged": self.flagged, "indexed": sizes})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CategoryEncoder":
+        """Read what :meth:`save` wrote."""
+        document = files.read_json(spark, f"{path}/categories.json")
+        indexed = {
+            name: (Lookup.load(spark, f"{path}/indexes/{position}"), n_categories)
+            for position, (name, n_categories) in enumerate(document["indexed"].items())
+        }
+        return cls(document["flagged"], indexed)
+
 
 def _index_table(categories: DataFrame, name: str) -> tuple[Lookup, int]:
     distinct = categories.selectExpr(f"coalesce(category, {text(NULL_CATEGORY)}) AS category").distinct()
@@ -117,3 +135,17 @@ class TargetEncoder:
         overall = array(map(number, self.overall))
         rates = {name: f"coalesce({quoted(name)}[{fold}], {overall}[{fold}])" for name in self.lookups}
         return with_expressions(attach(frame, *self.lookups.values(), salt_by=FLOW_ID), rates)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the means by category, which grow with train, as tables, and the rest as a JSON document."""
+        for position, lookup in enumerate(self.lookups.values()):
+            lookup.save(spark, f"{path}/means/{position}")
+        document = {"folds": self.folds, "columns": list(self.lookups), "overall": self.overall}
+        files.write_json(spark, f"{path}/target_means.json", document)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TargetEncoder":
+        """Read what :meth:`save` wrote."""
+        document = files.read_json(spark, f"{path}/target_means.json")
+        lookups = {name: Lookup.load(spark, f"{path}/means/{no}") for no, name in enumerate(document["columns"])}
+        return cls(document["folds"], lookups, document["overall"])

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.functions.sql import quoted
 from flowsift.runtime import checkpoint, task_count
+from flowsift.sources import files
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _FIELD_BYTES = 16
@@ -41,6 +42,16 @@ class Lookup:
         """Measure a table that is already stored."""
         return cls(table, key, _table_bytes(table))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the table as Parquet, with its key and size, into a new folder."""
+        self.table.write.parquet(f"{path}/table")
+        files.write_json(spark, f"{path}/lookup.json", {"key": self.key, "n_bytes": self.n_bytes})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Lookup":
+        """Read what :meth:`save` wrote."""
+        return cls(spark.read.parquet(f"{path}/table"), **files.read_json(spark, f"{path}/lookup.json"))
+
 
 def _table_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"coalesce(sum({row_bytes(table)}), 0)").first()[0]

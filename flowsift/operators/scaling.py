@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.errors import require_choice
 from flowsift.functions.numeric import measure
 from flowsift.functions.sql import number, with_expressions
 from flowsift.operators.distribution import Distribution, column_moments
+from flowsift.sources import files
 
 SCALING_METHODS = ("standard", "minmax", "robust")
 
@@ -43,3 +44,12 @@ class Scaler:
     def apply(self, frame: DataFrame) -> DataFrame:
         """Replace the fitted columns by their scaled values."""
         return with_expressions(frame, self.expressions())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the parameters as a JSON document in the folder ``path``."""
+        files.write_json(spark, f"{path}/scaling.json", self.parameters)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Scaler":
+        """Read what :meth:`save` wrote."""
+        return cls({name: tuple(pair) for name, pair in files.read_json(spark, f"{path}/scaling.json").items()})
