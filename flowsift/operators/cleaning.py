@@ -12,7 +12,7 @@ from flowsift.functions.sql import quoted, with_expressions
 from flowsift.operators import imputation, outliers
 from flowsift.operators.distribution import Distribution
 from flowsift.operators.narrowing import narrowest_type
-from flowsift.operators.profiling import MAX_MISSING_SHARE, count_gaps, present_cells
+from flowsift.operators.profiling import MAX_MISSING_SHARE, gaps_and_distribution, present_cells
 from flowsift.runtime import concurrently
 from flowsift.schema import FLOW_ID, HOSTILE_FLAG, floating_columns, measure_columns, text_columns, whole_columns
 from flowsift.sources import files
@@ -96,16 +96,16 @@ class Cleaner:
 
     @classmethod
     def fit(cls, flows: DataFrame, settings: CleaningSettings = CleaningSettings()) -> "Cleaner":
-        """Learn from ``flows``. Bounds describe the filled columns, which are derived from the value counts."""
-        gaps = count_gaps(flows)
+        """Learn from ``flows``. Gaps, fills and the bounds of the filled measures all come from one count of values."""
+        (gaps, counted), modes = concurrently(
+            flows.sparkSession,
+            lambda: gaps_and_distribution(flows, measure_columns(flows)),
+            lambda: imputation.text_fills(flows, text_columns(flows), settings.text_strategy),
+        )
         sparse = gaps.sparse_columns(settings.max_missing_share)
         kept = flows.drop(*sparse)
         measures, integral = measure_columns(kept), set(whole_columns(kept))
-        distribution, texts = concurrently(
-            flows.sparkSession,
-            lambda: Distribution.of(kept, measures),
-            lambda: imputation.text_fills(kept, text_columns(kept), settings.text_strategy),
-        )
+        distribution, texts = counted.only(measures), {name: modes[name] for name in modes if name not in sparse}
         numbers = imputation.numeric_fills(kept, measures, settings.numeric_strategy, distribution)
         filled = distribution.filled(numbers)
         bounds = settings.bounds(filled)

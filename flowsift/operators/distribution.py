@@ -6,7 +6,7 @@ read from those counts, which stay on the cluster.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, reduce
@@ -50,8 +50,10 @@ class Moments(NamedTuple):
         return math.sqrt(self.squares / self.n)
 
 
-def long_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell: ``feature_no``, its position in ``columns``, and ``value``, null unless finite.
+def long_values(
+    frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), read: Callable[[str], str] = finite
+) -> DataFrame:
+    """One row per cell: ``feature_no``, its position in ``columns``, and ``value``, by default null unless finite.
 
     The columns are read a few at a time. From a columnar table, which ``frame`` should be, that costs no extra
     input; it keeps each stage within generated code, and lets several cores share one row group.
@@ -60,14 +62,16 @@ def long_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] =
 
     def some_cells(first: int) -> DataFrame:
         cells = frame.selectExpr(*kept, f"posexplode({vector(columns[first : first + COLUMNS_PER_READ])})")
-        return cells.selectExpr(*kept, f"{first} + pos AS feature_no", f"{finite('col')} AS value")
+        return cells.selectExpr(*kept, f"{first} + pos AS feature_no", f"{read('col')} AS value")
 
     return reduce(DataFrame.union, map(some_cells, range(0, max(len(columns), 1), COLUMNS_PER_READ)))
 
 
-def value_counts(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def value_counts(
+    frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), read: Callable[[str], str] = finite
+) -> DataFrame:
     """:func:`long_values` with equal rows merged and counted in ``n``."""
-    return long_values(frame, columns, keep).groupBy(*keep, "feature_no", "value").agg(F.expr("count(*) AS n"))
+    return long_values(frame, columns, keep, read).groupBy(*keep, "feature_no", "value").agg(F.expr("count(*) AS n"))
 
 
 def _named_moments(columns: Sequence[str], rows: Iterable[Row]) -> dict[str, Moments]:
@@ -126,6 +130,12 @@ class Distribution:
         """The counts without the missing values."""
         return self.counts.where("value IS NOT NULL")
 
+    def only(self, columns: Sequence[str]) -> "Distribution":
+        """The distribution of some of the columns, without another scan."""
+        places = array(str(columns.index(name)) if name in columns else "NULL" for name in self.columns)
+        renumbered = self.counts.withColumn("feature_no", F.expr(f"CAST({places} AS array<int>)[feature_no]"))
+        return Distribution(list(columns), renumbered.where("feature_no IS NOT NULL"))
+
     def filled(self, fills: Mapping[str, float]) -> "Distribution":
         """The distribution that the table would have with its gaps filled, without another scan."""
         fill = f"{array(number(fills.get(name)) for name in self.columns)}[feature_no]"

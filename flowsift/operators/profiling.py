@@ -9,10 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.functions.numeric import percentage, width_bin
+from flowsift.functions.numeric import finite, percentage, width_bin
 from flowsift.functions.sql import array, name_at, number, quoted, text
-from flowsift.operators.distribution import QUARTILES, Moments, long_values
+from flowsift.operators.distribution import QUARTILES, Distribution, Moments, long_values, value_counts
 from flowsift.operators.outliers import Quartiles
+from flowsift.runtime import checkpoint, concurrently
 from flowsift.schema import FLOW_ID, content_columns, floating_columns
 
 MAX_MISSING_SHARE = 0.5
@@ -82,6 +83,20 @@ def count_gaps(frame: DataFrame) -> Gaps:
     return Gaps(n_rows, missing, dict.fromkeys(cells, 0) | dict(zip(floating, infinite)))
 
 
+def gaps_and_distribution(frame: DataFrame, measures: Sequence[str]) -> tuple[Gaps, Distribution]:
+    """:func:`count_gaps` and the distribution of ``measures``, whose gaps are read off their value counts."""
+    counts, others = concurrently(
+        frame.sparkSession,
+        lambda: checkpoint(value_counts(frame, measures, read=lambda cell: f"nanvl({cell}, NULL)")),
+        lambda: count_gaps(frame.drop(*measures)),
+    )
+    zeros = dict.fromkeys(content_columns(frame), 0)
+    gaps = Gaps(others.n_rows, zeros | others.missing, zeros | others.infinite)
+    for feature_no, value, n in counts.where(f"{finite('value')} IS NULL").collect():
+        (gaps.missing if value is None else gaps.infinite)[measures[feature_no]] += n
+    return gaps, Distribution(list(measures), counts.withColumn("value", F.expr(finite("value"))))
+
+
 def summarise_columns(frame: DataFrame) -> DataFrame:
     """Per content column its type, gaps, exact number of distinct values and the first row's cell."""
     cells, kinds = present_cells(frame), dict(frame.dtypes)
