@@ -71,8 +71,8 @@ def read_options(config_file: str | None, assignments: Sequence[str]) -> dict[st
     return options
 
 
-def _parser(known: Mapping[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="flowsift", description="Spark jobs for a network-flow classifier.")
+def _parser(known: Mapping[str, Job], program: str, description: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in known.items():
         about = inspect.getdoc(job)
@@ -91,11 +91,15 @@ def _parser(known: Mapping[str, Job]) -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job; its result becomes the table ``result`` of the output folder. Returns the exit status."""
+    """Run one of the flow jobs. Returns the exit status."""
+    return run_command(jobs(), "flowsift", "Spark jobs for a network-flow classifier.", arguments)
+
+
+def run_command(known: Mapping[str, Job], program: str, description: str, arguments: Sequence[str] | None) -> int:
+    """Run one ``known`` job; its result becomes the table ``result`` of the output folder. Returns the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flowsift").setLevel(logging.INFO)
-    known = jobs()
-    parser = _parser(known)
+    parser = _parser(known, program, description)
     command = parser.parse_args(arguments)
     job, given = known[command.job], read_options(command.config, command.set)
     folders = {name: given.pop(name, None) for name in ("data", "output")}
