@@ -25,7 +25,7 @@ from flowsift.operators.imputation import filled_number
 from flowsift.operators.preprocessing import Preprocessing
 from flowsift.operators.trees import LEAF, Router
 
-MAX_SERVED_NODES = 500_000
+SERVED_NODES_SETTING, MAX_SERVED_NODES = "spark.flowsift.maxServedNodes", 500_000
 _NODE = np.dtype([("feature", "i4"), ("threshold", "f8"), ("left", "i4"), ("right", "i4"), ("cover", "i8")])
 _STORED_FIELDS = ("input_no", "threshold", "left_no", "right_no", "cover")
 
@@ -58,16 +58,17 @@ class Tree(NamedTuple):
         ]
 
 
-def require_servable(n_nodes: int) -> None:
-    """Reject a forest too large to be sent to every task."""
-    if n_nodes > MAX_SERVED_NODES:
-        raise TooLargeError(f"A served forest may have {MAX_SERVED_NODES} nodes; this one has {n_nodes}")
+def require_servable(spark: SparkSession, n_nodes: int) -> None:
+    """Reject a forest too large to be sent to every task, by the session's ``spark.flowsift.maxServedNodes``."""
+    limit = int(spark.conf.get(SERVED_NODES_SETTING, str(MAX_SERVED_NODES)))
+    if n_nodes > limit:
+        raise TooLargeError(f"A served forest may have {limit} nodes ({SERVED_NODES_SETTING}); this one has {n_nodes}")
 
 
 def export_trees(spark: SparkSession, forest: PipelineClassifier) -> list[Tree]:
     """The trees of a Spark ML forest, in the form in which they are stored and served."""
     nodes, shares = forest.node_arrays(spark)
-    require_servable(len(nodes))
+    require_servable(spark, len(nodes))
     roots, trees = np.flatnonzero(nodes["depth"] == 0), []
     for root, own, probabilities in zip(roots, np.split(nodes, roots[1:]), np.split(shares, roots[1:])):
         tree = own[list(_NODE.names)].astype(_NODE)

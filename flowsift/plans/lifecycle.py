@@ -26,7 +26,7 @@ from flowsift.plans.serving import score_requests
 from flowsift.plans.steps import RunRecord
 from flowsift.plans.training import compare_families
 from flowsift.plans.tuning import MAX_TRAIN_ROWS, Tuner
-from flowsift.runtime import small_table
+from flowsift.runtime import small_table, temporary_stages
 from flowsift.schema import EXPORT_COLUMNS, FLOW_ID, SEED, measure_columns
 from flowsift.sources.model_store import Registry
 from flowsift.sources.output import Output
@@ -170,6 +170,7 @@ class _Lifecycle:
         return read_table(self.spark, self.data_dir, "holdout_flows")
 
 
+@temporary_stages()
 def raw_flows_to_monitored_model(
     spark: SparkSession,
     data_dir: str,

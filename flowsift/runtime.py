@@ -5,7 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 
@@ -19,7 +20,7 @@ from flowsift.errors import TooLargeError
 from flowsift.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_COLLECTED_ROWS = 100_000
+COLLECTED_ROWS_SETTING, MAX_COLLECTED_ROWS = "spark.flowsift.maxCollectedRows", 100_000
 MAX_CONCURRENT_JOBS = 8
 MIN_TASK_ROWS = 50_000
 
@@ -33,6 +34,8 @@ APPLICATION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def build_session(name: str = "flowsift", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults; ``settings`` take precedence."""
@@ -75,10 +78,20 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: for wide tables whose readers each need a few columns.
 
-    The copy is removed when the application ends, since a lazy result may read it until then.
+    The copy is removed at the end of the enclosing :func:`temporary_stages`, or else when the application ends.
     """
-    spark = frame.sparkSession
+    return _store(frame, _stage_folder(frame.sparkSession))
+
+
+def _stage_folder(spark: SparkSession) -> str:
     path = scratch_folder(spark, "stage")
+    if (removals := _removals.get()) is not None:
+        removals.callback(_remove_own, spark, path)
+    return path
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    spark = frame.sparkSession
     frame.write.parquet(path)
     filesystem, location = files.resolve(spark, path)
     filesystem.deleteOnExit(location)
@@ -100,6 +113,31 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         _remove_own(spark, path)
 
 
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove what a block or decorated function staged when it ends, so no lazy result of it may read that."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
+class RollingTable:
+    """The latest ``frame`` of a series of steps, each of which is staged and replaces the one before."""
+
+    def __init__(self, start: DataFrame):
+        self.frame, self._path = start, None
+
+    def advance(self, step: Callable[[DataFrame], DataFrame]) -> None:
+        """Stage ``step(frame)``, then remove what the step staged and the earlier result, but never ``start``."""
+        spark = self.frame.sparkSession
+        path = _stage_folder(spark)
+        with temporary_stages():
+            self.frame = _store(step(self.frame), path)
+        if self._path:
+            _remove_own(spark, self._path)
+        self._path = path
+
+
 class RollingState:
     """The cached state of an iterative job, checkpointed every ``interval`` steps.
 
@@ -166,15 +204,21 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
 def concurrently(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, in the caller's job group; results keep their order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(call)) for call in calls]
         return [call.result() for call in pending]
 
 
-def collect_bounded(frame: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
-    """All rows of a table that ought to be small. More than ``limit`` is an error, never a silent cut."""
+def collect_bounded(frame: DataFrame, what: str, limit: int | None = None) -> list[Row]:
+    """All rows of a table that ought to be small. More than ``limit`` is an error, never a silent cut.
+
+    Without a ``limit``, the session's ``spark.flowsift.maxCollectedRows`` applies.
+    """
+    advice = f"; raise {COLLECTED_ROWS_SETTING}" if limit is None else ""
+    if limit is None:
+        limit = int(frame.sparkSession.conf.get(COLLECTED_ROWS_SETTING, str(MAX_COLLECTED_ROWS)))
     rows = frame.take(limit + 1)
     if len(rows) > limit:
-        raise TooLargeError(f"Expected at most {limit} {what}")
+        raise TooLargeError(f"Expected at most {limit} {what}{advice}")
     return rows
 
 

@@ -65,7 +65,7 @@ class ModelTables:
         n_nodes = trees.selectExpr("sum(size(nodes))").first()[0]
         if not n_nodes:
             raise UnknownModelError(f"Model version {version!r} has no trees in {self.data_dir}")
-        require_servable(n_nodes)
+        require_servable(self.spark, n_nodes)
         return [Tree.from_stored(nodes) for nodes in trees.toArrow().sort_by("tree_no")["nodes"].to_pylist()]
 
 
@@ -83,7 +83,7 @@ class Registry:
         """Store a version's model, preprocessing, scaler, class names, baselines and metrics."""
         if not re.fullmatch(r"\w[\w .-]*", model.version):
             raise ValueError(f"{model.version!r} cannot be the name of a folder")
-        require_servable(sum(len(tree.nodes) for tree in model.trees))
+        require_servable(self.spark, sum(len(tree.nodes) for tree in model.trees))
         documents = {
             "trees": [tree.to_stored() for tree in model.trees],
             "scaler": [one._asdict() for one in model.inputs],

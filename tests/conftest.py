@@ -2,14 +2,15 @@
 
 import contextlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from flowsift.operators import lookup, ordering
-from flowsift.runtime import CHECKPOINT_SETTING, build_session
+from flowsift.runtime import CHECKPOINT_SETTING, build_session, shared_folder
+from flowsift.sources import files
 from flowsift.sources.output import Output
 
 
@@ -62,3 +63,11 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make a few rows take the paths of a huge table: many buckets, and no lookup small enough to broadcast."""
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(ordering, "MIN_BUCKET_ROWS", 5)
+
+
+@pytest.fixture
+def new_copies(spark: SparkSession) -> Callable[[], set[str]]:
+    """Lists the copies that were staged since the test began and still exist."""
+    pattern = f"{shared_folder(spark)}/stage-*"
+    earlier = set(files.matching(spark, pattern))
+    return lambda: set(files.matching(spark, pattern)) - earlier
