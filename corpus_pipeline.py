@@ -4,6 +4,8 @@ Each stage is a function of a session, the documents that the stage before it ke
 tables. All but the last return the columns that they were given, and no rows give none.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from flowsift.llm.line_dedup import remove_repeated_lines
 from flowsift.llm.quality import THRESHOLD, QualityClassifier
 from flowsift.llm.queries import QUALITY_FOLDS, is_held_out, piece_digests
 from flowsift.llm.simhash import drop_near_duplicates
-from flowsift.runtime import stage
+from flowsift.runtime import RollingTable
 from flowsift.sources.tables import read_table
 
 
@@ -67,8 +69,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to shared storage and read back by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``. Each result is written to shared storage and read back by the next.
+
+    A result is removed as soon as the next one is complete, so only the last remains.
+    """
+    corpus = RollingTable(read_table(spark, sf_dir, "documents"))
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+        corpus.advance(partial(apply, spark, sf_dir=sf_dir))
+    return corpus.frame

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flowsift.llm.frames import looked_up
 from flowsift.operators.lookup import Lookup, attach
-from flowsift.runtime import stage
+from flowsift.runtime import RollingTable
 
 
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,15 +36,21 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.agg(F.expr("max(is_child) = 1 AND count(*) > 1 AS is_inner")).where("is_inner").isEmpty()
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    """A large-star step and then a small-star step."""
+    large = _with_lowest(edges, "parent").selectExpr("node", "coalesce(lowest, parent) AS parent")
+    small = _with_lowest(large, "node").selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
+    return small.distinct()
+
+
 def roots(links: DataFrame) -> DataFrame:
     """From links ``node, other``: each ``node`` that reaches a smaller one, and the smallest of those, ``root``."""
-    edges = links.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS parent")
-    edges = stage(edges.distinct())
-    while not _are_stars(edges):
-        large = _with_lowest(edges, "parent").selectExpr("node", "coalesce(lowest, parent) AS parent")
-        small = _with_lowest(large, "node").selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
-        edges = stage(small.distinct())
-    return edges.withColumnRenamed("parent", "root")
+    downward = links.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS parent")
+    edges = RollingTable(downward)
+    edges.advance(lambda repeated: repeated.distinct())
+    while not _are_stars(edges.frame):
+        edges.advance(_contracted)
+    return edges.frame.withColumnRenamed("parent", "root")
 
 
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:

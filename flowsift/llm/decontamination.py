@@ -26,7 +26,7 @@ from flowsift.llm.latent import (
     terms_of,
 )
 from flowsift.llm.text import small_batches
-from flowsift.runtime import small_table, stage
+from flowsift.runtime import small_table, stage, temporary_stages
 
 EXCERPT_WORDS = 64
 _SCORES_AT_ONCE, _CANDIDATES_AT_ONCE = 2**18, 2**11
@@ -171,6 +171,7 @@ def _blocks(benchmark: DataFrame, answer: str | None, block_bytes: int) -> Itera
         yield rows.sort_by([(name, "ascending") for name in items.columns])
 
 
+@temporary_stages()
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, answer: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:

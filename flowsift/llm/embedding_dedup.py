@@ -18,7 +18,7 @@ from flowsift.llm.cap_filters import CapFilters
 from flowsift.llm.components import spanning_stars, with_component_ids
 from flowsift.llm.frames import digest, looked_up, share
 from flowsift.llm.tiles import tiled, whole_tiles
-from flowsift.runtime import spread, stage
+from flowsift.runtime import spread, stage, temporary_stages
 
 PART_ROWS = 512
 _DECODED_AT_ONCE = 256
@@ -86,6 +86,7 @@ def _verify(rows: pa.RecordBatch, bounds: np.ndarray, width: int, min_cosine: fl
     return pa.record_batch({"node": nodes, "other": others, "n_links": n_links}).filter(n_links > 0)
 
 
+@temporary_stages()
 def near_duplicate_vectors(
     vectors: DataFrame,
     min_cosine: float = 0.95,

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.llm.frames import digest, looked_up, unwrapped, wrapped
-from flowsift.runtime import stage
+from flowsift.runtime import stage, temporary_stages
 
 WINDOW_LINES = 3
 
@@ -42,6 +42,7 @@ def _n_lines(text: Column) -> Column:
     return F.coalesce(F.array_size(F.split(text, "\n")), F.lit(0)).cast("long")
 
 
+@temporary_stages()
 def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
     """Remove from ``text`` every line that lies in a later occurrence of a window of ``window_lines`` lines.
 

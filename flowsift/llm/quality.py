@@ -16,7 +16,7 @@ from flowsift.llm.attention import Reading, fit_attention
 from flowsift.llm.frames import unwrapped, wrapped
 from flowsift.llm.learning import Weights
 from flowsift.llm.text import chunks, flat_bytes, words
-from flowsift.runtime import stage
+from flowsift.runtime import stage, temporary_stages
 
 PASSAGE_BYTES = 512
 THRESHOLD = 0.3
@@ -52,6 +52,7 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.hstack(features, dtype=np.float32), counts
 
 
+@temporary_stages()
 def _training_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int, seed: int) -> pa.Table:
     """The first labelled documents in a seeded random order, as many as both bounds allow."""
     agreed = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))

@@ -26,7 +26,7 @@ from flowsift.llm.frames import digest, looked_up, unwrapped, wrapped
 from flowsift.llm.text import WHITE_SPACE, chunks, words
 from flowsift.llm.tiles import tiled, whole_tiles
 from flowsift.operators.lookup import Lookup, attach
-from flowsift.runtime import small_table, spread, stage
+from flowsift.runtime import small_table, spread, stage, temporary_stages
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -126,9 +126,10 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, part_rows:
         return pa.array(prints)
 
     rows = stage(docs.select("doc_id", digest("doc_id", "text").alias("row_key"), simhash("text").alias("node")))
-    nodes = stage(rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")))
-    components = with_component_ids(nodes, spanning_links(nodes, max_distance, part_rows))
-    return looked_up(rows, components.select("node", "root", "component_id"), "node", salt_by="row_key")
+    with temporary_stages():
+        nodes = stage(rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")))
+        components = with_component_ids(nodes, spanning_links(nodes, max_distance, part_rows))
+        return looked_up(rows, components.select("node", "root", "component_id"), "node", salt_by="row_key")
 
 
 def near_duplicate_classes(
@@ -149,6 +150,7 @@ def near_duplicate_classes(
     )
 
 
+@temporary_stages()
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:

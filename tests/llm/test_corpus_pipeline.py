@@ -11,7 +11,7 @@ from flowsift.sources.tables import read_table
 from tests.llm.corpora import bag
 
 
-def test_every_stage_works_on_what_the_one_before_kept(spark, data_dir):
+def test_every_stage_works_on_what_the_one_before_kept_and_leaves_only_its_result(spark, data_dir, new_copies):
     tables = [read_table(spark, data_dir, "documents")]
     for _, apply in STAGES[:-1]:
         tables.append(stage(apply(spark, tables[-1], data_dir)))
@@ -26,6 +26,7 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, data_dir):
     items = [row.text for row in read_table(spark, data_dir, "benchmark").collect()]
     assert clean == {i: text for i, text in distinct.items() if not any(item in text for item in items)}
     assert bag(run(spark, data_dir).where("start = 0"), "doc_id") == Counter(zip(clean))
+    assert len(new_copies()) == len(STAGES)
 
 
 @pytest.mark.parametrize("name, apply", STAGES, ids=[name for name, _ in STAGES])
