@@ -11,21 +11,22 @@ networks are averaged after each of several growing shares of the corpus.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.llm.arrays import ABSENT, HashTable, offsets, row_sums
 from flowsift.llm.frames import reduce_partitions, share
 from flowsift.llm.gru import MAX_LANES, initial_weights, log_likelihoods, train
-from flowsift.llm.learning import Adam, Weights
+from flowsift.llm.learning import Adam, Weights, load_weights, save_weights
 from flowsift.llm.text import small_batches, words
 from flowsift.runtime import stage
+from flowsift.sources import files
 
 SMOOTHING = 0.1
 _END = np.uint64(1)
@@ -186,9 +187,11 @@ def _score_lot(lot: list[tuple[np.ndarray, ...]], weights: Weights) -> pa.Record
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network, the counts of its ``n_words`` distinct tokens, and their sum, ``n_tokens``."""
+    """A trained network, the ``counts`` of its ``n_words`` distinct tokens, and their sum, ``n_tokens``."""
 
+    settings: Settings
     weights: Weights
+    counts: DataFrame
     lexicon: Broadcast
     rare_counts: DataFrame
     n_tokens: int
@@ -201,7 +204,12 @@ class LanguageModel:
         The counts are exact. The network also depends on the order and partitioning of the rows.
         """
         texts = docs.select("text")
-        counts = stage(_count_words(texts, settings.n_endings))
+        model = cls._untrained(stage(_count_words(texts, settings.n_endings)), settings)
+        return replace(model, weights=_train(texts, model.lexicon, model.weights, settings))
+
+    @classmethod
+    def _untrained(cls, counts: DataFrame, settings: Settings) -> "LanguageModel":
+        """A model that predicts each word by its smoothed count alone."""
         is_frequent = _is_frequent(counts, settings.broadcast_words)
         totals = np.zeros((2, settings.n_endings), np.int64)
         for ending, *sums in counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
@@ -210,9 +218,21 @@ class LanguageModel:
         lexicon = _Lexicon.of(counts.where(is_frequent).toArrow(), totals[0] + SMOOTHING * totals[1], math.prod(shape))
         shares = (lexicon.masses / lexicon.masses.sum()).reshape(shape)
         weights = initial_weights(shares, settings.n_embedding, settings.n_hidden, settings.seed)
-        shared = share(docs.sparkSession, lexicon)
-        weights = _train(texts, shared, weights, settings)
-        return cls(weights, shared, counts.where(~is_frequent), *totals.sum(axis=1).tolist())
+        shared = share(counts.sparkSession, lexicon)
+        return cls(settings, weights, counts, shared, counts.where(~is_frequent), *totals.sum(axis=1).tolist())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the counts, which grow with the corpus, as a table, and the network beside it into a new folder."""
+        self.counts.write.parquet(f"{path}/counts")
+        files.write_json(spark, f"{path}/settings.json", asdict(self.settings))
+        save_weights(spark, path, self.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read what :meth:`save` wrote."""
+        weights, document = load_weights(spark, path), files.read_json(spark, f"{path}/settings.json")
+        settings = Settings(**document | {"shares": tuple(document["shares"])})
+        return replace(cls._untrained(spark.read.parquet(f"{path}/counts"), settings), weights=weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.

@@ -1,10 +1,29 @@
-"""The optimiser of the two small neural networks."""
+"""The optimiser and the stored form of the two small neural networks."""
+
+import io
 
 import numpy as np
+from pyspark.sql import SparkSession
+
+from flowsift.errors import MissingInputError
+from flowsift.sources import files
 
 Weights = dict[str, np.ndarray]
 
 
+def save_weights(spark: SparkSession, path: str, weights: Weights) -> None:
+    """Write a network as NumPy arrays into the folder ``path``."""
+    np.savez(arrays := io.BytesIO(), **weights)
+    files.write_bytes(spark, f"{path}/weights.npz", arrays.getvalue())
+
+
+def load_weights(spark: SparkSession, path: str) -> Weights:
+    """Read what :func:`save_weights` wrote."""
+    if not files.exists(spark, f"{path}/weights.npz"):
+        raise MissingInputError(f"No network has been saved in {path}")
+    return dict(np.load(io.BytesIO(files.read_bytes(spark, f"{path}/weights.npz"))))
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * values)

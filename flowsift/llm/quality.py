@@ -8,13 +8,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsift.llm.arrays import offsets, owners, ranges
 from flowsift.llm.attention import Reading, fit_attention
 from flowsift.llm.frames import unwrapped, wrapped
-from flowsift.llm.learning import Weights
+from flowsift.llm.learning import Weights, load_weights, save_weights
 from flowsift.llm.text import chunks, flat_bytes, words
 from flowsift.runtime import stage, temporary_stages
 
@@ -121,3 +121,12 @@ class QualityClassifier:
         """
         rows = wrapped(docs, score=self.score())
         return unwrapped(rows, score=F.col("score"), predicted=(F.col("score") >= threshold).cast("int"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the network into a new folder."""
+        save_weights(spark, path, self.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        """Read what :meth:`save` wrote."""
+        return cls(load_weights(spark, path))

@@ -1,27 +1,31 @@
 """Each corpus operator applied to its whole table, as a function of a session and a data folder."""
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.llm import chat
-from flowsift.llm.decontamination import flag_contaminated
+from flowsift.llm import chat, decontamination, language_model
 from flowsift.llm.embedding_dedup import near_duplicate_vectors
 from flowsift.llm.frames import for_text_work
 from flowsift.llm.language_model import LanguageModel
 from flowsift.llm.line_dedup import remove_repeated_lines
-from flowsift.llm.packing import pack_documents
+from flowsift.llm.packing import assemble_sequences, pack_documents
 from flowsift.llm.pretokens import tokenizer_file
-from flowsift.llm.quality import QualityClassifier
+from flowsift.llm.quality import THRESHOLD, QualityClassifier
 from flowsift.llm.sharding import shard_documents, write_shards
 from flowsift.llm.simhash import near_duplicate_classes
 from flowsift.llm.token_counts import TokenCounter
-from flowsift.runtime import scratch_folder
+from flowsift.sources.output import Output
 from flowsift.sources.tables import read_table
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER, END_ID = "word_bpe_49k.json", 1
 QUALITY_FOLDS, LANGUAGE_MODEL_FOLDS = 5, 10
 
+Model = TypeVar("Model", LanguageModel, QualityClassifier)
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_text_work(read_table(spark, data_dir, "documents"))
@@ -32,13 +36,33 @@ def is_held_out(n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(0)
 
 
-def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bytes and tokens of every document, and whether it has more than 512 tokens."""
+def _saved_or_fitted(
+    spark: SparkSession, kind: type[Model], fit: Callable[[], Model], model_dir: str | None, output_dir: str | None
+) -> Model:
+    """The model that a run left in its output folder ``model_dir``; or else a new one, saved in any ``output_dir``."""
+    if model_dir:
+        return kind.load(spark, Output(spark, model_dir).current(kind.__name__)[0])
+    model = fit()
+    if output_dir:
+        with Output(spark, output_dir).new_snapshot(kind.__name__) as path:
+            model.save(spark, path)
+    return model
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, *, tokenizer: str = COUNTING_TOKENIZER, limit: int = 512
+) -> DataFrame:
+    """The bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
     docs = _documents(spark, data_dir)
-    counted = TokenCounter.fit(docs, tokenizer_file(COUNTING_TOKENIZER)).apply(docs, limit=512)
+    counted = TokenCounter.fit(docs, tokenizer_file(tokenizer)).apply(docs, limit)
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
+def formatted_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every turn of ``conversations`` as text segments with loss flags, and whether its conversation is in order."""
+    return chat.format_turns(read_table(spark, data_dir, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and prove from the result alone that no turn was changed and what is trained on.
 
@@ -68,10 +92,19 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
-def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the documents as eight shards of equal bytes, by language, source and length, and list what they hold."""
-    sharded = shard_documents(read_table(spark, data_dir, "documents"), ("lang", "source", "n_chars"), n_shards=8)
-    return write_shards(sharded, output_dir or scratch_folder(spark, "shards")).select(
+def document_shards(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    dimensions: tuple[str, ...] = ("lang", "source", "n_chars"),
+    n_shards: int = 8,
+) -> DataFrame:
+    """Write the documents as ``shards`` of equal bytes and similar ``dimensions``, and list what they hold."""
+    sharded = shard_documents(read_table(spark, data_dir, "documents"), dimensions, n_shards=n_shards)
+    with Output(spark, output_dir).new_snapshot("shards", schema=sharded.schema.jsonValue()) as path:
+        written = write_shards(sharded, path)
+    return written.select(
         "doc_id",
         "size",
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
@@ -82,26 +115,49 @@ def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it holds an item of the table ``benchmark``."""
-    flagged = flag_contaminated(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+def benchmark_contamination(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    answer: str | None = None,
+    settings: decontamination.Settings = decontamination.Settings(),
+) -> DataFrame:
+    """For every document, whether it holds an item of the table ``benchmark``, which may have an ``answer`` column."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    flagged = decontamination.flag_contaminated(_documents(spark, data_dir), benchmark, answer, settings)
     return flagged.select("doc_id", "contaminated", "n_items", "lcs_share")
 
 
-def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every row of ``embeddings``, its links at a cosine of 0.95 or more and the class they put it in."""
-    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.95)
+def embedding_duplicates(spark: SparkSession, data_dir: str, *, min_cosine: float = 0.95) -> DataFrame:
+    """For every row of ``embeddings``, its links at ``min_cosine`` or more and the class they put it in."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine)
+
 
+def simhash_duplicates(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
+    """For every document, the SimHash of its shingles and its class of fingerprints linked within ``max_distance``."""
+    return near_duplicate_classes(_documents(spark, data_dir), shingle_words, max_distance)
 
-def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, its SimHash of three-word shingles and its class of fingerprints linked within three bits."""
-    return near_duplicate_classes(_documents(spark, data_dir), shingle_words=3, max_distance=3)
 
+def language_model_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    settings: language_model.Settings = language_model.Settings(),
+) -> DataFrame:
+    """The log10 probability of every document under a language model trained on nine tenths of them.
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log10 probability of every document under a language model trained on nine tenths of them."""
+    The model is saved in the output folder. A later run that names that as ``model_dir`` scores without training.
+    """
     docs, held_out = _documents(spark, data_dir), is_held_out(LANGUAGE_MODEL_FOLDS)
-    model = LanguageModel.fit(docs.where(~held_out))
+
+    def fit() -> LanguageModel:
+        return LanguageModel.fit(docs.where(~held_out), settings)
+
+    model = _saved_or_fitted(spark, LanguageModel, fit, model_dir, output_dir)
     return model.score(docs).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -113,11 +169,25 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality of every document, learned from four fifths of the table ``labels``."""
+def quality_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    threshold: float = THRESHOLD,
+) -> DataFrame:
+    """The quality of every document, learned from four fifths of the table ``labels``.
+
+    The classifier is saved in the output folder. A later run that names that as ``model_dir`` needs no labels.
+    """
     docs, held_out = _documents(spark, data_dir), is_held_out(QUALITY_FOLDS)
-    classifier = QualityClassifier.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return classifier.apply(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+    def fit() -> QualityClassifier:
+        return QualityClassifier.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+
+    classifier = _saved_or_fitted(spark, QualityClassifier, fit, model_dir, output_dir)
+    return classifier.apply(docs, threshold).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def piece_digests(docs: DataFrame) -> DataFrame:
@@ -132,6 +202,22 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_digests(_documents(spark, data_dir)).drop("ids")
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the three-line passages that occur earlier in the corpus."""
-    return remove_repeated_lines(_documents(spark, data_dir)).select("doc_id", "text", "n_lines", "n_removed_lines")
+def training_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tokenizer: str = PACKING_TOKENIZER,
+    end_id: int = END_ID,
+    padding_id: int = 0,
+    sequence_tokens: int = 2048,
+) -> DataFrame:
+    """All documents as padded sequences of token ids, ready to train on."""
+    docs = _documents(spark, data_dir)
+    pieces = pack_documents(docs, tokenizer_file(tokenizer), end_id=end_id, sequence_tokens=sequence_tokens)
+    return assemble_sequences(pieces, sequence_tokens, padding_id)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str, *, window_lines: int = 3) -> DataFrame:
+    """Every document without the passages of ``window_lines`` lines that occur earlier in the corpus."""
+    trimmed = remove_repeated_lines(_documents(spark, data_dir), window_lines)
+    return trimmed.select("doc_id", "text", "n_lines", "n_removed_lines")
