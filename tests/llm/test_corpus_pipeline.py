@@ -25,8 +25,9 @@ def test_every_stage_works_on_what_the_one_before_kept_and_leaves_only_its_resul
     assert distinct.keys() == {row.component_id for row in near_duplicate_classes(tables[2]).collect()}
     items = [row.text for row in read_table(spark, data_dir, "benchmark").collect()]
     assert clean == {i: text for i, text in distinct.items() if not any(item in text for item in items)}
+    earlier = new_copies()
     assert bag(run(spark, data_dir).where("start = 0"), "doc_id") == Counter(zip(clean))
-    assert len(new_copies()) == len(STAGES)
+    assert len(new_copies() - earlier) == 1
 
 
 @pytest.mark.parametrize("name, apply", STAGES, ids=[name for name, _ in STAGES])
