@@ -25,6 +25,7 @@ from flowsift.llm.frames import reduce_partitions, share
 from flowsift.llm.gru import MAX_LANES, initial_weights, log_likelihoods, train
 from flowsift.llm.learning import Adam, Weights, load_weights, save_weights
 from flowsift.llm.text import small_batches, words
+from flowsift.operators.lookup import Lookup, attach
 from flowsift.runtime import stage
 from flowsift.sources import files
 
@@ -250,8 +251,10 @@ class LanguageModel:
         schema = "doc_id long, n_tokens long, n_frequent long, log_counts double, log_context double, rare array<long>"
         scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score_batches, schema)
         scored = stage(scored.withColumn("row_no", F.monotonically_increasing_id()))
-        # Words that are frequent in training never get here, and adaptive execution splits any other hot one.
-        found = scored.select("row_no", F.explode("rare").alias("word")).join(self.rare_counts.hint("merge"), "word")
+        # A word that was rare or absent in training may still fill the scored corpus, so hot words are salted.
+        sought = scored.select("row_no", F.explode("rare").alias("word"))
+        known = Lookup.measure(self.rare_counts.select("word", "count"), "word")
+        found = attach(sought, known, salt_by="row_no").where("count IS NOT NULL")
         gains = found.groupBy("row_no").agg(
             F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain")
         )
