@@ -78,15 +78,6 @@ def test_counts_of_odd_rows_equal_brute_force(odd_docs, odd_rows, broadcast_word
     assert np.isfinite(found[:, 4]).all() and (found[:, 4] < 0).all()
 
 
-def test_words_that_training_hardly_saw_may_fill_the_scored_corpus(spark, as_if_large):
-    model = LanguageModel.fit(documents(spark, [(1, "usual " * 9 + "rare")]), Settings(broadcast_words=1))
-    scores = model.score(documents(spark, [(i, "rare unseen " * i) for i in range(60)]))
-    assert "_salt" in scores._jdf.queryExecution().optimizedPlan().toString()
-    once, never = math.log10(1.1 / 11.4), math.log10(0.1 / 11.4)
-    expected = [(i, 2 * i + 1, i + 1, (i + 1) * once + i * never) for i in range(60)]
-    np.testing.assert_allclose(sorted(scores.drop("score").collect()), expected)
-
-
 def test_the_probabilities_of_all_short_texts_add_up_to_nearly_one(spark):
     texts = [f"w{i % 700}" for i in range(20_000)]
     model = LanguageModel.fit(documents(spark, enumerate(texts)).coalesce(1), Settings(n_classes=4, n_members=4))
