@@ -67,7 +67,8 @@ def attach(rows: DataFrame, *lookups: Lookup, salt_by: str) -> DataFrame:
     """Add each lookup's columns to ``rows``, null where it lacks the key.
 
     A lookup that measured small is broadcast. A larger one is shuffled, and the rows of a hot key are then
-    dealt out to several tasks by ``salt_by``, an expression that tells those rows apart.
+    dealt out to several tasks by ``salt_by``, an expression that tells those rows apart, and by the partition they
+    come from. That also spreads rows that are equal in everything, and a retried task deals them as it did before.
     """
     joined = rows
     for lookup in lookups:
@@ -92,6 +93,6 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame, salt_by:
         marked = frame.join(F.broadcast(hot_keys), F.expr(f"{quoted(lookup.key)} <=> _hot_key"), "left")
         return marked.selectExpr("*", f"{salt} AS _salt").drop("_hot_key", "_salts")
 
-    dealt = salted(rows, f"pmod(xxhash64({salt_by}), coalesce(_salts, 1))")
+    dealt = salted(rows, f"pmod(xxhash64({salt_by}, spark_partition_id()), coalesce(_salts, 1))")
     copied = salted(lookup.table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return dealt.join(copied.hint("merge"), [lookup.key, "_salt"], "left").drop("_salt")

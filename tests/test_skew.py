@@ -48,6 +48,16 @@ def test_a_hot_key_is_joined_in_several_tasks(spark):
     assert len({row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 0}) > 2
 
 
+def test_rows_that_are_equal_in_everything_are_joined_in_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(900, numPartitions=30).selectExpr("if(id < 810, 0, id) AS key")
+    table = session.range(900).selectExpr("id AS key", "id + 1 AS found")
+    joined = attach(rows, Lookup.of(table, "key"), salt_by="key").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.found for row in joined) == [1] * 810 + list(range(811, 901))
+    assert len({row.task for row in joined if row.key == 0}) > 2
+
+
 def test_partial_sums_merge_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_FAN_IN", 3)
     numbers = spark.sparkContext.parallelize(range(100), 10)
