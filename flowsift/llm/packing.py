@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowsift.llm.arrays import binary_column, offsets
 from flowsift.llm.frames import share
-from flowsift.llm.pretokens import PieceEncoder
+from flowsift.llm.pretokens import PieceEncoder, load_encoder
 from flowsift.llm.text import flat_bytes, small_batches
 from flowsift.operators.ordering import range_bucket, running_totals
 from flowsift.runtime import stage
@@ -109,7 +109,9 @@ def pack_documents(
     """
     if sequence_tokens < 1 or not 1 <= n_dimensions <= _CURVE_BITS:
         raise ValueError(f"A sequence needs a token, and the curve 1 to {_CURVE_BITS} dimensions")
-    encoder = PieceEncoder.load(tokenizer_path)
+    encoder = load_encoder(tokenizer_path)
+    if not 0 <= end_id <= np.iinfo(encoder.id_type).max:
+        raise ValueError(f"end_id must fit the {8 * encoder.id_type.itemsize} bits of this tokenizer's ids")
     directions = np.random.default_rng(seed).standard_normal((HASHED_FEATURES, n_dimensions))
     # The hash spreads the copies of one text, which share a key, over as many ranges as they need.
     place = F.shiftleft("curve_key", _TIE_BITS) + F.pmod(F.xxhash64("doc_id"), F.lit(2**_TIE_BITS))

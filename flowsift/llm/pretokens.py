@@ -3,17 +3,22 @@
 A BPE tokenizer first splits a text into pre-tokens and never merges across them. Here a text is cut only where
 that split is certain: before white space that follows something else, and before punctuation that follows a letter
 or digit. Nearly every piece is then one pre-token, and the others are runs of whole ones. The tokenizer library
-encodes each new piece, so the ids are those that it gives for the whole text.
+encodes each new piece, so the ids are those that it gives for the whole text. A SentencePiece model may merge across
+punctuation, so its texts are cut at spaces only.
 """
 
 import os
 import string
+from abc import ABC, abstractmethod
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from flowsift.errors import require_choice
 from flowsift.llm.arrays import ABSENT, HashTable, offsets, portions, ranges, row_sums
 from flowsift.llm.text import WHITE_SPACE, Spans, flat_bytes
 
@@ -21,6 +26,7 @@ CACHED_PIECES = 2**21
 _IDS_PER_PIECE = 8
 _BYTES_PER_CALL = 2**14
 _UNSURE, _SOLID, _ALPHANUMERIC = 0, 1, 2
+_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _PROBE = "It's 1234.5,  isn't it?\n\nNo!\r\n\tÉté; ΟΔΟΣ, x=(y+1) \xa0 日本語。 end.\n"
 
 
@@ -43,42 +49,23 @@ def _endings() -> np.ndarray:
     return kinds.ravel()
 
 
-class PieceEncoder:
-    """A ``tokenizers`` file, and a cache of the ids of the pieces met so far, emptied when it is full."""
+class PieceEncoder(ABC):
+    """A tokenizer, and a cache of the ids of the pieces met so far, emptied when it is full."""
 
-    def __init__(self, definition: str, capacity: int = CACHED_PIECES):
-        self.definition, self.capacity = definition, capacity
-        tokenizer = Tokenizer.from_str(definition)
-        self.added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self.id_type = np.dtype("<u2" if tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        cut_before = dict.fromkeys(string.punctuation.encode(), _ALPHANUMERIC) | dict.fromkeys(WHITE_SPACE, _SOLID)
-        protected = "".join(token[1:] for token in self.added_tokens).encode()
-        self._needs = bytes(0 if byte in protected else cut_before.get(byte, 0) for byte in range(256))
+    def __init__(self, definition: bytes, vocabulary_size: int, special_tokens: list[str], capacity: int):
+        self.definition, self.special_tokens, self.capacity = definition, special_tokens, capacity
+        self.id_type = np.dtype("<u2" if vocabulary_size <= 2**16 else "<u4")
         self._endings = _endings()
-        self._tokenizer, self._cache, self._pool = None, None, None
+        self._cache, self._pool = None, None
         self._n_pieces = self._n_ids = 0
 
-    @classmethod
-    def load(cls, path: str, capacity: int = CACHED_PIECES) -> "PieceEncoder":
-        """Read a tokenizer; a ValueError says that it merges across the cuts made here."""
-        definition = Path(path).read_text(encoding="utf-8")
-        trial = cls(definition, capacity=1)
-        probe = _PROBE + "".join(f"a{token}b  {token} c" for token in trial.added_tokens)
-        if trial.encode(pa.array([probe]))[0].tolist() != trial._library().encode(probe, add_special_tokens=False).ids:
-            raise ValueError(f"The tokenizer {path} does not split texts at white space and punctuation")
-        return cls(definition, capacity)
-
+    @abstractmethod
     def cut(self, column: pa.Array) -> Spans:
-        """The pieces of each text, which cover it without gaps."""
-        data, bounds = flat_bytes(column)
-        needs = np.frombuffer(data.translate(self._needs), np.uint8)
-        is_cut = needs > 0
-        places = np.flatnonzero(is_cut)
-        two_before = np.ndarray(len(data) + 1, ">u2", bytes(2) + data, strides=(1,))
-        is_cut[places] = self._endings[two_before[places]] >= needs[places]
-        is_cut[bounds[bounds < len(data)]] = True
-        cuts = np.append(np.flatnonzero(is_cut), len(data))
-        return Spans(data, cuts[:-1], cuts[1:], np.diff(np.searchsorted(cuts, bounds)))
+        """The pieces of each text, whose ids in a row are the ids of the text."""
+
+    @abstractmethod
+    def encode_uncut(self, texts: list[str]) -> tuple[list[int], np.ndarray]:
+        """Like :meth:`encode`, but straight from the tokenizer library."""
 
     def lengths(self, pieces: Spans, keys: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         """The number of tokens of each ``chosen`` piece; ``keys`` are the fingerprints of all."""
@@ -112,18 +99,91 @@ class PieceEncoder:
         return entries
 
     def _add_to_pool(self, texts: list[str]) -> np.ndarray:
-        encoding = self._library().encode(texts, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
+        ids, lengths = self.encode_uncut(texts)
         bounds = self._n_ids + offsets(lengths)
         if bounds[-1] > len(self._pool):
             self._pool = np.concatenate((self._pool, np.empty(bounds[-1], self.id_type)))
-        self._pool[bounds[0] : bounds[-1]] = encoding.ids
+        self._pool[bounds[0] : bounds[-1]] = ids
         self._n_pieces, self._n_ids = self._n_pieces + len(texts), int(bounds[-1])
         return bounds[:-1] << 32 | lengths
 
+    def _kinds_before(self, data: bytes, places: np.ndarray) -> np.ndarray:
+        two_before = np.ndarray(len(data) + 1, ">u2", bytes(2) + data, strides=(1,))
+        return self._endings[two_before[places]]
+
+
+class _JsonEncoder(PieceEncoder):
+    """A file of the ``tokenizers`` library."""
+
+    def __init__(self, definition: bytes, capacity: int):
+        tokenizer = Tokenizer.from_buffer(definition)
+        added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        super().__init__(definition, tokenizer.get_vocab_size(), added_tokens, capacity)
+        cut_before = dict.fromkeys(string.punctuation.encode(), _ALPHANUMERIC) | dict.fromkeys(WHITE_SPACE, _SOLID)
+        protected = "".join(token[1:] for token in added_tokens).encode()
+        self._needs = bytes(0 if byte in protected else cut_before.get(byte, 0) for byte in range(256))
+
+    def cut(self, column: pa.Array) -> Spans:
+        """The pieces of each text, which cover it without gaps."""
+        data, bounds = flat_bytes(column)
+        needs = np.frombuffer(data.translate(self._needs), np.uint8)
+        is_cut = needs > 0
+        places = np.flatnonzero(is_cut)
+        is_cut[places] = self._kinds_before(data, places) >= needs[places]
+        is_cut[bounds[bounds < len(data)]] = True
+        cuts = np.append(np.flatnonzero(is_cut), len(data))
+        return Spans(data, cuts[:-1], cuts[1:], np.diff(np.searchsorted(cuts, bounds)))
+
+    def encode_uncut(self, texts: list[str]) -> tuple[list[int], np.ndarray]:
+        encoding = self._library.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        return encoding.ids, np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
+
+    @cached_property
     def _library(self) -> Tokenizer:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return self._tokenizer
+        tokenizer = Tokenizer.from_buffer(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
+class _SentencePieceEncoder(PieceEncoder):
+    """A model of the ``sentencepiece`` library."""
+
+    def __init__(self, definition: bytes, capacity: int):
+        model = SentencePieceProcessor(model_proto=definition)
+        tokens = model.id_to_piece(list(range(len(model))))
+        if any(_SPACE_MARK in token.lstrip(_SPACE_MARK) for token in tokens):
+            raise ValueError("The tokenizer does not split texts at spaces")
+        controls = [token for number, token in enumerate(tokens) if model.is_control(number)]
+        super().__init__(definition, len(tokens), controls, capacity)
+
+    def cut(self, column: pa.Array) -> Spans:
+        """The pieces of each text, without the space at each cut: the model puts one before all that it encodes."""
+        data, bounds = flat_bytes(column)
+        values, is_bound = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+        is_bound[bounds] = True
+        spaces = np.flatnonzero((values == ord(" ")) & ~is_bound[:-1] & ~is_bound[1:])
+        cuts = spaces[(self._kinds_before(data, spaces) >= _SOLID) & (values[spaces - 1] != _SPACE_MARK.encode()[-1])]
+        edges = np.unique(bounds)
+        starts, ends = np.sort(np.append(edges[:-1], cuts + 1)), np.sort(np.append(edges[1:], cuts))
+        return Spans(data, starts, ends, np.diff(np.searchsorted(starts, bounds)))
+
+    def encode_uncut(self, texts: list[str]) -> tuple[list[int], np.ndarray]:
+        encoded = self._library.encode(texts, num_threads=1)
+        return [one for ids in encoded for one in ids], np.array([len(ids) for ids in encoded], np.int64)
+
+    @cached_property
+    def _library(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self.definition)
+
+
+def load_encoder(path: str, capacity: int = CACHED_PIECES) -> PieceEncoder:
+    """Read a ``tokenizers`` .json or a SentencePiece .model; a ValueError says that it merges across the cuts."""
+    kinds, file = {".json": _JsonEncoder, ".model": _SentencePieceEncoder}, Path(path)
+    require_choice("tokenizer file type", file.suffix, kinds)
+    kind, definition = kinds[file.suffix], file.read_bytes()
+    trial = kind(definition, capacity=1)
+    probe = _PROBE + "".join(f"a{token}b  {token} c" for token in trial.special_tokens)
+    if trial.encode(pa.array([probe]))[0].tolist() != trial.encode_uncut([probe])[0]:
+        raise ValueError(f"The tokenizer {path} does not split texts at white space and punctuation")
+    return kind(definition, capacity)

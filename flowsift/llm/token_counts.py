@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowsift.llm.arrays import ABSENT, HashTable, row_sums
 from flowsift.llm.frames import reduce_partitions, share, unwrapped, wrapped
-from flowsift.llm.pretokens import CACHED_PIECES, PieceEncoder
+from flowsift.llm.pretokens import CACHED_PIECES, load_encoder
 from flowsift.llm.text import chunks, small_batches
 
 TABLE_ENTRIES = 2**18
@@ -50,7 +50,7 @@ class TokenCounter:
         cache_entries: int = CACHED_PIECES,
     ) -> "TokenCounter":
         """Find the frequent pre-tokens of all ``text``: each task sends one tally of at most ``table_entries``."""
-        encoder = share(docs.sparkSession, PieceEncoder.load(tokenizer_path, cache_entries))
+        encoder = share(docs.sparkSession, load_encoder(tokenizer_path, cache_entries))
 
         def merge(left: Tally, right: Tally) -> Tally:
             return _most_frequent(left, right, table_entries)

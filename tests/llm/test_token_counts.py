@@ -10,21 +10,30 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from flowsift.llm.arrays import ABSENT, HashTable
-from flowsift.llm.pretokens import PieceEncoder, tokenizer_file
+from flowsift.llm.pretokens import PieceEncoder, load_encoder, tokenizer_file
 from flowsift.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, token_counts
 from flowsift.llm.token_counts import TokenCounter
 from tests.llm.corpora import bag
 
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 WIDE_SPACES = [chr(code) for code in (0x85, 0xA0, 0x1680, 0x180E, 0x2003, 0x2028, 0x205F, 0x3000)]
 FRAGMENTS = [*" \n\t\r\x1c'.,<|=sAtéİΣ×19", chr(0x301), chr(0x338), "'ll", "<|endoftext|>", " the", *WIDE_SPACES]
+SPACINGS = [" ", "  ", "\N{LOWER ONE EIGHTH BLOCK}", "</s>", "word"]
 
 
 @cache
 def tokenizers(name: str) -> tuple[PieceEncoder, Tokenizer]:
-    return PieceEncoder.load(tokenizer_file(name), capacity=64), Tokenizer.from_file(tokenizer_file(name))
+    return load_encoder(tokenizer_file(name), capacity=64), Tokenizer.from_file(tokenizer_file(name))
+
+
+@cache
+def sentencepiece() -> tuple[PieceEncoder, SentencePieceProcessor]:
+    path = tokenizer_file(SENTENCEPIECE_MODEL)
+    return load_encoder(path, capacity=64), SentencePieceProcessor(model_file=path)
 
 
 def library_count(text: str | None) -> int:
@@ -41,12 +50,32 @@ def test_pieces_give_the_ids_of_the_whole_text(name, texts):
     assert (ids.tolist(), sizes.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from(SPACINGS) | st.sampled_from(FRAGMENTS), max_size=30).map("".join)))
+def test_pieces_give_the_sentencepiece_ids_of_the_whole_text(texts):
+    encoder, library = sentencepiece()
+    expected = [library.encode(text) for text in texts]
+    ids, sizes = encoder.encode(pa.array(texts, pa.string()))
+    assert (ids.tolist(), sizes.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+
+def test_odd_rows_are_counted_exactly_with_sentencepiece(odd_docs, odd_rows):
+    counted = TokenCounter.fit(odd_docs, tokenizer_file(SENTENCEPIECE_MODEL)).apply(odd_docs)
+    expected = Counter((i, len(sentencepiece()[1].encode(text or ""))) for i, text in odd_rows)
+    assert bag(counted, "doc_id", "n_tokens") == expected
+
+
+def test_an_unknown_kind_of_tokenizer_file_is_refused():
+    with pytest.raises(ValueError, match="tokenizer file type"):
+        load_encoder("vocabulary.txt")
+
+
 def test_a_tokenizer_that_merges_across_cuts_is_refused(tmp_path):
     definition = json.loads(Path(tokenizer_file(COUNTING_TOKENIZER)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
     (tmp_path / "other.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="does not split"):
-        PieceEncoder.load(str(tmp_path / "other.json"))
+        load_encoder(str(tmp_path / "other.json"))
 
 
 def test_hash_table_resolves_collisions():
