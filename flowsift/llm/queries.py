@@ -17,6 +17,7 @@ from flowsift.llm.quality import THRESHOLD, QualityClassifier
 from flowsift.llm.sharding import shard_documents, write_shards
 from flowsift.llm.simhash import near_duplicate_classes
 from flowsift.llm.token_counts import TokenCounter
+from flowsift.runtime import temporary_stages
 from flowsift.sources.output import Output
 from flowsift.sources.tables import read_table
 
@@ -92,6 +93,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+@temporary_stages()
 def document_shards(
     spark: SparkSession,
     data_dir: str,

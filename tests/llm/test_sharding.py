@@ -64,3 +64,8 @@ def test_query_lists_eight_even_shards(spark, data_dir, prose):
     totals = rows.groupby("shard")["size"].sum()
     assert len(totals) == 8 and (totals - totals.mean()).abs().max() <= rows["size"].max()
     assert_gapless(rows)
+
+
+def test_query_leaves_its_shards_and_no_working_copy(spark, data_dir, prose, new_copies):
+    assert document_shards(spark, data_dir, n_shards=2).count() == len(prose)
+    assert not new_copies()
