@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from datetime import timedelta
 from itertools import combinations
 
@@ -16,7 +17,7 @@ from flowsift.models.spark_ml import RandomForest
 from flowsift.operators import requests
 from flowsift.operators.drift import Baseline, with_drift_flags
 from flowsift.plans import explanation, monitoring, release, serving
-from flowsift.runtime import small_table
+from flowsift.runtime import checkpoint, small_table
 from flowsift.schema import REQUEST_SCHEMA
 from flowsift.sources.model_store import ModelTables, Registry
 from tests.builders import DAY, INF, MODEL_TABLES, NAN, add_rows, link_tables, rows_of
@@ -189,3 +190,13 @@ def test_refreshing_one_baseline_keeps_an_earlier_refresh(spark, data_dir, tmp_p
     second = rows_of(release.refresh_baseline_stats(spark, data_dir, str(tmp_path), version="v2"))
     assert first != second
     assert [row for row in first if row[0] != "v2"] == [row for row in second if row[0] != "v2"]
+
+
+def test_a_sample_does_not_carry_its_whole_batch(spark, capsys):
+    # Made up for the test.
+    calls = small_table(spark, [("r", DAY, "/predict/batch", json.dumps({"samples": [{"a": 1}] * 3}))], REQUEST_SCHEMA)
+    samples = requests.batch_features(checkpoint(requests.validate(calls)))
+    assert rows_of(samples, "sample_no", "total_samples") == [(0, 3), (1, 3), (2, 3)]
+    samples.explain()
+    (carried,) = re.findall(r"Generate posexplode\(.*?\), \[(.*?)\]", capsys.readouterr().out)
+    assert re.findall(r"(\w+)#", carried) == ["request_id", "total_samples"]
