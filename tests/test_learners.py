@@ -1,5 +1,7 @@
 """The tree learners against first principles, and that spreading their work out does not change the model."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -14,12 +16,14 @@ from flowsift.models.serving import export_trees, mean_probabilities
 from flowsift.models.spark_ml import RandomForest
 from flowsift.models.training_set import TrainingSet
 from flowsift.operators import evaluation
-from flowsift.operators.blocks import fractions
+from flowsift.operators.blocks import add_up, fractions
 from flowsift.operators.trees import LEAF
 from flowsift.runtime import small_table
 from flowsift.sources.tables import read_table
 from tests.builders import TOY_SCHEMA, rows_of, toy_flows
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
 
 @pytest.fixture(scope="module")
 def data(spark):
@@ -139,6 +143,28 @@ def test_a_boosted_model_of_real_flows_is_the_same_from_one_block_or_many(spark,
     assert divided.importances == pytest.approx(whole.importances, abs=1e-12)
 
 
+def scanned_partitions(monkeypatch):
+    """Fills with the number of partitions of every boosting scan."""
+    seen = []
+
+    def watched(blocks, function):
+        seen.append(blocks.getNumPartitions())
+        return add_up(blocks, function)
+
+    monkeypatch.setattr(boosting, "add_up", watched)
+    return seen
+
+
+def test_a_boosting_scan_takes_one_wave_of_tasks_whatever_the_shuffle_setting(spark, data, request, monkeypatch):
+    request.addfinalizer(partial(spark.conf.set, SHUFFLE_SETTING, spark.conf.get(SHUFFLE_SETTING)))
+    spark.conf.set(SHUFFLE_SETTING, 200)
+    monkeypatch.setattr(binning, "BLOCK_ROWS", 20)
+    seen = scanned_partitions(monkeypatch)
+    Boosting(1, 1).fit(data)
+    assert seen == [min(30, spark.sparkContext.defaultParallelism)] * 2
+    assert [binning.scan_partitions(n_blocks, 12) for n_blocks in (5, 768, 769)] == [5, 12, 24]
+
+
 def test_boosting_trials_that_share_a_fit_score_like_their_own(data, one_block):
     def own_accuracy(settings):
         per_fold = evaluation.metrics(out_of_fold_scores(data, "own", settings, 2), ["fold"])
