@@ -165,6 +165,15 @@ def test_a_boosting_scan_takes_one_wave_of_tasks_whatever_the_shuffle_setting(sp
     assert [binning.scan_partitions(n_blocks, 12) for n_blocks in (5, 768, 769)] == [5, 12, 24]
 
 
+def test_boosting_on_one_block_needs_no_job_per_level(data, one_block, many_blocks, monkeypatch):
+    fits = [(Boosting(3, 2, subsample=0.8), 0), (Boosting(2, 1), None)]
+    divided = BoostingTrials(data, many_blocks, 2).fit(fits)
+    seen = scanned_partitions(monkeypatch)
+    for model, expected in zip(BoostingTrials(data, one_block, 2).fit(fits), divided, strict=True):
+        np.testing.assert_equal((model.trees, model.importances), (expected.trees, expected.importances))
+    assert not seen
+
+
 def test_boosting_trials_that_share_a_fit_score_like_their_own(data, one_block):
     def own_accuracy(settings):
         per_fold = evaluation.metrics(out_of_fold_scores(data, "own", settings, 2), ["fold"])
