@@ -1,9 +1,12 @@
 """Wide tables are encoded and written without needless work."""
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
+from flowsift.models.training_set import TrainingSet
 from flowsift.plans.preparation import PreparationSettings, prepare_training_data
-from tests.builders import add_rows, rows_of
+from flowsift.runtime import small_table
+from tests.builders import TOY_SCHEMA, add_rows, rows_of, toy_flows
 
 
 def test_train_and_test_are_written_without_sorting_them_apart(spark, tmp_path, output, monkeypatch):
@@ -14,3 +17,13 @@ def test_train_and_test_are_written_without_sorting_them_apart(spark, tmp_path,
     prepare_training_data(spark, folder, output.folder, settings=PreparationSettings(balancing="none"))
     assert rows_of(output.read_table("sets").groupBy("split").count()) == [("test", 4), ("train", 16)]
     assert not sorted_by
+
+
+@pytest.mark.parametrize("chosen", [None, "9000"])
+def test_training_asks_for_methods_short_enough_to_compile_unless_the_session_chose(spark, chosen):
+    session, setting = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    session.conf.unset(setting)
+    if chosen:
+        session.conf.set(setting, chosen)
+    TrainingSet.prepare(small_table(session, toy_flows(10, 1), TOY_SCHEMA), fills={"in_bytes": 0.0})
+    assert session.conf.get(setting) == (chosen or "8000")
