@@ -4,9 +4,30 @@ import numpy as np
 import pytest
 
 from flowsift.operators import distribution
-from flowsift.operators.features import feature_fills
-from flowsift.runtime import small_table
-from tests.builders import INF, NAN
+from flowsift.operators.features import feature_fills, fill_from_train
+from flowsift.runtime import checkpoint, small_table
+from tests.builders import INF, NAN, rows_of
+
+N_ROWS = 30_000
+
+
+@pytest.fixture
+def stored_counts(monkeypatch):
+    """Fills with the length of every table of value counts."""
+    lengths = []
+
+    def watched(frame):
+        lengths.append((stored := checkpoint(frame)).count())
+        return stored
+
+    monkeypatch.setattr(distribution, "checkpoint", watched)
+    return lengths
+
+
+def test_a_feature_without_repeats_is_filled_from_few_counts(spark, stored_counts):
+    rows = spark.range(N_ROWS + 1).selectExpr("id AS flow_id", "double(nullif(id, 0)) AS ratio")
+    assert rows_of(fill_from_train(rows, "true").where("flow_id = 0")) == [(0, (N_ROWS + 1) / 2)]
+    assert max(stored_counts) < N_ROWS / 10
 
 
 @pytest.mark.parametrize("misleading_range", [None, (0.0, 0.7), (-9.0, -8.0)])
