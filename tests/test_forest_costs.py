@@ -1,11 +1,16 @@
 """Forests use the memory and the cores that there are, and stay the same forests."""
 
+import threading
+import tracemalloc
+
 import numpy as np
 import pytest
 
-from flowsift.models import spark_ml
-from flowsift.models.spark_ml import RandomForest
+from flowsift.models import forest_trials, spark_ml
+from flowsift.models.forest_trials import ForestSettings, ForestTrials, PrunedForest
+from flowsift.models.spark_ml import FOREST_NODE, RandomForest
 from flowsift.models.training_set import TrainingSet
+from flowsift.operators.trees import LEAF
 from flowsift.runtime import small_table
 from tests.builders import TOY_SCHEMA, toy_flows
 
@@ -24,3 +29,29 @@ def test_rows_remember_their_nodes_only_where_memory_allows(spark, data, monkeyp
     models = [roomy, crowded, *learner.fit_folds(data, 2)]
     assert [model.pipeline.stages[-1].getCacheNodeIds() for model in models] == [True, False, False, False]
     np.testing.assert_equal(alone.node_arrays(spark), crowded.node_arrays(spark))
+
+
+def test_a_forest_of_many_trees_votes_in_little_memory(request):
+    leaf, cuts = (LEAF, 0.0, 0, 0, 5, 1), np.arange(300) / 300
+    stumps = [[(0, cut, 3 * no + 1, 3 * no + 2, 10, 0), leaf, leaf] for no, cut in enumerate(cuts)]
+    nodes, shares = np.array(stumps, FOREST_NODE).ravel(), np.tile([[0.5, 0.5], [1, 0], [0, 1]], (300, 1))
+    x = np.random.default_rng(1).random((10_000, 1))
+    expected = (x > cuts).mean(axis=1)
+    tracemalloc.start()
+    request.addfinalizer(tracemalloc.stop)
+    ((_, probabilities),) = forest_trials._votes(nodes, shares, x, [ForestSettings(300)])
+    assert tracemalloc.get_traced_memory()[1] < 16 * 2**20
+    np.testing.assert_array_equal(probabilities[:, 1], expected)
+
+
+def test_a_search_fits_enough_forests_at_once_to_occupy_the_cores(spark, data, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    all_begun, forest = threading.Barrier(2 * cores, timeout=20), PrunedForest(ForestSettings(), *np.empty((2, 0)))
+
+    def fit(*_, **__):
+        all_begun.wait()
+        return forest
+
+    monkeypatch.setattr(PrunedForest, "fit", fit)
+    ForestTrials(data, 2, [ForestSettings(min_leaf=1 + no) for no in range(cores)])
+    assert not all_begun.broken
