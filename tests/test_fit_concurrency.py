@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from flowsift import runtime
-from flowsift.models import spark_ml, training_set
+from flowsift.models import ranking, spark_ml, training_set
 from flowsift.models.spark_ml import RandomForest
 from flowsift.models.training_set import TrainingSet
-from flowsift.plans import training
+from flowsift.plans import selection, training
 from tests.builders import TOY_SCHEMA, toy_flows
 
 STUMPS = RandomForest(n_trees=2, max_depth=1)
@@ -59,3 +59,13 @@ def test_families_wait_for_room_in_the_cache(data, output, jobs_with_room, copie
     compared, _ = training.compare_families(data, {"one": STUMPS, "other": STUMPS}, 2, output)
     assert started == [expected]
     assert compared["one"].f1_mean == pytest.approx(compared["other"].f1_mean)
+
+
+@pytest.mark.parametrize("copies, expected", [(3, 1), (4, 2), (50, 4)])
+def test_rankers_wait_for_room_in_the_cache(flows, data, jobs_with_room, monkeypatch, copies, expected):
+    for name in ("by_forest", "by_boosting", "by_elimination"):
+        monkeypatch.setattr(ranking, name, lambda _: {})
+    monkeypatch.setattr(selection, "neighbour_information", lambda *_, **__: {})
+    started = jobs_with_room(selection, copies)
+    assert len(selection._run_rankers(flows, data.encoding.features, data.seed)) == 4
+    assert started == [expected]
