@@ -6,10 +6,10 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from flowsift.operators import lookup, ordering
-from flowsift.runtime import CHECKPOINT_SETTING, build_session, shared_folder
+from flowsift.operators import distribution, lookup, ordering
+from flowsift.runtime import CHECKPOINT_SETTING, build_session, checkpoint, shared_folder
 from flowsift.sources import files
 from flowsift.sources.output import Output
 
@@ -71,3 +71,16 @@ def new_copies(spark: SparkSession) -> Callable[[], set[str]]:
     pattern = f"{shared_folder(spark)}/stage-*"
     earlier = set(files.matching(spark, pattern))
     return lambda: set(files.matching(spark, pattern)) - earlier
+
+
+@pytest.fixture
+def stored_counts(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """Fills with the length of every table of value counts."""
+    lengths = []
+
+    def watched(frame: DataFrame) -> DataFrame:
+        lengths.append((stored := checkpoint(frame)).count())
+        return stored
+
+    monkeypatch.setattr(distribution, "checkpoint", watched)
+    return lengths
